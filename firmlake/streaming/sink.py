@@ -1,0 +1,55 @@
+"""A table that micro-batches add to."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from firmlake.sources.tables import VersionedTable
+
+# Merges rows into one per key. It must not matter in what order or how often partial results are merged.
+Merge = Callable[[DataFrame], DataFrame]
+
+COMPACT_EVERY = 32
+
+
+class MergingTable:
+    """The merge of a ``base`` and of the ``batches`` written since, both under ``path``.
+
+    A micro-batch writes only its own rows, so its cost does not grow with the table. It writes them
+    as the version with its number, so a replay takes the place of the first attempt and nothing
+    counts twice. Every ``compact_every`` batches the merged rows become the new base.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge, compact_every: int = COMPACT_EVERY
+    ) -> None:
+        self._base = VersionedTable(spark, f"{path}/base", schema)
+        self._batches = VersionedTable(spark, f"{path}/batches", schema)
+        self._merge = merge
+        self._compact_every = compact_every
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Give a new table its first content; an existing table is left as it is."""
+        if not self._base.versions():
+            self._base.write(rows, number=0)
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add one micro-batch's rows and return them, merged among themselves, as read back."""
+        number = batch_id + 1
+        written = self._batches.write(self._merge(rows), number)
+        if number % self._compact_every == 0:
+            self._base.write(self.read(), number)
+        return written
+
+    def unmerged(self) -> DataFrame:
+        """The base and the later batches as they lie, for readers who filter before they merge."""
+        bases = self._base.versions()
+        covered = max(bases, default=0)
+        folders = [bases[covered]] if bases else []
+        folders += [folder for number, folder in self._batches.versions().items() if number > covered]
+        return self._batches.load(folders)
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished micro-batch."""
+        return self._merge(self.unmerged())
