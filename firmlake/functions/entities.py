@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from firmlake.functions.basics import let
 
 # An entity, or the text up to the next one. A name without ';' before '=' is a URL parameter.
-_TOKEN = r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++;|[A-Za-z]++(?!=))?|[^&]+"
+_UNCLOSED_NAME = "|".join([*(name for name in html5 if name[-1].isdigit()), "[A-Za-z]++"])
+_TOKEN = f"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++;|(?:{_UNCLOSED_NAME})(?!=))?|[^&]+"
 
 # Spark searches a map from the front, so the classic names come first.
 _NAMED = {
