@@ -1,5 +1,8 @@
 """Readers for the text cells of a listing. An unreadable cell gives null, never an error."""
 
+import math
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ MONEY_UNITS = {"k": 1_000, "m": 1_000_000}
 MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 PLAIN_NUMBER = r"\A-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
-_DAY_MONTH_YEAR = r"\A\s*+([0-9]{1,2})\s++([A-Za-z]{3})\s++(?!0000)([0-9]{4})\s*+\z"
+_DAY_MONTH_YEAR = r"\A\s*\d{1,2}\s+\p{Alpha}{3}\s+(?!0000)\d{4}\s*\z"
 
 
 def is_filled(cell: ColumnOrName) -> Column:
@@ -28,9 +31,8 @@ def filled(cell: ColumnOrName) -> Column:
     return F.when(is_filled(cell), as_column(cell))
 
 
-def finite(number: Column) -> Column:
-    """The number, or null if it is infinite or not a number."""
-    return F.when(F.abs(number) < float("inf"), number)
+def _finite(number: Column) -> Column:
+    return let(number, lambda value: F.when(F.abs(value) < math.inf, value))
 
 
 def numeric_part(cell: ColumnOrName) -> Column:
@@ -38,14 +40,13 @@ def numeric_part(cell: ColumnOrName) -> Column:
     return F.regexp_replace(cell, r"[^0-9.\-]+", "")
 
 
-def money_unit(cell: ColumnOrName) -> Column:
-    """The cell's ASCII letters, in order."""
-    return F.regexp_replace(cell, "[^A-Za-z]+", "")
+def _has_unit(cell: Column, unit: str) -> Column:
+    """Whether the cell's ASCII letters are just what the pattern ``unit`` matches."""
+    return cell.rlike(rf"\A\P{{Alpha}}*+{unit}\P{{Alpha}}*+\z")
 
 
-def _unit_factor(unit: Column) -> Column:
-    factors = F.create_map(*(F.lit(item) for pair in MONEY_UNITS.items() for item in pair))
-    return F.coalesce(F.try_element_at(factors, unit), F.lit(1))
+def _unit_factor(cell: Column) -> Column:
+    return F.coalesce(*(F.when(_has_unit(cell, unit), factor) for unit, factor in MONEY_UNITS.items()), F.lit(1))
 
 
 def parse_money(cell: ColumnOrName) -> Column:
@@ -55,52 +56,53 @@ def parse_money(cell: ColumnOrName) -> Column:
     Existing tables hold such values, and a reload must not report them as changed.
     A number without a unit has to be an integer.
     """
-
-    def amount(parts: Column) -> Column:
-        scaled = parts.number.try_cast("double") * _unit_factor(parts.unit)
-        return F.when(parts.unit == "", parts.number.try_cast("bigint")).when(
-            scaled < 2.0**63, scaled.try_cast("bigint")
-        )
-
-    parts = F.struct(numeric_part(cell).alias("number"), money_unit(cell).alias("unit"))
-    return F.when(is_filled(cell), let(parts, amount))
+    text = as_column(cell)
+    number = numeric_part(filled(text))
+    scaled = (number.try_cast("double") * _unit_factor(text)).try_cast("bigint")
+    # The cast lets 2 ** 63 through as the largest bigint, which no other double gives; adding 1 catches it.
+    in_range = F.try_add(scaled, F.lit(1)) - 1
+    return F.when(_has_unit(text, ""), number.try_cast("bigint")).otherwise(in_range)
 
 
 def parse_money_exactly(cell: ColumnOrName) -> Column:
     """Whole pounds without binary drift: '£8.2m' gives 8200000.
 
-    The point is moved within the text, which is exact for any number of digits.
+    Decimals after the sixth are cut off first. No unit makes them count, and the cast would carry them up.
     """
-    number, unit = numeric_part(cell), money_unit(cell)
-    places = F.length(_unit_factor(unit).cast("string")) - 1
-    whole = F.regexp_replace(number, r"\A(-?)([0-9]*).*", r"$1\0$2")
-    decimals = F.rpad(F.regexp_extract(number, r"\.([0-9]*)", 1), places, "0")
-    return F.when(unit == "", number.try_cast("bigint")).when(
-        number.rlike(PLAIN_NUMBER), F.concat(whole, decimals).try_cast("bigint")
-    )
+    text = as_column(cell)
+    number = numeric_part(filled(text))
+    shortened = F.regexp_replace(number, r"(?<=\.[0-9]{6})[0-9]+", "").try_cast("decimal(25, 6)")
+    scaled = (shortened * _unit_factor(text)).try_cast("bigint")
+    return F.when(_has_unit(text, ""), number.try_cast("bigint")).otherwise(scaled)
 
 
 def has_unknown_unit(cell: ColumnOrName) -> Column:
     """Whether a money cell has a unit that does not scale it, which leaves the amount far too small."""
-    return ~money_unit(cell).isin("", *MONEY_UNITS)
+    return ~_has_unit(as_column(cell), f"[{''.join(MONEY_UNITS)}]?")
 
 
 def parse_percent(cell: ColumnOrName) -> Column:
     """A percentage as a fraction with four decimals: '12.5%' and '12.5' give 0.125."""
-    return F.when(is_filled(cell), let(F.round(numeric_part(cell).try_cast("double") / 100, 4), finite))
+    return _finite(F.round(numeric_part(filled(cell)).try_cast("double") / 100, 4))
 
 
 def parse_number(cell: ColumnOrName) -> Column:
     """A plain number: an optional minus, digits and at most one point."""
     text = as_column(cell)
-    return F.when(text.rlike(PLAIN_NUMBER), finite(text.try_cast("double")))
+    return _finite(F.when(text.rlike(PLAIN_NUMBER), text).try_cast("double"))
 
 
 def parse_date(cell: ColumnOrName) -> Column:
     """A date such as '07 Mar 2019'. Neither the session's time zone nor its parser policy matters."""
-    day, month, year = (F.regexp_extract(cell, _DAY_MONTH_YEAR, group) for group in (1, 2, 3))
-    month_no = F.find_in_set(F.lower(month), F.lit(MONTHS))
-    return F.concat_ws("-", year, month_no.cast("string"), day).try_cast("date")
+
+    def reorder(packed: Column) -> Column:
+        day, year = F.substring(packed, 1, F.octet_length(packed) - 7), F.substring(packed, -4, 4)
+        month = F.find_in_set(F.lower(F.substring(packed, -7, 3)), F.lit(MONTHS))
+        return F.concat(year, F.lit("-"), month.cast("string"), F.lit("-"), day)
+
+    text = as_column(cell)
+    without_blanks = F.regexp_replace(F.when(text.rlike(_DAY_MONTH_YEAR), text), r"\s+", "")
+    return let(without_blanks, reorder).try_cast("date")
 
 
 def date_text(cell: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """Decoding of HTML entities."""
 
 import json
+from html import unescape
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
@@ -12,9 +13,13 @@ from firmlake.functions.basics import let
 _UNCLOSED_NAME = "|".join([*(name for name in html5 if name[-1].isdigit()), "[A-Za-z]++"])
 _TOKEN = f"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z0-9]++;|(?:{_UNCLOSED_NAME})(?!=))?|[^&]+"
 
-# Spark searches a map from the front, so the classic names come first.
-_NAMED = {
-    f"&{name}": html5[name] for name in sorted(html5, key=lambda name: name.rstrip(";") not in name2codepoint)
+_NAMED = {f"&{name}": text for name, text in html5.items()}
+
+# Spark searches a map entry by entry, so the entities that fill a listing are looked up first.
+_FREQUENT = {
+    entity: unescape(entity)
+    for name in ("ndash", "pound", "amp", "nbsp")
+    for entity in (f"&{name};", f"&#{name2codepoint[name]};")
 }
 
 # Browsers read the numbers 128 to 159 as Windows-1252, where 150 is the en dash.
@@ -37,13 +42,13 @@ def _character(point: Column) -> Column:
     )
 
 
+def _look_up(entities: dict[str, str], token: Column) -> Column:
+    return F.try_element_at(F.from_json(F.lit(json.dumps(entities)), "map<string,string>"), token)
+
+
 def _decode_token(token: Column) -> Column:
-    named = F.from_json(F.lit(json.dumps(_NAMED)), "map<string,string>")
-    return (
-        F.when(~token.startswith("&"), token)
-        .when(token.startswith("&#"), let(_code_point(token), _character))
-        .otherwise(F.coalesce(F.try_element_at(named, token), token))
-    )
+    other = F.when(token.startswith("&#"), let(_code_point(token), _character)).otherwise(_look_up(_NAMED, token))
+    return F.when(token.startswith("&"), F.coalesce(_look_up(_FREQUENT, token), other, token)).otherwise(token)
 
 
 def decode_entities(text: Column) -> Column:

@@ -1,10 +1,8 @@
 """Reading HTML with column expressions.
 
-Every pattern steps over text and whole tags from the start of its input, so markup inside an
-attribute value is never taken for a tag. All repetition is possessive: the work is linear in the
-page's length and needs no stack, however long the page is.
-
-Apply ``visible_markup`` first; the other functions expect its result.
+Every pattern steps from the start of its input over text, whole tags, comments, scripts and styles,
+so markup inside any of those, or inside an attribute value, is never taken for a tag. The steps are
+possessive: the work is linear in the page's length and needs no stack, however long the page is.
 """
 
 import re
@@ -15,12 +13,19 @@ from pyspark.sql import functions as F
 from firmlake.functions.basics import ColumnOrName, as_column, let
 from firmlake.functions.entities import decode_entities
 
-# A tag after its name. It ends at '>' or where the page was cut off.
-_TAG_REST = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
-_ANY_TAG = rf"<[a-zA-Z/!?]{_TAG_REST}>?"
-_TAG_NAME = r"[a-z][^\s/>]*+"
+_NAME = r"[a-z][^\s/>]*+"
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*+"""
 _VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s>]*)"""
 
+# What follows the '<' of any tag, and of a comment, script or style. A cut-off page may end in either.
+_ANY = rf"[a-z/!?]{_ATTRIBUTES}>?"
+_HIDDEN = "|".join(
+    [
+        "!--(?:[^-]+|-(?!->))*+(?:-->)?",
+        *(rf"{name}(?=[\s/>])(?:[^<]+|<(?!/{name}[\s/>]))*+[^>]*>?" for name in ("script", "style")),
+    ]
+)
+
 # Elements that never have content or an end tag.
 _VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 
@@ -32,18 +37,23 @@ def _named(names: str) -> str:
 
 def _tag(names: str) -> str:
     """A whole tag with one of these names."""
-    return rf"<{_named(names)}{_TAG_REST}>"
+    return f"<{_named(names)}{_ATTRIBUTES}>"
 
 
-def _until(stop: str) -> str:
-    """Text and whole tags up to the end, or up to the first '<' that ``stop`` follows."""
-    return rf"(?:[^<]+|<(?!{stop})(?:[a-z/!?]{_TAG_REST}>?)?)*+"
+def _skip_to(stop: str) -> str:
+    """Everything up to the end, or up to the first tag whose '<' is followed by ``stop``."""
+    return f"(?:[^<]+|<(?!{stop})(?:{_HIDDEN}|{_ANY})?)*+"
+
+
+def _until(names: str) -> str:
+    """Everything up to the end, or up to the first tag with one of these names."""
+    return _skip_to(_named(names))
 
 
 def _up_to_attribute(name: str) -> str:
     """What follows the '<' of a start tag, up to the end of the name of its first attribute so called."""
     other = rf"(?!{name}[\s/>=])[^\s/>=]+(?:\s*=\s*{_VALUE})?"
-    return rf"{_TAG_NAME}(?:[\s/]+|{other})*+{name}"
+    return rf"{_NAME}(?:[\s/]+|{other})*+{name}"
 
 
 def _with_class(class_name: str) -> str:
@@ -53,23 +63,36 @@ def _with_class(class_name: str) -> str:
     return rf"{_up_to_attribute('class')}\s*=\s*{value}"
 
 
-_BEFORE_TABLE = _until(_named("table"))
-_BETWEEN_CELLS = _until(_named("/?t(?:[dhr]|able)"))
-_CELL = rf"<(t[dh])(?=[\s/>]){_TAG_REST}>({_until(_named('t[dh]|/?t(?:r|able)|/\\1'))})"
+def _in_cell(name: str) -> str:
+    """A cell's content, up to its own end tag or to any tag that would end the cell for it."""
+    return _until(f"/{name}|t[dh]|/?t(?:r|able)")
+
+
+# Most cells are bare text. Trying that form first more than halves the time that a table takes.
 _CLOSED_CELL = "|".join(
-    f"{_tag(name)}{_until(_named(f'/{name}|t[dh]|/?t(?:r|able)'))}{_tag(f'/{name}')}" for name in ("td", "th")
+    ["<td>[^<]*</td>", *(_tag(name) + _in_cell(name) + _tag(f"/{name}") for name in ("td", "th"))]
 )
-_CLOSED_ROW = (
-    f"{_tag('tr')}{_BETWEEN_CELLS}(?:(?:{_CLOSED_CELL}|{_tag('/t[dh]')}){_BETWEEN_CELLS})*+{_tag('/tr')}"
+
+# What may stand in a sound row, and between sound rows. An end tag that closes nothing does no harm.
+_IN_SOUND_ROW = f"(?:{_CLOSED_CELL}|{_until('t[dh]|/?t(?:r|able)')})*+"
+_BETWEEN_SOUND_ROWS = f"(?:{_CLOSED_CELL}|{_until('t[dhr]|/?table')})*+"
+
+# The next row, or else the table's end with all that follows it, which is reached only if all was sound.
+_NEXT_SOUND_ROW = (
+    rf"(?:(?!\A)|\A{_until('table')}{_tag('table')}){_BETWEEN_SOUND_ROWS}"
+    f"({_tag('tr')}{_IN_SOUND_ROW}{_tag('/tr')}|{_tag('/table')}.*)"
 )
-_CLOSED_TABLE = (
-    f"{_tag('table')}{_BETWEEN_CELLS}"
-    f"(?:(?:{_CLOSED_ROW}|{_CLOSED_CELL}|{_tag('/t[dhr]')}){_BETWEEN_CELLS})*+{_tag('/table')}"
+
+# Words with single spaces between them, and neither tags nor entities.
+_TIDY_TEXT = r"(?U:[^<&\s]+(?: (?=[^<\s]))?)*+"
+
+# The next cell: just its text if it is a plain td with tidy text, else from its start tag on.
+_NEXT_CELL = (
+    f"(?:</td><td>(?={_TIDY_TEXT}</td>)|{_until('t[dh]')}(?=<))"
+    f"(<(t[dh]){_ATTRIBUTES}>" + _in_cell(r"\2") + "|[^<]*)"
 )
-_ROW = f"{_tag('tr')}({_until(_named('/?tr|/table'))})(?={_tag('/?tr|/table')})"
 
-_TEXT_PIECE = rf"\G(?:{_ANY_TAG})*+((?:[^<]+|<(?![a-zA-Z/!?]))++)"
-_NEEDS_TIDYING = r"(?U)[<&\r\n]|\A\s|\s(?:\s|\z)"
+_NEXT_TEXT = rf"(?:<(?!{_HIDDEN}){_ANY})*+((?:[^<]+|<(?:{_HIDDEN}|(?![a-z/!?])))++)"
 
 
 def _extract(markup: ColumnOrName, pattern: str) -> Column:
@@ -77,9 +100,19 @@ def _extract(markup: ColumnOrName, pattern: str) -> Column:
     return F.regexp_extract(markup, rf"(?is)\A{pattern}", 1)
 
 
-def _each(markup: ColumnOrName, names: str, pattern: str, group: int = 1) -> Column:
-    """A group of ``pattern`` at each tag with one of these names, in page order."""
-    return F.regexp_extract_all(markup, F.lit(rf"(?i)\G{_until(_named(names))}{pattern}"), group)
+def _each(markup: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of each match of a pattern; each match starts where the one before it ended."""
+    return F.regexp_extract_all(markup, F.lit(rf"(?is)\G{pattern}"), group)
+
+
+def _text_pieces(markup: Column) -> Column:
+    """The runs of text between tags. A comment does not end a run."""
+    return _each(markup, _NEXT_TEXT)
+
+
+def _shown_text(piece: Column) -> Column:
+    visible = F.when(piece.contains("<"), F.regexp_replace(piece, f"(?i)<(?:{_HIDDEN})", "")).otherwise(piece)
+    return let(visible, decode_entities)
 
 
 def _nesting_step(piece: Column) -> Column:
@@ -88,8 +121,7 @@ def _nesting_step(piece: Column) -> Column:
 
 def _cut_at_own_tags(markup: Column) -> Column:
     """Cut markup that begins with a start tag before every start or end tag of the same name."""
-    piece = rf"(?i)\G</?({_TAG_NAME}){_TAG_REST}>?{_until(_named('/?\\1'))}"
-    return F.regexp_extract_all(markup, F.lit(piece), 0)
+    return _each(markup, f"</?({_NAME}){_ATTRIBUTES}>?" + _until(r"/?\1"), group=0)
 
 
 def _leading_element(markup: Column) -> Column:
@@ -101,111 +133,109 @@ def _leading_element(markup: Column) -> Column:
         return F.when(depth > 0, inside).otherwise(state.withField("depth", F.lit(-1)))
 
     def join_inner(pieces: Column) -> Column:
-        start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("pieces"))
-        return F.array_join(F.slice(pieces, 1, F.aggregate(pieces, start, advance).pieces), "")
+        end = F.aggregate(pieces, F.expr("(0 AS depth, 0 AS pieces)"), advance)
+        return F.array_join(F.slice(pieces, 1, end.pieces), "")
 
-    content = _extract(let(_cut_at_own_tags(markup), join_inner), f"{_ANY_TAG}(.*)")
+    content = _extract(let(_cut_at_own_tags(markup), join_inner), f"<{_ANY}(.*)")
     return F.when(markup.rlike(rf"(?i)\A<{_named(_VOID_ELEMENTS)}"), "").otherwise(content)
 
 
-def visible_markup(html: ColumnOrName) -> Column:
-    """The page without its comments, scripts and styles."""
-    hidden = r"<!--.*?(?:-->|\z)|<(script|style).*?(?:</\2(?=[\s/>])[^>]*>|\z)"
-    return F.regexp_replace(html, rf"(?is)\G({_until('!--|' + _named('script|style'))})(?:{hidden}|\z)", "$1")
-
-
 def class_content(markup: ColumnOrName, class_name: str, through: str | None = None) -> Column:
     """The content of the first element of a class; null if the page has none.
 
     With ``through``, the content stops after its first element of that name, which spares a
     caller who wants only that element a scan of the rest of the page.
     """
-    extent = _until(_named(through)) + _until(_named(f"/{through}")) if through else ".*"
-    from_element = _extract(markup, f"{_until(_with_class(class_name))}(<{_TAG_REST}>{extent})")
+    extent = _until(through) + _until(f"/{through}") if through else ".*"
+    from_element = _extract(markup, f"{_skip_to(_with_class(class_name))}(<{_ATTRIBUTES}>{extent})")
     return let(from_element, lambda found: F.when(found != "", _leading_element(found)))
 
 
 def element_text(markup: ColumnOrName, name: str) -> Column:
     """The untrimmed text of the first element with this tag name; null if there is none."""
-    element = _extract(markup, f"{_until(_named(name))}({_tag(name)}{_until(_named(f'/{name}'))})")
 
-    def text(found: Column) -> Column:
-        pieces = F.regexp_extract_all(found, F.lit(_TEXT_PIECE), 1)
-        return F.when(found != "", F.array_join(F.transform(pieces, decode_entities), ""))
+    def text(element: Column) -> Column:
+        return F.when(element != "", F.array_join(F.transform(_text_pieces(element), _shown_text), ""))
 
-    return let(element, text)
+    return let(_extract(markup, f"{_until(name)}({_tag(name)}{_until('/' + name)})"), text)
 
 
 def start_tags(markup: ColumnOrName, name: str) -> Column:
     """The start tags with this name, in page order."""
-    return _each(markup, name, f"({_tag(name)})")
+    return _each(markup, f"{_until(name)}({_tag(name)})")
 
 
 def attribute(start_tag: Column, name: str) -> Column:
     """An attribute's value with entities decoded; null if the tag lacks the attribute."""
     found = f"<{_up_to_attribute(name)}"
-    value = r"""\s*=\s*["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    return F.when(start_tag.rlike(rf"(?i)\A{found}"), let(_extract(start_tag, found + value), decode_entities))
+    value = _extract(start_tag, found + r"""\s*=\s*["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)""")
+    return F.when(start_tag.rlike(rf"(?i)\A{found}"), let(value, decode_entities))
 
 
 def has_table(markup: ColumnOrName) -> Column:
     """Whether the page has a table start tag."""
-    return as_column(markup).rlike(rf"(?i)\A{_BEFORE_TABLE}{_tag('table')}")
+    return as_column(markup).rlike(rf"(?i)\A{_until('table')}{_tag('table')}")
 
 
-def sound_table(markup: ColumnOrName) -> Column:
-    """The page's first table; empty if there is none or it is malformed.
+def sound_rows(markup: ColumnOrName) -> Column:
+    """The markup of each row of the page's first table; null if there is none or it is malformed.
 
     A table is malformed if it holds another table, or if it, a row or a cell lacks its end tag.
     """
-    return _extract(markup, f"{_BEFORE_TABLE}({_CLOSED_TABLE})")
+
+    def if_closed(matches: Column) -> Column:
+        rows = F.size(matches) - 1
+        return F.when(F.get(matches, rows).startswith("</"), F.slice(matches, 1, rows))
+
+    return let(_each(markup, _NEXT_SOUND_ROW), if_closed)
 
 
-def flattened_table(markup: ColumnOrName) -> Column:
-    """The page's first table, sound or not, with the tags of inner tables turned into line breaks."""
+def _flattened_table(markup: ColumnOrName) -> Column:
+    """The page's first table, with the tags of inner tables turned into line breaks."""
 
     def advance(state: Column, piece: Column) -> Column:
         depth = state.depth + _nesting_step(piece)
-        inner_tags = F.when(depth > 1, _ANY_TAG).otherwise(rf"\A</{_TAG_REST}>")
-        text = F.concat(state.text, F.regexp_replace(piece, inner_tags, "<br>"))
+        as_text = F.concat(F.lit("<br>"), F.array_join(_text_pieces(piece), "<br>"))
+        flat = F.when(depth > 1, as_text).otherwise(F.regexp_replace(piece, rf"\A</{_ATTRIBUTES}>", "<br>"))
         closed = F.struct(F.lit(-1).alias("depth"), F.concat(state.text, F.lit("</table>")).alias("text"))
-        inside = F.struct(depth.alias("depth"), text.alias("text"))
+        inside = F.struct(depth.alias("depth"), F.concat(state.text, flat).alias("text"))
         return F.when(state.depth < 0, state).when(depth == 0, closed).otherwise(inside)
 
-    pieces = _cut_at_own_tags(_extract(markup, f"{_BEFORE_TABLE}(.*)"))
-    return F.aggregate(pieces, F.struct(F.lit(0).alias("depth"), F.lit("").alias("text")), advance).text
+    pieces = _cut_at_own_tags(_extract(markup, f"{_until('table')}(.*)"))
+    return F.aggregate(pieces, F.expr("(0 AS depth, '' AS text)"), advance).text
 
 
-def table_rows(table: ColumnOrName) -> Column:
-    """The content of each row. The next row or the table's end closes one; a cut-off row is dropped."""
-    return _each(table, "tr", _ROW)
+def lenient_rows(markup: ColumnOrName) -> Column:
+    """The markup of each row of the page's first table, sound or not.
 
-
-def first_row(table: ColumnOrName) -> Column:
-    """Like ``table_rows``, but only the first row is read."""
-    return F.regexp_extract_all(table, F.lit(rf"(?is)\A{_until(_named('tr'))}{_ROW}.*"), 1)
+    The next row or the table's end closes a row, and a row that the page's end cuts off is dropped.
+    An inner table is part of its cell's text.
+    """
+    row = f"{_until('tr')}{_tag('tr')}({_until('/?tr|/table')})(?={_tag('/?tr|/table')})"
+    return _each(_flattened_table(markup), row)
 
 
 def row_cells(row: ColumnOrName) -> Column:
-    """The content of each cell of a row. The next cell or the row's end closes one."""
-    return _each(row, "t[dh]", _CELL, group=2)
+    """The cells of a row, for ``cell_text``. The next cell or the row's end closes one."""
+    return _each(row, _NEXT_CELL)
 
 
-def row_cell_tags(row: ColumnOrName) -> Column:
-    """The tag name of each cell of a row, as written: td or th."""
-    return _each(row, "t[dh]", _CELL, group=1)
+def is_th(cell: Column) -> Column:
+    """Whether one of ``row_cells`` is a th and not a td."""
+    return cell.rlike(r"(?i)\A<th")
 
 
-def cell_text(content: Column) -> Column:
-    """A cell's text: the trimmed pieces between its tags, joined by two spaces.
+def cell_text(cell: Column) -> Column:
+    """The text of one of ``row_cells``: the trimmed pieces between its tags, joined by two spaces.
 
     Within a piece, a run of line ends, or else of several blanks, becomes one space. The two
     spaces at a tag are what later separates a company's name from its address.
     """
 
     def tidy(piece: Column) -> Column:
-        trimmed = F.regexp_extract(decode_entities(piece), r"(?sU)\S(?:.*\S)?", 0)
-        return F.regexp_replace(trimmed, r"(?U)[\r\n]+|\s{2,}", " ")
+        trimmed = F.regexp_extract(_shown_text(piece), r"(?sU)\S(?:.*\S)?", 0)
+        spaced = F.regexp_replace(trimmed, r"(?U)[\r\n]+|\s{2,}", " ")
+        return F.when(piece.rlike(rf"\A{_TIDY_TEXT}\z"), piece).otherwise(spaced)
 
-    pieces = F.transform(F.regexp_extract_all(content, F.lit(_TEXT_PIECE), 1), tidy)
-    return F.when(content.rlike(_NEEDS_TIDYING), F.array_join(F.array_remove(pieces, ""), "  ")).otherwise(content)
+    pieces = F.array_remove(F.transform(_text_pieces(cell), tidy), "")
+    return F.when(cell.startswith("<"), F.array_join(pieces, "  ")).otherwise(cell)

@@ -6,7 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.ranking import top_rows
+from firmlake.operators.joins import join_lookup
+
+# A chunk holds about this many times the rows that its legs can show, and so shrinks by this factor.
+CHUNK_FACTOR = 16
 
 
 class Leg(NamedTuple):
@@ -22,32 +25,47 @@ def plan_legs(key: str, sort_columns: Sequence[str], max_legs: int) -> list[Leg]
     return [Leg(key), *both_ways][:max_legs]
 
 
+def _top_places(leg: Leg, count: int) -> str:
+    """The places of a leg's first rows in the array ``members``, which is in key order."""
+    sort_key = "value, -i" if leg.descending else "value IS NULL, value"
+    keyed = f"transform(members.{leg.column}, (value, i) -> ({sort_key}, i AS place))"
+    return f"slice(sort_array({keyed}, {not leg.descending}), 1, {count}).place"
+
+
+def _shown(rows: DataFrame, chunk: Sequence[str], key: str, legs: Sequence[Leg], count: int) -> DataFrame:
+    """The rows that the legs show within each ``chunk``, which must be small enough for one array."""
+    fields = ", ".join(dict.fromkeys([key, *(leg.column for leg in legs)]))
+    places = f"concat({', '.join(_top_places(leg, count) for leg in legs)})"
+    firsts = "transform(array_distinct(places), i -> (members[i] AS member, array_position(places, i) - 1 AS at))"
+    return (
+        rows.groupBy(*chunk)
+        .agg(F.expr(f"sort_array(collect_list(struct({fields}))) AS members"))
+        .selectExpr(*chunk, "members", f"{places} AS places")
+        .selectExpr(*chunk, f"least(size(members), {count}) AS per_leg", f"inline({firsts})")
+        .selectExpr(*chunk, "member.*", "int(at DIV per_leg) + 1 AS leg", "int(at % per_leg) + 1 AS leg_rank")
+    )
+
+
 def sample_by_legs(rows: DataFrame, group: str, key: str, legs: Sequence[Leg], rows_per_leg: int) -> DataFrame:
-    """The keys that are among a group's first ``rows_per_leg`` rows in any leg.
+    """The unique keys that are among their non-null group's first ``rows_per_leg`` rows in any leg.
 
-    Nulls sort last in both directions, and ties go to the lower key. Each key comes once, with
-    the first ``leg`` that shows it and its ``leg_rank`` there, both from 1.
+    Nulls sort last in both directions, and ties go to the lower key. Each key comes once, with the
+    first ``leg`` that shows it, its ``leg_rank`` there, both from 1, and its ``group_size``.
 
-    All legs share one scan and one shuffle. A row becomes one narrow row per leg, whose value sits
-    in the sort slot for its type and direction while the other slots are null.
+    All legs share one shuffle: a group is gathered into an array, which is sorted once per leg. A
+    group too large for that is first dealt into chunks. What no leg shows within its chunk is not
+    shown within the group either, so only the shown rows go on, until one chunk is left.
     """
-    types = dict(rows.dtypes)
-    kinds = list(dict.fromkeys((types[leg.column], leg.descending) for leg in legs))
-
-    def entry(number: int, leg: Leg) -> str:
-        own = kinds.index((types[leg.column], leg.descending))
-        slots = [
-            f"CAST({leg.column if slot == own else 'NULL'} AS {data_type}) AS slot_{slot}"
-            for slot, (data_type, _) in enumerate(kinds)
-        ]
-        return f"struct({number} AS leg, {', '.join(slots)})"
-
-    entries = ", ".join(entry(number, leg) for number, leg in enumerate(legs, start=1))
-    order = [
-        (F.desc_nulls_last if descending else F.asc_nulls_last)(f"slot_{slot}")
-        for slot, (_, descending) in enumerate(kinds)
-    ]
-    per_leg = rows.selectExpr(group, key, f"inline(array({entries}))")
-    shown = top_rows(per_leg, ["leg", group], [*order, key], rows_per_leg, "leg_rank")
-    first_shown = shown.groupBy(group, key).agg(F.expr("min(leg) AS leg"), F.expr("min_by(leg_rank, leg) AS leg_rank"))
-    return first_shown
+    chunk_rows = CHUNK_FACTOR * rows_per_leg * len(legs)
+    sizes = rows.groupBy(group).agg(F.expr("count(*) AS group_size"))
+    largest = sizes.selectExpr("max(group_size)").first()[0] or 0
+    columns = list(dict.fromkeys([group, "group_size", key, *(leg.column for leg in legs)]))
+
+    left, shrunk_by = join_lookup(rows, sizes, group).selectExpr(*columns), 1
+    small, large = left.where(f"group_size <= {chunk_rows}"), left.where(f"group_size > {chunk_rows}")
+    while largest > chunk_rows * shrunk_by:
+        chunk = F.expr(f"pmod(xxhash64({key}, {shrunk_by}), ceil(group_size / {chunk_rows * shrunk_by}))")
+        large = _shown(large.withColumn("chunk", chunk), [group, "group_size", "chunk"], key, legs, rows_per_leg)
+        left, shrunk_by = small.union(large.selectExpr(*columns)), shrunk_by * CHUNK_FACTOR
+    shown = _shown(left, [group, "group_size"], key, legs, rows_per_leg)
+    return shown.select(group, key, "leg", "leg_rank", "group_size")

@@ -1,22 +1,20 @@
 """Finding texts with nearly the same trigrams, without comparing all pairs."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Hashes per band. Two texts of similarity s agree on a band with probability s ** 8, so texts that
-# merely share a common word such as "Limited" almost never meet, even in a very large block.
-BAND_WIDTH = 8
+from firmlake.operators.joins import join_lookup
 
 # The chance of missing a pair that lies exactly at the threshold; closer pairs are missed far less.
-MISS_RATE = 0.01
+MISS_RATE = 0.005
+
+# Hashes per band, at least and at most.
+MIN_WIDTH, MAX_WIDTH = 2, 18
 
 
 def trigrams(text: Column) -> Column:
-    """The distinct runs of three code points in a text of at least three."""
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
+    """The distinct runs of three code points in the lower-cased text."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"(?s)\G(?=(...))."), 1))
 
 
 def jaccard(left: Column, right: Column) -> Column:
@@ -24,28 +22,55 @@ def jaccard(left: Column, right: Column) -> Column:
     return F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right)))
 
 
-def _band_count(threshold: float) -> int:
-    return 1 if threshold >= 1 else math.ceil(math.log(MISS_RATE) / math.log1p(-(threshold**BAND_WIDTH)))
+def _band_shapes(rows: DataFrame, threshold: float) -> DataFrame:
+    """The ``width`` and number of ``bands`` for each block of at least two texts.
+
+    Two texts of similarity s agree on a band with probability s ** width. The width grows with the
+    block, so that a text meets about one merely related text per band, "related" meaning a
+    similarity of threshold ** 5, as from a shared "Trading Limited". Enough bands are then added
+    to keep the miss rate. The work on a block of n texts is about n ** 1.2, not n ** 2.
+    """
+    similar = f"double({min(threshold, 0.999)})"
+    width = f"int(least(greatest(ceil(ln(count) / -ln({similar}) / 5), {MIN_WIDTH}), {MAX_WIDTH}))"
+    bands = f"int(ceil(ln({MISS_RATE}) / log1p(-power({similar}, {width}))))"
+    return rows.groupBy("block").count().where("count > 1").selectExpr("block", f"{width} AS width", f"{bands} AS bands")
+
+
+def _buckets(texts: DataFrame) -> DataFrame:
+    """Each text's MinHash ``bucket`` in each band. The minima are plain aggregates, in generated code."""
+    slots = [f"min(if({slot} < width, xxhash64({slot}, gram), 0))" for slot in range(MAX_WIDTH)]
+    return (
+        texts.select("id", "width", "bands", F.xxhash64("block").alias("seed"), F.explode(trigrams(F.col("text"))))
+        .selectExpr("id", "width", "bands", "xxhash64(seed, col) AS gram")
+        .selectExpr("id", "width", "gram", "explode(sequence(1, bands)) AS band")
+        .selectExpr("id", "width", "band", "xxhash64(gram, band) AS gram")
+        .groupBy("id", "band")
+        .agg(F.expr(f"xxhash64({', '.join(slots)}) AS bucket"))
+    )
 
 
 def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
-    """Pairs within a ``block`` whose ``text`` has a trigram Jaccard similarity of at least ``threshold``.
+    """Pairs of a ``block``'s distinct ``text`` values whose trigram Jaccard similarity reaches ``threshold``.
 
-    Returns ``block``, ``id_a`` below ``id_b`` and the exact ``similarity``. MinHash bands split each block,
-    however large, into buckets of near-equal texts. Every pair that meets is checked exactly, so
-    none is reported wrongly, and a true pair is missed with a probability of at most ``MISS_RATE``.
+    Returns ``block``, ``text_a`` below ``text_b`` and the exact ``similarity``. MinHash bands split each
+    block, however large, into buckets of near-equal texts. Every pair that meets is checked exactly,
+    so none is reported wrongly, and a true pair is missed with a probability of at most ``MISS_RATE``.
     """
-    band = f"""transform(sequence(1, {BAND_WIDTH}), slot ->
-        array_min(transform(hashes, hash -> xxhash64(hash, band * {BAND_WIDTH} + slot))))"""
-    buckets = (
-        rows.where("length(text) >= 3")
-        .withColumn("hashes", F.transform(trigrams(F.col("text")), lambda trigram: F.xxhash64(trigram)))
-        .selectExpr("block", "id", "text", "hashes", f"explode(sequence(1, {_band_count(threshold)})) AS band")
-        .selectExpr("block", "id", "text", f"xxhash64(band, {band}) AS bucket")
-    )
-    left = buckets.selectExpr("block", "bucket", "id AS id_a", "text AS text_a")
-    right = buckets.selectExpr("block", "bucket", "id AS id_b", "text AS text_b")
-    # A merge join reads one shuffle for both sides, so the signatures are computed once.
-    met = left.join(right.hint("merge"), ["block", "bucket"]).where("id_a < id_b").drop("bucket").distinct()
+    rows = rows.select("block", "text")
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = rows.withColumn("id", F.xxhash64("block", "text"))
+    # Partitioned by id, the texts' many hashes are reduced where they arise.
+    buckets = _buckets(join_lookup(texts, _band_shapes(rows, threshold), "block").repartition(partitions, "id"))
+
+    # A merge join reads one shuffle for both sides, so the buckets are computed once.
+    left, right = (buckets.selectExpr("bucket", f"id AS id_{side}") for side in "ab")
+    met = left.join(right.hint("merge"), "bucket").where("id_a < id_b").select("id_a", "id_b").distinct()
+    for side in "ab":
+        met = met.join(texts.toDF(f"block_{side}", f"text_{side}", f"id_{side}"), f"id_{side}")
+
     similarity = jaccard(trigrams(F.col("text_a")), trigrams(F.col("text_b")))
-    return met.select("block", "id_a", "id_b", similarity.alias("similarity")).where(F.col("similarity") >= threshold)
+    return (
+        met.withColumn("similarity", similarity)
+        .where((F.col("similarity") >= threshold) & (F.col("block_a") == F.col("block_b")))
+        .selectExpr("block_a AS block", "least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b", "similarity")
+    )

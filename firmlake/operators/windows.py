@@ -1,56 +1,79 @@
 """Ordered windows over groups of any size.
 
-A plain window sorts each group in one task. Here the rows are cut into blocks of about equal size
-at points sampled from their sort order, so a large group spans many blocks. The window runs per
-block. What a block needs from the others (totals so far, the neighbouring row) comes from a table
-with one line per block of a group that was cut.
+A plain window sorts each group in one task. Here a sample shows which groups are hot, and those are
+cut into blocks at sampled points of their order. The window runs per block. What a block needs from
+the others (totals so far, the neighbouring row) comes from a table with one line per block.
+Without a hot group, this is a plain window.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 MAX_CUTS = 4096
-_SAMPLES_PER_CUT = 16
+_BLOCKS_PER_PARTITION = 4
+_SAMPLES_PER_BLOCK = 16
 _EXACT_INSTANTS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def _sample_cuts(rows: DataFrame, position: Column, count: int) -> Column:
-    """A constant, sorted array of at most ``count`` positions that divide ``rows`` about evenly."""
-    positions = rows.select(position.alias("position"))
-    sample = positions.orderBy(F.rand(seed=1)).limit(count * _SAMPLES_PER_CUT)
-    evenly = F.expr(
-        f"filter(sort_array(collect_list(position)), (cut, i) -> (i + 1) % {_SAMPLES_PER_CUT} = 0)"
-    )
-    text = sample.agg(F.to_json(evenly, _EXACT_INSTANTS)).first()[0]
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(positions.schema[0].dataType), _EXACT_INSTANTS))
+def _boxed(name: str) -> Column:
+    """The value in a struct, so that a neighbour's null differs from the lack of a neighbour."""
+    return F.expr(f"named_struct('value', {name})")
+
+
+def _sum_up_to(name: str, window: WindowSpec, last_row: int) -> Column:
+    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
 
 class SplitWindow:
     """The groups of ``keys``, each in ascending ``order``, which must be unique within a group.
 
-    Creating one samples ``like`` once. Results are exact whatever the sample, which only decides
-    how even the blocks are, so ``like`` may be a cheaper frame than the one that is annotated.
+    Creating one samples ``like`` and collects at most ``MAX_CUTS`` rows. Results are exact whatever the
+    sample, which only decides how even the blocks are, so ``like`` may be a cheaper frame than the
+    one that is annotated.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys, self._order = list(keys), list(order)
-        self._group = F.struct(*keys) if keys else F.lit(0)
-        self._position = F.struct(self._group.alias("group"), *order)
-        self._count = min(int(like.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_CUTS)
-        self._cuts = _sample_cuts(like, self._position, self._count)
+        self._group = F.struct(F.lit(0), *keys)
+
+        partitions = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = min(_BLOCKS_PER_PARTITION * partitions, MAX_CUTS)
+        positions = like.select(*keys, *order)
+        in_order = Window.partitionBy(self._group).orderBy(*order)
+        cuts = (
+            positions.orderBy(F.rand(seed=1))
+            .limit(blocks * _SAMPLES_PER_BLOCK)
+            .select(
+                F.to_json(F.struct("*"), _EXACT_INSTANTS).alias("position"),
+                F.xxhash64(self._group).alias("group"),
+                F.row_number().over(in_order).alias("before"),
+                F.count("*").over(in_order.rowsBetween(1, _SAMPLES_PER_BLOCK)).alias("after"),
+            )
+            .where(f"before % {_SAMPLES_PER_BLOCK} = 0 AND after = {_SAMPLES_PER_BLOCK}")
+            .collect()
+        )
+        self._hot_groups = sorted({cut.group for cut in cuts})
+        listed = F.lit(f"[{','.join(cut.position for cut in cuts)}]")
+        self._cuts = F.sort_array(F.from_json(listed, ArrayType(positions.schema), _EXACT_INSTANTS))
+        self._strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
+
+    def _is_hot(self) -> Column:
+        return F.xxhash64(self._group).isin(self._hot_groups)
 
     def block(self) -> Column:
-        """A row's block: the number of cuts at or before it, found by binary search."""
+        """A row's block: in a hot group the number of cuts at or before it, found by halving; else 0."""
+        if not self._hot_groups:
+            return F.lit(0)
+        position = F.struct(*self._keys, *self._order)
 
         def advance(block: Column, stride: Column) -> Column:
             further = block + stride
-            return F.when(F.try_element_at(self._cuts, further) <= self._position, further).otherwise(block)
+            return F.when(F.try_element_at(self._cuts, further) <= position, further).otherwise(block)
 
-        strides = [2**power for power in reversed(range(self._count.bit_length()))]
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        return F.when(self._is_hot(), F.aggregate(F.lit(self._strides), F.lit(0), advance)).otherwise(0)
 
     def annotate(
         self,
@@ -71,19 +94,18 @@ class SplitWindow:
         Summed columns must not hold nulls.
         """
         blocks = rows.withColumns({"_group": self._group, "_block": self.block()})
-        within = Window.partitionBy("_block", *self._keys).orderBy(*self._order)
-        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-        # Neighbours travel in a struct, so that a null value differs from the lack of a neighbour.
-        sums = {f"running_{name}": F.sum(name).over(so_far) for name in running}
-        sums |= {f"total_{name}": F.sum(name).over(whole) for name in total}
+        within = Window.partitionBy(*self._keys, "_block").orderBy(*self._order)
+        sums = {f"running_{name}": _sum_up_to(name, within, Window.currentRow) for name in running}
+        sums |= {f"total_{name}": _sum_up_to(name, within, Window.unboundedFollowing) for name in total}
         neighbours = {f"previous_{name}": F.lag(_boxed(name)).over(within) for name in previous}
         neighbours |= {f"following_{name}": F.lead(_boxed(name)).over(within) for name in following}
+        local = blocks.withColumns(sums | neighbours)
+        if not self._hot_groups:
+            return local.selectExpr(*rows.columns, *sums, *(f"{name}.value AS {name}" for name in neighbours))
 
-        carried = self._from_other_blocks(blocks, running, total, previous, following)
-        joined = blocks.withColumns(sums | neighbours).join(F.broadcast(carried), ["_group", "_block"], "left")
-        return joined.selectExpr(
+        # Each cut adds a block and at most one group, so this has at most ``2 * MAX_CUTS`` lines.
+        carried = self._from_other_blocks(blocks.where(self._is_hot()), running, total, previous, following)
+        return local.join(F.broadcast(carried), ["_group", "_block"], "left").selectExpr(
             *rows.columns,
             *(f"{name} + coalesce(_carried.{name}, 0) AS {name}" for name in sums),
             *(f"coalesce({name}, _carried.{name}).value AS {name}" for name in neighbours),
@@ -97,30 +119,17 @@ class SplitWindow:
         previous: Sequence[str],
         following: Sequence[str],
     ) -> DataFrame:
-        """What each block of a cut group takes from the group's other blocks.
-
-        Only the groups at a block's two cuts get a line, so there are at most ``2 * MAX_CUTS`` lines.
-        """
-        group, block, order = F.col("_group"), F.col("_block"), F.struct(*self._order)
-        is_cut = (F.get(self._cuts, block - 1)["group"] == group) | (F.get(self._cuts, block)["group"] == group)
-
-        across = Window.partitionBy("_group").orderBy("_block")
-        before = across.rowsBetween(Window.unboundedPreceding, -1)
-        whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        summaries = [
+        """One line per block, with what it takes from the other blocks of its group."""
+        order = F.struct(*self._order)
+        per_block = blocks.groupBy("_group", "_block").agg(
             *(F.sum(name).alias(f"sum_{name}") for name in dict.fromkeys([*running, *total])),
             *(F.max_by(_boxed(name), order).alias(f"last_{name}") for name in previous),
             *(F.min_by(_boxed(name), order).alias(f"first_{name}") for name in following),
-        ]
-        carried = F.struct(
-            *(F.sum(f"sum_{name}").over(before).alias(f"running_{name}") for name in running),
-            *((F.sum(f"sum_{name}").over(whole) - F.col(f"sum_{name}")).alias(f"total_{name}") for name in total),
-            *(F.lag(f"last_{name}").over(across).alias(f"previous_{name}") for name in previous),
-            *(F.lead(f"first_{name}").over(across).alias(f"following_{name}") for name in following),
         )
-        per_block = blocks.where(is_cut).groupBy("_group", "_block").agg(*summaries)
-        return per_block.select("_group", "_block", carried.alias("_carried"))
-
-
-def _boxed(name: str) -> Column:
-    return F.expr(f"named_struct('value', {name})")
+        across = Window.partitionBy("_group").orderBy("_block")
+        carried = {f"running_{name}": _sum_up_to(f"sum_{name}", across, -1) for name in running}
+        for name in total:
+            carried[f"total_{name}"] = _sum_up_to(f"sum_{name}", across, Window.unboundedFollowing) - F.col(f"sum_{name}")
+        carried |= {f"previous_{name}": F.lag(f"last_{name}").over(across) for name in previous}
+        carried |= {f"following_{name}": F.lead(f"first_{name}").over(across) for name in following}
+        return per_block.withColumns(carried).select("_group", "_block", F.struct(*carried).alias("_carried"))

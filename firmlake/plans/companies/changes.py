@@ -10,7 +10,6 @@ from firmlake.operators.ranking import keep_last
 from firmlake.operators.windows import SplitWindow
 from firmlake.plans.records.formatting import company_name
 from firmlake.plans.visits.log import VISIT_ORDER, read_log
-from firmlake.sources.scratch import cut_lineage
 
 
 def versions(rows: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def versions(rows: DataFrame) -> DataFrame:
     starts = compared.where("state IS DISTINCT FROM previous_state").selectExpr(
         "reg_no", "fetched_at", "row_id", "state", "running_seen AS place", "total_seen", "1 AS version"
     )
-    numbered = in_time.annotate(cut_lineage(starts), running=["version"], following=["fetched_at", "place"])
+    numbered = in_time.annotate(starts, running=["version"], following=["fetched_at", "place"])
     return numbered.selectExpr(
         "reg_no",
         "int(running_version) AS version_no",

@@ -38,8 +38,6 @@ def entangled_numbers(stored: DataFrame, rows: DataFrame) -> DataFrame:
 
 def near_duplicate_names(stored: DataFrame, threshold: float) -> DataFrame:
     """Pairs of companies at one postcode whose lower-cased names share most of their trigrams."""
-    names = stored.where("postcode IS NOT NULL").selectExpr(
-        "upper(postcode) AS block", "company AS id", "lower(company) AS text"
-    )
+    names = stored.where("postcode IS NOT NULL").selectExpr("upper(postcode) AS block", "company AS text")
     pairs = similar_pairs(names, threshold)
-    return pairs.selectExpr("id_a AS company_a", "id_b AS company_b", "block AS postcode", "similarity")
+    return pairs.selectExpr("text_a AS company_a", "text_b AS company_b", "block AS postcode", "similarity")

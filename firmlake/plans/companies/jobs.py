@@ -55,8 +55,7 @@ def multi_order_sample(
     spark: SparkSession, data_dir: str, rows_per_leg: int = ROWS_PER_READ, max_legs: int = MAX_READS
 ) -> DataFrame:
     """Sample each outward code by uniting its top rows under many sort orders, and report the coverage."""
-    companies = Snapshot(spark, data_dir).read_for_parsing("company_store")
-    return places.visible_per_outward(companies, rows_per_leg, max_legs)
+    return places.visible_per_outward(_companies(spark, data_dir), rows_per_leg, max_legs)
 
 
 def shared_addresses(spark: SparkSession, data_dir: str, min_companies: int = 5) -> DataFrame:
@@ -82,7 +81,7 @@ def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_company_names(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Find companies stored twice at one postcode under slightly different spellings."""
-    return identity.near_duplicate_names(Snapshot(spark, data_dir).read_for_parsing("company_store"), threshold)
+    return identity.near_duplicate_names(_companies(spark, data_dir), threshold)
 
 
 def director_networks(spark: SparkSession, data_dir: str) -> DataFrame:

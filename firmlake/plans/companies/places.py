@@ -1,6 +1,6 @@
 """The companies of each outward code, area and address."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.basics import percent_of, utc_month
@@ -30,18 +30,11 @@ def richest_per_outward(companies: DataFrame, count: int) -> DataFrame:
 
 def visible_per_outward(companies: DataFrame, rows_per_leg: int, max_legs: int) -> DataFrame:
     """The companies that re-sorting each outward code's listing would show, and the share that they make."""
-    placed = _with_outward(companies)
     legs = plan_legs("company", [name for name in COMPANY_COLUMNS if name != "company"], max_legs)
-    shown = sample_by_legs(placed, "outward", "company", legs, rows_per_leg)
-
+    shown = sample_by_legs(_with_outward(companies), "outward", "company", legs, rows_per_leg)
     # A sample has at most ``rows_per_leg * max_legs`` companies, however large its outward code is.
-    samples = shown.groupBy("outward").agg(F.expr("collect_list((company, leg, leg_rank)) AS sample"))
-    return (
-        samples.join(placed.groupBy("outward").count(), "outward")
-        .select("outward", percent_of(F.size("sample"), "count").alias("coverage_pct"), "sample")
-        .selectExpr("outward", "coverage_pct", "inline(sample)")
-        .select("company", "outward", "leg", "leg_rank", "coverage_pct")
-    )
+    coverage = percent_of(F.count("*").over(Window.partitionBy("outward", "group_size")), "group_size")
+    return shown.select("company", "outward", "leg", "leg_rank", coverage.alias("coverage_pct"))
 
 
 def crowded_addresses(companies: DataFrame, min_companies: int) -> DataFrame:

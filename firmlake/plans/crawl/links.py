@@ -44,7 +44,7 @@ def fetch_summary(fetches: DataFrame) -> DataFrame:
 
 @cache
 def _folder_hrefs() -> Column:
-    folder_list = markup.class_content(markup.visible_markup("html"), FOLDER_LIST_CLASS)
+    folder_list = markup.class_content("html", FOLDER_LIST_CLASS)
     return F.transform(markup.start_tags(folder_list, "a"), lambda tag: markup.attribute(tag, "href"))
 
 

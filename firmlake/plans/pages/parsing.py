@@ -36,7 +36,7 @@ def _inner_texts(rows: Column) -> Column:
 
 @cache
 def _page_markup() -> Column:
-    return F.when(page_arrived(), markup.visible_markup("html"))
+    return F.when(page_arrived(), F.col("html"))
 
 
 @cache
@@ -47,16 +47,16 @@ def _parsing_steps() -> tuple[dict[str, Column], ...]:
         {"_markup": _page_markup()},
         {
             "_heading": markup.class_content("_markup", HEADING_CLASS, through="h2"),
-            "_table": markup.sound_table("_markup"),
+            "_rows": markup.sound_rows("_markup"),
         },
         {"header_text": markup.element_text("_heading", "h2")},
         {"company_count": parse_count("header_text")},
         {
             "count_fault": F.expr(_COUNT_FAULT),
             "reason": F.coalesce(
-                F.expr(_COUNT_FAULT), F.when(F.expr("company_count > 0 AND _table = ''"), table_fault)
+                F.expr(_COUNT_FAULT), F.when(F.expr("company_count > 0 AND _rows IS NULL"), table_fault)
             ),
-            "grid": _inner_texts(markup.table_rows("_table")),
+            "grid": _inner_texts(F.col("_rows")),
         },
     )
 
@@ -69,28 +69,24 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     count_fault:    bad_fetch, no_container, no_child or no_count.
     reason:         why the page is unusable: its count fault or, if it advertises companies,
                     no_table or bad_table.
-    grid:           the cell texts of its first table, header row first; no rows if it is malformed.
+    grid:           the cell texts of its first table, header row first; null unless the table is sound.
     """
     for step in _parsing_steps():
         pages = pages.withColumns(step)
-    return pages.drop("_markup", "_heading", "_table")
+    return pages.drop("_markup", "_heading", "_rows")
 
 
 @cache
 def recovered_grid() -> Column:
     """The cell texts of a malformed first table, read leniently; null if the table is sound."""
-
-    def recover(page: Column) -> Column:
-        rows = markup.table_rows(markup.flattened_table(page))
-        return F.when(markup.sound_table(page) == "", _inner_texts(rows))
-
-    return let(_page_markup(), recover)
+    page = _page_markup()
+    return F.when(markup.sound_rows(page).isNull(), _inner_texts(markup.lenient_rows(page)))
 
 
 @cache
 def header_texts() -> Column:
     """The texts of the header row of a sound first table; null without one."""
-    return F.get(_inner_texts(markup.first_row(markup.sound_table(_page_markup()))), 0)
+    return F.get(_inner_texts(F.slice(markup.sound_rows(_page_markup()), 1, 1)), 0)
 
 
 @cache
@@ -101,22 +97,15 @@ def sort_buttons() -> Column:
         def button(link: Column) -> Column:
             fields = F.struct(
                 (index + 1).alias("column_no"),
-                markup.cell_text(cell.content).alias("header"),
+                markup.cell_text(cell).alias("header"),
                 markup.attribute(link, "href").alias("href"),
             )
             return F.when(link.isNotNull(), fields)
 
-        return F.when(F.lower(cell.tag) == "td", let(F.get(markup.start_tags(cell.content, "a"), 0), button))
-
-    def buttons(row: Column) -> Column:
-        cells = F.zip_with(
-            markup.row_cell_tags(row),
-            markup.row_cells(row),
-            lambda tag, content: F.struct(tag.alias("tag"), content.alias("content")),
-        )
-        return F.array_compact(F.transform(cells, describe))
+        return F.when(~markup.is_th(cell), let(F.get(markup.start_tags(cell, "a"), 0), button))
 
-    return let(F.get(markup.first_row(markup.sound_table(_page_markup())), 0), buttons)
+    header_cells = markup.row_cells(F.get(markup.sound_rows(_page_markup()), 0))
+    return F.array_compact(F.transform(header_cells, describe))
 
 
 def grid_rows(pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ A cell that cannot be read becomes null and is named among the row's faults. It
 
 from collections.abc import Callable, Sequence
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,44 +21,60 @@ from firmlake.schema import (
     PERCENT_COLUMNS,
 )
 
-# For each column that is not text: its reader, and the fault of a filled cell that it cannot read.
-_READERS: dict[str, tuple[Callable[[str], Column], str]] = {
-    **dict.fromkeys(MONEY_COLUMNS, (cells.parse_money, "bad_money")),
-    **dict.fromkeys(DATE_COLUMNS, (cells.parse_date, "bad_date")),
-    **dict.fromkeys(PERCENT_COLUMNS, (cells.parse_percent, "bad_percent")),
-    **dict.fromkeys(NUMBER_COLUMNS, (cells.parse_number, "bad_number")),
+
+class _Kind(NamedTuple):
+    """Cells that are not text: their columns and their reader."""
+
+    columns: Sequence[str]
+    read: Callable[[Column], Column]
+
+
+# A filled cell that its reader cannot read has the fault "bad_" and its kind.
+_KINDS = {
+    "money": _Kind(MONEY_COLUMNS, cells.parse_money),
+    "date": _Kind(DATE_COLUMNS, cells.parse_date),
+    "percent": _Kind(PERCENT_COLUMNS, cells.parse_percent),
+    "number": _Kind(NUMBER_COLUMNS, cells.parse_number),
 }
 
 
 @cache
-def _record_columns() -> tuple[Column, ...]:
-    values = {name: read(name) for name, (read, _) in _READERS.items()}
-    values["company"] = company_name()
-    values["address"] = cells.address_part("company")
-    values["postcode"] = postcode_of_address("address")
-    return tuple(
-        (values[name] if name in values else cells.filled(name)).alias(name) for name in COMPANY_COLUMNS
-    )
+def _readings() -> dict[str, Column]:
+    """What is read from a row's cells.
+
+    All cells of a kind go through their reader as one array. A copy of the reader for each column
+    would make the generated method too long for the JVM to compile, and so run slower.
+    """
+    return {
+        **{f"_{name}": F.transform(F.array(*kind.columns), kind.read) for name, kind in _KINDS.items()},
+        "_company": company_name(),
+        "_address": cells.address_part("company"),
+        "_extra_parts": cells.has_extra_parts("company"),
+        "_postcode": postcode_of_address("address"),
+    }
 
 
-@cache
-def _faults() -> Column:
-    """Compares the typed columns with the struct ``cells`` that they were read from."""
+def _is_filled(name: str) -> str:
+    return f"{name} NOT IN ('', '{cells.PLACEHOLDER}')"
+
+
+def _record_columns() -> list[str]:
+    values = {name: f"_{name}" for name in ("company", "address", "postcode")}
+    values |= {column: f"_{name}[{i}]" for name, kind in _KINDS.items() for i, column in enumerate(kind.columns)}
+    texts = {name: f"if({_is_filled(name)}, {name}, NULL)" for name in COMPANY_COLUMNS}
+    return [f"{value} AS {name}" for name, value in (texts | values).items()]
+
+
+def _faults() -> str:
     reasons = {
-        "company": F.when(F.isnull("company"), "no_company").when(
-            cells.has_extra_parts("cells.company"), "extra_parts"
-        ),
-        "address": F.when(F.isnull("postcode"), "no_postcode"),
-        **{
-            name: F.when(F.isnull(name) & cells.is_filled(f"cells.{name}"), fault)
-            for name, (_, fault) in _READERS.items()
-        },
+        "company": "CASE WHEN _company IS NULL THEN 'no_company' WHEN _extra_parts THEN 'extra_parts' END",
+        "address": "if(_postcode IS NULL, 'no_postcode', NULL)",
     }
-    checks = [
-        F.struct(F.lit(name).alias("column_name"), F.expr(f"cells.{name} AS cell"), reason.alias("reason"))
-        for name, reason in reasons.items()
-    ]
-    return F.filter(F.array(*checks), lambda check: check.reason.isNotNull())
+    for name, kind in _KINDS.items():
+        for i, column in enumerate(kind.columns):
+            reasons[column] = f"if(_{name}[{i}] IS NULL AND {_is_filled(column)}, 'bad_{name}', NULL)"
+    checks = (f"('{column}' AS column_name, {column} AS cell, {reason} AS reason)" for column, reason in reasons.items())
+    return f"filter(array({', '.join(checks)}), fault -> fault.reason IS NOT NULL) AS faults"
 
 
 def company_name() -> Column:
@@ -67,13 +84,13 @@ def company_name() -> Column:
 
 def typed_records(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in ``keep``, then the 33 typed columns of the company record."""
-    return rows.select(*keep, *_record_columns())
+    return rows.withColumns(_readings()).selectExpr(*keep, *_record_columns())
 
 
 def checked_records(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``typed_records``, plus the raw ``cells`` and the ``faults`` (column_name, cell, reason) in them."""
-    raw = F.expr(f"struct({', '.join(CELL_COLUMNS)}) AS cells")
-    return rows.select(*keep, *_record_columns(), raw).withColumn("faults", _faults())
+    raw = f"struct({', '.join(CELL_COLUMNS)}) AS cells"
+    return rows.withColumns(_readings()).selectExpr(*keep, *_record_columns(), raw, _faults())
 
 
 def file_under_requested_code(records: DataFrame) -> DataFrame:

@@ -19,15 +19,15 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_company_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean each row's 32 text cells into the typed record; writes ``records`` and ``cell_faults``."""
+    """Clean each row's 32 text cells into the typed record.
+
+    Writes ``records``, each with its ``faults``, and from that one column ``cell_faults``, one row per cell.
+    """
     out = output_folder(spark, out_dir)
-    rows = Snapshot(spark, data_dir).read_for_parsing("listing_rows")
-    records = typed_records(drop_copies(rows, "row_id"), keep=["row_id"])
-    faults = checked_records(rows, keep=["row_id"]).selectExpr("row_id", "inline(faults)").distinct()
-    written, _ = together(
-        spark, lambda: publish(records, f"{out}/records"), lambda: publish(faults, f"{out}/cell_faults")
-    )
-    return written
+    checked = checked_records(drop_copies(_rows(spark, data_dir), "row_id"), keep=["row_id"])
+    records = publish(checked.drop("cells"), f"{out}/records")
+    publish(records.selectExpr("row_id", "inline(faults)"), f"{out}/cell_faults")
+    return records.drop("faults")
 
 
 def row_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

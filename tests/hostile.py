@@ -149,7 +149,7 @@ def listing_html(rng: Random, listing: list[Record]) -> str:
     page = (
         "<!DOCTYPE html><html><script>t='<table><!--'</script><nav class='explorer-header-bar'><h2>9</h2></nav>"
         f"<!-- <script><table> -->{rng.choice([usual_header] * 12 + headers)}<STYLE>td>b{{}}</STYLE>"
-        f"{rng.choice([table] * 24 + damaged_tables)}{rng.choice(['', '<table><tr><td>k</td></tr></table>'])}</html>"
+        f"{rng.choice([table] * 16 + damaged_tables)}{rng.choice(['', '<table><tr><td>k</td></tr></table>'])}</html>"
     )
     return page[: page.index("<", rng.randrange(len(page) - 10))] if rng.random() < 0.06 else page
 

@@ -46,13 +46,14 @@ def test_a_url_parameter_is_no_entity(spark):
 def test_comments_scripts_and_styles_are_hidden(spark):
     examples = {
         "a<!-- <script> -->b<SCRIPT x='>'>'<!--'</Script >c<style>a>b{}</style>d": "abcd",
-        "<a title='<!--'>x</a><!-- y -->": "<a title='<!--'>x</a>",
-        "<scripts>x</scripts>": "<scripts>x</scripts>",
+        "<a title='<!--'>x</a><!-- y -->": "x",
+        "<scripts>x</scripts>": "x",
+        "a<!-- </p> --->b<script>'</p>'</script>c</p>d": "abc",
         "a<script>cut off <table>": "a",
         "a<!-- cut off": "a",
         "costs $1 \\ < 2": "costs $1 \\ < 2",
     }
-    _check(spark, markup.visible_markup("text"), examples)
+    _check(spark, markup.element_text(F.concat(F.lit("<!--<p>no--><p>"), "text"), "p"), examples)
 
 
 def test_an_element_of_a_class_ends_at_its_own_end_tag(spark):
@@ -102,7 +103,7 @@ def test_cell_texts(spark):
 def test_a_table_without_end_tags_is_refused_but_can_be_recovered(spark, lost):
     rows = [["Company", "Size"], ["Acme", ""], ["Bolt", "Micro"]]
     sound, damaged = _table(*rows), _table(*rows).replace(lost, "")
-    assert _grids(spark, sound, damaged) == [rows, []]
+    assert _grids(spark, sound, damaged, "<table></table>") == [rows, None, []]
     assert _recovered(spark, sound, damaged) == [None, rows]
 
 
