@@ -4,62 +4,73 @@ import json
 from itertools import accumulate
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from firmlake.operators.ranking import top_rows
 from firmlake.sources.scratch import cut_lineage
 
+# The options whose gains one scan reports. With more options than this, it merely takes more scans.
+MAX_CONTENDERS = 1000
+
 
 class _Choice(NamedTuple):
-    option: Any
+    option: str | Row
     gain: int
 
 
-def _best_per_step(patterns: DataFrame, plan: list[Any], steps: int) -> list[list[_Choice]]:
-    """For each step, the best options, had ``plan`` been followed up to that step.
+def _plain(option: str | Row) -> Any:
+    return option.asDict() if isinstance(option, Row) else option
+
+
+def _gains(patterns: DataFrame, chosen: list[_Choice], guess: list[_Choice], steps: int) -> dict[Any, list[int]]:
+    """The best options' gains at each coming step, had ``guess`` been followed up to that step.
 
-    One scan answers for all steps, because an item counts at every step up to the first that
-    covers it. At most ``steps`` options for each of ``steps`` steps are collected.
+    One scan answers for all steps, because an item counts at every step up to the first that covers it.
     """
-    last_step = min(len(plan) + 1, steps)
-    planned = F.from_json(F.lit(json.dumps(plan)), patterns.schema["options"].dataType)
-    positions = F.transform("options", lambda option: F.nullifzero(F.array_position(planned, option)))
-    covered_at = F.coalesce(F.array_min(positions), F.lit(last_step))
-    gains = (
-        patterns.withColumn("covered_at", covered_at)
-        .selectExpr("covered_at", "explode(options) AS option", "items")
-        .groupBy("covered_at", "option")
-        .agg(F.expr("sum(items) AS items"))
-        .selectExpr("explode(sequence(1, covered_at)) AS step", "option", "items")
-        .groupBy("step", "option")
-        .agg(F.expr("sum(items) AS gain"))
+    plan = json.dumps([_plain(choice.option) for choice in chosen + guess])
+    last_step = "array_min(transform(options, option -> nullifzero(array_position(plan, option))))"
+    gains = ", ".join(f"sum(if(lasts > {step}, items, 0))" for step in range(steps))
+    contenders = (
+        patterns.withColumn("plan", F.from_json(F.lit(plan), patterns.schema["options"].dataType))
+        .selectExpr("options", "items", f"coalesce({last_step} - {len(chosen)}, {steps}) AS lasts")
+        .selectExpr("explode(if(lasts > 0, options, NULL)) AS option", "items", "lasts")
+        .groupBy("option")
+        .agg(F.expr(f"array({gains}) AS gains"))
+        .orderBy(F.expr("-gains[0]"), "option")
     )
-    best: list[list[_Choice]] = [[] for _ in range(last_step)]
-    leading = top_rows(gains, ["step"], [F.desc("gain"), "option"], steps, "place").collect()
-    for row in sorted(leading, key=lambda row: row.place):
-        best[row.step - 1].append(_Choice(row.asDict(recursive=True)["option"], row.gain))
-    return best
+    return dict(contenders.take(MAX_CONTENDERS))
+
+
+def _next_guess(gains: dict[Any, list[int]], guess: list[_Choice], steps: int) -> list[_Choice]:
+    """The best unused option at each step. One that the last guess took earlier keeps the gain it had then."""
+    taken_at = {choice.option: step for step, choice in enumerate(guess)}
+    unused, better = sorted(gains), []
+    for step in range(min(steps, len(gains))):
+        choices = (_Choice(option, gains[option][min(step, taken_at.get(option, step))]) for option in unused)
+        better.append(max(choices, key=lambda choice: choice.gain))
+        unused.remove(better[-1].option)
+    return better
 
 
 def _choose(patterns: DataFrame, steps: int) -> list[_Choice]:
-    """Each scan checks a guess at the whole sequence, which takes fewer scans than one per step.
+    """Exactly the greedy choices, in far fewer scans than one per step.
 
-    The guess is kept as far as it is greedy. Its first wrong step is put right, and the runners-up
-    at that step become the rest of the next guess, so every scan settles at least one step.
+    Each scan checks a guess at all remaining steps. The gains at its first step are true, and so are
+    those at each later step as long as the guess proves right. An option that the scan left out
+    gains no more than the weakest contender did at first, so a choice that beats that is safe.
     """
-    plan: list[Any] = []
-    while True:
-        chosen: list[_Choice] = []
-        for step, ranking in enumerate(_best_per_step(patterns, plan, steps)):
-            if not ranking:
-                return chosen
-            if step == len(plan) or plan[step] != ranking[0].option:
-                plan = [choice.option for choice in chosen + ranking][:steps]
+    chosen: list[_Choice] = []
+    guess: list[_Choice] = []
+    while len(chosen) < steps and (gains := _gains(patterns, chosen, guess, steps)):
+        better = _next_guess(gains, guess, steps - len(chosen))
+        to_beat = min(gain[0] for gain in gains.values()) if len(gains) == MAX_CONTENDERS else 0
+        settled = 1
+        for guessed, best, following in zip(guess, better, better[1:], strict=False):
+            if guessed.option != best.option or following.gain <= to_beat:
                 break
-            chosen.append(ranking[0])
-        else:
-            return chosen
+            settled += 1
+        chosen, guess = chosen + better[:settled], better[settled:]
+    return chosen
 
 
 def greedy_cover(items: DataFrame, steps: int) -> DataFrame:
@@ -71,10 +82,10 @@ def greedy_cover(items: DataFrame, steps: int) -> DataFrame:
     """
     patterns = cut_lineage(items.groupBy("options").agg(F.count("*").alias("items")))
     at_start = patterns.selectExpr("coalesce(sum(items) FILTER (WHERE options IS NULL), 0)").first()[0]
-    chosen = _choose(patterns, steps) if steps > 0 else []
+    chosen = _choose(patterns, steps)
     added = accumulate(choice.gain for choice in chosen)
     lines = [
-        {"step_no": step_no, **choice._asdict(), "covered": at_start + so_far}
+        {"step_no": step_no, "option": _plain(choice.option), "gain": choice.gain, "covered": at_start + so_far}
         for step_no, (choice, so_far) in enumerate(zip(chosen, added, strict=True), start=1)
     ]
     option_type = items.schema["options"].dataType.elementType.simpleString()

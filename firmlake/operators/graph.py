@@ -1,13 +1,20 @@
 """Graph algorithms as loops of joins. Every pass is saved, so a lost executor costs one pass at most."""
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import join_lookup
 from firmlake.sources.scratch import cut_lineage, stage
 
+# The most edges that a task holds in memory at a time.
+EDGES_AT_ONCE = 1_000_000
+
 
 def walk(starts: DataFrame, adjacency: DataFrame, depth: int) -> list[DataFrame]:
     """All paths of 0, 1, ... ``depth`` links, one frame per length.
@@ -24,15 +31,54 @@ def walk(starts: DataFrame, adjacency: DataFrame, depth: int) -> list[DataFrame]
 
 
 def shortest_distances(starts: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """The fewest links (``depth``) from any start to each ``node`` that can be reached, breadth first."""
-    reached = starts.selectExpr("node", "0 AS depth").distinct()
+    """The fewest links (``depth``) from any start to each ``node`` that can be reached, breadth first.
+
+    Each node keeps its targets until it has been expanded, so a pass is one shuffle of a shrinking table.
+    """
+    nodes = adjacency.selectExpr("node", "int(NULL) AS depth", "targets")
+    arrivals = starts.select("node")
     for depth in count():
-        frontier = reached.where(f"depth = {depth}")
-        if frontier.isEmpty():
+        merged = nodes.union(arrivals.selectExpr("node", str(depth), "NULL")).groupBy("node")
+        nodes = cut_lineage(merged.agg(F.expr("min(depth) AS depth"), F.expr("any_value(targets, true) AS targets")))
+        arrivals = nodes.where(f"depth = {depth}").selectExpr("explode(targets) AS node")
+        if arrivals.isEmpty():
             break
-        ahead = frontier.join(adjacency, "node").selectExpr("explode(targets) AS node", "depth + 1 AS depth")
-        reached = cut_lineage(reached.union(ahead).groupBy("node").agg(F.min("depth").alias("depth")))
-    return reached
+        nodes = nodes.selectExpr("node", "depth", "if(depth IS NULL, targets, NULL) AS targets")
+    return nodes.where("depth IS NOT NULL").select("node", "depth")
+
+
+def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Replace what each task finds connected among its own edges by a star on the node of lowest hash.
+
+    No component changes. This is the graph's form of aggregating before a shuffle.
+    """
+    at_once = EDGES_AT_ONCE
+
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        held = pa.Table.from_batches(batches)
+        ends = pa.concat_arrays(held["a"].chunks + held["b"].chunks)
+        hashes = pa.concat_arrays(held["hash_a"].chunks + held["hash_b"].chunks)
+        nodes = ends.take(pc.sort_indices(hashes)).unique()
+        a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
+        centre = np.arange(len(nodes))
+        while (centre[a] != centre[b]).any():
+            np.minimum.at(centre, np.maximum(centre[a], centre[b]), np.minimum(centre[a], centre[b]))
+            while (centre[centre] != centre).any():
+                centre = centre[centre]
+        return pa.record_batch({"a": nodes, "b": nodes.take(centre)}).filter(centre != np.arange(len(nodes)))
+
+    def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= at_once:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
+
+    hashed = edges.selectExpr("a", "b", f"xxhash64(a, {seed}) AS hash_a", f"xxhash64(b, {seed}) AS hash_b")
+    return hashed.mapInArrow(in_portions, edges.schema.toNullable())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -50,17 +96,17 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """A ``component`` label, one of its nodes, for each ``node`` of the undirected edges ``a``-``b``.
+    """A ``component`` label, one of its nodes, for each ``node`` of the edges between different ``a`` and ``b``.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each pass merges every node
     into a neighbour chosen by hash, which shrinks the graph by a constant factor whatever its
     shape, so a chain of n nodes needs about log n passes. No pass gathers a node's neighbours.
     """
-    edges = stage(edges.select("a", "b"), "edges")
+    edges = stage(_as_stars(edges, seed=0), "edges")
     merges = []
     for seed in count():
         merges.append(stage(_leaders(edges, seed), "leaders"))
-        edges = stage(_contract(edges, merges[-1]), "edges")
+        edges = stage(_as_stars(_contract(edges, merges[-1]), seed + 1), "edges")
         if edges.isEmpty():
             break
 

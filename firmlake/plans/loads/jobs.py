@@ -71,7 +71,7 @@ def load_outward_codes(
     """
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     entries = _dictionary_entries(snapshot, out, dictionary_path)
-    pages = snapshot.read_for_parsing("listing_pages")
+    pages = snapshot.read("listing_pages")
     return _load(_company_table(snapshot, out, table_path), pages, entries, _outward_codes_from(marker), out)
 
 
@@ -89,7 +89,7 @@ def load_full_postcodes(
     """
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     entries = _dictionary_entries(snapshot, out, dictionary_path)
-    pages = snapshot.read_for_parsing("listing_pages")
+    pages = snapshot.read("listing_pages")
     return _load(_company_table(snapshot, out, table_path), pages, entries, planning.pending_codes, out)
 
 
@@ -104,7 +104,7 @@ def resume_full_postcode_load(
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     table = _company_table(snapshot, out, None)
     entries = _dictionary_entries(snapshot, out, None)
-    pages = snapshot.read_for_parsing("listing_pages")
+    pages = snapshot.read("listing_pages")
     early_pages = pages.where(F.col("loaded_at") < stopped_at)
     states = {
         "rows_before": table.read(),
@@ -139,7 +139,7 @@ def rebuild_directory(
     table = VersionedTable(spark, f"{out}/companies")
     finished = table.versions()
     stored = table.read(0) if 0 in finished else table.write(no_rows(spark).selectExpr("*", "'' AS loaded_by"), 0)
-    pages = snapshot.read_for_parsing("listing_pages")
+    pages = snapshot.read("listing_pages")
     loads = {"outward": _outward_codes_from(None), "full": planning.pending_codes}
     for version, (load, work_list) in enumerate(loads.items(), start=1):
         if version in finished:

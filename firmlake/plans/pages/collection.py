@@ -10,6 +10,7 @@ from firmlake.operators.ranking import drop_copies, keep_first
 from firmlake.plans.pages.parsing import company_rows, parse_pages
 from firmlake.plans.visits.coverage import with_coverage
 from firmlake.sources.scratch import stage
+from firmlake.sources.snapshot import use_all_cores
 
 PAGE_ORDER = ("read_no", "page_id")
 
@@ -22,7 +23,7 @@ def _first_pages(pages: DataFrame) -> DataFrame:
 def pages_of_codes(pages: DataFrame, codes: DataFrame) -> DataFrame:
     """The pages of the visits to ``codes`` (column ``code``), found without reading any HTML."""
     visits = join_lookup(_first_pages(pages).select("visit_id", "code"), codes, "code", "left_semi")
-    return join_lookup(pages, visits.select("visit_id"), "visit_id", "left_semi")
+    return join_lookup(use_all_cores(pages), visits.select("visit_id"), "visit_id", "left_semi")
 
 
 def stage_parsed(pages: DataFrame) -> DataFrame:

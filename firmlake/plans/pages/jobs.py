@@ -22,7 +22,7 @@ def _grids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advertised_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read from each listing page how many companies it advertises, or why that cannot be read."""
-    counts = parse_pages(_pages(spark, data_dir)).selectExpr(
+    counts = parse_pages(Snapshot(spark, data_dir).read("listing_pages")).selectExpr(
         "page_id",
         "header_text",
         "company_count",

@@ -56,7 +56,7 @@ def dictionary_changes(
 def code_page_lookup(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Tell which dictionary postcodes have companies, are empty, failed or were never fetched."""
     snapshot = Snapshot(spark, data_dir)
-    return progress.look_up_pages(_entries(snapshot), snapshot.read_for_parsing("listing_pages"), site)
+    return progress.look_up_pages(_entries(snapshot), snapshot.read("listing_pages"), site)
 
 
 def partly_stored_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:

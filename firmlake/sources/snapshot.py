@@ -29,12 +29,12 @@ SCHEMAS = {
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a scan of few splits out to every core, ahead of costly per-row work.
+    """Deal a scan of few splits out to every core by its first column, ahead of costly per-row work.
 
     A scan with enough splits, which is any large one, is returned as it is and never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    return rows.repartition(cores, rows.columns[0]) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
 @dataclass(frozen=True)
