@@ -74,7 +74,7 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
             required=name == "out_dir",
             help=option.help if default is None else f"{option.help} (default: %(default)s)",
         )
-    command.add_argument("--result", help="write the rows that the job returns as a table here, instead of printing some")
+    command.add_argument("--result", help="write the returned rows as a table here, instead of printing some")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -1,7 +1,6 @@
 """Readers for the text cells of a listing. An unreadable cell gives null, never an error."""
 
 import math
-import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1,19 +1,21 @@
 """Joining many rows per key with one row per key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def _forget_partitioning(rows: DataFrame) -> DataFrame:
+    """The same partitions, but Spark no longer knows what they are keyed by. Nothing is merged or moved."""
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, with a ``lookup`` of one row per key.
 
-    Adaptive execution broadcasts the lookup if it proves small, and otherwise splits the hot key
-    over many tasks. It can split only when both sides come straight from a shuffle, which an
-    aggregated lookup does not: it is already partitioned by the key, so the hot key would land in
-    one task. The ``coalesce`` merges nothing; it makes Spark forget that partitioning.
+    Spark broadcasts the lookup if its size allows, and otherwise adaptive execution splits the hot key
+    over many tasks. But it does not split a join that shares its partitioning with an aggregate or
+    window before or after it; the hot key then runs through all of them in one task. So this join
+    shares its partitioning with neither.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(lookup.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), keys, how)
+    return _forget_partitioning(rows.join(_forget_partitioning(lookup), on, how))

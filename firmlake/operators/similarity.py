@@ -33,7 +33,8 @@ def _band_shapes(rows: DataFrame, threshold: float) -> DataFrame:
     similar = f"double({min(threshold, 0.999)})"
     width = f"int(least(greatest(ceil(ln(count) / -ln({similar}) / 5), {MIN_WIDTH}), {MAX_WIDTH}))"
     bands = f"int(ceil(ln({MISS_RATE}) / log1p(-power({similar}, {width}))))"
-    return rows.groupBy("block").count().where("count > 1").selectExpr("block", f"{width} AS width", f"{bands} AS bands")
+    sizes = rows.groupBy("block").count().where("count > 1")
+    return sizes.selectExpr("block", f"{width} AS width", f"{bands} AS bands")
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
@@ -72,5 +73,7 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     return (
         met.withColumn("similarity", similarity)
         .where((F.col("similarity") >= threshold) & (F.col("block_a") == F.col("block_b")))
-        .selectExpr("block_a AS block", "least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b", "similarity")
+        .selectExpr(
+            "block_a AS block", "least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b", "similarity"
+        )
     )

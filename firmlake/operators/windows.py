@@ -30,7 +30,7 @@ def _sum_up_to(name: str, window: WindowSpec, last_row: int) -> Column:
 class SplitWindow:
     """The groups of ``keys``, each in ascending ``order``, which must be unique within a group.
 
-    Creating one samples ``like`` and collects at most ``MAX_CUTS`` rows. Results are exact whatever the
+    Creating one counts and samples ``like`` and collects at most ``MAX_CUTS`` rows. Results are exact whatever the
     sample, which only decides how even the blocks are, so ``like`` may be a cheaper frame than the
     one that is annotated.
     """
@@ -40,12 +40,12 @@ class SplitWindow:
         self._group = F.struct(F.lit(0), *keys)
 
         partitions = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = min(_BLOCKS_PER_PARTITION * partitions, MAX_CUTS)
+        samples = min(_BLOCKS_PER_PARTITION * partitions, MAX_CUTS) * _SAMPLES_PER_BLOCK
         positions = like.select(*keys, *order)
         in_order = Window.partitionBy(self._group).orderBy(*order)
         cuts = (
-            positions.orderBy(F.rand(seed=1))
-            .limit(blocks * _SAMPLES_PER_BLOCK)
+            positions.sample(samples / max(positions.count(), samples), seed=1)
+            .limit(samples)
             .select(
                 F.to_json(F.struct("*"), _EXACT_INSTANTS).alias("position"),
                 F.xxhash64(self._group).alias("group"),
@@ -129,7 +129,8 @@ class SplitWindow:
         across = Window.partitionBy("_group").orderBy("_block")
         carried = {f"running_{name}": _sum_up_to(f"sum_{name}", across, -1) for name in running}
         for name in total:
-            carried[f"total_{name}"] = _sum_up_to(f"sum_{name}", across, Window.unboundedFollowing) - F.col(f"sum_{name}")
+            in_all_blocks = _sum_up_to(f"sum_{name}", across, Window.unboundedFollowing)
+            carried[f"total_{name}"] = in_all_blocks - F.col(f"sum_{name}")
         carried |= {f"previous_{name}": F.lag(f"last_{name}").over(across) for name in previous}
         carried |= {f"following_{name}": F.lead(f"first_{name}").over(across) for name in following}
         return per_block.withColumns(carried).select("_group", "_block", F.struct(*carried).alias("_carried"))

@@ -18,7 +18,7 @@ def versions(rows: DataFrame) -> DataFrame:
     A first pass finds the sightings at which the state changes. A second, over those alone, numbers
     them; the distance to the next one is the version's number of sightings.
     """
-    state = F.struct(company_name().alias("company"), filled("status").alias("status"), filled("address").alias("address"))
+    state = F.struct(company_name().alias("company"), *(filled(name).alias(name) for name in ("status", "address")))
     sightings = rows.where(is_filled("reg_no")).select("reg_no", "fetched_at", "row_id", state.alias("state"))
     in_time = SplitWindow(sightings, ["reg_no"], ["fetched_at", "row_id"])
 

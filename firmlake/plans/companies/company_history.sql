@@ -8,7 +8,8 @@ WITH sightings AS (
               lag([company, status, address]) OVER (PARTITION BY reg_no ORDER BY fetched_at, row_id) AS is_change
     FROM sightings
 ), numbered AS (
-    SELECT *, (count(*) FILTER (is_change) OVER (PARTITION BY reg_no ORDER BY fetched_at, row_id))::INTEGER AS version_no
+    SELECT *,
+           (count(*) FILTER (is_change) OVER (PARTITION BY reg_no ORDER BY fetched_at, row_id))::INTEGER AS version_no
     FROM marked
 )
 SELECT reg_no, version_no, company, status, address, min(fetched_at) AS valid_from,

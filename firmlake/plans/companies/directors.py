@@ -9,7 +9,7 @@ from firmlake.operators.graph import linked_groups
 
 def networks(companies: DataFrame) -> DataFrame:
     """Each company with the network that shared directors connect it to, nominee directors included."""
-    seats = companies.select(F.col("company").alias("member"), F.explode_outer(director_names("directors")).alias("link"))
+    seats = companies.select("company", F.explode_outer(director_names("directors"))).toDF("member", "link")
     return linked_groups(seats).selectExpr(
         "member AS company", "group_id AS network_id", "members AS network_size", "links AS network_directors"
     )

@@ -31,7 +31,8 @@ def name_collisions(rows: DataFrame) -> DataFrame:
 
 def entangled_numbers(stored: DataFrame, rows: DataFrame) -> DataFrame:
     """Each registration number with the group of all numbers that shared names connect it to."""
-    ties = _identified(stored).select("reg_no", "company").union(_identified(rows).select("reg_no", name_part("company")))
+    listed = _identified(rows).select("reg_no", name_part("company"))
+    ties = _identified(stored).select("reg_no", "company").union(listed)
     groups = linked_groups(ties.toDF("member", "link").distinct())
     return groups.selectExpr("member AS reg_no", "group_id", "members AS group_size", "links AS group_names")
 

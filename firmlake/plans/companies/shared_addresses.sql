@@ -1,5 +1,6 @@
 WITH companies AS (
-    SELECT upper(trim(regexp_replace(COLUMNS(['postcode', 'address']), '[\s\v]+', ' ', 'g'), ' ')), status, incorporation
+    SELECT upper(trim(regexp_replace(COLUMNS(['postcode', 'address']), '[\s\v]+', ' ', 'g'), ' ')),
+           status, incorporation
     FROM company_store
     WHERE postcode IS NOT NULL AND address IS NOT NULL
 )

@@ -1,9 +1,9 @@
 """Models that fill in what the site does not show: size band, turnover and industry."""
 
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes
+from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import CountVectorizer, FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.basics import signed_log
@@ -16,12 +16,22 @@ VOCABULARY_SIZE = 20_000
 # The logarithm of the largest bigint, beyond which no turnover can lie.
 _MAX_LOG_TURNOVER = 44
 
+# A turnover this far below the balance sheet, a thousandth, is a misread unit and gets almost no weight.
+_IMPLAUSIBLE_LOG_GAP = 7
+
+_SHEET_COLUMNS = tuple(name for name in MONEY_COLUMNS if name != "turnover")
+
+
+def _largest_figure() -> Column:
+    """The scale of the balance sheet. A misread unit shrinks single figures, but rarely the largest."""
+    return F.greatest(*(F.abs(signed_log(name)) for name in _SHEET_COLUMNS))
+
 
 def size_bands(companies: DataFrame, out_dir: str) -> DataFrame:
-    """Predict the size band. Bands are thresholds on figures and staff, which is what a tree learns."""
-    features = tree_features([signed_log(figure) for figure in (*MONEY_COLUMNS, head_count())])
+    """Predict the size band. Bands are thresholds on figures and staff, which is what trees learn."""
+    features = tree_features([_largest_figure(), *(signed_log(figure) for figure in (*MONEY_COLUMNS, head_count()))])
     rows = companies.select("company", is_held_out().alias("held_out"), "size", features.alias("features"))
-    return classify(rows, "size", [DecisionTreeClassifier(maxDepth=6, minInstancesPerNode=5, seed=1)], out_dir)
+    return classify(rows, "size", [RandomForestClassifier(maxDepth=6, minInstancesPerNode=3, seed=1)], out_dir)
 
 
 def industries(companies: DataFrame, out_dir: str) -> DataFrame:
@@ -43,8 +53,8 @@ def turnovers(companies: DataFrame, out_dir: str) -> DataFrame:
     Staff and size band say little once the balance sheet is known and much when it is not, so they
     get separate weights for the two cases.
     """
-    has_sheet = F.isnotnull("total_assets")
-    numbers = {name: signed_log(name) for name in MONEY_COLUMNS if name != "turnover"}
+    has_sheet = _largest_figure().isNotNull()
+    numbers = {"scale": _largest_figure(), **{name: signed_log(name) for name in _SHEET_COLUMNS}}
     numbers["staff_with_sheet"] = F.when(has_sheet, signed_log(head_count()))
     numbers["staff_alone"] = F.when(~has_sheet, signed_log(head_count()))
     inputs = {
@@ -54,12 +64,15 @@ def turnovers(companies: DataFrame, out_dir: str) -> DataFrame:
         "industry": F.col("sic_code"),
     }
     rows = companies.withColumns({"held_out": is_held_out(), **inputs})
-    training = rows.where("NOT held_out AND turnover > 0").withColumn("label", F.log("turnover"))
+    training = rows.where("NOT held_out AND turnover > 0").selectExpr(
+        *inputs, "ln(turnover) AS label", f"if(log_scale - ln(turnover) > {_IMPLAUSIBLE_LOG_GAP}, 0.01, 1) AS weight"
+    )
     if training.isEmpty():
         estimate = "double(NULL)"
     else:
         hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=1024)
-        rows = fit_saved([hasher, LinearRegression(solver="normal", regParam=0.01)], training, out_dir).transform(rows)
+        regression = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+        rows = fit_saved([hasher, regression], training, out_dir).transform(rows)
         estimate = f"exp(least(greatest(prediction, 0), {_MAX_LOG_TURNOVER}))"
     return rows.selectExpr("company", "held_out", "turnover", f"{estimate} AS estimated_turnover")
 

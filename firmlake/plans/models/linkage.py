@@ -10,13 +10,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.cells import director_names, filled, squeeze
+from firmlake.functions.cells import address_part, director_names, filled, parse_date, squeeze
+from firmlake.functions.codes import postcode_of_address
 from firmlake.operators.joins import join_lookup
 from firmlake.operators.ranking import keep_first
 from firmlake.operators.similarity import jaccard
 from firmlake.plans.models.training import fit_saved, is_held_out
-from firmlake.plans.records.formatting import company_name, typed_records
-from firmlake.schema import CELL_COLUMNS
+from firmlake.plans.records.formatting import company_name
 from firmlake.sources.scratch import stage
 
 MIN_SCORE = 0.5
@@ -72,8 +72,15 @@ def candidate_pairs(rows: DataFrame, stored: DataFrame) -> DataFrame:
     Each field gives two numbers, agreement and disagreement; both are 0 if a side lacks the field.
     """
     profiles = rows.select(*_COMPARED_CELLS).distinct().select("*", _profile_id())
-    padded = profiles.selectExpr("*", *(f"string(NULL) AS {name}" for name in CELL_COLUMNS if name not in _COMPARED_CELLS))
-    listed = typed_records(padded, keep=["profile_id"]).select("profile_id", _comparable().alias("listed"))
+    listed = profiles.withColumns(
+        {
+            "company": company_name(),
+            "address": address_part("company"),
+            "postcode": postcode_of_address("address"),
+            "incorporation": parse_date("incorporation"),
+            **{name: filled(name) for name in ("reg_no", "directors", "website", "sic_code")},
+        }
+    ).select("profile_id", _comparable().alias("listed"))
     met = _blocked(listed, "listed").join(_blocked(stored.select(_comparable().alias("stored")), "stored"), "block")
 
     agreements = [
@@ -100,7 +107,8 @@ def best_matches(pairs: DataFrame, out_dir: str) -> DataFrame:
     """
     pairs = stage(pairs.withColumn("held_out", is_held_out()), "pairs")
     vectors = pairs.withColumn("features", array_to_vector(F.col("evidence")))
-    training = vectors.selectExpr("*", "double(reg_no = matched_reg_no) AS label").where("NOT held_out AND label IS NOT NULL")
+    labelled = vectors.selectExpr("*", "double(reg_no = matched_reg_no) AS label")
+    training = labelled.where("NOT held_out AND label IS NOT NULL")
     if training.selectExpr("min(label) < max(label)").first()[0]:
         model = fit_saved([LogisticRegression(regParam=0.001, maxIter=20)], training, out_dir)
         scored = model.transform(vectors).withColumn("score", vector_to_array(F.col("probability"))[1])

@@ -26,9 +26,9 @@ def pages_of_codes(pages: DataFrame, codes: DataFrame) -> DataFrame:
     return join_lookup(use_all_cores(pages), visits.select("visit_id"), "visit_id", "left_semi")
 
 
-def stage_parsed(pages: DataFrame) -> DataFrame:
-    """Parse the pages once for all that follows. Only unusable pages keep their HTML."""
-    parsed = parse_pages(pages).selectExpr(
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """All that a load needs of each page. Only unusable pages keep their HTML."""
+    return parse_pages(pages).selectExpr(
         "page_id",
         "url",
         "visit_id",
@@ -40,7 +40,11 @@ def stage_parsed(pages: DataFrame) -> DataFrame:
         "grid",
         "if(reason IS NOT NULL, html, NULL) AS html",
     )
-    return stage(parsed, "parsed-pages")
+
+
+def stage_parsed(pages: DataFrame) -> DataFrame:
+    """Parse the pages once for all that follows."""
+    return stage(parsed_pages(pages), "parsed-pages")
 
 
 def unusable_pages(parsed: DataFrame) -> DataFrame:

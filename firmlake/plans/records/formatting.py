@@ -73,7 +73,7 @@ def _faults() -> str:
     for name, kind in _KINDS.items():
         for i, column in enumerate(kind.columns):
             reasons[column] = f"if(_{name}[{i}] IS NULL AND {_is_filled(column)}, 'bad_{name}', NULL)"
-    checks = (f"('{column}' AS column_name, {column} AS cell, {reason} AS reason)" for column, reason in reasons.items())
+    checks = (f"('{name}' AS column_name, {name} AS cell, {reason} AS reason)" for name, reason in reasons.items())
     return f"filter(array({', '.join(checks)}), fault -> fault.reason IS NOT NULL) AS faults"
 
 

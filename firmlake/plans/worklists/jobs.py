@@ -7,7 +7,7 @@ from firmlake.functions.codes import compose_code, listing_url, outward_of
 from firmlake.plans.crawl.links import LinkGraph
 from firmlake.plans.crawl.urls import with_url_codes
 from firmlake.plans.worklists import planning, progress
-from firmlake.sources.dictionary import broken_files, file_entries
+from firmlake.sources.dictionary import broken_files, file_entries, write_saved_files
 from firmlake.sources.scratch import output_folder
 from firmlake.sources.snapshot import Snapshot
 from firmlake.sources.tables import publish
@@ -26,6 +26,16 @@ def read_postcode_dictionary(
     return file_entries(files).withColumn("url", listing_url("code", site))
 
 
+def consolidate_dictionaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the overlapping saved dictionaries into ``dictionary_files``, which list each code once.
+
+    Returns the lower-cased codes as read back from those files.
+    """
+    pairs = _entries(Snapshot(spark, data_dir)).selectExpr("lower(outward) AS outward", "lower(inward) AS inward")
+    files = write_saved_files(pairs.distinct(), f"{output_folder(spark, out_dir)}/dictionary_files")
+    return file_entries(files).select("outward", "inward")
+
+
 def stored_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the postcodes that the company table holds, with their number of companies."""
     stored = planning.companies_per_postcode(Snapshot(spark, data_dir).read("company_store"))

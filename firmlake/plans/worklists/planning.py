@@ -27,7 +27,8 @@ def distinct_postcodes(entries: DataFrame) -> DataFrame:
 def pending_entries(entries: DataFrame, companies: DataFrame) -> DataFrame:
     """The entries, repeats included, whose postcode no stored company has."""
     stored = companies_per_postcode(companies).select("postcode")
-    return join_lookup(entries.withColumn("postcode", F.upper("code")), stored, "postcode", "left_anti").drop("postcode")
+    keyed = entries.withColumn("postcode", F.upper("code"))
+    return join_lookup(keyed, stored, "postcode", "left_anti").drop("postcode")
 
 
 def pending_codes(entries: DataFrame, companies: DataFrame) -> DataFrame:

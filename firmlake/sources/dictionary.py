@@ -9,12 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.functions.codes import compose_code
+from firmlake.functions.codes import area_of, compose_code
+from firmlake.operators.joins import join_lookup
 from firmlake.operators.windows import SplitWindow
 from firmlake.sources.tables import VersionedTable
 
 FILE_SCHEMA = "map<string,array<string>>"
 LINE_SCHEMA = "outward string, part int, inwards array<string>"
+CODES_PER_FILE = 100_000
+
+_ONE_ROW_PER_FILE = {"maxRecordsPerFile": "1", "wholetext": "true"}
 
 _BLANK = r"[ \t\r\n]*+"
 _STRING = rf'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"{_BLANK}'
@@ -54,9 +58,33 @@ def file_entries(files: DataFrame) -> DataFrame:
     )
 
 
+def _with_file_ids(texts: DataFrame) -> DataFrame:
+    return texts.selectExpr("_metadata.file_path AS file_id", "value AS body")
+
+
 def read_saved_files(spark: SparkSession, path: str) -> DataFrame:
     """The saved dictionary files at ``path``, each whole as ``body``, with its path as ``file_id``."""
-    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file_id", "value AS body")
+    return _with_file_ids(spark.read.text(path, wholetext=True))
+
+
+def write_saved_files(pairs: DataFrame, path: str, codes_per_file: int = CODES_PER_FILE) -> DataFrame:
+    """Save distinct ``outward`` and ``inward`` pairs as indented one-object files, and read those back.
+
+    This is the form that a crawler loads. Each postal area gets one file, or as many as it takes
+    to keep them to about ``codes_per_file``.
+    """
+    placed = pairs.withColumn("area", area_of("outward"))
+    sized = join_lookup(placed, placed.groupBy("area").count(), "area")
+    bodies = (
+        sized.withColumn("file_no", F.expr(f"pmod(xxhash64(outward, inward), ceil(count / {codes_per_file}))"))
+        .groupBy("area", "file_no", "outward")
+        .agg(F.expr("sort_array(collect_list(inward)) AS inwards"))
+        .groupBy("area", "file_no")
+        .agg(F.expr("map_from_entries(sort_array(collect_list((outward, inwards)))) AS codes"))
+        .select(F.to_json("codes", {"pretty": "true"}).alias("value"))
+    )
+    files = VersionedTable(pairs.sparkSession, path, file_format="text", options=_ONE_ROW_PER_FILE)
+    return _with_file_ids(files.write(bodies))
 
 
 class PostcodeDictionary:

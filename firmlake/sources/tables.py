@@ -8,7 +8,8 @@ at a time.
 
 import re
 import time
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +27,7 @@ class VersionedTable:
     path: str
     schema: StructType | str | None = None
     file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def versions(self) -> dict[int, str]:
         """The folder of each finished version; of several attempts at one number, the last."""
@@ -41,7 +43,7 @@ class VersionedTable:
 
     def load(self, folders: list[str]) -> DataFrame:
         """The rows of these version folders together."""
-        return self.spark.read.load(folders, format=self.file_format, schema=self.schema)
+        return self.spark.read.load(folders, format=self.file_format, schema=self.schema, **self.options)
 
     def write(self, rows: DataFrame, number: int | None = None, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` as a version, by default the next, and return them as read back."""
@@ -49,8 +51,8 @@ class VersionedTable:
             number = max(self.versions(), default=-1) + 1
         folder = f"{self.path}/v{number:08d}-{time.time_ns()}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.save(folder, format=self.file_format, partitionBy=partition_by)
-        return self.spark.read.load(folder, format=self.file_format, schema=self.schema or rows.schema)
+        writer.save(folder, format=self.file_format, partitionBy=partition_by, **self.options)
+        return self.spark.read.load(folder, format=self.file_format, schema=self.schema or rows.schema, **self.options)
 
 
 def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -10,20 +10,26 @@ from firmlake.functions.codes import requested_code
 from firmlake.operators.joins import join_lookup
 from firmlake.operators.ranking import drop_copies, keep_last
 from firmlake.operators.windows import SplitWindow
-from firmlake.plans.pages.collection import stage_parsed
+from firmlake.plans.pages.collection import parsed_pages
 from firmlake.plans.pages.parsing import company_rows
 from firmlake.plans.records.formatting import checked_records, file_under_requested_code
 from firmlake.schema import COMPANY_COLUMNS, COMPANY_SCHEMA
 from firmlake.sources.company_table import conform, stored_companies
-from firmlake.sources.scratch import stage
 from firmlake.sources.snapshot import use_all_cores
-from firmlake.streaming.feed import Feed, distinct_rows, first_arrivals
+from firmlake.streaming.feed import Feed, distinct_rows, first_arrivals, held
 
 # Where a record was read. Each stored row keeps this, so a late page cannot overwrite a newer record.
 _RECORD_ORDER = ("fetched_at", "page_id", "row_no")
 _ORDER_COLUMNS = "fetched_at timestamp, page_id bigint, row_no int"
 
 
+def _page_records(parsed: DataFrame) -> DataFrame:
+    code = requested_code("url").alias("code")
+    listed = parsed.where("company_count > 0").select("fetched_at", "page_id", code, "grid")
+    checked = checked_records(company_rows(listed), keep=["code", *_RECORD_ORDER])
+    return file_under_requested_code(checked).drop("cells", "code")
+
+
 def ingest_pages(feed: Feed) -> DataFrame:
     """Upsert the companies of each arriving page into ``companies``, which starts as the stored table.
 
@@ -41,19 +47,14 @@ def ingest_pages(feed: Feed) -> DataFrame:
     )
 
     def handle(pages: DataFrame, batch_id: int) -> None:
-        parsed = stage_parsed(use_all_cores(pages))
-        listed = parsed.where("company_count > 0").select(
-            "fetched_at", "page_id", requested_code("url").alias("code"), "grid"
-        )
-        checked = checked_records(company_rows(listed), keep=["code", *_RECORD_ORDER])
-        records = stage(file_under_requested_code(checked).drop("cells", "code"), "records")
-        unusable = parsed.where("reason IS NOT NULL").select("page_id", "url", "visit_id", "reason", "html")
-        together(
-            feed.spark,
-            lambda: companies.add(records.where("company IS NOT NULL").drop("faults"), batch_id),
-            lambda: cell_faults.add(records.selectExpr("page_id", "row_no", "inline(faults)"), batch_id),
-            lambda: rejected_pages.add(unusable, batch_id),
-        )
+        with held(parsed_pages(use_all_cores(pages))) as parsed, held(_page_records(parsed)) as records:
+            companies.add(records.where("company IS NOT NULL").drop("faults"), batch_id)
+            unusable = parsed.where("reason IS NOT NULL").select("page_id", "url", "visit_id", "reason", "html")
+            together(
+                feed.spark,
+                lambda: cell_faults.add(records.selectExpr("page_id", "row_no", "inline(faults)"), batch_id),
+                lambda: rejected_pages.add(unusable, batch_id),
+            )
 
     companies.start_with(conform(stored_companies(feed.snapshot), schema))
     feed.run(feed.stream("listing_pages"), handle)

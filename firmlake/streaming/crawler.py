@@ -46,7 +46,12 @@ def follow_visits(feed: Feed) -> DataFrame:
     )
     feed.run(increments, progress.add)
     return progress.read().selectExpr(
-        "visit_id", "log_lines > 0 AS logged", "advertised", "reads", "collected", "advertised <=> collected AS complete"
+        "visit_id",
+        "log_lines > 0 AS logged",
+        "advertised",
+        "reads",
+        "collected",
+        "advertised <=> collected AS complete",
     )
 
 

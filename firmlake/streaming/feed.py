@@ -1,6 +1,7 @@
 """Running a stream over a snapshot's tables, with its progress saved beside its output."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,15 @@ class Feed:
             query.stop()
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache a micro-batch's rows for several writes. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the micro-batch in which it first arrives.
 

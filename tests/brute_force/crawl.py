@@ -23,7 +23,7 @@ class Crawl:
             inside = element(tokenize(fetch["html"]), class_name="folders") or []
             hrefs = [token.attributes.get("href") for token in inside if token.tag == "a"]
             self.links[fetch["url"]] = [
-                {"src_url": fetch["url"], "pos": pos, "page_id": fetch["page_id"], "href": href, "dst_url": _target(href)}
+                dict(src_url=fetch["url"], pos=pos, page_id=fetch["page_id"], href=href, dst_url=_target(href))
                 for pos, href in enumerate(hrefs, start=1)
             ]
 

@@ -88,5 +88,6 @@ def load_pending(stored: list[Record], pages: list[Record], codes: set[str], **e
 
 
 def ingest(stored: list[Record], pages: list[Record]) -> list[Record]:
-    listed = [page for page in sorted(pages, key=itemgetter("fetched_at", "page_id")) if advertised(page)["has_companies"]]
+    in_time = sorted(pages, key=itemgetter("fetched_at", "page_id"))
+    listed = [page for page in in_time if advertised(page)["has_companies"]]
     return merge(stored, [row | {"code": code_of(page)} for page in listed for row in company_rows(page)])

@@ -25,13 +25,15 @@ DATES = [
 ]
 PERCENTS = ["12.5%", "-3%", "1,250%", "12.5", "n/a", "-", "1.2.3%", ">99%", "5-10%", "+.5 %", "-0%", "0.126%", "."]
 NUMBERS = ["0", "7", "-2", "1.5", ".5", "5.", "1,000", "High", "-", " 3", "1e3", "NaN", "+4", "3\n"]
-NAMES = [f"{first} {last}" for first in ("Acme", "acme", "Béla", "O'Hara &", "😀", "Ｚed") for last in ("Ltd", "LLP", "<Co>")]
+FIRST_WORDS = ["Acme", "acme", "Béla", "O'Hara &", "😀", "Ｚed"]
+NAMES = [f"{first} {last}" for first in FIRST_WORDS for last in ("Ltd", "LLP", "<Co>")]
 STREETS = ["1 High St, Ely", "1 HIGH ST,  Ely", " 2 Low Rd", "3\xa0Mews"]
-CODES = ["AB1-2CD"] * 6 + ["ab1-2cd", "AB1-3EF", "AB1", "AB1", "SE14", "SE14-0ZZ", "SE15", "se1-1aa", "SE1", "9Z-", "-1AA"]
+CODES = ["AB1-2CD"] * 6 + ["ab1-2cd", "AB1-3EF", "AB1", "AB1", "SE14", "SE14-0ZZ", "SE15", "se1-1aa", "SE1"]
+CODES += ["9Z-", "-1AA"]
 STATUSES = ["Active", "Active", "Active", "active", "Dormant", "Dissolved"]
 DIRECTORS = ["Ann Bo", "ann bo , Cy Di", "Cy Di,Ed Fu,cy di", " , ", "Nominee Ltd, Gi Ho", "Nominee Ltd", "Io Ju\t"]
-HEADINGS = ["3 Companies", "2 Companies", "1 Company", "0 Companies", "1,234 Companies", "8Companies 5", "32", " 2 Companies"]
-HEADINGS += ["Companies", "", "9" * 20, "4\xa0Companies", "800 Companies"]
+HEADINGS = ["3 Companies", "2 Companies", "1 Company", "0 Companies", "1,234 Companies", "8Companies 5", "32"]
+HEADINGS += [" 2 Companies", "Companies", "", "9" * 20, "4\xa0Companies", "800 Companies"]
 DAY = 86_400
 
 
@@ -105,7 +107,8 @@ def _code_visits(rng: Random) -> list[Record]:
 
 
 def _cell_html(rng: Random, text: str | None) -> str:
-    inner = "<br/>".join(f"<b>{escape(piece)}</b>" for piece in text.split("  ")) if text and "  " in text else escape(text or "")
+    pieces = escape(text or "").split("  ")
+    inner = "<br/>".join(f"<b>{piece}</b>" for piece in pieces) if len(pieces) > 1 else pieces[0]
     rare = [
         f"\n    {inner}\r\n  ",
         inner.replace("£", "&pound;").replace("–", "&#x2013;").replace(" ", "&nbsp; ", 1),
@@ -123,7 +126,11 @@ def listing_html(rng: Random, listing: list[Record]) -> str:
     columns = list(HEADERS.items())
     if rng.random() < 0.3:
         columns = rng.sample([*columns, ("name", "Telephone"), ("type", "Status"), ("size", "size")], 30)
-    links = ["<td><a href='?s=1&amp;o=2'>{}</a><a href=b></a></td>", "<td><i><A>{}</A></i></td>", "<th><a href=x>{}</a></th>"]
+    links = [
+        "<td><a href='?s=1&amp;o=2'>{}</a><a href=b></a></td>",
+        "<td><i><A>{}</A></i></td>",
+        "<th><a href=x>{}</a></th>",
+    ]
     rows = [["<td>#</td>", *(rng.choice([*links, "<td>{}</td>"]).format(text) for _, text in columns), "<td></td>"]]
     for cells in rng.choices(listing, k=rng.randint(0, 3)):
         row = ["<td><input></td>", *(_cell_html(rng, cells[name]) for name, _ in columns), "<td>View</td>"]
@@ -226,7 +233,10 @@ def _company_store(rng: Random) -> list[Record]:
         "reg_no": ["007", "", "–", *(f"{number:05}" for number in range(100, 200))],
         "directors": DIRECTORS + [f"Link {number}, Link {number + 1}" for number in range(25)],
         "address": STREETS + ["1 high st,\tely "],
-        "postcode": ["AB1-2CD"] * 8 + ["ab1-2cd", "ab1-3ef", "AB1-2CD ", "ZZ1-1AA", "ZZ1-2AA", "SE14", "-1AA", "", "9Z-"],
+        "postcode": [
+            *["AB1-2CD"] * 8,
+            *("ab1-2cd", "ab1-3ef", "AB1-2CD ", "ZZ1-1AA", "ZZ1-2AA", "SE14", "-1AA", "", "9Z-"),
+        ],
         **dict.fromkeys(MONEY_COLUMNS, [0, 1, -7, 100, 103, 5000, 2**63 - 1, 2**63 - 2, -(2**63)]),
         **dict.fromkeys(DATE_COLUMNS, [date(2020, 1, 1), date(2023, 12, 31), date(2024, 1, 1)]),
         **dict.fromkeys(PERCENT_COLUMNS + NUMBER_COLUMNS, [0.125, 0.125 + 1e-12, -0.03, 0.0, -0.0, 7.0, float("nan")]),
@@ -248,15 +258,16 @@ def _legacy_records(rng: Random) -> list[Record]:
     texts = ["12", "-12.0", "12.", ".0", "77.5", "", " 1", "1e3", "High", "2018-03-27", "2018-03-27 00:00:00"]
     texts += ["2018-02-30", "2018-3-27", "2018-03-27T00:00:00", "2018-03-27 25:00:00", "0000-01-01", "é\n"]
     values = [*numbers, *map(json.dumps, texts), "null", "true", "[1]", '{"a": 1}']
-    keys = ["STATUS", "NET_ASSETS", "TURNOVER", "ADVERSITY", "TURNOVER_PERC", "INCORPORATION", "EMPLOYEES", "status", "X"]
-    bodies = [None, "", "null", "[]", '[{"COMPANY": "a"}]', "{}", '{"COMPANY": "a"', '{"COMPANY": "a"} x', "{'COMPANY': 'a'}"]
-    bodies += ['{"COMPANY": "a"}, {"COMPANY": "b"}', '{"COMPANY": "a"}]', '"text"']
+    keys = "STATUS NET_ASSETS TURNOVER ADVERSITY TURNOVER_PERC INCORPORATION EMPLOYEES status X".split()
+    bodies = [None, "", "null", "[]", '[{"COMPANY": "a"}]', "{}", '{"COMPANY": "a"', '{"COMPANY": "a"} x']
+    bodies += ["{'COMPANY': 'a'}", '{"COMPANY": "a"}, {"COMPANY": "b"}', '{"COMPANY": "a"}]', '"text"']
     for _ in range(300):
         company = rng.choice([f'"Firm {rng.randrange(400)}"'] * 12 + ["null", "5", "5.5", '""'])
         members = [f'"COMPANY": {company}', *(f'"{key}": {rng.choice(values)}' for key in rng.choices(keys, k=8))]
         bodies.append("{" + ", ".join(rng.sample(members, len(members))) + "}")
     return [
-        {"record_id": record_id, "exported_at": at(rng.randrange(2)), "body": body} for record_id, body in enumerate(bodies)
+        {"record_id": record_id, "exported_at": at(rng.randrange(2)), "body": body}
+        for record_id, body in enumerate(bodies)
     ]
 
 

@@ -35,13 +35,18 @@ EXAMPLES = {
     cells.date_text: {"7 Mar 2019": "2019-03-07 00:00:00", "31 Feb 2020": "31 Feb 2020", "": "", None: None},
     cells.parse_count: {"1,234 Companies": 1234, "12Companies 5": 12, " 12 Companies": None, "Companies": None},
     cells.name_part: {"Acme Ltd  1 High St": "Acme Ltd", "Acme Ltd": "Acme Ltd", "A   B": "A", "  B": ""},
-    cells.address_part: {"Acme Ltd  1 High St": "1 High St", "Acme Ltd": None, "A  B  C": "B  C", "A   B": " B", "A  ": ""},
+    cells.address_part: {"Acme  1 High St": "1 High St", "Acme Ltd": None, "A  B  C": "B  C", "A   B": " B", "A  ": ""},
     cells.has_extra_parts: {"A  B  C": True, "A    B": True, "A   B": False, None: False},
     cells.director_names: {"Ann Bo, ann bo ,,Cy\t": ["ANN BO", "CY\t"], " , ": [], None: []},
     codes.postcode_of_address: {"1 High St, Ely, al2 3bj": "AL2-3BJ", "AL2  3BJ": "-3BJ", "AL2": None, "–": None},
     codes.outward_of: {"al2-3bj": "AL2", "al2": "AL2", "-3bj": ""},
     codes.area_of: {"se14-0zz": "SE", "9z": ""},
-    codes.code_in_url: {"h/postcode/a-b/more": "a-b", "h/postcode/a-b?x=1": "a-b?x=1", "h/postcode/": "", "h/postcodes/": None},
+    codes.code_in_url: {
+        "h/postcode/a-b/more": "a-b",
+        "h/postcode/a-b?x=1": "a-b?x=1",
+        "h/postcode/": "",
+        "h/postcodes/": None,
+    },
     codes.listing_url: {"AL2-3BJ": "https://directory.example/explorer/postcode/al2-3bj"},
 }
 

@@ -75,7 +75,11 @@ def test_a_rerun_replaces_the_dictionary_and_reports_what_it_skipped(spark, tmp_
     after = _site_snapshot(
         tmp_path / "after",
         site,
-        {"": ["a", "gone", "down", "a"], "a": ["postcode/n1-2bb", "postcode/n1", "about", "postcode/n1-1aa"], "down": None},
+        {
+            "": ["a", "gone", "down", "a"],
+            "a": ["postcode/n1-2bb", "postcode/n1", "about", "postcode/n1-1aa"],
+            "down": None,
+        },
     )
     jobs.build_postcode_dictionary(spark, before, out, depth=2, site=site)
     rebuilt = jobs.build_postcode_dictionary(spark, after, out, depth=2, site=site)

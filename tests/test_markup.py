@@ -34,8 +34,9 @@ def _recovered(spark, *bodies):
 
 def test_entities_decode_as_in_the_standard_library(spark):
     texts = [f"a&{name} b" for name in html.entities.html5]
-    texts += [f"&#{number};&#x{number:X};" for number in (0, 9, 38, 65, 129, 150, 163, 8211, 0xD800, 0x1F600, 0x110000, 10**12)]
-    texts += ["&amp;lt;", "&#38;amp;", "AT&T", "&nosuch;", "&", "&#;", "&#x;", "&#65a", "&pound5", "&&#108;t;", "&#0065;"]
+    numbers = (0, 9, 38, 65, 129, 150, 163, 8211, 0xD800, 0x1F600, 0x110000, 10**12)
+    texts += [f"&#{number};&#x{number:X};" for number in numbers]
+    texts += "&amp;lt; &#38;amp; AT&T &nosuch; & &#; &#x; &#65a &pound5 &&#108;t; &#0065;".split()
     _check(spark, decode_entities(F.col("text")), {text: html.unescape(text) for text in texts})
 
 
@@ -114,7 +115,8 @@ def test_recovery_drops_a_cut_off_row_and_flattens_inner_tables(spark):
 
 
 def test_the_order_of_columns_does_not_matter(spark):
-    pages = _pages(spark, _table(["Company", "Size"], ["Acme", "Micro"]), _table(["Size", "Company"], ["Micro", "Acme"]))
+    rows = [["Company", "Size"], ["Acme", "Micro"]]
+    pages = _pages(spark, _table(*rows), _table(*map(reversed, rows)))
     first, second = records(company_rows(parse_pages(pages).select("grid")))
     assert first == second
     assert (first["company"], first["size"], first["status"]) == ("Acme", "Micro", None)

@@ -92,7 +92,8 @@ def test_peer_groups_are_tight_and_distances_go_to_their_means(spark, sample, tm
         for company in table_records(sample, "company_store")
     }
     found = records(jobs.financial_peer_groups(spark, sample, tmp_path))
-    assert sorted(row["company"] for row in found) == sorted(name for name, sheet in sheets.items() if None not in sheet)
+    whole = [name for name, sheet in sheets.items() if None not in sheet]
+    assert sorted(row["company"] for row in found) == sorted(whole)
 
     figures = np.array([sheets[row["company"]] for row in found], dtype=float)
     points, groups = np.sign(figures) * np.log1p(np.abs(figures)), np.array([row["peer_group"] for row in found])
@@ -130,8 +131,10 @@ def test_rows_stripped_of_their_numbers_are_linked_back(spark, sample, tmp_path)
     snapshot = write_tables(tmp_path / "in", listing_rows=stripped, company_store=stored)
 
     links = records(jobs.link_company_records(spark, snapshot, tmp_path))
-    assert sorted(link["row_id"] for link in links) == sorted({row["row_id"] for row in stripped if row["reg_no"] in (None, "", "–")})
-    correct = [link["matched_reg_no"] == hidden[link["row_id"]] for link in links if link["row_id"] in hidden and link["matched_reg_no"]]
+    unnumbered = {row["row_id"] for row in stripped if row["reg_no"] in (None, "", "–")}
+    assert sorted(link["row_id"] for link in links) == sorted(unnumbered)
+    judged = [link for link in links if link["row_id"] in hidden and link["matched_reg_no"]]
+    correct = [link["matched_reg_no"] == hidden[link["row_id"]] for link in judged]
     stored_numbers = {company["reg_no"] for company in stored}
     assert fmean(correct) >= 0.97
     assert sum(correct) >= 0.97 * sum(number in stored_numbers for number in hidden.values())

@@ -45,13 +45,14 @@ def test_sortable_columns(spark, snapshot):
             for column_no, cell in enumerate(header_row, start=1)
             if cell.tag == "td" and (links := [token for token in cell.tokens if token.tag == "a"])
         ]
-        expected += [{"page_id": page["page_id"], "button_no": number, **button} for number, button in enumerate(buttons)]
+        expected += [{"page_id": page["page_id"], "button_no": n, **button} for n, button in enumerate(buttons)]
     assert_same_rows(jobs.sortable_columns(spark, snapshot), expected)
 
 
 def test_every_page_is_either_good_or_quarantined(spark, snapshot, tmp_path):
     pages = [page | {"reason": brute.reject_reason(page)} for page in brute.listing_pages(snapshot)]
-    rejected = [{name: page[name] for name in ("page_id", "url", "visit_id", "reason")} for page in pages if page["reason"]]
+    reported = ("page_id", "url", "visit_id", "reason")
+    rejected = [{name: page[name] for name in reported} for page in pages if page["reason"]]
     assert_same_rows(jobs.page_rejects(spark, snapshot, tmp_path), rejected)
     assert_same_rows(
         read_table(spark, f"{tmp_path}/checked_pages"),
@@ -92,7 +93,7 @@ def test_coverage_counts_each_visits_collected_rows(spark, snapshot):
     pages = brute.listing_pages(snapshot)
     collected = Counter(row["visit_id"] for row in brute.collected(pages))
     expected = sorted(
-        (first["visit_id"], brute.code_of(first), brute.advertised(first)["company_count"], collected[first["visit_id"]])
-        for first, *_ in brute.visits(pages)
+        (page["visit_id"], brute.code_of(page), brute.advertised(page)["company_count"], collected[page["visit_id"]])
+        for page, *_ in brute.visits(pages)
     )
     assert tuples(jobs.page_visit_coverage(spark, snapshot).drop("coverage_pct", "outcome")) == expected

@@ -56,7 +56,8 @@ def test_director_networks(spark, snapshot):
 
 def test_identity_groups(spark, snapshot):
     def identified(table):
-        return [row for row in table_records(snapshot, table) if row["company"] not in MISSING and row["reg_no"] not in MISSING]
+        rows = table_records(snapshot, table)
+        return [row for row in rows if row["company"] not in MISSING and row["reg_no"] not in MISSING]
 
     ties = [(row["reg_no"], row["company"]) for row in identified("company_store")]
     ties += [(row["reg_no"], row["company"].partition("  ")[0]) for row in identified("listing_rows")]
@@ -97,7 +98,8 @@ def test_distinct_estimates_are_close(spark, snapshot):
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, snapshot):
     values = defaultdict(list)
-    for company, measure in product(table_records(snapshot, "company_store"), ("net_assets", "turnover", "total_assets")):
+    measures = ("net_assets", "turnover", "total_assets")
+    for company, measure in product(table_records(snapshot, "company_store"), measures):
         if company[measure] is not None:
             values["unknown" if company["size"] is None else company["size"], measure].append(company[measure])
     found = tuples(jobs.approx_financial_quantiles(spark, snapshot))

@@ -8,7 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 
 from firmlake.sources.company_table import CompanyTable, conform
-from firmlake.sources.dictionary import PostcodeDictionary, broken_files, file_entries, read_saved_files
+from firmlake.sources.dictionary import (
+    PostcodeDictionary,
+    broken_files,
+    file_entries,
+    read_saved_files,
+    write_saved_files,
+)
 from firmlake.sources.scratch import shared_folder, stage
 from firmlake.sources.snapshot import Snapshot, use_all_cores
 from firmlake.sources.tables import VersionedTable, publish, read_table
@@ -58,6 +64,15 @@ def test_saved_dictionaries_are_read_from_indented_files(spark, tmp_path):
     assert [Path(file["file_id"]).name for file in records(broken_files(files))] == ["cut.json"]
 
 
+def test_saved_files_are_plain_json_objects_of_bounded_size(spark, tmp_path):
+    pairs = spark.range(1000).selectExpr("if(id < 10, 'a1', concat('hot', id % 2)) AS outward", "string(id) AS inward")
+    write_saved_files(pairs, str(tmp_path), codes_per_file=200)
+    files = [json.loads(file.read_text()) for file in tmp_path.glob("v*/part-*")]
+    listed = [[(outward, inward) for outward in file for inward in file[outward]] for file in files]
+    assert sorted(pair for file in listed for pair in file) == tuples(pairs)
+    assert max(map(len, listed)) < 300
+
+
 def test_a_crowded_outward_code_is_written_in_parts_and_read_back_whole(spark, tmp_path):
     entries = spark.range(3000).selectExpr("if(id % 10 = 0, 'a1', 'hot') AS outward", "string(id) AS inward", "id")
     dictionary = PostcodeDictionary(spark, str(tmp_path))
@@ -81,4 +96,5 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_only_a_scan_of_few_splits_is_dealt_out(spark):
     many_splits = spark.range(100, numPartitions=64)
     assert use_all_cores(many_splits) is many_splits
-    assert use_all_cores(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    dealt_out = use_all_cores(spark.range(100, numPartitions=1))
+    assert dealt_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
