@@ -42,6 +42,7 @@ OPTIONS = {
     "dictionary_path": Option(
         "--dictionary", str, "a built dictionary or saved JSON files; falls back to the snapshot's postcode_files"
     ),
+    "files_path": Option("--files", str, "saved JSON dictionaries; falls back to the snapshot's postcode_files"),
     "site": Option("--site", _site, "root URL of the directory"),
     "depth": Option("--depth", int, "links from the index to a listing"),
     "marker": Option("--marker", str, "outward code to resume from; '' for all codes"),

@@ -1,16 +1,26 @@
 """Small expressions that the other modules share."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
 
+def built_once(build: Callable[[], Built]) -> Callable[[], Built]:
+    """Keep a large expression for as long as its Spark context; each of its nodes is a call to the JVM."""
+    kept = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: kept(SparkContext.getOrCreate()))
+
+
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value

@@ -7,7 +7,7 @@ from html.entities import html5, name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmlake.functions.basics import let
+from firmlake.functions.basics import built_once, let
 
 # An entity, or the text up to the next one. A name without ';' before '=' is a URL parameter.
 _UNCLOSED_NAME = "|".join([*(name for name in html5 if name[-1].isdigit()), "[A-Za-z]++"])
@@ -42,13 +42,15 @@ def _character(point: Column) -> Column:
     )
 
 
-def _look_up(entities: dict[str, str], token: Column) -> Column:
-    return F.try_element_at(F.from_json(F.lit(json.dumps(entities)), "map<string,string>"), token)
+@built_once
+def _tables() -> list[Column]:
+    return [F.from_json(F.lit(json.dumps(entities)), "map<string,string>") for entities in (_FREQUENT, _NAMED)]
 
 
 def _decode_token(token: Column) -> Column:
-    other = F.when(token.startswith("&#"), let(_code_point(token), _character)).otherwise(_look_up(_NAMED, token))
-    return F.when(token.startswith("&"), F.coalesce(_look_up(_FREQUENT, token), other, token)).otherwise(token)
+    frequent, named = (F.try_element_at(table, token) for table in _tables())
+    other = F.when(token.startswith("&#"), let(_code_point(token), _character)).otherwise(named)
+    return F.when(token.startswith("&"), F.coalesce(frequent, other, token)).otherwise(token)
 
 
 def decode_entities(text: Column) -> Column:

@@ -1,12 +1,13 @@
 """The link graph of the folder pages."""
 
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.directory import DEFAULT_SITE, FOLDER_LIST_CLASS, Site
 from firmlake.functions import markup
+from firmlake.functions.basics import built_once
 from firmlake.functions.codes import is_index_url, resolve_link
 from firmlake.functions.fetches import page_arrived
 from firmlake.operators.graph import shortest_distances, walk
@@ -42,7 +43,7 @@ def fetch_summary(fetches: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _folder_hrefs() -> Column:
     folder_list = markup.class_content("html", FOLDER_LIST_CLASS)
     return F.transform(markup.start_tags(folder_list, "a"), lambda tag: markup.attribute(tag, "href"))

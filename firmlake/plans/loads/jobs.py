@@ -18,7 +18,7 @@ from firmlake.plans.loads import from_rows
 from firmlake.plans.loads.from_pages import newest_listed_records
 from firmlake.plans.loads.strict import load_whole_visits
 from firmlake.plans.worklists import planning
-from firmlake.sources.company_table import CompanyTable, no_rows, stored_companies
+from firmlake.sources.company_table import CompanyTable, no_companies, stored_companies
 from firmlake.sources.dictionary import PostcodeDictionary, broken_files, file_entries, read_saved_files
 from firmlake.sources.scratch import output_folder, stage
 from firmlake.sources.snapshot import Snapshot
@@ -138,7 +138,7 @@ def rebuild_directory(
 
     table = VersionedTable(spark, f"{out}/companies")
     finished = table.versions()
-    stored = table.read(0) if 0 in finished else table.write(no_rows(spark).selectExpr("*", "'' AS loaded_by"), 0)
+    stored = table.read(0) if 0 in finished else table.write(no_companies(spark).selectExpr("*", "'' AS loaded_by"), 0)
     pages = snapshot.read("listing_pages")
     loads = {"outward": _outward_codes_from(None), "full": planning.pending_codes}
     for version, (load, work_list) in enumerate(loads.items(), start=1):

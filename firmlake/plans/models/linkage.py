@@ -3,24 +3,27 @@
 The rows that do have a number are the training data: a candidate pair is a match if the numbers agree.
 """
 
-from functools import cache
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firmlake.functions.basics import built_once
 from firmlake.functions.cells import address_part, director_names, filled, parse_date, squeeze
 from firmlake.functions.codes import postcode_of_address
 from firmlake.operators.joins import join_lookup
 from firmlake.operators.ranking import keep_first
 from firmlake.operators.similarity import jaccard
-from firmlake.plans.models.training import fit_saved, is_held_out
+from firmlake.plans.models.training import fit_saved, has_both_classes, is_held_out
 from firmlake.plans.records.formatting import company_name
 from firmlake.sources.scratch import stage
 
 MIN_SCORE = 0.5
 
+# A block with more stored companies than this is searched by lookups and not pair by pair.
+CROWDED_BLOCK = 32
+
+_FIELDS = ("words", "directors", "street", "postcode", "incorporation", "website", "sic_code")
 _COMPARED_CELLS = ("company", "reg_no", "address", "directors", "incorporation", "website", "sic_code")
 _LEGAL_WORDS = ["LTD", "LIMITED", "LLP", "PLC", "CO", "AND"]
 
@@ -38,7 +41,7 @@ def _profile_id() -> Column:
     return F.sha2(F.to_json(F.struct(*_COMPARED_CELLS)), 256).alias("profile_id")
 
 
-@cache
+@built_once
 def _comparable() -> Column:
     """A typed record's fields with differences of case, spacing and legal form taken out."""
     words = F.regexp_extract_all(F.upper("company"), F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -66,56 +69,77 @@ def _blocked(records: DataFrame, side: str) -> DataFrame:
     return records.selectExpr("*", f"explode(array_compact(array({', '.join(keys)}))) AS block")
 
 
-def candidate_pairs(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each distinct listed profile with the stored companies that share a key, and their ``evidence``.
+def _split_crowded(blocked: DataFrame, side: str, crowded: DataFrame) -> DataFrame:
+    """In a crowded block, give a record one sub-block for each combination of its fields."""
+    chosen = (f"if(getbit(combination, {bit}) = 1, {side}.{field}, NULL)" for bit, field in enumerate(_FIELDS))
+    sub_blocks = f"""transform(sequence(0, {2 ** len(_FIELDS) - 1}),
+        combination -> xxhash64(block, combination, {", ".join(chosen)}))"""
+    marked = join_lookup(blocked, crowded, "block", "left")
+    return marked.withColumn("block", F.expr(f"explode(if(crowded, {sub_blocks}, array(block)))"))
 
-    Each field gives two numbers, agreement and disagreement; both are 0 if a side lacks the field.
+
+def _candidates(listed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored companies to score for each listed profile, a bounded number however large its blocks.
+
+    In a crowded block one company stands for each sub-block. Whichever fields a profile shares with
+    any company there, it therefore meets a company that shares at least those fields.
     """
+    listed, stored = _blocked(listed, "listed"), _blocked(stored, "stored")
+    crowded = stored.groupBy("block").count().where(f"count > {CROWDED_BLOCK}").selectExpr("block", "true AS crowded")
+    split = _split_crowded(stored, "stored", crowded)
+    standing = split.where("crowded IS NULL").union(keep_first(split.where("crowded"), ["block"], ["stored.company"]))
+    return _split_crowded(listed, "listed", crowded).join(standing.drop("crowded"), "block")
+
+
+def _listed_profiles(rows: DataFrame) -> DataFrame:
+    """The listed rows' compared fields, once for all rows that agree in them."""
     profiles = rows.select(*_COMPARED_CELLS).distinct().select("*", _profile_id())
-    listed = profiles.withColumns(
-        {
-            "company": company_name(),
-            "address": address_part("company"),
-            "postcode": postcode_of_address("address"),
-            "incorporation": parse_date("incorporation"),
-            **{name: filled(name) for name in ("reg_no", "directors", "website", "sic_code")},
-        }
-    ).select("profile_id", _comparable().alias("listed"))
-    met = _blocked(listed, "listed").join(_blocked(stored.select(_comparable().alias("stored")), "stored"), "block")
-
-    agreements = [
-        *(jaccard(F.col(f"listed.{field}"), F.col(f"stored.{field}")) for field in ("words", "directors")),
-        *(
-            F.expr(f"double(listed.{field} = stored.{field})")
-            for field in ("company", "street", "postcode", "incorporation", "website", "sic_code")
-        ),
+    typed = {
+        "company": company_name(),
+        "address": address_part("company"),
+        "postcode": postcode_of_address("address"),
+        "incorporation": parse_date("incorporation"),
+        **{name: filled(name) for name in ("reg_no", "directors", "website", "sic_code")},
+    }
+    return profiles.withColumns(typed).select("profile_id", _comparable().alias("listed"))
+
+
+def candidate_pairs(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each listed profile with its candidates, and their ``agreement`` per field: 0 to 1, or null if lacking."""
+    met = _candidates(_listed_profiles(rows), stored.select(_comparable().alias("stored")))
+    agreement = [
+        jaccard(F.col(f"listed.{field}"), F.col(f"stored.{field}"))
+        if field in ("words", "directors")
+        else F.expr(f"double(listed.{field} = stored.{field})")
+        for field in (*_FIELDS, "company")
     ]
-    both_ways = F.flatten(F.transform(F.array(*agreements), lambda agreed: F.array(agreed, 1 - agreed)))
     return met.select(
         "profile_id",
         F.expr("listed.reg_no AS reg_no"),
         F.expr("stored.company AS matched_company"),
         F.expr("stored.reg_no AS matched_reg_no"),
-        F.transform(both_ways, lambda value: F.coalesce(value, F.lit(0.0))).alias("evidence"),
+        F.array(*agreement).alias("agreement"),
     ).distinct()
 
 
 def best_matches(pairs: DataFrame, out_dir: str) -> DataFrame:
     """Each profile's highest-scoring candidate, with the ``score`` of a model learned from numbered rows.
 
-    Without both right and wrong pairs to learn from, the score is the plain share of agreement.
+    Agreeing and disagreeing in a field get a weight each, and a lacking field counts for neither.
+    Without both right and wrong pairs to learn from, the score is the mean agreement.
     """
     pairs = stage(pairs.withColumn("held_out", is_held_out()), "pairs")
-    vectors = pairs.withColumn("features", array_to_vector(F.col("evidence")))
-    labelled = vectors.selectExpr("*", "double(reg_no = matched_reg_no) AS label")
+    evidence = F.expr("flatten(transform(agreement, share -> array(coalesce(share, 0), coalesce(1 - share, 0))))")
+    labelled = pairs.withColumns(
+        {"features": array_to_vector(evidence), "label": F.expr("double(reg_no = matched_reg_no)")}
+    )
     training = labelled.where("NOT held_out AND label IS NOT NULL")
-    if training.selectExpr("min(label) < max(label)").first()[0]:
+    if has_both_classes(training):
         model = fit_saved([LogisticRegression(regParam=0.001, maxIter=20)], training, out_dir)
-        scored = model.transform(vectors).withColumn("score", vector_to_array(F.col("probability"))[1])
+        scored = model.transform(labelled).withColumn("score", vector_to_array(F.col("probability"))[1])
     else:
-        total = "aggregate({}, 0D, (sum, value) -> sum + value)".format
-        agreed = total("filter(evidence, (value, i) -> i % 2 = 0)")
-        scored = pairs.withColumn("score", F.expr(f"try_divide({agreed}, {total('evidence')})"))
+        total = F.expr("aggregate(agreement, 0D, (total, share) -> total + coalesce(share, 0))")
+        scored = pairs.withColumn("score", F.try_divide(total, F.size(F.array_compact("agreement"))))
     best = scored.select("profile_id", "reg_no", "held_out", "matched_company", "matched_reg_no", "score")
     return keep_first(best, ["profile_id"], [F.desc("score"), "matched_company"])
 

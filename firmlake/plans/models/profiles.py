@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.basics import signed_log
-from firmlake.plans.models.training import fit_saved, is_held_out, tree_features
+from firmlake.plans.models.training import fit_saved, has_both_classes, is_held_out, tree_features
 from firmlake.schema import ACTIVE_STATUS, DATE_COLUMNS, MONEY_COLUMNS, NUMBER_COLUMNS, PERCENT_COLUMNS
 
 SHEET = ("total_assets", "total_liabilities", "net_assets")
@@ -30,7 +30,7 @@ def inactivity_risks(companies: DataFrame, out_dir: str) -> DataFrame:
         features.alias("features"),
     )
     training = rows.where("NOT held_out AND inactive IS NOT NULL").selectExpr("features", "double(inactive) AS label")
-    if training.selectExpr("min(label) < max(label)").first()[0]:
+    if has_both_classes(training):
         forest = RandomForestClassifier(
             numTrees=20, maxDepth=5, minInstancesPerNode=10, featureSubsetStrategy="0.5", seed=1
         )

@@ -36,6 +36,11 @@ def tree_features(values: Sequence[Column]) -> Column:
     return array_to_vector(usable)
 
 
+def has_both_classes(training: DataFrame) -> bool:
+    """Whether the column ``label`` holds both 0 and 1."""
+    return bool(training.selectExpr("min(label) < max(label)").first()[0])
+
+
 def fit_saved(stages: Sequence[Estimator | Transformer], training: DataFrame, out_dir: str) -> PipelineModel:
     """Fit the stages, save them in a new folder under ``models`` and return what is loaded from there.
 

@@ -4,14 +4,12 @@ Every function here works row by row. Callers parse first and drop copies afterw
 shuffles carry the small result and not the HTML.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.directory import HEADING_CLASS
 from firmlake.functions import markup
-from firmlake.functions.basics import let
+from firmlake.functions.basics import built_once, let
 from firmlake.functions.cells import parse_count
 from firmlake.functions.fetches import page_arrived
 from firmlake.schema import CELL_COLUMNS, HEADERS
@@ -34,12 +32,12 @@ def _inner_texts(rows: Column) -> Column:
     return let(F.transform(rows, markup.row_cells), texts)
 
 
-@cache
+@built_once
 def _page_markup() -> Column:
     return F.when(page_arrived(), F.col("html"))
 
 
-@cache
+@built_once
 def _parsing_steps() -> tuple[dict[str, Column], ...]:
     """Each step names what later steps use more than once, so no pattern runs twice on a page."""
     table_fault = F.when(markup.has_table("_markup"), "bad_table").otherwise("no_table")
@@ -76,20 +74,20 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return pages.drop("_markup", "_heading", "_rows")
 
 
-@cache
+@built_once
 def recovered_grid() -> Column:
     """The cell texts of a malformed first table, read leniently; null if the table is sound."""
     page = _page_markup()
     return F.when(markup.sound_rows(page).isNull(), _inner_texts(markup.lenient_rows(page)))
 
 
-@cache
+@built_once
 def header_texts() -> Column:
     """The texts of the header row of a sound first table; null without one."""
     return F.get(_inner_texts(F.slice(markup.sound_rows(_page_markup()), 1, 1)), 0)
 
 
-@cache
+@built_once
 def sort_buttons() -> Column:
     """The header row's td cells that hold a link, as ``column_no``, ``header`` and ``href``."""
 

@@ -4,13 +4,13 @@ A cell that cannot be read becomes null and is named among the row's faults. It
 """
 
 from collections.abc import Callable, Sequence
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions import cells
+from firmlake.functions.basics import built_once
 from firmlake.functions.codes import is_full_postcode, postcode_of_address
 from firmlake.schema import (
     CELL_COLUMNS,
@@ -38,7 +38,7 @@ _KINDS = {
 }
 
 
-@cache
+@built_once
 def _readings() -> dict[str, Column]:
     """What is read from a row's cells.
 

@@ -25,9 +25,9 @@ def format_company_records(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out = output_folder(spark, out_dir)
     checked = checked_records(drop_copies(_rows(spark, data_dir), "row_id"), keep=["row_id"])
-    records = publish(checked.drop("cells"), f"{out}/records")
+    records = publish(check_schema(checked, keep=["row_id", "faults"]), f"{out}/records")
     publish(records.selectExpr("row_id", "inline(faults)"), f"{out}/cell_faults")
-    return records.drop("faults")
+    return records.selectExpr("row_id", *COMPANY_COLUMNS)
 
 
 def row_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

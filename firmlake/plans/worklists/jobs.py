@@ -18,10 +18,17 @@ def _entries(snapshot: Snapshot) -> DataFrame:
 
 
 def read_postcode_dictionary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_path: str | None = None,
+    site: Site = DEFAULT_SITE,
 ) -> DataFrame:
-    """Flatten the saved dictionaries into postcodes and their URLs; broken files go to ``broken_files``."""
-    files = Snapshot(spark, data_dir).read("postcode_files")
+    """Flatten the saved dictionaries into postcodes and their URLs; broken files go to ``broken_files``.
+
+    The dictionaries are the JSON files at ``files_path``, or else those that the snapshot holds as rows.
+    """
+    files = read_saved_files(spark, files_path) if files_path else Snapshot(spark, data_dir).read("postcode_files")
     publish(broken_files(files), f"{output_folder(spark, out_dir)}/broken_files")
     return file_entries(files).withColumn("url", listing_url("code", site))
 

@@ -1,7 +1,8 @@
 """The keyed company table that the loads keep."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firmlake.schema import COMPANY_SCHEMA
@@ -14,17 +15,17 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it in another type."""
 
 
-def check_schema(rows: DataFrame, schema: StructType = COMPANY_SCHEMA) -> DataFrame:
-    """The declared columns of ``rows`` in declared order; raises if one is absent or of another type."""
+def check_schema(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The company columns in declared order, then ``keep``; raises if one is absent or of another type."""
     found = {field.name: field.dataType.simpleString() for field in rows.schema}
     problems = [
         f"{field.name} is {found.get(field.name, 'absent')}, declared {field.dataType.simpleString()}"
-        for field in schema
+        for field in COMPANY_SCHEMA
         if found.get(field.name) != field.dataType.simpleString()
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return rows.selectExpr(*schema.names)
+    return rows.selectExpr(*COMPANY_SCHEMA.names, *keep)
 
 
 def conform(rows: DataFrame, schema: StructType = COMPANY_SCHEMA) -> DataFrame:
@@ -39,15 +40,15 @@ def conform(rows: DataFrame, schema: StructType = COMPANY_SCHEMA) -> DataFrame:
     )
 
 
-def no_rows(spark: SparkSession, schema: StructType = COMPANY_SCHEMA) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return conform(spark.range(1).where(F.lit(False)), schema)
+def no_companies(spark: SparkSession) -> DataFrame:
+    """An empty company table, which the optimizer knows to be empty."""
+    return conform(spark.range(1).limit(0))
 
 
 def stored_companies(snapshot: Snapshot) -> DataFrame:
     """The snapshot's company table, checked against the declared schema; empty if it has none."""
     if not snapshot.has("company_store"):
-        return no_rows(snapshot.spark)
+        return no_companies(snapshot.spark)
     return check_schema(snapshot.spark.read.parquet(snapshot.path("company_store")))
 
 
@@ -70,7 +71,7 @@ class CompanyTable:
             raise ValueError(f"{path} holds plain Parquet files; give them as the snapshot's company_store")
         if self._seed.has("company_store"):
             return stored_companies(self._seed)
-        return self.write(no_rows(spark))
+        return self.write(no_companies(spark))
 
     def write(self, companies: DataFrame) -> DataFrame:
         """Replace the table's content, all at once or not at all, and return it as read back."""

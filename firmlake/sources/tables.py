@@ -29,17 +29,18 @@ class VersionedTable:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each finished version; of several attempts at one number, the last."""
-        matches = map(_FINISHED.fullmatch, glob(self.spark, self.path, "v*/_SUCCESS"))
+    def versions(self, number: int | None = None) -> dict[int, str]:
+        """The folder of each finished version, or just of version ``number``."""
+        pattern = "v*/_SUCCESS" if number is None else f"v{number:08d}-*/_SUCCESS"
+        matches = map(_FINISHED.fullmatch, glob(self.spark, self.path, pattern))
         return {int(match["number"]): match["folder"] for match in matches if match}
 
     def read(self, number: int | None = None) -> DataFrame:
         """One finished version, by default the newest."""
-        versions = self.versions()
+        versions = self.versions(number)
         if not versions:
-            raise FileNotFoundError(f"No finished version of a table at {self.path}")
-        return self.load([versions[max(versions) if number is None else number]])
+            raise FileNotFoundError(f"No such finished version of a table at {self.path}")
+        return self.load([versions[max(versions)]])
 
     def load(self, folders: list[str]) -> DataFrame:
         """The rows of these version folders together."""

@@ -17,8 +17,8 @@ class MergingTable:
     """The merge of a ``base`` and of the ``batches`` written since, both under ``path``.
 
     A micro-batch writes only its own rows, so its cost does not grow with the table. It writes them
-    as the version with its number, so a replay takes the place of the first attempt and nothing
-    counts twice. Every ``compact_every`` batches the merged rows become the new base.
+    as the version with its number, so a replay finds them there and writes nothing.
+    Every ``compact_every`` batches the merged rows become the new base.
     """
 
     def __init__(
@@ -37,8 +37,13 @@ class MergingTable:
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add one micro-batch's rows and return them, merged among themselves, as read back."""
         number = batch_id + 1
-        written = self._batches.write(self._merge(rows), number)
-        if number % self._compact_every == 0:
+        if self._batches.versions(number):
+            # The stream commits its state only for a micro-batch that was read to the end.
+            rows.write.format("noop").mode("append").save()
+            written = self._batches.read(number)
+        else:
+            written = self._batches.write(self._merge(rows), number)
+        if number % self._compact_every == 0 and not self._base.versions(number):
             self._base.write(self.read(), number)
         return written
 

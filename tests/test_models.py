@@ -2,13 +2,16 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import date
 from statistics import fmean, median
 
 import numpy as np
 import pytest
 
 from firmlake.plans.models import jobs
+from firmlake.plans.models.linkage import candidate_pairs
 from firmlake.schema import HEADERS
+from firmlake.sources.snapshot import Snapshot
 from firmlake.sources.tables import read_table
 from tests.support import records, table_records, tuples, write_tables
 
@@ -139,3 +142,19 @@ def test_rows_stripped_of_their_numbers_are_linked_back(spark, sample, tmp_path)
     assert fmean(correct) >= 0.97
     assert sum(correct) >= 0.97 * sum(number in stored_numbers for number in hidden.values())
     assert min(_quality(spark, tmp_path)[measure] for measure in ("precision", "recall")) >= 0.95
+
+
+def test_a_nominees_crowd_is_searched_without_forming_all_pairs(spark, tmp_path):
+    shells = [(f"Shell {n} Ltd", f"{n // 20} High St", f"{n % 20:05}") for n in range(400)]
+    stored = [
+        dict(company=name, address=street, sic_code=sic, directors="Nominee Ltd", incorporation=date(2020, 1, 1))
+        for name, street, sic in shells
+    ]
+    renamed = [
+        dict(row_id=n, company=f"Renamed  {street}", sic_code=sic, directors="NOMINEE LTD", incorporation="1 Jan 2020")
+        for n, (_, street, sic) in enumerate(shells)
+    ]
+    snapshot = Snapshot(spark, write_tables(tmp_path, listing_rows=renamed, company_store=stored))
+    assert candidate_pairs(snapshot.read("listing_rows"), snapshot.read("company_store")).count() <= 4 * len(shells)
+    links = jobs.link_company_records(spark, snapshot.folder).select("row_id", "matched_company")
+    assert tuples(links) == [(n, name) for n, (name, _, _) in enumerate(shells)]
