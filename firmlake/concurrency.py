@@ -1,19 +1,22 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit the actions at once and return their results in order.
+@contextmanager
+def meanwhile(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run the actions while the block runs. The block ends when all have, and raises if one failed.
 
     A job's side outputs are small and would each leave most of the cluster idle. The threads
-    inherit the caller's job group and scheduler pool. All actions end before an error is raised.
+    inherit the caller's job group and scheduler pool.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in running]
+        yield
+    for action in running:
+        action.result()

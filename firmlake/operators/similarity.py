@@ -19,7 +19,7 @@ def trigrams(text: Column) -> Column:
 
 def jaccard(left: Column, right: Column) -> Column:
     """The share of their elements that two sets have in common; null if both are empty."""
-    return F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right)))
+    return F.try_divide(F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right)))
 
 
 def _band_shapes(rows: DataFrame, threshold: float) -> DataFrame:

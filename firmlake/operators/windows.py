@@ -8,7 +8,7 @@ Without a hot group, this is a plain window.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -27,37 +27,43 @@ def _sum_up_to(name: str, window: WindowSpec, last_row: int) -> Column:
     return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, last_row))
 
 
+def _sample_cuts(positions: DataFrame, group: Column, order: Sequence[str]) -> list[Row]:
+    """At most ``MAX_CUTS`` points, each as JSON with its group's hash, that cut hot groups into even blocks."""
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    samples = min(_BLOCKS_PER_PARTITION * partitions, MAX_CUTS) * _SAMPLES_PER_BLOCK
+    total = positions.count()
+    if total <= samples:
+        return []
+    in_order = Window.partitionBy(group).orderBy(*order)
+    return (
+        positions.sample(samples / total, seed=1)
+        .limit(samples)
+        .select(
+            F.to_json(F.struct("*"), _EXACT_INSTANTS).alias("position"),
+            F.xxhash64(group).alias("group"),
+            F.row_number().over(in_order).alias("before"),
+            F.count("*").over(in_order.rowsBetween(1, _SAMPLES_PER_BLOCK)).alias("after"),
+        )
+        .where(f"before % {_SAMPLES_PER_BLOCK} = 0 AND after = {_SAMPLES_PER_BLOCK}")
+        .collect()
+    )
+
+
 class SplitWindow:
     """The groups of ``keys``, each in ascending ``order``, which must be unique within a group.
 
-    Creating one counts and samples ``like`` and collects at most ``MAX_CUTS`` rows. Results are exact whatever the
-    sample, which only decides how even the blocks are, so ``like`` may be a cheaper frame than the
-    one that is annotated.
+    Creating one counts and samples ``like``. Results are exact whatever the sample, which only decides
+    how even the blocks are, so ``like`` may be a cheaper frame than the one that is annotated.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys, self._order = list(keys), list(order)
         self._group = F.struct(F.lit(0), *keys)
-
-        partitions = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        samples = min(_BLOCKS_PER_PARTITION * partitions, MAX_CUTS) * _SAMPLES_PER_BLOCK
         positions = like.select(*keys, *order)
-        in_order = Window.partitionBy(self._group).orderBy(*order)
-        cuts = (
-            positions.sample(samples / max(positions.count(), samples), seed=1)
-            .limit(samples)
-            .select(
-                F.to_json(F.struct("*"), _EXACT_INSTANTS).alias("position"),
-                F.xxhash64(self._group).alias("group"),
-                F.row_number().over(in_order).alias("before"),
-                F.count("*").over(in_order.rowsBetween(1, _SAMPLES_PER_BLOCK)).alias("after"),
-            )
-            .where(f"before % {_SAMPLES_PER_BLOCK} = 0 AND after = {_SAMPLES_PER_BLOCK}")
-            .collect()
-        )
-        self._hot_groups = sorted({cut.group for cut in cuts})
+        cuts = _sample_cuts(positions, self._group, order)
         listed = F.lit(f"[{','.join(cut.position for cut in cuts)}]")
         self._cuts = F.sort_array(F.from_json(listed, ArrayType(positions.schema), _EXACT_INSTANTS))
+        self._hot_groups = sorted({cut.group for cut in cuts})
         self._strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
 
     def _is_hot(self) -> Column:

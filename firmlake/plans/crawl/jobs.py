@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.concurrency import together
+from firmlake.concurrency import meanwhile
 from firmlake.directory import CRAWL_DEPTH, DEFAULT_SITE, Site
 from firmlake.plans.crawl.links import LinkGraph, current_pages, fetch_summary, page_links
 from firmlake.plans.crawl.urls import with_url_codes
@@ -30,13 +30,10 @@ def build_postcode_dictionary(
     """
     out = output_folder(spark, out_dir)
     graph = _link_graph(spark, data_dir, site)
-    leaves, _ = together(
-        spark,
-        lambda: cut_lineage(with_url_codes(graph.leaves(depth))),
-        lambda: publish(graph.dead_links(depth), f"{out}/dead_links"),
-    )
-    publish(leaves.where("reason = 'bad_code'").drop("outward", "inward"), f"{out}/malformed_urls")
     dictionary = PostcodeDictionary(spark, f"{out}/dictionary")
+    with meanwhile(spark, lambda: publish(graph.dead_links(depth), f"{out}/dead_links")):
+        leaves = cut_lineage(with_url_codes(graph.leaves(depth)))
+        publish(leaves.where("reason = 'bad_code'").drop("outward", "inward"), f"{out}/malformed_urls")
     dictionary.write(leaves.where("reason IS NULL"), order=["start_url", "path"])
     return dictionary.lists()
 

@@ -1,10 +1,8 @@
 """The path from listing pages to the records of a load, which every page-based load shares."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from firmlake.concurrency import together
+from firmlake.concurrency import meanwhile
 from firmlake.operators.ranking import keep_last
 from firmlake.plans.pages import collection
 from firmlake.plans.records.formatting import checked_records, file_under_requested_code
@@ -23,13 +21,11 @@ def newest_listed_records(pages: DataFrame, codes: DataFrame, report_dir: str) -
     Writes ``rejected_pages``, ``cell_faults`` and ``coverage`` to ``report_dir``. They are finished
     before the caller stores anything, so a stopped run cannot leave records without their reports.
     """
+    spark = pages.sparkSession
     parsed = collection.stage_parsed(collection.pages_of_codes(pages, codes))
-    checked = checked_records(collection.collected_rows(parsed), keep=["visit_id", "code", *RECORD_ORDER])
-    records = stage(file_under_requested_code(checked).drop("cells"), "records")
-    reports = {
-        "rejected_pages": collection.unusable_pages(parsed),
-        "cell_faults": records.selectExpr("visit_id", "page_id", "row_no", "inline(faults)"),
-        "coverage": collection.collection_coverage(parsed, records),
-    }
-    together(pages.sparkSession, *(partial(publish, rows, f"{report_dir}/{name}") for name, rows in reports.items()))
+    with meanwhile(spark, lambda: publish(collection.unusable_pages(parsed), f"{report_dir}/rejected_pages")):
+        checked = checked_records(collection.collected_rows(parsed), keep=["visit_id", "code", *RECORD_ORDER])
+        records = stage(file_under_requested_code(checked).drop("cells"), "records")
+    with meanwhile(spark, lambda: publish(collection.collection_coverage(parsed, records), f"{report_dir}/coverage")):
+        publish(records.selectExpr("visit_id", "page_id", "row_no", "inline(faults)"), f"{report_dir}/cell_faults")
     return keep_last(records.where("company IS NOT NULL"), ["company"], RECORD_ORDER)

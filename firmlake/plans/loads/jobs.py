@@ -4,13 +4,14 @@ The table lies in ``companies`` under the output folder unless ``table_path`` na
 starts out as the snapshot's ``company_store``, which is never changed, and each run adds a version.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.concurrency import together
+from firmlake.concurrency import meanwhile
 from firmlake.directory import CRAWL_DEPTH, DEFAULT_SITE, Site
 from firmlake.operators.merge import upsert
 from firmlake.plans.crawl.jobs import build_postcode_dictionary
@@ -35,16 +36,19 @@ def _company_table(snapshot: Snapshot, out: str, table_path: str | None) -> Comp
     return CompanyTable(table_path or f"{out}/companies", seed=snapshot)
 
 
-def _dictionary_entries(snapshot: Snapshot, out: str, dictionary_path: str | None) -> DataFrame:
-    """The entries at ``dictionary_path``, in either form, or else those of the snapshot's saved files."""
-    if dictionary_path is None:
-        files = snapshot.read("postcode_files")
-    elif (written := PostcodeDictionary(snapshot.spark, dictionary_path)).exists():
-        return written.entries()
-    else:
-        files = read_saved_files(snapshot.spark, dictionary_path)
-    publish(broken_files(files), f"{out}/broken_files")
-    return file_entries(files)
+@contextmanager
+def _dictionary_entries(snapshot: Snapshot, out: str, dictionary_path: str | None) -> Iterator[DataFrame]:
+    """The entries at ``dictionary_path``, in either form, or else those of the snapshot's saved files.
+
+    Broken files are set aside while the caller works with the others.
+    """
+    spark = snapshot.spark
+    if dictionary_path and (built := PostcodeDictionary(spark, dictionary_path)).exists():
+        yield built.entries()
+        return
+    files = read_saved_files(spark, dictionary_path) if dictionary_path else snapshot.read("postcode_files")
+    with meanwhile(spark, lambda: publish(broken_files(files), f"{out}/broken_files")):
+        yield file_entries(files)
 
 
 def _load(table: CompanyTable, pages: DataFrame, entries: DataFrame, work_list: WorkList, out: str) -> DataFrame:
@@ -70,9 +74,9 @@ def load_outward_codes(
     Beside the table it writes ``broken_files``, ``rejected_pages``, ``cell_faults`` and ``coverage``.
     """
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
-    entries = _dictionary_entries(snapshot, out, dictionary_path)
-    pages = snapshot.read("listing_pages")
-    return _load(_company_table(snapshot, out, table_path), pages, entries, _outward_codes_from(marker), out)
+    table, pages = _company_table(snapshot, out, table_path), snapshot.read("listing_pages")
+    with _dictionary_entries(snapshot, out, dictionary_path) as entries:
+        return _load(table, pages, entries, _outward_codes_from(marker), out)
 
 
 def load_full_postcodes(
@@ -88,9 +92,9 @@ def load_full_postcodes(
     writes ``broken_files``, ``rejected_pages``, ``cell_faults`` and ``coverage``.
     """
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
-    entries = _dictionary_entries(snapshot, out, dictionary_path)
-    pages = snapshot.read("listing_pages")
-    return _load(_company_table(snapshot, out, table_path), pages, entries, planning.pending_codes, out)
+    table, pages = _company_table(snapshot, out, table_path), snapshot.read("listing_pages")
+    with _dictionary_entries(snapshot, out, dictionary_path) as entries:
+        return _load(table, pages, entries, planning.pending_codes, out)
 
 
 def resume_full_postcode_load(
@@ -102,15 +106,14 @@ def resume_full_postcode_load(
     that has a row after the stop, however few of its companies that is.
     """
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
-    table = _company_table(snapshot, out, None)
-    entries = _dictionary_entries(snapshot, out, None)
-    pages = snapshot.read("listing_pages")
+    table, pages = _company_table(snapshot, out, None), snapshot.read("listing_pages")
     early_pages = pages.where(F.col("loaded_at") < stopped_at)
-    states = {
-        "rows_before": table.read(),
-        "rows_after_stop": _load(table, early_pages, entries, planning.pending_codes, out),
-        "rows_after_restart": _load(table, pages, entries, planning.pending_codes, out),
-    }
+    with _dictionary_entries(snapshot, out, None) as entries:
+        states = {
+            "rows_before": table.read(),
+            "rows_after_stop": _load(table, early_pages, entries, planning.pending_codes, out),
+            "rows_after_restart": _load(table, pages, entries, planning.pending_codes, out),
+        }
     postcodes = planning.distinct_postcodes(entries)
     for name, companies in states.items():
         counts = planning.companies_per_postcode(companies).withColumnRenamed("companies", name)
@@ -159,12 +162,8 @@ def upsert_company_store(
     """
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     table, rows = _company_table(snapshot, out, table_path), snapshot.read("listing_rows")
-    merged, _ = together(
-        spark,
-        lambda: table.write(upsert(table.read(), from_rows.newest_records(rows), "company")),
-        lambda: publish(from_rows.nameless_rows(rows), f"{out}/nameless_rows"),
-    )
-    return merged
+    with meanwhile(spark, lambda: publish(from_rows.nameless_rows(rows), f"{out}/nameless_rows")):
+        return table.write(upsert(table.read(), from_rows.newest_records(rows), "company"))
 
 
 def insert_new_companies(
@@ -177,12 +176,9 @@ def insert_new_companies(
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     table, rows = _company_table(snapshot, out, table_path), snapshot.read("listing_rows")
     stored = table.read()
-    added, _ = together(
-        spark,
-        lambda: stage(from_rows.first_records_of_new_companies(rows, stored), "added"),
-        lambda: publish(from_rows.nameless_rows(rows), f"{out}/nameless_rows"),
-    )
-    table.write(stored.unionByName(added.drop("row_id")))
+    with meanwhile(spark, lambda: publish(from_rows.nameless_rows(rows), f"{out}/nameless_rows")):
+        added = stage(from_rows.first_records_of_new_companies(rows, stored), "added")
+        table.write(stored.unionByName(added.drop("row_id")))
     return added
 
 
@@ -199,12 +195,8 @@ def rekey_by_reg_no(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     rows, stored = snapshot.read("listing_rows"), stored_companies(snapshot)
-    rekeyed, _ = together(
-        spark,
-        lambda: publish(from_rows.keyed_by_number(rows, stored), f"{out}/companies_by_reg_no"),
-        lambda: publish(from_rows.unnumbered_records(rows, stored), f"{out}/unnumbered_records"),
-    )
-    return rekeyed
+    with meanwhile(spark, lambda: publish(from_rows.unnumbered_records(rows, stored), f"{out}/unnumbered_records")):
+        return publish(from_rows.keyed_by_number(rows, stored), f"{out}/companies_by_reg_no")
 
 
 def load_whole_visits_only(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

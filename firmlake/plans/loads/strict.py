@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.concurrency import together
+from firmlake.concurrency import meanwhile
 from firmlake.operators.joins import join_lookup
 from firmlake.plans.records.formatting import checked_records
 from firmlake.plans.visits.reads import ROW_ORDER, first_rows
@@ -18,12 +18,9 @@ def load_whole_visits(rows: DataFrame, out_dir: str) -> DataFrame:
     """
     records = stage(checked_records(first_rows(rows), keep=["visit_id", *ROW_ORDER]).drop("cells"), "records")
     failed = records.where("size(faults) > 0").select("visit_id").distinct()
-    accepted = join_lookup(records, failed, "visit_id", "left_anti").drop("faults")
-    written, _ = together(
-        rows.sparkSession,
-        lambda: publish(accepted, f"{out_dir}/records"),
-        lambda: publish(join_lookup(records, failed, "visit_id", "left_semi"), f"{out_dir}/failed_records"),
-    )
+    accepted, refused = (join_lookup(records, failed, "visit_id", how) for how in ("left_anti", "left_semi"))
+    with meanwhile(rows.sparkSession, lambda: publish(refused, f"{out_dir}/failed_records")):
+        written = publish(accepted.drop("faults"), f"{out_dir}/records")
     verdicts = records.groupBy("visit_id").agg(
         F.expr("count(*) AS records"),
         F.expr("count_if(size(faults) > 0) AS bad_records"),

@@ -21,9 +21,13 @@ def _first_pages(pages: DataFrame) -> DataFrame:
 
 
 def pages_of_codes(pages: DataFrame, codes: DataFrame) -> DataFrame:
-    """The pages of the visits to ``codes`` (column ``code``), found without reading any HTML."""
+    """The pages of the visits to ``codes`` (column ``code``), found without reading any HTML.
+
+    The visits are written down first. Spark then knows their size before it plans the scan of the
+    pages, and if they are few it filters the pages where they lie instead of shuffling them.
+    """
     visits = join_lookup(_first_pages(pages).select("visit_id", "code"), codes, "code", "left_semi")
-    return join_lookup(use_all_cores(pages), visits.select("visit_id"), "visit_id", "left_semi")
+    return join_lookup(use_all_cores(pages), stage(visits.select("visit_id"), "visits"), "visit_id", "left_semi")
 
 
 def parsed_pages(pages: DataFrame) -> DataFrame:

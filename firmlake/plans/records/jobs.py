@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.concurrency import together
+from firmlake.concurrency import meanwhile
 from firmlake.operators.ranking import drop_copies, keep_last
 from firmlake.plans.records import inspection
 from firmlake.plans.records.formatting import checked_records
@@ -15,7 +15,7 @@ from firmlake.sources.tables import publish
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Snapshot(spark, data_dir).read("listing_rows")
+    return Snapshot(spark, data_dir).read_for_parsing("listing_rows")
 
 
 def format_company_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,11 +54,8 @@ def import_legacy_records(spark: SparkSession, data_dir: str, out_dir: str | Non
     records = stage(read.selectExpr("* EXCEPT (body)", "if(reason IS NOT NULL, body, NULL) AS body"), "legacy")
     rejected = records.where("reason IS NOT NULL").select("record_id", "exported_at", "body", "reason")
     newest = keep_last(records.where("reason IS NULL"), ["company"], ["exported_at", "record_id"])
-    together(
-        spark,
-        lambda: publish(check_schema(newest), f"{out}/companies"),
-        lambda: publish(rejected, f"{out}/rejected_records"),
-    )
+    with meanwhile(spark, lambda: publish(rejected, f"{out}/rejected_records")):
+        publish(check_schema(newest), f"{out}/companies")
     return newest.selectExpr(*COMPANY_COLUMNS, "record_id", "misfits")
 
 
@@ -89,4 +86,4 @@ def column_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def postcode_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows whose address disagrees with the requested postcode; an outward load misfiles them."""
-    return inspection.misfiled_rows(_rows(spark, data_dir))
+    return inspection.misfiled_rows(Snapshot(spark, data_dir).read("listing_rows"))

@@ -27,14 +27,18 @@ SCHEMAS = {
     "company_store": COMPANY_SCHEMA,
 }
 
+# With no more splits than this, one task has a third of the rows anyway, so no key can make things worse.
+_FEW_SPLITS = 3
+
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a scan of few splits out to every core by its first column, ahead of costly per-row work.
+    """Deal a scan of very few splits out to every core by its first column, ahead of costly per-row work.
 
-    A scan with enough splits, which is any large one, is returned as it is and never shuffled.
+    Any larger scan is returned as it is and never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, rows.columns[0]) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    is_small = rows.rdd.getNumPartitions() <= _FEW_SPLITS < cores
+    return rows.repartition(cores, rows.columns[0]) if is_small else rows
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from firmlake.concurrency import together
+from firmlake.concurrency import meanwhile
 from firmlake.functions.cells import is_filled
 from firmlake.functions.codes import requested_code
 from firmlake.operators.joins import join_lookup
@@ -50,11 +50,8 @@ def ingest_pages(feed: Feed) -> DataFrame:
         with held(parsed_pages(use_all_cores(pages))) as parsed, held(_page_records(parsed)) as records:
             companies.add(records.where("company IS NOT NULL").drop("faults"), batch_id)
             unusable = parsed.where("reason IS NOT NULL").select("page_id", "url", "visit_id", "reason", "html")
-            together(
-                feed.spark,
-                lambda: cell_faults.add(records.selectExpr("page_id", "row_no", "inline(faults)"), batch_id),
-                lambda: rejected_pages.add(unusable, batch_id),
-            )
+            with meanwhile(feed.spark, lambda: rejected_pages.add(unusable, batch_id)):
+                cell_faults.add(records.selectExpr("page_id", "row_no", "inline(faults)"), batch_id)
 
     companies.start_with(conform(stored_companies(feed.snapshot), schema))
     feed.run(feed.stream("listing_pages"), handle)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.concurrency import together
+from firmlake.concurrency import meanwhile
 from firmlake.functions.basics import MICROS_PER_SECOND, time_slot
 from firmlake.functions.codes import compose_code
 from firmlake.functions.fetches import page_arrived
@@ -144,11 +144,9 @@ def queue_postcodes(feed: Feed) -> DataFrame:
             F.expr("found_at AS first_found_at"),
             F.expr("1 AS sightings"),
         )
-        together(
-            feed.spark,
-            lambda: queue.add(join_lookup(_merge_findings(found), stored, "postcode", "left_anti"), batch_id),
-            lambda: malformed.add(urls.where("reason = 'bad_code'").select("url_id", "found_at", "url"), batch_id),
-        )
+        bad_codes = urls.where("reason = 'bad_code'").select("url_id", "found_at", "url")
+        with meanwhile(feed.spark, lambda: malformed.add(bad_codes, batch_id)):
+            queue.add(join_lookup(_merge_findings(found), stored, "postcode", "left_anti"), batch_id)
 
     feed.run(with_url_codes(feed.stream("leaf_urls")), handle)
     return queue.read()

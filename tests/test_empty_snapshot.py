@@ -1,17 +1,14 @@
 """A crawl that has brought nothing yet makes no job fail."""
 
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from firmlake.catalog import JOBS
 from firmlake.sources.snapshot import SCHEMAS
-from tests.support import records, write_tables
+from tests.support import write_tables
 
 
-@pytest.fixture(scope="module")
-def empty_snapshot(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **{table: [] for table in SCHEMAS})
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_no_rows_in_no_rows_out(spark, empty_snapshot, name):
-    assert records(JOBS[name](spark, empty_snapshot)) == []
+def test_no_rows_in_no_rows_out(spark, tmp_path):
+    snapshot = write_tables(tmp_path, **{table: [] for table in SCHEMAS})
+    with ThreadPoolExecutor(4) as pool:
+        counts = pool.map(lambda job: len(job(spark, snapshot).collect()), JOBS.values())
+        assert dict(zip(JOBS, counts, strict=True)) == dict.fromkeys(JOBS, 0)

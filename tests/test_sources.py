@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from firmlake.concurrency import meanwhile
 from firmlake.sources.company_table import CompanyTable, conform
 from firmlake.sources.dictionary import (
     PostcodeDictionary,
@@ -98,3 +99,8 @@ def test_only_a_scan_of_few_splits_is_dealt_out(spark):
     assert use_all_cores(many_splits) is many_splits
     dealt_out = use_all_cores(spark.range(100, numPartitions=1))
     assert dealt_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_a_failed_side_output_fails_the_job(spark):
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
+        pass
