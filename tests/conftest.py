@@ -18,7 +18,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--snapshots",
         default=f"sf0.01,{HOSTILE}",
-        help=f"folders under TEST_DATA_DIR to check whole jobs on; '{HOSTILE}' is built by the tests",
+        help=f"folders under TEST_DATA_DIR to check whole jobs on; the tests build '{HOSTILE}[-SEED]'",
     )
 
 
@@ -58,7 +58,8 @@ def hostile(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> st
 
 
 @pytest.fixture(scope="session")
-def snapshot(request: pytest.FixtureRequest) -> str:
-    if request.param == HOSTILE:
-        return request.getfixturevalue(HOSTILE)
+def snapshot(request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    name, _, seed = request.param.partition("-")
+    if name == HOSTILE:
+        return write_tables(tmp_path_factory.mktemp(HOSTILE), **hostile_tables(int(seed or 1)))
     return str(request.getfixturevalue("data_root") / request.param)
