@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import UTC, date, datetime
 from typing import Any, NamedTuple
 
@@ -93,8 +95,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run the job that the arguments name, in ``spark`` or in a session of its own."""
     options = vars(build_parser().parse_args(arguments))
     job, snapshot, result_path = options.pop("job"), options.pop("snapshot"), options.pop("result")
-    result = job(spark or build_session(f"firmlake {job.__name__}"), snapshot, **options)
-    if result_path:
-        publish(result, result_path)
-    else:
-        result.show()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("firmlake").setLevel(logging.INFO)
+    with nullcontext(spark) if spark else build_session(f"firmlake {job.__name__}") as session:
+        result = job(session, snapshot, **options)
+        if result_path:
+            publish(result, result_path)
+        else:
+            result.show()

@@ -87,7 +87,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(F.expr(f"min_by(choice, (xxhash64(choice, {seed}), choice)) AS leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
     for end in ("a", "b"):
         edges = join_lookup(edges, leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}"), end)
@@ -106,7 +106,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     for seed in count():
         merges.append(stage(_leaders(edges, seed), "leaders"))
-        edges = stage(_as_stars(_contract(edges, merges[-1]), seed + 1), "edges")
+        edges = stage(_as_stars(_between_leaders(edges, merges[-1]), seed + 1), "edges")
         if edges.isEmpty():
             break
 

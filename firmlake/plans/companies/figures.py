@@ -19,9 +19,9 @@ _QUANTILE_SKETCH_SIZE = 4096
 
 
 def unbalanced(companies: DataFrame) -> DataFrame:
-    """The companies whose assets less liabilities miss their net assets by more than rounding explains.
+    """The companies whose assets less liabilities miss their net assets by more than the site's precision explains.
 
-    The site rounds its figures, so the gap has to exceed both £2 and 2% of the largest figure.
+    The site shows only a few digits, so the gap has to exceed both £2 and 2% of the largest figure.
     """
     figures = ["total_assets", "total_liabilities", "net_assets"]
     exact = [f"CAST({name} AS decimal(20, 0))" for name in figures]

@@ -9,7 +9,7 @@ from firmlake.plans.crawl.urls import with_url_codes
 from firmlake.sources.dictionary import PostcodeDictionary
 from firmlake.sources.scratch import cut_lineage, output_folder
 from firmlake.sources.snapshot import Snapshot
-from firmlake.sources.tables import publish
+from firmlake.sources.tables import publish, set_aside
 
 
 def _link_graph(spark: SparkSession, data_dir: str, site: Site) -> LinkGraph:
@@ -33,7 +33,7 @@ def build_postcode_dictionary(
     dictionary = PostcodeDictionary(spark, f"{out}/dictionary")
     with meanwhile(spark, lambda: publish(graph.dead_links(depth), f"{out}/dead_links")):
         leaves = cut_lineage(with_url_codes(graph.leaves(depth)))
-        publish(leaves.where("reason = 'bad_code'").drop("outward", "inward"), f"{out}/malformed_urls")
+        set_aside(leaves.where("reason = 'bad_code'").drop("outward", "inward"), f"{out}/malformed_urls")
     dictionary.write(leaves.where("reason IS NULL"), order=["start_url", "path"])
     return dictionary.lists()
 
@@ -50,7 +50,7 @@ def url_postcodes(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Split each collected URL into outward and inward code; the others go to ``rejected_urls``."""
     urls = with_url_codes(Snapshot(spark, data_dir).read("leaf_urls"))
     rejected = urls.where("reason IS NOT NULL").drop("outward", "inward")
-    publish(rejected, f"{output_folder(spark, out_dir)}/rejected_urls")
+    set_aside(rejected, f"{output_folder(spark, out_dir)}/rejected_urls")
     return urls.select("url_id", "outward", "inward", "reason")
 
 

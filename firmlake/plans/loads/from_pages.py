@@ -7,7 +7,7 @@ from firmlake.operators.ranking import keep_last
 from firmlake.plans.pages import collection
 from firmlake.plans.records.formatting import checked_records, file_under_requested_code
 from firmlake.sources.scratch import stage
-from firmlake.sources.tables import publish
+from firmlake.sources.tables import publish, set_aside
 
 RECORD_ORDER = ("visited_at", "page_id", "row_no")
 
@@ -27,5 +27,5 @@ def newest_listed_records(pages: DataFrame, codes: DataFrame, report_dir: str) -
         checked = checked_records(collection.collected_rows(parsed), keep=["visit_id", "code", *RECORD_ORDER])
         records = stage(file_under_requested_code(checked).drop("cells"), "records")
     with meanwhile(spark, lambda: publish(collection.collection_coverage(parsed, records), f"{report_dir}/coverage")):
-        publish(records.selectExpr("visit_id", "page_id", "row_no", "inline(faults)"), f"{report_dir}/cell_faults")
+        set_aside(records.selectExpr("visit_id", "page_id", "row_no", "inline(faults)"), f"{report_dir}/cell_faults")
     return keep_last(records.where("company IS NOT NULL"), ["company"], RECORD_ORDER)

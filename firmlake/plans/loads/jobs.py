@@ -19,11 +19,11 @@ from firmlake.plans.loads import from_rows
 from firmlake.plans.loads.from_pages import newest_listed_records
 from firmlake.plans.loads.strict import load_whole_visits
 from firmlake.plans.worklists import planning
-from firmlake.sources.company_table import CompanyTable, no_companies, stored_companies
+from firmlake.sources.company_table import CompanyTable, check_schema, no_companies, stored_companies
 from firmlake.sources.dictionary import PostcodeDictionary, broken_files, file_entries, read_saved_files
 from firmlake.sources.scratch import output_folder, stage
 from firmlake.sources.snapshot import Snapshot
-from firmlake.sources.tables import VersionedTable, publish
+from firmlake.sources.tables import VersionedTable, publish, set_aside
 
 # The arrival time up to which the interrupted run of a restart drill sees pages.
 DRILL_STOP = datetime(2024, 7, 8, tzinfo=UTC)
@@ -47,7 +47,7 @@ def _dictionary_entries(snapshot: Snapshot, out: str, dictionary_path: str | Non
         yield built.entries()
         return
     files = read_saved_files(spark, dictionary_path) if dictionary_path else snapshot.read("postcode_files")
-    with meanwhile(spark, lambda: publish(broken_files(files), f"{out}/broken_files")):
+    with meanwhile(spark, lambda: set_aside(broken_files(files), f"{out}/broken_files")):
         yield file_entries(files)
 
 
@@ -140,16 +140,13 @@ def rebuild_directory(
         build_postcode_dictionary(spark, data_dir, out, depth, site)
 
     table = VersionedTable(spark, f"{out}/companies")
-    finished = table.versions()
-    stored = table.read(0) if 0 in finished else table.write(no_companies(spark).selectExpr("*", "'' AS loaded_by"), 0)
-    pages = snapshot.read("listing_pages")
-    loads = {"outward": _outward_codes_from(None), "full": planning.pending_codes}
-    for version, (load, work_list) in enumerate(loads.items(), start=1):
-        if version in finished:
-            stored = table.read(version)
-        else:
-            records = newest_listed_records(pages, work_list(dictionary.entries(), stored), f"{out}/{load}")
-            stored = table.write(upsert(stored, records.withColumn("loaded_by", F.lit(load)), "company"), version)
+    if not table.versions():
+        table.write(no_companies(spark).selectExpr("*", "string(NULL) AS loaded_by"))
+    stored, pages = check_schema(table.read(), keep=["loaded_by"]), snapshot.read("listing_pages")
+    loads = [("outward", _outward_codes_from(None)), ("full", planning.pending_codes)]
+    for load, work_list in loads[max(table.versions()) :]:
+        records = newest_listed_records(pages, work_list(dictionary.entries(), stored), f"{out}/{load}")
+        stored = table.write(upsert(stored, records.withColumn("loaded_by", F.lit(load)), "company"))
     return stored
 
 
@@ -195,7 +192,7 @@ def rekey_by_reg_no(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     rows, stored = snapshot.read("listing_rows"), stored_companies(snapshot)
-    with meanwhile(spark, lambda: publish(from_rows.unnumbered_records(rows, stored), f"{out}/unnumbered_records")):
+    with meanwhile(spark, lambda: set_aside(from_rows.unnumbered_records(rows, stored), f"{out}/unnumbered_records")):
         return publish(from_rows.keyed_by_number(rows, stored), f"{out}/companies_by_reg_no")
 
 

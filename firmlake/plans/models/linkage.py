@@ -88,7 +88,8 @@ def _candidates(listed: DataFrame, stored: DataFrame) -> DataFrame:
     crowded = stored.groupBy("block").count().where(f"count > {CROWDED_BLOCK}").selectExpr("block", "true AS crowded")
     split = _split_crowded(stored, "stored", crowded)
     standing = split.where("crowded IS NULL").union(keep_first(split.where("crowded"), ["block"], ["stored.company"]))
-    return _split_crowded(listed, "listed", crowded).join(standing.drop("crowded"), "block")
+    # Spark's size estimates overlook the explosions, so it must not decide to broadcast either side.
+    return _split_crowded(listed, "listed", crowded).join(standing.drop("crowded").hint("merge"), "block")
 
 
 def _listed_profiles(rows: DataFrame) -> DataFrame:

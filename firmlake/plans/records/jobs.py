@@ -11,7 +11,7 @@ from firmlake.schema import CELL_COLUMNS, COMPANY_COLUMNS
 from firmlake.sources.company_table import check_schema
 from firmlake.sources.scratch import output_folder, stage
 from firmlake.sources.snapshot import Snapshot
-from firmlake.sources.tables import publish
+from firmlake.sources.tables import publish, set_aside
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def format_company_records(spark: SparkSession, data_dir: str, out_dir: str | No
     out = output_folder(spark, out_dir)
     checked = checked_records(drop_copies(_rows(spark, data_dir), "row_id"), keep=["row_id"])
     records = publish(check_schema(checked, keep=["row_id", "faults"]), f"{out}/records")
-    publish(records.selectExpr("row_id", "inline(faults)"), f"{out}/cell_faults")
+    set_aside(records.selectExpr("row_id", "inline(faults)"), f"{out}/cell_faults")
     return records.selectExpr("row_id", *COMPANY_COLUMNS)
 
 
@@ -54,7 +54,7 @@ def import_legacy_records(spark: SparkSession, data_dir: str, out_dir: str | Non
     records = stage(read.selectExpr("* EXCEPT (body)", "if(reason IS NOT NULL, body, NULL) AS body"), "legacy")
     rejected = records.where("reason IS NOT NULL").select("record_id", "exported_at", "body", "reason")
     newest = keep_last(records.where("reason IS NULL"), ["company"], ["exported_at", "record_id"])
-    with meanwhile(spark, lambda: publish(rejected, f"{out}/rejected_records")):
+    with meanwhile(spark, lambda: set_aside(rejected, f"{out}/rejected_records")):
         publish(check_schema(newest), f"{out}/companies")
     return newest.selectExpr(*COMPANY_COLUMNS, "record_id", "misfits")
 

@@ -20,23 +20,26 @@ def with_coverage(visits: DataFrame) -> DataFrame:
     return visits.withColumns({"coverage_pct": percent_of("collected", "advertised"), "outcome": F.expr(_OUTCOME)})
 
 
+def _distinct_cells(rows: DataFrame) -> DataFrame:
+    """Each visit's number of different company ``cells``, null being one of them."""
+    return rows.select("visit_id", "company").distinct().groupBy("visit_id").agg(F.expr("count(*) AS cells"))
+
+
 def coverage_by_visit(visits: DataFrame, rows: DataFrame) -> DataFrame:
     """Each logged visit's coverage. A visit of a single read keeps its repeated company cells."""
-    cells = rows.groupBy("visit_id", "company").agg(
-        F.expr("count(DISTINCT row_id) AS shown"),
-        F.expr("min(read_no) AS first_read"),
-        F.expr("max(read_no) AS last_read"),
+    single_reads = rows.groupBy("visit_id").agg(
+        F.expr("if(min(read_no) = max(read_no), count(DISTINCT row_id), NULL) AS shown")
     )
-    counts = cells.groupBy("visit_id").agg(
-        F.expr("if(min(first_read) = max(last_read), sum(shown), count(*)) AS collected")
+    return with_coverage(
+        read_log(visits)
+        .join(single_reads, "visit_id", "left")
+        .join(_distinct_cells(rows), "visit_id", "left")
+        .selectExpr("visit_id", "code", "advertised", "coalesce(shown, cells, 0) AS collected")
     )
-    joined = read_log(visits).join(counts, "visit_id", "left")
-    return with_coverage(joined.selectExpr("visit_id", "code", "advertised", "coalesce(collected, 0) AS collected"))
 
 
 def coverage_by_run(runs: DataFrame, visits: DataFrame, rows: DataFrame) -> DataFrame:
     """Each run's visits, failures, advertised and collected companies, and the code it reached last."""
-    counts = rows.select("visit_id", "company").distinct().groupBy("visit_id").agg(F.count("*").alias("cells"))
     totals = {
         "visits": "count(*)",
         "failed_visits": "count_if(advertised IS NULL)",
@@ -46,7 +49,7 @@ def coverage_by_run(runs: DataFrame, visits: DataFrame, rows: DataFrame) -> Data
     }
     per_run = (
         read_log(visits)
-        .join(counts, "visit_id", "left")
+        .join(_distinct_cells(rows), "visit_id", "left")
         .groupBy("run_id")
         .agg(
             *(F.expr(total).alias(name) for name, total in totals.items()),

@@ -10,7 +10,7 @@ from firmlake.plans.worklists import planning, progress
 from firmlake.sources.dictionary import broken_files, file_entries, write_saved_files
 from firmlake.sources.scratch import output_folder
 from firmlake.sources.snapshot import Snapshot
-from firmlake.sources.tables import publish
+from firmlake.sources.tables import publish, set_aside
 
 
 def _entries(snapshot: Snapshot) -> DataFrame:
@@ -29,7 +29,7 @@ def read_postcode_dictionary(
     The dictionaries are the JSON files at ``files_path``, or else those that the snapshot holds as rows.
     """
     files = read_saved_files(spark, files_path) if files_path else Snapshot(spark, data_dir).read("postcode_files")
-    publish(broken_files(files), f"{output_folder(spark, out_dir)}/broken_files")
+    set_aside(broken_files(files), f"{output_folder(spark, out_dir)}/broken_files")
     return file_entries(files).withColumn("url", listing_url("code", site))
 
 

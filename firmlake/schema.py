@@ -38,51 +38,50 @@ HEADERS = {
     "turnover_perc": "Turnover %",
 }
 
-CELL_COLUMNS = tuple(HEADERS)
-MONEY_COLUMNS = (
-    "net_assets",
-    "turnover",
-    "current_assets",
-    "total_assets",
-    "current_liabilities",
-    "total_liabilities",
-)
-DATE_COLUMNS = ("incorporation", "accounts_year_end", "accounts_due_by", "accounts_last_made")
-PERCENT_COLUMNS = tuple(name for name in CELL_COLUMNS if name.endswith("_perc"))
-NUMBER_COLUMNS = ("adversity", "accounts")
-
-# The stored table's columns, in its order. It differs from the site's, so cells are bound by name.
-COMPANY_COLUMNS = (
-    "company",
-    "status",
-    "net_assets",
-    "turnover",
-    "name",
-    "reg_no",
-    "type",
-    "size",
-    "employees",
-    *NUMBER_COLUMNS,
-    "directors",
-    *DATE_COLUMNS,
-    "website",
-    "address",
-    "county",
-    "sic_code",
-    "current_assets",
-    "total_assets",
-    "current_liabilities",
-    "total_liabilities",
-    *PERCENT_COLUMNS,
-    "postcode",
+# The stored table's columns and types. Their order differs from the site's, so cells are bound by name.
+COMPANY_SCHEMA = StructType(
+    [
+        StructField("company", StringType()),
+        StructField("status", StringType()),
+        StructField("net_assets", LongType()),
+        StructField("turnover", LongType()),
+        StructField("name", StringType()),
+        StructField("reg_no", StringType()),
+        StructField("type", StringType()),
+        StructField("size", StringType()),
+        StructField("employees", StringType()),
+        StructField("adversity", DoubleType()),
+        StructField("accounts", DoubleType()),
+        StructField("directors", StringType()),
+        StructField("incorporation", DateType()),
+        StructField("accounts_year_end", DateType()),
+        StructField("accounts_due_by", DateType()),
+        StructField("accounts_last_made", DateType()),
+        StructField("website", StringType()),
+        StructField("address", StringType()),
+        StructField("county", StringType()),
+        StructField("sic_code", StringType()),
+        StructField("current_assets", LongType()),
+        StructField("total_assets", LongType()),
+        StructField("current_liabilities", LongType()),
+        StructField("total_liabilities", LongType()),
+        StructField("current_assets_perc", DoubleType()),
+        StructField("fixed_assets_perc", DoubleType()),
+        StructField("total_assets_perc", DoubleType()),
+        StructField("net_assets_perc", DoubleType()),
+        StructField("current_liabilities_perc", DoubleType()),
+        StructField("long_term_liabilities_perc", DoubleType()),
+        StructField("total_liabilities_perc", DoubleType()),
+        StructField("turnover_perc", DoubleType()),
+        StructField("postcode", StringType()),
+    ]
 )
 
-_TYPES = {
-    **dict.fromkeys(MONEY_COLUMNS, LongType()),
-    **dict.fromkeys(DATE_COLUMNS, DateType()),
-    **dict.fromkeys(NUMBER_COLUMNS + PERCENT_COLUMNS, DoubleType()),
-}
-
-COMPANY_SCHEMA = StructType([StructField(name, _TYPES.get(name, StringType())) for name in COMPANY_COLUMNS])
+CELL_COLUMNS = tuple(HEADERS)
+COMPANY_COLUMNS = tuple(COMPANY_SCHEMA.names)
+MONEY_COLUMNS = tuple(field.name for field in COMPANY_SCHEMA if field.dataType == LongType())
+DATE_COLUMNS = tuple(field.name for field in COMPANY_SCHEMA if field.dataType == DateType())
+PERCENT_COLUMNS = tuple(name for name in COMPANY_COLUMNS if name.endswith("_perc"))
+NUMBER_COLUMNS = ("adversity", "accounts")
 
 ACTIVE_STATUS = "Active"

@@ -64,7 +64,10 @@ def _with_file_ids(texts: DataFrame) -> DataFrame:
 
 def read_saved_files(spark: SparkSession, path: str) -> DataFrame:
     """The saved dictionary files at ``path``, each whole as ``body``, with its path as ``file_id``."""
-    return _with_file_ids(spark.read.text(path, wholetext=True))
+    texts = spark.read.text(path, wholetext=True)
+    if not texts.inputFiles():
+        raise FileNotFoundError(f"No dictionary at {path}")
+    return _with_file_ids(texts)
 
 
 def write_saved_files(pairs: DataFrame, path: str, codes_per_file: int = CODES_PER_FILE) -> DataFrame:

@@ -30,8 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, unused path in the shared folder. An application's paths lie together, to be expired together."""
+    return f"{shared_folder(spark)}/firmlake-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:

@@ -6,6 +6,7 @@ before it stays readable throughout. Nothing is overwritten or deleted. A table
 at a time.
 """
 
+import logging
 import re
 import time
 from collections.abc import Mapping
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from firmlake.sources.files import glob
 
+log = logging.getLogger(__name__)
+
 _FINISHED = re.compile(r"(?P<folder>.*/v(?P<number>\d+)-\d+)/_SUCCESS")
 
 
@@ -53,6 +56,7 @@ class VersionedTable:
         folder = f"{self.path}/v{number:08d}-{time.time_ns()}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, format=self.file_format, partitionBy=partition_by, **self.options)
+        log.info("Wrote %s", folder)
         return self.spark.read.load(folder, format=self.file_format, schema=self.schema or rows.schema, **self.options)
 
 
@@ -61,6 +65,11 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
     return VersionedTable(rows.sparkSession, path).write(rows, partition_by=partition_by)
 
 
+def set_aside(rows: DataFrame, path: str) -> None:
+    """Publish the few rows that a filter leaves of a large scan in full-sized files, not in one per split."""
+    publish(rows.hint("rebalance"), path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a Parquet table that a job wrote."""
     return VersionedTable(spark, path).read()

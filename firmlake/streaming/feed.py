@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmlake.sources.files import glob
 from firmlake.sources.scratch import output_folder
 from firmlake.sources.snapshot import Snapshot
 from firmlake.streaming.sink import Merge, MergingTable
@@ -26,6 +27,9 @@ class Feed:
         self.spark = spark
         self.snapshot = Snapshot(spark, data_dir)
         self._out = output_folder(spark, out_dir)
+        if not glob(spark, self._out, "checkpoint/metadata") and glob(spark, self._out, "*/batches"):
+            # Batches would be numbered from 0 again, and new rows be taken for replays.
+            raise FileNotFoundError(f"{self._out} holds a stream's tables but not its checkpoint")
 
     def stream(self, table: str) -> DataFrame:
         """A snapshot table's files as they arrive."""

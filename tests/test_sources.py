@@ -65,6 +65,12 @@ def test_saved_dictionaries_are_read_from_indented_files(spark, tmp_path):
     assert [Path(file["file_id"]).name for file in records(broken_files(files))] == ["cut.json"]
 
 
+def test_a_folder_without_a_dictionary_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "v00000000-1").mkdir()
+    with pytest.raises(FileNotFoundError):
+        read_saved_files(spark, str(tmp_path))
+
+
 def test_saved_files_are_plain_json_objects_of_bounded_size(spark, tmp_path):
     pairs = spark.range(1000).selectExpr("if(id < 10, 'a1', concat('hot', id % 2)) AS outward", "string(id) AS inward")
     write_saved_files(pairs, str(tmp_path), codes_per_file=200)
