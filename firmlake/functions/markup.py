@@ -140,24 +140,26 @@ def _leading_element(markup: Column) -> Column:
     return F.when(markup.rlike(rf"(?i)\A<{_named(_VOID_ELEMENTS)}"), "").otherwise(content)
 
 
+def _first_element(markup: ColumnOrName, start: str, extent: str = ".*") -> Column:
+    """The content of the first element whose '<' is followed by ``start``; null if there is none."""
+    from_element = _extract(markup, f"{_skip_to(start)}(<{_ATTRIBUTES}>{extent})")
+    return let(from_element, lambda found: F.when(found != "", _leading_element(found)))
+
+
 def class_content(markup: ColumnOrName, class_name: str, through: str | None = None) -> Column:
     """The content of the first element of a class; null if the page has none.
 
-    With ``through``, the content stops after its first element of that name, which spares a
+    With ``through``, the content may stop after its first element of that name, which spares a
     caller who wants only that element a scan of the rest of the page.
     """
-    extent = _until(through) + _until(f"/{through}") if through else ".*"
-    from_element = _extract(markup, f"{_skip_to(_with_class(class_name))}(<{_ATTRIBUTES}>{extent})")
-    return let(from_element, lambda found: F.when(found != "", _leading_element(found)))
+    shortcut = f"{_until(through)}{_tag(through)}{_until('/?' + through)}(?=</)|" if through else ""
+    return _first_element(markup, _with_class(class_name), extent=f"(?:{shortcut}.*)")
 
 
 def element_text(markup: ColumnOrName, name: str) -> Column:
     """The untrimmed text of the first element with this tag name; null if there is none."""
-
-    def text(element: Column) -> Column:
-        return F.when(element != "", F.array_join(F.transform(_text_pieces(element), _shown_text), ""))
-
-    return let(_extract(markup, f"{_until(name)}({_tag(name)}{_until('/' + name)})"), text)
+    pieces = _text_pieces(_first_element(markup, _named(name)))
+    return F.array_join(F.transform(pieces, _shown_text), "")
 
 
 def start_tags(markup: ColumnOrName, name: str) -> Column:

@@ -77,7 +77,7 @@ def _revised_transitions(history: DataFrame, arrived: DataFrame, batch_id: int)
     no longer a change, which withdraws what was reported for it.
     """
     touched = join_lookup(history, arrived.select("reg_no").distinct(), "reg_no", "left_semi")
-    in_time = SplitWindow(touched, ["reg_no"], ["fetched_at", "row_id"])
+    in_time = SplitWindow(history, ["reg_no"], ["fetched_at", "row_id"])
     return (
         in_time.annotate(_earliest_delivery(touched), previous=["status", "batch_id"])
         .where(f"if(batch_id = {batch_id}, status != previous_status, previous_batch_id = {batch_id})")

@@ -1,6 +1,8 @@
 """The HTML functions on hand-written markup. The damaged snippets are made up for the tests."""
 
 import html
+import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from firmlake.functions import markup
 from firmlake.functions.entities import decode_entities
 from firmlake.plans.pages.parsing import company_rows, parse_pages, recovered_grid
+from tests.brute_force import pages as brute
 from tests.support import evaluate, frame, records, tuples
 
 
@@ -127,3 +130,30 @@ def test_a_page_of_megabytes_is_read_to_its_end(spark):
     page = "<p>" + "<i a='b'>x</i> " * 100_000 + _table(*rows, ["a" + " " * 200_000 + "b"]) + "<a " * 100_000
     (grid,) = _grids(spark, page)
     assert (len(grid), grid[-2:]) == (30_002, [["Firm 29999"], ["a b"]])
+
+
+SOUP = [
+    *("<table>", "</table>", "<tr>", "</tr>", "<td>", "</td>", "<th>", "</TH>", "<td class='a>b'>", "<tbody>"),
+    *("<div>", "</div>", "<div class=explorer-header>", "<h2>", "</h2>", "<b>", "</b>", "<track>", "<tdx>"),
+    *("<!-- <td> -->", "<script>'</tr>'</script>", "7", "a b", " ", "\n ", "\xa0", "\u2003", "&amp;", "&#32;", "< "),
+]
+
+
+def test_tag_soup_is_read_as_a_tag_by_tag_parser_reads_it(spark):
+    rng = Random(11)
+    sound = "<div class=explorer-header><h2>2 Firms</h2></div>" + _table(["a", "b"], ["c", "d"], ["e", "f"])
+    pages = []
+    for page_id in range(6000):
+        tokens = re.findall("<[^>]*>|[^<]+", sound)
+        for _ in range(rng.randint(1, 5)):
+            place = rng.randrange(len(tokens))
+            tokens[place : place + rng.randint(0, 1)] = rng.choices(SOUP, k=rng.randint(0, 3))
+        pages.append({"page_id": page_id, "http_status": 200, "html": "".join(tokens)})
+
+    parsed = parse_pages(_pages(spark, *(page["html"] for page in pages))).withColumn("recovered", recovered_grid())
+    for found in records(parsed):
+        page = pages[found["page_id"]]
+        assert found["header_text"] == brute.advertised(page)["header_text"], page["html"]
+        assert found["reason"] == brute.reject_reason(page), page["html"]
+        assert (found["grid"] or []) == brute.grid(page), page["html"]
+        assert (found["recovered"] or []) == brute.grid(page, "bad_table"), page["html"]
