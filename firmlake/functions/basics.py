@@ -1,5 +1,6 @@
 """Small expressions that the other modules share."""
 
+import math
 from collections.abc import Callable
 from functools import lru_cache, wraps
 from typing import TypeVar
@@ -31,6 +32,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def finite(number: Column) -> Column:
+    """The number, or null if it is infinite or NaN."""
+    return let(number, lambda value: F.when(F.abs(value) < math.inf, value))
+
+
 def percent_of(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``, to two decimals, halves to even; null if ``whole`` is 0."""
     return F.bround(F.try_divide(as_column(part) * 100.0, whole), 2)

@@ -1,11 +1,9 @@
 """Readers for the text cells of a listing. An unreadable cell gives null, never an error."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from firmlake.functions.basics import ColumnOrName, as_column, let
+from firmlake.functions.basics import ColumnOrName, as_column, finite, let
 
 # The site writes an en dash for "no value", and two spaces between a company's name and address.
 PLACEHOLDER = "–"
@@ -30,10 +28,6 @@ def filled(cell: ColumnOrName) -> Column:
     return F.when(is_filled(cell), as_column(cell))
 
 
-def _finite(number: Column) -> Column:
-    return let(number, lambda value: F.when(F.abs(value) < math.inf, value))
-
-
 def numeric_part(cell: ColumnOrName) -> Column:
     """The cell's ASCII digits, points and hyphens, in order."""
     return F.regexp_replace(cell, r"[^0-9.\-]+", "")
@@ -82,13 +76,13 @@ def has_unknown_unit(cell: ColumnOrName) -> Column:
 
 def parse_percent(cell: ColumnOrName) -> Column:
     """A percentage as a fraction with four decimals: '12.5%' and '12.5' give 0.125."""
-    return _finite(F.round(numeric_part(filled(cell)).try_cast("double") / 100, 4))
+    return finite(F.round(numeric_part(filled(cell)).try_cast("double") / 100, 4))
 
 
 def parse_number(cell: ColumnOrName) -> Column:
     """A plain number: an optional minus, digits and at most one point."""
     text = as_column(cell)
-    return _finite(F.when(text.rlike(PLAIN_NUMBER), text).try_cast("double"))
+    return finite(F.when(text.rlike(PLAIN_NUMBER), text).try_cast("double"))
 
 
 def parse_date(cell: ColumnOrName) -> Column:

@@ -1,46 +1,71 @@
-"""Rows exported as JSON from earlier single-file databases, which never enforced their column types."""
+"""Rows exported as JSON from earlier single-file databases, which never enforced their column types.
 
-from pyspark.sql import DataFrame
+Each JSON value is read as a variant and described by its ``kind`` (STRING, BIGINT, DECIMAL(4,1), ...) and
+its ``text``. The ``_as_`` functions turn that into a column's type, or into null if it does not fit.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.functions.cells import PLAIN_NUMBER
+from firmlake.functions.basics import finite, let
+from firmlake.functions.cells import parse_number
 from firmlake.schema import COMPANY_COLUMNS, COMPANY_SCHEMA
 
-# Read as a variant, a value remembers whether it was a string, an integer or something else.
-_BODY_SCHEMA = ", ".join(f"{name.upper()} variant" for name in COMPANY_COLUMNS)
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STORED_DATE = r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2})(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
-_WHOLE_NUMBER = r"\A(-?)([0-9]*)(?:\.0*)?\z"
-_IS_PLAIN = f"(v.kind = 'BIGINT' OR v.text RLIKE r'{PLAIN_NUMBER}')"
-_IS_LONG_INTEGER = "v.kind LIKE 'DECIMAL(%,0)' AND try_cast(v.text AS bigint) IS NULL"
-
-# For each declared type, the value that a JSON value ``v`` (its kind and text) gives; null if it does not fit.
-_FITS = {
-    "string": f"if(v.kind IN ('STRING', 'BIGINT') OR {_IS_LONG_INTEGER}, v.text, NULL)",
-    "double": f"""if((v.kind = 'DOUBLE' OR {_IS_PLAIN}) AND abs(double(v.text)) < double('inf'),
-                     double(v.text), NULL)""",
-    "bigint": rf"""CASE WHEN v.kind = 'BIGINT' THEN bigint(v.text)
-                       WHEN v.kind = 'DOUBLE' THEN
-                           if(double(v.text) % 1 = 0 AND double(v.text) < power(2, 63),
-                              try_cast(double(v.text) AS bigint), NULL)
-                       WHEN {_IS_PLAIN} THEN
-                           try_cast(regexp_replace(v.text, r'{_WHOLE_NUMBER}', r'$1\0$2') AS bigint) END""",
-    "date": f"try_cast(regexp_extract(v.text, r'{_STORED_DATE}') AS date)",
-}
-
-
-def _parsed_bodies(records: DataFrame) -> DataFrame:
-    """Add ``fields``, null unless the body is one JSON object.
+_WHOLE_NUMBER = r"\A-?(?:\d++\.?|\.0)0*\z"
+_STORED_DATE = r"\A((?!0000)\d{4}-\d\d-\d\d)(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+
+
+def _as_string(value: Column) -> Column:
+    is_long_integer = value.kind.like("DECIMAL(%,0)") & value.text.try_cast("bigint").isNull()
+    return F.when(value.kind.isin("STRING", "BIGINT") | is_long_integer, value.text)
+
+
+def _as_double(value: Column) -> Column:
+    return F.when(value.kind == "DOUBLE", finite(value.text.try_cast("double"))).otherwise(parse_number(value.text))
+
+
+def _as_bigint(value: Column) -> Column:
+    number = value.text.try_cast("double")
+    is_whole = F.when(value.kind == "DOUBLE", number % 1 == 0).otherwise(value.text.rlike(_WHOLE_NUMBER))
+    return F.when(is_whole, value.text.try_cast("decimal(38, 0)").try_cast("bigint"))
+
+
+def _as_date(value: Column) -> Column:
+    return F.regexp_extract(value.text, _STORED_DATE, 1).try_cast("date")
+
+
+_FITS = {"string": _as_string, "double": _as_double, "bigint": _as_bigint, "date": _as_date}
+_COLUMNS = {kind: [field.name for field in COMPANY_SCHEMA if field.dataType.simpleString() == kind] for kind in _FITS}
+
+
+def _fields(value_type: str) -> Column:
+    """The body's values under the columns' upper-cased names; null unless the body is one JSON object.
 
     The reader ignores whatever follows the first value, so the body is read as the first of two
     array elements. Anything left over, or missing, then spoils the array.
     """
+    schema = ", ".join(f"{name.upper()} {value_type}" for name in COMPANY_COLUMNS)
     wrapped = F.concat(F.lit("["), "body", F.lit(",null]"))
-    elements = F.from_json(wrapped, f"array<struct<{_BODY_SCHEMA}>>", _STRICT_JSON)
-    return records.withColumn("elements", elements).selectExpr(
-        *records.columns, "if(size(elements) = 2, elements[0], NULL) AS fields"
-    )
+    parsed = F.from_json(wrapped, f"array<struct<{schema}>>", _STRICT_JSON)
+    return let(parsed, lambda elements: F.when(F.size(elements) == 2, elements[0]))
+
+
+def _given(columns: list[str]) -> Column:
+    """The kind and text of these columns' values.
+
+    A variant cannot hold an object that repeats a key, so nested values are told by their plain text.
+    """
+
+    def describe(variant: Column, plain: Column) -> Column:
+        text = variant.cast("string")
+        is_nested = F.substring(plain, 1, 1).isin("{", "[") & ~text.eqNullSafe(plain)
+        scalar = F.struct(F.schema_of_variant(variant).alias("kind"), text.alias("text"))
+        return F.when(is_nested, F.struct(F.lit("NESTED").alias("kind"), plain.alias("text"))).otherwise(scalar)
+
+    variants, texts = (F.array(*(f"{read}.{name.upper()}" for name in columns)) for read in ("variants", "texts"))
+    return F.zip_with(variants, texts, describe)
 
 
 def legacy_companies(records: DataFrame) -> DataFrame:
@@ -49,32 +74,13 @@ def legacy_companies(records: DataFrame) -> DataFrame:
     A value that does not fit its column, such as 77.5 for whole pounds, becomes null and counts as
     a misfit. The reasons are not_an_object and no_company.
     """
-    by_type = {
-        data_type: [field.name for field in COMPANY_SCHEMA if field.dataType.simpleString() == data_type]
-        for data_type in _FITS
-    }
-    described = [
-        f"transform(array({', '.join(f'fields.{name.upper()}' for name in names)}),"
-        f" v -> named_struct('kind', schema_of_variant(v), 'text', string(v))) AS given_{data_type}"
-        for data_type, names in by_type.items()
-    ]
-    fitted = [f"transform(given_{data_type}, v -> {fit}) AS fitted_{data_type}" for data_type, fit in _FITS.items()]
-    value_of = {
-        name: f"fitted_{data_type}[{index}]" for data_type, names in by_type.items() for index, name in enumerate(names)
-    }
-    misfits = " + ".join(
-        f"size(array_compact(given_{data_type}.text)) - size(array_compact(fitted_{data_type}))"
-        for data_type in by_type
-    )
+    typed = [f"fitted_{kind}[{i}] AS {name}" for kind, columns in _COLUMNS.items() for i, name in enumerate(columns)]
+    lost = [f"size(array_compact(given_{kind}.text)) - size(array_compact(fitted_{kind}))" for kind in _FITS]
+    reason = "CASE WHEN unreadable THEN 'not_an_object' WHEN company IS NULL THEN 'no_company' END"
     return (
-        _parsed_bodies(records)
-        .selectExpr(*records.columns, "fields IS NULL AS unreadable", *described)
-        .selectExpr("*", *fitted)
-        .selectExpr(
-            *records.columns,
-            *(f"{value_of[name]} AS {name}" for name in COMPANY_COLUMNS),
-            f"{misfits} AS misfits",
-            f"CASE WHEN unreadable THEN 'not_an_object' WHEN {value_of['company']} IS NULL THEN 'no_company' END"
-            " AS reason",
-        )
+        records.withColumns({"variants": _fields("variant"), "texts": _fields("string")})
+        .withColumns({f"given_{kind}": _given(columns) for kind, columns in _COLUMNS.items()})
+        .withColumns({f"fitted_{kind}": F.transform(f"given_{kind}", fit) for kind, fit in _FITS.items()})
+        .selectExpr(*records.columns, *typed, f"{' + '.join(lost)} AS misfits", "texts IS NULL AS unreadable")
+        .selectExpr("* EXCEPT (unreadable)", f"{reason} AS reason")
     )

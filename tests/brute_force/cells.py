@@ -88,9 +88,14 @@ def _fit(name: str, value):
     return str(value) if is_integer or isinstance(value, str) else None
 
 
+def _json_number(text: str) -> Decimal:
+    """Exact, except that a number too small for a double is 0, as it is to JSON readers."""
+    return Decimal(text) if float(text) else Decimal(0)
+
+
 def exported(body: str | None) -> Record | None:
     """An exported row in the company schema with its number of misfits; None if it is no JSON object."""
-    values = _or_none(lambda: json.loads(body or "", parse_float=Decimal))
+    values = _or_none(lambda: json.loads(body or "", parse_float=_json_number))
     if not isinstance(values, dict):
         return None
     record = {name: _fit(name, values.get(name.upper())) for name in COMPANY_COLUMNS}

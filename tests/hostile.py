@@ -255,9 +255,10 @@ def _company_store(rng: Random) -> list[Record]:
 
 def _legacy_records(rng: Random) -> list[Record]:
     numbers = ["12", "-0", "1234.0", "77.5", "1e3", "1e300", "1e400", "9223372036854775807", "9223372036854775808"]
+    numbers += ["0.00000001", "1.5e18", "1e-400", "-9223372036854775808", "100000000000.0"]
     texts = ["12", "-12.0", "12.", ".0", "77.5", "", " 1", "1e3", "High", "2018-03-27", "2018-03-27 00:00:00"]
     texts += ["2018-02-30", "2018-3-27", "2018-03-27T00:00:00", "2018-03-27 25:00:00", "0000-01-01", "é\n"]
-    values = [*numbers, *map(json.dumps, texts), "null", "true", "[1]", '{"a": 1}']
+    values = [*numbers, *map(json.dumps, texts), "null", "true", "[1]", '{"a": 1}', '{"a": 1, "a": 2}']
     keys = "STATUS NET_ASSETS TURNOVER ADVERSITY TURNOVER_PERC INCORPORATION EMPLOYEES status X".split()
     bodies = [None, "", "null", "[]", '[{"COMPANY": "a"}]', "{}", '{"COMPANY": "a"', '{"COMPANY": "a"} x']
     bodies += ["{'COMPANY': 'a'}", '{"COMPANY": "a"}, {"COMPANY": "b"}', '{"COMPANY": "a"}]', '"text"']
