@@ -30,12 +30,11 @@ def check_schema(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType = COMPANY_SCHEMA) -> DataFrame:
     """Force ``rows`` into a schema by column name; absent columns and values that do not fit are null."""
-    present = {name.lower() for name in rows.columns}
-    sources = [field.name if field.name.lower() in present else "NULL" for field in schema]
+    present = {name.lower(): name for name in rows.columns}
     return rows.selectExpr(
         *(
-            f"try_cast({source} AS {field.dataType.simpleString()}) AS {field.name}"
-            for source, field in zip(sources, schema, strict=True)
+            f"try_cast({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in schema
         )
     )
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from firmlake.catalog import JOBS
@@ -17,6 +19,11 @@ def test_every_job_has_a_command_with_help(name, capsys):
     assert "--snapshot" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"- `{name.replace('_', '-')}`" not in readme] == []
+
+
 def test_a_built_dictionary_feeds_a_load_into_the_table_of_the_environment(spark, hostile, tmp_path, monkeypatch):
     monkeypatch.setenv("DATABASE_PATH", f"{tmp_path}/table")
     common = ["--snapshot", hostile, "--output", str(tmp_path)]

@@ -13,6 +13,7 @@ from firmlake.plans.models.linkage import candidate_pairs
 from firmlake.schema import HEADERS
 from firmlake.sources.snapshot import Snapshot
 from firmlake.sources.tables import read_table
+from tests.brute_force import pages as brute
 from tests.support import records, table_records, tuples, write_tables
 
 # Each supervised job with its label, its output and a label to put in place of the held-out ones.
@@ -158,3 +159,16 @@ def test_a_nominees_crowd_is_searched_without_forming_all_pairs(spark, tmp_path)
     assert candidate_pairs(snapshot.read("listing_rows"), snapshot.read("company_store")).count() <= 4 * len(shells)
     links = jobs.link_company_records(spark, snapshot.folder).select("row_id", "matched_company")
     assert tuples(links) == [(n, name) for n, (name, _, _) in enumerate(shells)]
+
+
+def test_odd_rows_each_get_exactly_one_answer(spark, hostile):
+    served = {header for page in brute.listing_pages(hostile) for row in brute.grid(page)[:1] for header in row}
+    suggested = jobs.learn_header_mapping(spark, hostile).select("header")
+    assert tuples(suggested) == sorted((header,) for header in served - set(HEADERS.values()))
+
+    rows = table_records(hostile, "listing_rows")
+    linked = jobs.link_company_records(spark, hostile).select("row_id")
+    assert tuples(linked) == sorted({(row["row_id"],) for row in rows if row["reg_no"] in (None, "", "–")})
+
+    grouped = records(jobs.financial_peer_groups(spark, hostile))
+    assert grouped and all(0 <= row["peer_group"] < 8 and math.isfinite(row["distance"]) for row in grouped)
