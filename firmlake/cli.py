@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.catalog import JOBS
 from firmlake.directory import Site
-from firmlake.session import build_session
+from firmlake.session import build_session, size_shuffles
+from firmlake.sources.files import total_bytes
 from firmlake.sources.tables import publish
 
 TABLE_PATH_VARIABLE = "DATABASE_PATH"
@@ -91,13 +92,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _own_session(job_name: str, snapshot: str) -> SparkSession:
+    spark = build_session(f"firmlake {job_name}")
+    size_shuffles(spark, total_bytes(spark, snapshot))
+    return spark
+
+
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, in ``spark`` or in a session of its own."""
     options = vars(build_parser().parse_args(arguments))
     job, snapshot, result_path = options.pop("job"), options.pop("snapshot"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("firmlake").setLevel(logging.INFO)
-    with nullcontext(spark) if spark else build_session(f"firmlake {job.__name__}") as session:
+    with nullcontext(spark) if spark else _own_session(job.__name__, snapshot) as session:
         result = job(session, snapshot, **options)
         if result_path:
             publish(result, result_path)

@@ -24,6 +24,10 @@ _UNLESS_SET = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Compressed Parquet grows about fivefold in a shuffle, so this much input makes a partition of some 300 MB.
+_INPUT_BYTES_PER_PARTITION = 64 * 2**20
+_MAX_PARTITIONS = 100_000
+
 
 def build_session(app_name: str = "firmlake", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs; ``settings`` override the tuning."""
@@ -33,3 +37,15 @@ def build_session(app_name: str = "firmlake", settings: Mapping[str, str] | None
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """Enough partitions for each to fit in memory and each core to have one; adaptive execution merges the rest."""
+    return max(min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS), cores)
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Fit the number of shuffle partitions to the input, unless the session was started with a number."""
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if not context.getConf().contains(setting):
+        spark.conf.set(setting, shuffle_partitions_for(input_bytes, context.defaultParallelism))

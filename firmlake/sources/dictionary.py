@@ -18,8 +18,7 @@ FILE_SCHEMA = "map<string,array<string>>"
 LINE_SCHEMA = "outward string, part int, inwards array<string>"
 CODES_PER_FILE = 100_000
 
-_ONE_ROW_PER_FILE = {"maxRecordsPerFile": "1", "wholetext": "true"}
-
+# The JSON grammar of an object of string arrays.
 _BLANK = r"[ \t\r\n]*+"
 _STRING = rf'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"{_BLANK}'
 _MEMBER = rf"{_STRING}:{_BLANK}\[{_BLANK}(?:{_STRING}(?:,{_BLANK}{_STRING})*+)?\]{_BLANK}"
@@ -62,9 +61,17 @@ def _with_file_ids(texts: DataFrame) -> DataFrame:
     return texts.selectExpr("_metadata.file_path AS file_id", "value AS body")
 
 
+def _saved_versions(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, file_format="text", options={"maxRecordsPerFile": "1", "wholetext": "true"})
+
+
 def read_saved_files(spark: SparkSession, path: str) -> DataFrame:
-    """The saved dictionary files at ``path``, each whole as ``body``, with its path as ``file_id``."""
-    texts = spark.read.text(path, wholetext=True)
+    """The saved dictionary files at ``path``, each whole as ``body``, with its path as ``file_id``.
+
+    The path names a file, a folder of files, or a folder that ``write_saved_files`` wrote to.
+    """
+    written = _saved_versions(spark, path)
+    texts = written.read() if written.versions() else spark.read.text(path, wholetext=True)
     if not texts.inputFiles():
         raise FileNotFoundError(f"No dictionary at {path}")
     return _with_file_ids(texts)
@@ -86,8 +93,7 @@ def write_saved_files(pairs: DataFrame, path: str, codes_per_file: int = CODES_P
         .agg(F.expr("map_from_entries(sort_array(collect_list((outward, inwards)))) AS codes"))
         .select(F.to_json("codes", {"pretty": "true"}).alias("value"))
     )
-    files = VersionedTable(pairs.sparkSession, path, file_format="text", options=_ONE_ROW_PER_FILE)
-    return _with_file_ids(files.write(bodies))
+    return _with_file_ids(_saved_versions(pairs.sparkSession, path).write(bodies))
 
 
 class PostcodeDictionary:

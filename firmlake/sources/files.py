@@ -2,12 +2,23 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _locate(spark: SparkSession, text: str) -> tuple[JavaObject, JavaObject]:
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(text)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a Hadoop glob; none if the folder is absent."""
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{literal_folder}/{pattern}")
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(status.getPath().toString() for status in found)
+    file_system, path = _locate(spark, f"{literal_folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under ``folder``."""
+    file_system, path = _locate(spark, str(folder))
+    return file_system.getContentSummary(path).getLength()

@@ -6,6 +6,8 @@ import pytest
 
 from firmlake.catalog import JOBS
 from firmlake.cli import build_parser, main
+from firmlake.session import shuffle_partitions_for
+from firmlake.sources.files import total_bytes
 from firmlake.sources.tables import read_table
 from tests.brute_force import pages as brute
 from tests.brute_force.crawl import Crawl
@@ -44,3 +46,9 @@ def test_the_table_option_beats_the_environment(monkeypatch):
 def test_a_report_is_written_where_asked(spark, hostile, tmp_path):
     main(["overdue-accounts", "--snapshot", hostile, "--day", "2030-01-01", "--result", str(tmp_path)], spark)
     assert set(tuples(read_table(spark, str(tmp_path)).select("overdue_share"))) == {(1.0,)}
+
+
+def test_shuffles_are_sized_by_the_snapshot(spark, hostile):
+    size = total_bytes(spark, hostile)
+    assert size == sum(file.stat().st_size for file in Path(hostile).glob("*/*"))
+    assert [shuffle_partitions_for(size, cores=8) for size in (size, 2**40, 2**50)] == [8, 16_384, 100_000]

@@ -63,6 +63,7 @@ def test_saved_dictionaries_are_read_from_indented_files(spark, tmp_path):
     files = read_saved_files(spark, str(tmp_path))
     assert tuples(file_entries(files).select("pos", "code")) == [(1, "al2-3bj"), (2, "al2-1aa")]
     assert [Path(file["file_id"]).name for file in records(broken_files(files))] == ["cut.json"]
+    assert file_entries(read_saved_files(spark, f"{tmp_path}/whole.json")).count() == 2
 
 
 def test_a_folder_without_a_dictionary_is_not_taken_for_an_empty_one(spark, tmp_path):
@@ -78,6 +79,7 @@ def test_saved_files_are_plain_json_objects_of_bounded_size(spark, tmp_path):
     listed = [[(outward, inward) for outward in file for inward in file[outward]] for file in files]
     assert sorted(pair for file in listed for pair in file) == tuples(pairs)
     assert max(map(len, listed)) < 300
+    assert tuples(file_entries(read_saved_files(spark, str(tmp_path))).select("outward", "inward")) == tuples(pairs)
 
 
 def test_a_crowded_outward_code_is_written_in_parts_and_read_back_whole(spark, tmp_path):
