@@ -38,13 +38,17 @@ def _band_shapes(rows: DataFrame, threshold: float) -> DataFrame:
 
 
 def _buckets(texts: DataFrame) -> DataFrame:
-    """Each text's MinHash ``bucket`` in each band. The minima are plain aggregates, in generated code."""
-    slots = [f"min(if({slot} < width, xxhash64({slot}, gram), 0))" for slot in range(MAX_WIDTH)]
+    """Each text's MinHash ``bucket`` in each band.
+
+    The minima are plain aggregates, in generated code. Each third of a 64-bit hash serves as a hash.
+    """
+    hashes = [f"xxhash64(gram ^ (band * {MAX_WIDTH} + {n})) AS hash_{n}" for n in range(MAX_WIDTH // 3)]
+    slots = [f"min(hash_{slot // 3} << {slot % 3 * 21}) FILTER (WHERE {slot} < width)" for slot in range(MAX_WIDTH)]
     return (
         texts.select("id", "width", "bands", F.xxhash64("block").alias("seed"), F.explode(trigrams(F.col("text"))))
         .selectExpr("id", "width", "bands", "xxhash64(seed, col) AS gram")
         .selectExpr("id", "width", "gram", "explode(sequence(1, bands)) AS band")
-        .selectExpr("id", "width", "band", "xxhash64(gram, band) AS gram")
+        .selectExpr("id", "width", "band", *hashes)
         .groupBy("id", "band")
         .agg(F.expr(f"xxhash64({', '.join(slots)}) AS bucket"))
     )
@@ -65,7 +69,9 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
 
     # A merge join reads one shuffle for both sides, so the buckets are computed once.
     left, right = (buckets.selectExpr("bucket", f"id AS id_{side}") for side in "ab")
-    met = left.join(right.hint("merge"), "bucket").where("id_a < id_b").select("id_a", "id_b").distinct()
+    met = left.join(right.hint("merge"), "bucket").where("id_a < id_b").select("id_a", "id_b")
+    # Pairs take few bytes but much work, so adaptive execution must not merge their partitions.
+    met = met.repartition(partitions, "id_a", "id_b").distinct()
     for side in "ab":
         met = met.join(texts.toDF(f"block_{side}", f"text_{side}", f"id_{side}"), f"id_{side}")
 
