@@ -17,5 +17,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner")
     over many tasks. But it does not split a join that shares its partitioning with an aggregate or
     window before or after it; the hot key then runs through all of them in one task. So this join
     shares its partitioning with neither.
+
+    If ``rows`` are wide, stage the lookup first: Spark then knows its size before it starts to shuffle them.
     """
     return _forget_partitioning(rows.join(_forget_partitioning(lookup), on, how))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import join_lookup
+from firmlake.sources.scratch import stage
 
 # A chunk holds about this many times the rows that its legs can show, and so shrinks by this factor.
 CHUNK_FACTOR = 16
@@ -57,7 +58,7 @@ def sample_by_legs(rows: DataFrame, group: str, key: str, legs: Sequence[Leg], r
     shown within the group either, so only the shown rows go on, until one chunk is left.
     """
     chunk_rows = CHUNK_FACTOR * rows_per_leg * len(legs)
-    sizes = rows.groupBy(group).agg(F.expr("count(*) AS group_size"))
+    sizes = stage(rows.groupBy(group).agg(F.expr("count(*) AS group_size")), "group-sizes")
     largest = sizes.selectExpr("max(group_size)").first()[0] or 0
     columns = list(dict.fromkeys([group, "group_size", key, *(leg.column for leg in legs)]))
 

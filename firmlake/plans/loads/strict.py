@@ -17,7 +17,7 @@ def load_whole_visits(rows: DataFrame, out_dir: str) -> DataFrame:
     Returns each visit's verdict, with the number of its rows that were found in ``records``.
     """
     records = stage(checked_records(first_rows(rows), keep=["visit_id", *ROW_ORDER]).drop("cells"), "records")
-    failed = records.where("size(faults) > 0").select("visit_id").distinct()
+    failed = stage(records.where("size(faults) > 0").select("visit_id").distinct(), "failed-visits")
     accepted, refused = (join_lookup(records, failed, "visit_id", how) for how in ("left_anti", "left_semi"))
     with meanwhile(rows.sparkSession, lambda: publish(refused, f"{out_dir}/failed_records")):
         written = publish(accepted.drop("faults"), f"{out_dir}/records")

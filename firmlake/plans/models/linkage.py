@@ -85,7 +85,8 @@ def _candidates(listed: DataFrame, stored: DataFrame) -> DataFrame:
     any company there, it therefore meets a company that shares at least those fields.
     """
     listed, stored = _blocked(listed, "listed"), _blocked(stored, "stored")
-    crowded = stored.groupBy("block").count().where(f"count > {CROWDED_BLOCK}").selectExpr("block", "true AS crowded")
+    large = stored.groupBy("block").count().where(f"count > {CROWDED_BLOCK}")
+    crowded = stage(large.selectExpr("block", "true AS crowded"), "crowded-blocks")
     split = _split_crowded(stored, "stored", crowded)
     standing = split.where("crowded IS NULL").union(keep_first(split.where("crowded"), ["block"], ["stored.company"]))
     # Spark's size estimates overlook the explosions, so it must not decide to broadcast either side.
