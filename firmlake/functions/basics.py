@@ -32,6 +32,17 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def count_up_to(ascending: Column, value: Column, length: int) -> Column:
+    """How many elements of an ascending array of at most ``length`` do not exceed ``value``, found by halving."""
+
+    def advance(found: Column, stride: Column) -> Column:
+        further = found + stride
+        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(found)
+
+    strides = [2**power for power in reversed(range(max(length, 1).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def finite(number: Column) -> Column:
     """The number, or null if it is infinite or NaN."""
     return let(number, lambda value: F.when(F.abs(value) < math.inf, value))

@@ -1,6 +1,14 @@
 """Joining many rows per key with one row per key."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmlake.sources.files import total_bytes
+from firmlake.sources.scratch import scratch_folder, stage_at
+
+# A ``Lookup`` is broadcast only if it is within both limits.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_FILE_BYTES = 32 * 2**20
 
 _MORE_THAN_ANY_PARTITION_COUNT = 2**24
 
@@ -10,7 +18,7 @@ def _forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, with a ``lookup`` of one row per key.
 
     Spark broadcasts the lookup if its size allows, and otherwise adaptive execution splits the hot key
@@ -21,3 +29,17 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner")
     If ``rows`` are wide, stage the lookup first: Spark then knows its size before it starts to shuffle them.
     """
     return _forget_partitioning(rows.join(_forget_partitioning(lookup), on, how))
+
+
+class Lookup:
+    """A table of one row per key, computed once and measured, for wide rows to be joined with."""
+
+    def __init__(self, rows: DataFrame, purpose: str) -> None:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, purpose)
+        self.rows = stage_at(rows, folder)
+        self._is_small = total_bytes(spark, folder) <= BROADCAST_FILE_BYTES and self.rows.count() <= BROADCAST_ROWS
+
+    def join(self, rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+        """``rows`` with their key's columns: without a shuffle if the table is small, else by ``join_lookup``."""
+        return rows.join(F.broadcast(self.rows), on, how) if self._is_small else join_lookup(rows, self.rows, on, how)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from firmlake.functions.basics import count_up_to
+
 MAX_CUTS = 4096
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 16
@@ -64,7 +66,7 @@ class SplitWindow:
         listed = F.lit(f"[{','.join(cut.position for cut in cuts)}]")
         self._cuts = F.sort_array(F.from_json(listed, ArrayType(positions.schema), _EXACT_INSTANTS))
         self._hot_groups = sorted({cut.group for cut in cuts})
-        self._strides = [2**power for power in reversed(range(len(cuts).bit_length()))]
+        self._cut_count = len(cuts)
 
     def _is_hot(self) -> Column:
         return F.xxhash64(self._group).isin(self._hot_groups)
@@ -74,12 +76,7 @@ class SplitWindow:
         if not self._hot_groups:
             return F.lit(0)
         position = F.struct(*self._keys, *self._order)
-
-        def advance(block: Column, stride: Column) -> Column:
-            further = block + stride
-            return F.when(F.try_element_at(self._cuts, further) <= position, further).otherwise(block)
-
-        return F.when(self._is_hot(), F.aggregate(F.lit(self._strides), F.lit(0), advance)).otherwise(0)
+        return F.when(self._is_hot(), count_up_to(self._cuts, position, self._cut_count)).otherwise(0)
 
     def annotate(
         self,

@@ -22,3 +22,9 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under ``folder``."""
     file_system, path = _locate(spark, str(folder))
     return file_system.getContentSummary(path).getLength()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark resolves it, with scheme and authority, for code that does not share Spark's defaults."""
+    file_system, located = _locate(spark, str(path))
+    return file_system.makeQualified(located).toUri().toASCIIString()

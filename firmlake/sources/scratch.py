@@ -45,7 +45,11 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the table survives lost executors. Its readers scan only the columns they
     need, and the optimizer knows its true size.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
+    return stage_at(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def stage_at(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new folder and return them as read back."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
