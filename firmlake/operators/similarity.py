@@ -1,15 +1,13 @@
-"""Finding texts with nearly the same trigrams, without comparing all pairs."""
+"""Finding all texts with nearly the same trigrams, without comparing all pairs (Xiao et al., 2008)."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.operators.joins import join_lookup
+from firmlake.sources.scratch import stage
 
-# The chance of missing a pair that lies exactly at the threshold; closer pairs are missed far less.
-MISS_RATE = 0.005
-
-# Hashes per band, at least and at most.
-MIN_WIDTH, MAX_WIDTH = 2, 18
+# The filters work with a threshold lower by this much, so that rounding cannot cost a pair that lies exactly on it.
+_ROUNDING_MARGIN = 1e-9
 
 
 def trigrams(text: Column) -> Column:
@@ -22,64 +20,43 @@ def jaccard(left: Column, right: Column) -> Column:
     return F.try_divide(F.array_size(F.array_intersect(left, right)), F.array_size(F.array_union(left, right)))
 
 
-def _band_shapes(rows: DataFrame, threshold: float) -> DataFrame:
-    """The ``width`` and number of ``bands`` for each block of at least two texts.
+def _rare_trigrams(rows: DataFrame, threshold: float) -> DataFrame:
+    """The trigrams of each text among which it must share one with any similar text.
 
-    Two texts of similarity s agree on a band with probability s ** width. The width grows with the
-    block, so that a text meets about one merely related text per band, "related" meaning a
-    similarity of threshold ** 5, as from a shared "Trading Limited". Enough bands are then added
-    to keep the miss rate. The work on a block of n texts is about n ** 1.2, not n ** 2.
+    A text's ``size`` trigrams are ordered by their frequency in its block, and ``rest`` counts them from the
+    ``token`` on. Trigrams that no other text has are left out.
     """
-    similar = f"double({min(threshold, 0.999)})"
-    width = f"int(least(greatest(ceil(ln(count) / -ln({similar}) / 5), {MIN_WIDTH}), {MAX_WIDTH}))"
-    bands = f"int(ceil(ln({MISS_RATE}) / log1p(-power({similar}, {width}))))"
-    sizes = rows.groupBy("block").count().where("count > 1")
-    return sizes.selectExpr("block", f"{width} AS width", f"{bands} AS bands")
+    grams = rows.select("block", "text", F.explode(trigrams(F.col("text"))).alias("gram"))
+    tokens = grams.selectExpr("block", "text", "xxhash64(block, gram) AS token")
+    counted = join_lookup(tokens, tokens.groupBy("token").count(), "token")
+    ordered = counted.groupBy("block", "text").agg(F.expr("sort_array(collect_list((count, token))) AS tokens"))
+    placed = ordered.selectExpr("block", "text", "size(tokens) AS size", "posexplode(tokens)")
+    rare = placed.where(f"col.count > 1 AND size - pos >= {threshold}D * size")
+    return rare.selectExpr("block", "text", "size", "col.token", "size - pos AS rest")
 
 
-def _buckets(texts: DataFrame) -> DataFrame:
-    """Each text's MinHash ``bucket`` in each band.
+def candidate_pairs(rows: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a ``block``'s texts, ``text_a`` below ``text_b``, that include all similar ones, some repeatedly.
 
-    The minima are plain aggregates, in generated code. Each third of a 64-bit hash serves as a hash.
+    Similar texts share so many trigrams that their rarest shared one must come early in both. Only such early
+    trigrams are join keys, so words that many texts have, such as "Management Limited", bring no pair together.
     """
-    hashes = [f"xxhash64(gram ^ (band * {MAX_WIDTH} + {n})) AS hash_{n}" for n in range(MAX_WIDTH // 3)]
-    slots = [f"min(hash_{slot // 3} << {slot % 3 * 21}) FILTER (WHERE {slot} < width)" for slot in range(MAX_WIDTH)]
+    threshold -= _ROUNDING_MARGIN
+    overlap = threshold / (1 + threshold)
+    rare = stage(_rare_trigrams(rows, threshold), "rare-trigrams")
+    shorter, longer = rare.where(f"rest >= {2 * overlap}D * size").alias("a"), rare.alias("b")
     return (
-        texts.select("id", "width", "bands", F.xxhash64("block").alias("seed"), F.explode(trigrams(F.col("text"))))
-        .selectExpr("id", "width", "bands", "xxhash64(seed, col) AS gram")
-        .selectExpr("id", "width", "gram", "explode(sequence(1, bands)) AS band")
-        .selectExpr("id", "width", "band", *hashes)
-        .groupBy("id", "band")
-        .agg(F.expr(f"xxhash64({', '.join(slots)}) AS bucket"))
+        shorter.join(longer, ["block", "token"])
+        .where(f"(a.size, a.text) < (b.size, b.text) AND least(a.rest, b.rest) >= {overlap}D * (a.size + b.size)")
+        .selectExpr("block", "least(a.text, b.text) AS text_a", "greatest(a.text, b.text) AS text_b")
     )
 
 
 def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of a ``block``'s distinct ``text`` values whose trigram Jaccard similarity reaches ``threshold``.
+    """Exactly the pairs of a ``block``'s distinct ``text`` values whose trigram Jaccard reaches ``threshold``.
 
-    Returns ``block``, ``text_a`` below ``text_b`` and the exact ``similarity``. MinHash bands split each
-    block, however large, into buckets of near-equal texts. Every pair that meets is checked exactly,
-    so none is reported wrongly, and a true pair is missed with a probability of at most ``MISS_RATE``.
+    Returns ``block``, ``text_a`` below ``text_b`` and their ``similarity``. The threshold must be above 0.
     """
-    rows = rows.select("block", "text")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = rows.withColumn("id", F.xxhash64("block", "text"))
-    # Partitioned by id, the texts' many hashes are reduced where they arise.
-    buckets = _buckets(join_lookup(texts, _band_shapes(rows, threshold), "block").repartition(partitions, "id"))
-
-    # A merge join reads one shuffle for both sides, so the buckets are computed once.
-    left, right = (buckets.selectExpr("bucket", f"id AS id_{side}") for side in "ab")
-    met = left.join(right.hint("merge"), "bucket").where("id_a < id_b").select("id_a", "id_b")
-    # Pairs take few bytes but much work, so adaptive execution must not merge their partitions.
-    met = met.repartition(partitions, "id_a", "id_b").distinct()
-    for side in "ab":
-        met = met.join(texts.toDF(f"block_{side}", f"text_{side}", f"id_{side}"), f"id_{side}")
-
     similarity = jaccard(trigrams(F.col("text_a")), trigrams(F.col("text_b")))
-    return (
-        met.withColumn("similarity", similarity)
-        .where((F.col("similarity") >= threshold) & (F.col("block_a") == F.col("block_b")))
-        .selectExpr(
-            "block_a AS block", "least(text_a, text_b) AS text_a", "greatest(text_a, text_b) AS text_b", "similarity"
-        )
-    )
+    pairs = candidate_pairs(rows, threshold).withColumn("similarity", similarity)
+    return pairs.where(F.col("similarity") >= threshold).distinct()
