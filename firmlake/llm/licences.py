@@ -33,6 +33,7 @@ _PARAGRAPH_BREAK = r"\n(?![ \t]*+\p{Ll})"
 _TEMPERATURES = [2 ** (step / 4) for step in range(-6, 5)]
 _UNKNOWN_SHIFTS = [step / 2 for step in range(-6, 7)]
 _TABLE_SLOTS = 512
+_PROSE_PARTNERS = 256
 
 
 def paragraphs(text: Column | str) -> Column:
@@ -81,25 +82,37 @@ def _softmax(logits: Column) -> Column:
 
 
 def _catalogue_texts(licences: Sequence[Licence]) -> pa.Table:
-    """The catalogue as labelled texts: templates, which name their ``licence``, and examples to learn from."""
-    rows = [(UNKNOWN, None, text) for text in LOOKALIKES]
-    rows += [(UNKNOWN, None, form.format(name)) for form, name in product(NOTICE_FORMS, UNLISTED_NAMES)]
+    """The catalogue as labelled texts: templates, which name their ``licence``, and examples to learn from.
+
+    An example's ``core`` is the part that decides its family.
+    """
+    rows = [(UNKNOWN, None, text, text) for text in LOOKALIKES for _ in NOTICE_FORMS]
+    rows += [(UNKNOWN, None, form.format(name), _bare(name)) for form, name in product(NOTICE_FORMS, UNLISTED_NAMES)]
     for family, identifier, names, passages in licences:
-        rows += [(family, identifier, re.sub("^(the|a) ", "", text)) for text in (*names, *passages)]
-        rows += [(family, None, form.format(name)) for form, name in product(NOTICE_FORMS, names)]
-        rows += [(family, None, passage) for passage in passages for _ in NOTICE_FORMS]
-    return pa.table([*map(list, zip(*rows, strict=True)), range(len(rows))], ["family", "licence", "text", "n"])
+        rows += [(family, identifier, _bare(text), "") for text in (*names, *passages)]
+        rows += [(family, None, form.format(name), _bare(name)) for form, name in product(NOTICE_FORMS, names)]
+        # A bare id such as MIT may be an ordinary word, so it decides only together with its notice.
+        rows += [(family, None, form.format(identifier), form.format(identifier)) for form in NOTICE_FORMS if names]
+        rows += [(family, None, passage, passage) for passage in passages for _ in NOTICE_FORMS]
+    columns = [*map(list, zip(*rows, strict=True)), range(len(rows))]
+    return pa.table(columns, ["family", "licence", "text", "core", "n"])
+
+
+def _bare(name: str) -> str:
+    return re.sub("^(the|a) ", "", name)
 
 
 def _examples(notices: DataFrame, ordinary: DataFrame, seed: int) -> DataFrame:
-    """Each notice as it is, with some n-grams lost, and inside an ordinary paragraph; then those paragraphs alone."""
-    thinned = F.filter("grams", lambda gram: uniform(seed, "n", gram) > 0.1)
-    partners = notices.count()
-    partner = ordinary.groupBy(F.pmod("n", F.lit(partners)).alias("partner")).agg(F.min_by("grams", "n").alias("prose"))
-    embedded = notices.withColumn("partner", F.pmod("n", F.lit(partners))).join(partner, "partner")
+    """The ordinary paragraphs, and each notice four times: as it is, a little worn, reworded, and amid such prose."""
+    worn = F.filter("grams", lambda gram: uniform(seed, "n", gram) > 0.1)
+    reworded = F.array_union("core", F.filter("grams", lambda gram: uniform(seed + 1, "n", gram) > 0.5))
+    partner = F.pmod("n", F.lit(_PROSE_PARTNERS)).alias("partner")
+    partners = ordinary.groupBy(partner).agg(F.min_by("grams", "n").alias("prose"))
+    versions = F.array_compact(F.array("grams", worn, reworded, F.array_union(reworded, "prose")))
     return (
-        notices.select("n", "family", F.explode(F.array("grams", thinned)).alias("grams"))
-        .union(embedded.select("n", "family", F.array_union("grams", "prose")))
+        notices.select("*", partner)
+        .join(partners, "partner", "left")
+        .select("n", "family", F.explode(versions).alias("grams"))
         .union(ordinary.select("n", F.lit(UNKNOWN), "grams"))
     )
 
@@ -126,8 +139,8 @@ class LicenceScanner:
         The sample has no labels, so a paragraph that holds a template is left out and the rest count as unknown.
         """
         spark = docs.sparkSession
-        listed = spark.createDataFrame(_catalogue_texts(licences)).withColumn("grams", ngrams(F.col("text")))
-        catalogue = listed.toArrow()
+        texts = spark.createDataFrame(_catalogue_texts(licences))
+        catalogue = texts.withColumns({"grams": ngrams(F.col("text")), "core": ngrams(F.col("core"))}).toArrow()
         listed = spark.createDataFrame(catalogue)
         templates, vocabulary = {}, sorted({gram for grams in catalogue["grams"].to_pylist() for gram in grams})
         for row in catalogue.drop_null().to_pylist():
@@ -207,7 +220,8 @@ class LicenceScanner:
         table = _constant(slots, "array<map<string, array<double>>>")
 
         def add(logits: Column, gram: Column) -> Column:
-            return F.zip_with(logits, table[F.crc32(gram) % _TABLE_SLOTS][gram], lambda a, b: a + b)
+            weights = table[F.crc32(gram) % _TABLE_SLOTS][gram]
+            return F.coalesce(F.zip_with(logits, weights, lambda a, b: a + b), logits)
 
         return F.aggregate(grams, _constant(self.intercepts, "array<double>"), add)
 
