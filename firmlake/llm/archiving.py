@@ -70,11 +70,12 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """
     per_core = total_bytes(spark, path) // spark.sparkContext.defaultParallelism
     columns = ["record_type", "target_uri", "payload_digest", "headers", "http_headers", "payload"]
-    records = read_warc(spark, path, columns, partitionBytes=min(per_core, _MAX_PARTITION_BYTES))
+    of_pages = F.col("record_type").isin("response", "revisit")
+    records = read_warc(spark, path, columns, of_pages, partitionBytes=min(per_core, _MAX_PARTITION_BYTES))
     is_stored = F.col("record_type") == "response"
     stated_bytes = F.col("http_headers")["content-length"].cast("bigint")
     stated_digest = F.substring_index("payload_digest", ":", -1)
-    return records.where(F.col("record_type").isin("response", "revisit")).select(
+    return records.select(
         F.col("headers")[PAGE_FIELD.lower()].cast("bigint").alias("page_id"),
         F.when(is_stored, F.length("payload")).otherwise(stated_bytes).alias("payload_bytes"),
         F.when(is_stored, _base32_sha1(F.col("payload"))).otherwise(stated_digest).alias("payload_digest"),

@@ -15,8 +15,9 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -213,7 +214,7 @@ class WarcWriter(source.DataSourceArrowWriter):
 
 
 class WarcDataSource(source.DataSource):
-    """``spark.read.format("warc")`` and ``DataFrame.write.format("warc")``, once ``register`` was called."""
+    """The format behind ``read_warc`` and ``write_warc``. If you ``load`` it directly, do so anew for each filter."""
 
     @classmethod
     def name(cls) -> str:
@@ -238,16 +239,25 @@ def register(spark: SparkSession) -> None:
 
 
 def read_warc(
-    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMNS), **options: str | int | bool
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(COLUMNS),
+    where: Column | str = "true",
+    **options: str | int | bool,
 ) -> DataFrame:
-    """One row per record of the archives under ``path``; header names in the two maps are lower case.
+    """One row per record under ``path`` that satisfies ``where``; header names in the two maps are lower case.
 
     Spark does not tell a Python source which columns a query uses, so name the ``columns``: without ``payload``
     no payload is inflated.
+
+    Only ``where`` is pushed down. Spark 4.1 remembers the predicates last pushed into a loaded Python source and
+    applies them to its other uses too. So later filters are kept out, and the result is safe to use many times.
     """
     register(spark)
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
-    return spark.read.format("warc").schema(schema).options(**options).load(full_uri(spark, path))
+    records = spark.read.format("warc").schema(schema).options(**options).load(full_uri(spark, path))
+    # Spark moves no predicate past one that is not deterministic.
+    return records.where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, **options: str | int) -> None:
