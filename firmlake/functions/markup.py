@@ -2,7 +2,7 @@
 
 Every pattern steps from the start of its input over text, whole tags, comments, scripts and styles,
 so markup inside any of those, or inside an attribute value, is never taken for a tag. The steps are
-possessive: the work is linear in the page's length and needs no stack, however long the page is.
+possessive: matching is linear in the page's length and does not recurse, however long the page is.
 """
 
 import re
@@ -94,6 +94,12 @@ _NEXT_CELL = (
 
 _NEXT_TEXT = rf"(?:<(?!{_HIDDEN}){_ANY})*+((?:[^<]+|<(?:{_HIDDEN}|(?![a-z/!?])))++)"
 
+# What follows the '<' of an end tag, or of a start tag that is neither void nor closed by its own slash.
+_OPENS_OR_CLOSES = rf"(?:/[a-z]|(?!{_named(_VOID_ELEMENTS + '|script|style')})[a-z]{_ATTRIBUTES}(?<!/))"
+
+# The next such tag, as 'p' or '/p', with all that follows up to the one after it.
+_NEXT_TAG = f"{_skip_to(_OPENS_OR_CLOSES)}<(/?{_NAME}){_ATTRIBUTES}>?{_skip_to(_OPENS_OR_CLOSES)}"
+
 
 def _extract(markup: ColumnOrName, pattern: str) -> Column:
     """The first group of a pattern that starts where the markup does; empty without a match."""
@@ -124,26 +130,52 @@ def _cut_at_own_tags(markup: Column) -> Column:
     return _each(markup, f"</?({_NAME}){_ATTRIBUTES}>?" + _until(r"/?\1"), group=0)
 
 
-def _leading_element(markup: Column) -> Column:
-    """The content of the element with which ``markup`` begins, up to its own end tag or the end."""
+def _after_tag(open_elements: Column, tag: Column) -> Column:
+    """The open elements after a tag such as 'p' or '/p'. They are written innermost first, as in '<p<div<'.
 
-    def advance(state: Column, piece: Column) -> Column:
-        depth = state.depth + _nesting_step(piece)
-        inside = F.struct(depth.alias("depth"), (state.pieces + 1).alias("pieces"))
-        return F.when(depth > 0, inside).otherwise(state.withField("depth", F.lit(-1)))
+    An end tag also closes all that is still open within its element, and is ignored if there is no such element.
+    """
+    name = F.lower(F.substring_index(tag, "/", -1))
+
+    def closed(place: Column) -> Column:
+        return F.when(place > 0, F.substr(open_elements, place + F.length(name) + 1)).otherwise(open_elements)
 
-    def join_inner(pieces: Column) -> Column:
-        end = F.aggregate(pieces, F.expr("(0 AS depth, 0 AS pieces)"), advance)
-        return F.array_join(F.slice(pieces, 1, end.pieces), "")
+    place = F.instr(open_elements, F.concat(F.lit("<"), name, F.lit("<")))
+    return F.when(tag.startswith("/"), let(place, closed)).otherwise(F.concat(F.lit("<"), name, open_elements))
 
-    content = _extract(let(_cut_at_own_tags(markup), join_inner), f"<{_ANY}(.*)")
-    return F.when(markup.rlike(rf"(?i)\A<{_named(_VOID_ELEMENTS)}"), "").otherwise(content)
+
+def _leading_element(before: Column, markup: Column) -> Column:
+    """The content of the element with which ``markup`` begins; ``before`` is the markup that precedes it.
+
+    The element ends at its own end tag, at that of an element around it, or else with the markup.
+    """
+
+    def content(ancestors: Column) -> Column:
+        def advance(state: Column, tag: Column) -> Column:
+            def if_inside(now_open: Column) -> Column:
+                further = F.struct(now_open.alias("open"), (state.pieces + 1).alias("pieces"))
+                ended = state.withField("open", F.lit(None).cast("string"))
+                return F.when(F.octet_length(now_open) > F.octet_length(ancestors), further).otherwise(ended)
+
+            return F.when(state.open.isNotNull(), let(_after_tag(state.open, tag), if_inside)).otherwise(state)
+
+        outside = F.struct(ancestors.alias("open"), F.lit(0).alias("pieces"))
+        end = F.aggregate(_each(markup, _NEXT_TAG), outside, advance)
+        return _extract(F.array_join(F.slice(_each(markup, _NEXT_TAG, group=0), 1, end.pieces), ""), f"<{_ANY}(.*)")
+
+    ancestors = F.aggregate(_each(before, _NEXT_TAG), F.lit("<"), _after_tag)
+    return F.when(markup.rlike(rf"(?i)\A<{_OPENS_OR_CLOSES}"), let(ancestors, content)).otherwise("")
 
 
 def _first_element(markup: ColumnOrName, start: str, extent: str = ".*") -> Column:
     """The content of the first element whose '<' is followed by ``start``; null if there is none."""
-    from_element = _extract(markup, f"{_skip_to(start)}(<{_ATTRIBUTES}>{extent})")
-    return let(from_element, lambda found: F.when(found != "", _leading_element(found)))
+
+    def search(whole: Column) -> Column:
+        before = _extract(whole, f"({_skip_to(start)})")
+        from_element = _extract(whole, f"{_skip_to(start)}(<{_ATTRIBUTES}>{extent})")
+        return let(from_element, lambda found: F.when(found != "", _leading_element(before, found)))
+
+    return let(as_column(markup), search)
 
 
 def class_content(markup: ColumnOrName, class_name: str, through: str | None = None) -> Column:

@@ -5,6 +5,8 @@ from functools import cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+VOID_ELEMENTS = "area base br col embed hr img input link meta source track wbr".split()
+
 
 class Token(NamedTuple):
     """A tag ('td', '/td') with its attributes, or a piece of text, whose ``tag`` is empty."""
@@ -55,16 +57,19 @@ def tokenize(html: str) -> list[Token]:
 
 
 def element(tokens: list[Token], *, tag: str | None = None, class_name: str | None = None) -> list[Token] | None:
-    """The tokens inside the first element with that tag or class."""
-    for start, first in enumerate(tokens):
-        if first.tag == tag or class_name in first.attributes.get("class", "").split():
-            depth = 0
-            for end, token in enumerate(tokens[start:], start):
-                depth += (token.tag == first.tag) - (token.tag == f"/{first.tag}")
-                if depth == 0:
-                    return tokens[start + 1 : end]
-            return tokens[start + 1 :]
-    return None
+    """The tokens inside the first element with that tag or class, found with a stack of open tags."""
+    stack, start, depth = [], None, 0
+    for place, token in enumerate(tokens):
+        if start is None and (token.tag == tag or class_name in token.attributes.get("class", "").split()):
+            start, depth = place, len(stack)
+        if token.tag.startswith("/"):
+            while token.tag[1:] in stack and stack.pop() != token.tag[1:]:
+                pass
+        elif token.tag and token.tag not in VOID_ELEMENTS:
+            stack.append(token.tag)
+        if start is not None and len(stack) <= depth:
+            return tokens[start + 1 : place]
+    return None if start is None else tokens[start + 1 :]
 
 
 @cache

@@ -72,6 +72,19 @@ def test_an_element_of_a_class_ends_at_its_own_end_tag(spark):
     _check(spark, markup.class_content("text", "box"), examples)
 
 
+def test_an_unclosed_element_ends_with_an_element_around_it(spark):
+    examples = {
+        "<div><p class=box>x</div><h2>5 Companies</h2>": "x",
+        "<NAV><ul class=box><li><a href=1>a</a></nav><footer><a href=2>b</a></footer>": "<li><a href=1>a</a>",
+        "<b></b><i/><br><div class=box>1</b></i></br>2</div>3": "1</b></i></br>2",
+        "<div class=box><b><div>1</b>2</div>3": "<b><div>1</b>2",
+        "<b><div class=box><!-- </b> --><b>1</b>2</b>3": "<!-- </b> --><b>1</b>2",
+    }
+    _check(spark, markup.class_content("text", "box"), examples)
+    pages = _pages(spark, '<div><p class="explorer-header">x</div><h2>5 Companies</h2>')
+    assert tuples(parse_pages(pages).select("reason")) == [("no_child",)]
+
+
 def test_attributes(spark):
     examples = {
         '<a href="x?a=1&amp;b">': "x?a=1&b",
