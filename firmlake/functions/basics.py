@@ -1,7 +1,7 @@
 """Small expressions that the other modules share."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import lru_cache, wraps
 from typing import TypeVar
 
@@ -43,6 +43,11 @@ def count_up_to(ascending: Column, value: Column, length: int) -> Column:
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
 
+def row_per_column(names: Sequence[str], value: str) -> Column:
+    """Generates, for each of these columns, a row of its ``column_name`` and its content, called ``value``."""
+    return F.inline(F.array(*(F.expr(f"('{name}' AS column_name, {name} AS {value})") for name in names)))
+
+
 def finite(number: Column) -> Column:
     """The number, or null if it is infinite or NaN."""
     return let(number, lambda value: F.when(F.abs(value) < math.inf, value))
@@ -53,7 +58,7 @@ def percent_of(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.bround(F.try_divide(as_column(part) * 100.0, whole), 2)
 
 
-def time_slot(instant: ColumnOrName, seconds: int) -> Column:
+def time_slot(instant: ColumnOrName, seconds: int | Column) -> Column:
     """The number of whole periods of ``seconds`` since the epoch, whatever the session's time zone."""
     return F.floor(F.unix_seconds(instant) / seconds)
 

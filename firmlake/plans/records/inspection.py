@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions import cells
-from firmlake.functions.basics import utc_month
+from firmlake.functions.basics import row_per_column, utc_month
 from firmlake.functions.codes import is_full_postcode, outward_of, postcode_of_address
 from firmlake.operators.ranking import drop_copies
 from firmlake.schema import CELL_COLUMNS, DATE_COLUMNS, MONEY_COLUMNS, PERCENT_COLUMNS
@@ -14,7 +14,7 @@ from firmlake.schema import CELL_COLUMNS, DATE_COLUMNS, MONEY_COLUMNS, PERCENT_C
 
 def _filled_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     once = rows.select("row_id", *columns).distinct()
-    return once.unpivot("row_id", list(columns), "column_name", "cell").where(cells.is_filled("cell"))
+    return once.select("row_id", row_per_column(columns, "cell")).where(cells.is_filled("cell"))
 
 
 def money_cells(rows: DataFrame) -> DataFrame:

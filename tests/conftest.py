@@ -38,6 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Far from UTC and off the full hour, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
+            # Generated code that does not compile must fail a test, not quietly run interpreted.
+            "spark.sql.codegen.fallback": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.log.level": "ERROR",
