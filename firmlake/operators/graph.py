@@ -1,6 +1,7 @@
 """Graph algorithms as loops of joins. Every pass is saved, so a lost executor costs one pass at most."""
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -30,21 +31,34 @@ def walk(starts: DataFrame, adjacency: DataFrame, depth: int) -> list[DataFrame]
     return levels
 
 
+def count_paths(starts: DataFrame, adjacency: DataFrame, depth: int) -> list[DataFrame]:
+    """For 0, 1, ... ``depth`` links, each ``node`` at which a ``walk`` ends and its number of ``paths``.
+
+    Paths are summed at every level, so the work follows the links and not the paths. A number beyond bigint is null.
+    """
+    levels = [starts.selectExpr("node", "1L AS paths")]
+    total = F.expr("if(count(paths) = count(*), try_sum(paths), NULL) AS paths")
+    for _ in range(depth):
+        links = levels[-1].join(adjacency, "node").selectExpr("explode(targets) AS node", "paths")
+        levels.append(links.groupBy("node").agg(total))
+    return levels
+
+
 def shortest_distances(starts: DataFrame, adjacency: DataFrame) -> DataFrame:
     """The fewest links (``depth``) from any start to each ``node`` that can be reached, breadth first.
 
-    Each node keeps its targets until it has been expanded, so a pass is one shuffle of a shrinking table.
+    A pass shuffles only the new arrivals and the nodes that have not been expanded yet.
     """
-    nodes = adjacency.selectExpr("node", "int(NULL) AS depth", "targets")
-    arrivals = starts.select("node")
+    waiting, arrivals, reached = adjacency.selectExpr("node", "int(NULL) AS depth", "targets"), starts, []
     for depth in count():
-        merged = nodes.union(arrivals.selectExpr("node", str(depth), "NULL")).groupBy("node")
+        merged = waiting.union(arrivals.selectExpr("node", str(depth), "NULL")).groupBy("node")
         nodes = cut_lineage(merged.agg(F.expr("min(depth) AS depth"), F.expr("any_value(targets, true) AS targets")))
-        arrivals = nodes.where(f"depth = {depth}").selectExpr("explode(targets) AS node")
+        waiting, expanded = nodes.where("depth IS NULL"), nodes.where("depth IS NOT NULL")
+        reached.append(expanded.select("node", "depth"))
+        arrivals = expanded.selectExpr("explode(targets) AS node")
         if arrivals.isEmpty():
             break
-        nodes = nodes.selectExpr("node", "depth", "if(depth IS NULL, targets, NULL) AS targets")
-    return nodes.where("depth IS NOT NULL").select("node", "depth")
+    return reduce(DataFrame.union, reached).groupBy("node").agg(F.expr("min(depth) AS depth"))
 
 
 def _as_stars(edges: DataFrame, seed: int) -> DataFrame:

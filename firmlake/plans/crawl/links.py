@@ -10,7 +10,7 @@ from firmlake.functions import markup
 from firmlake.functions.basics import built_once
 from firmlake.functions.codes import is_index_url, resolve_link
 from firmlake.functions.fetches import page_arrived
-from firmlake.operators.graph import shortest_distances, walk
+from firmlake.operators.graph import count_paths, shortest_distances, walk
 from firmlake.operators.ranking import keep_last
 from firmlake.sources.scratch import cut_lineage
 
@@ -88,10 +88,16 @@ class LinkGraph:
         paths = walk(self._starts, self._pages, depth)[-1].where("size(path) > 0")
         return paths.selectExpr("start AS start_url", "path", "node AS url")
 
+    def distinct_leaves(self, depth: int) -> DataFrame:
+        """Each ``url`` of ``leaves`` once, found without listing the paths."""
+        ends = count_paths(self._starts, self._pages, depth)[-1]
+        return ends.where(F.lit(depth > 0)).selectExpr("node AS url")
+
     def dead_links(self, depth: int) -> DataFrame:
         """The URLs that a walk of ``depth`` links has to open but cannot, with the ``paths`` they cut off."""
-        opened = reduce(DataFrame.union, walk(self._starts, self._pages, depth - 1))
-        needed = opened.groupBy("node").agg(F.expr("min(size(path)) AS depth"), F.expr("count(*) AS paths"))
+        levels = enumerate(count_paths(self._starts, self._pages, depth - 1))
+        opened = reduce(DataFrame.union, (level.withColumn("depth", F.lit(links)) for links, level in levels))
+        needed = opened.groupBy("node").agg(F.expr("min(depth) AS depth"), F.expr("try_sum(paths) AS paths"))
         return (
             needed.join(self._pages, "node", "left")
             .where("fetched IS NOT TRUE")
