@@ -1,17 +1,19 @@
 """Models that fill in what the site does not show: size band, turnover and industry."""
 
-from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
-from pyspark.ml.feature import CountVectorizer, FeatureHasher
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.basics import signed_log
-from firmlake.plans.models.training import classify, fit_saved, head_count, is_held_out, tree_features
+from firmlake.operators.joins import join_lookup
+from firmlake.plans.models.training import classify, fit_saved, head_count, is_held_out, model_folder, tree_features
 from firmlake.schema import MONEY_COLUMNS
+from firmlake.sources.scratch import stage_at
 
-# The most frequent words that the industry model keeps; its size is this times the number of codes.
-VOCABULARY_SIZE = 20_000
+# A word or category is judged as if it had been seen this many more times without telling anything.
+_DOUBT = 2
 
 # The logarithm of the largest bigint, beyond which no turnover can lie.
 _MAX_LOG_TURNOVER = 44
@@ -29,29 +31,48 @@ def _largest_figure() -> Column:
 
 def size_bands(companies: DataFrame, out_dir: str) -> DataFrame:
     """Predict the size band. Bands are thresholds on figures and staff, which is what trees learn."""
-    features = tree_features([_largest_figure(), *(signed_log(figure) for figure in (*MONEY_COLUMNS, head_count()))])
+    features = tree_features([_largest_figure(), *MONEY_COLUMNS, head_count()])
     rows = companies.select("company", is_held_out().alias("held_out"), "size", features.alias("features"))
     return classify(rows, "size", [RandomForestClassifier(maxDepth=6, minInstancesPerNode=3, seed=1)], out_dir)
 
 
 def industries(companies: DataFrame, out_dir: str) -> DataFrame:
-    """Predict the industry code from the words of the name, with naive Bayes."""
+    """Predict the industry code from the words of the name, however many different words there are.
+
+    The model is the table of how often each word comes with each code. A word votes for its commonest code,
+    the more strongly the less often that is wrong. The empty word, which every name has, votes for the
+    commonest code of all.
+    """
     words = F.regexp_extract_all(F.lower(F.upper("company")), F.lit(r"[\p{L}\p{N}]+"), 0)
-    rows = companies.select(
-        "company",
-        is_held_out().alias("held_out"),
-        "sic_code",
-        F.when(F.size(words) > 0, words).otherwise(F.lit([""])).alias("words"),
+    named = companies.select("company", is_held_out().alias("held_out"), "sic_code")
+    uses = named.withColumn("word", F.explode(F.array_union(words, F.lit([""]))))
+    counts = uses.where("NOT held_out AND sic_code IS NOT NULL").groupBy("word", "sic_code").count()
+    votes = (
+        stage_at(counts, f"{model_folder(out_dir)}/word_counts")
+        .groupBy("word")
+        .agg(
+            F.expr("max_by(sic_code, (count, sic_code)) AS vote"),
+            # Decimals add up to the same in any order, so a tie is a tie on every run.
+            F.expr(f"CAST(power(ln(1 - max(count) / (sum(count) + {_DOUBT})), 2) AS decimal(18, 9)) AS strength"),
+        )
     )
-    counts = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    return classify(rows, "sic_code", [counts, NaiveBayes(modelType="complement")], out_dir)
+    tallies = join_lookup(uses, votes, "word", "left").groupBy(*named.columns, "vote").sum("strength")
+    winner = F.expr("max_by(vote, (`sum(strength)`, vote)) AS predicted_sic_code")
+    return tallies.groupBy(*named.columns).agg(winner)
+
+
+def _category_effects(training: DataFrame, category: str) -> DataFrame:
+    """Per value of ``category``, the mean ``surplus`` of its companies, shrunk towards 0 where they are few."""
+    effect = F.expr(f"sum(weight * surplus) / (sum(weight) + {_DOUBT}) AS {category}_effect")
+    return training.groupBy(category).agg(effect)
 
 
 def turnovers(companies: DataFrame, out_dir: str) -> DataFrame:
-    """Estimate turnover by least squares on a log scale, which takes one pass over the data.
+    """Estimate turnover by least squares on a log scale.
 
-    Staff and size band say little once the balance sheet is known and much when it is not, so they
-    get separate weights for the two cases.
+    Staff and size band say little once the balance sheet is known and much when it is not, so they are
+    learned apart for the two cases. Each band and industry enters as one number from a saved table: how
+    far its companies' turnover exceeds what is usual for their balance sheet.
     """
     has_sheet = _largest_figure().isNotNull()
     numbers = {"scale": _largest_figure(), **{name: signed_log(name) for name in _SHEET_COLUMNS}}
@@ -60,21 +81,28 @@ def turnovers(companies: DataFrame, out_dir: str) -> DataFrame:
     inputs = {
         **{f"log_{name}": F.coalesce(value, F.lit(0.0)) for name, value in numbers.items()},
         **{f"lacks_{name}": value.isNull() for name, value in numbers.items()},
-        "band": F.concat_ws("/", "size", has_sheet.cast("string")),
-        "industry": F.col("sic_code"),
     }
-    rows = companies.withColumns({"held_out": is_held_out(), **inputs})
-    training = rows.where("NOT held_out AND turnover > 0").selectExpr(
-        *inputs, "ln(turnover) AS label", f"if(log_scale - ln(turnover) > {_IMPLAUSIBLE_LOG_GAP}, 0.01, 1) AS weight"
-    )
-    if training.isEmpty():
-        estimate = "double(NULL)"
-    else:
-        hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=1024)
-        regression = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
-        rows = fit_saved([hasher, regression], training, out_dir).transform(rows)
-        estimate = f"exp(least(greatest(prediction, 0), {_MAX_LOG_TURNOVER}))"
-    return rows.selectExpr("company", "held_out", "turnover", f"{estimate} AS estimated_turnover")
+    categories = {"band": F.struct("size", "lacks_scale"), "industry": F.struct("sic_code", "lacks_scale")}
+    rows = companies.withColumns({"held_out": is_held_out(), **inputs}).withColumns(categories)
+    rows = rows.selectExpr("*", "if(NOT held_out AND turnover > 0, ln(turnover), NULL) AS label")
+    rows = rows.selectExpr("*", f"if(log_scale - label > {_IMPLAUSIBLE_LOG_GAP}, 0.01D, 1D) AS weight")
+
+    labelled = rows.where("label IS NOT NULL")
+    usual = dict(labelled.groupBy("lacks_scale").agg(F.expr("avg(label - log_scale)")).collect())
+    if not usual:
+        return rows.selectExpr("company", "held_out", "turnover", "double(NULL) AS estimated_turnover")
+    expected = F.col("log_scale") + F.when(F.col("lacks_scale"), usual.get(True)).otherwise(usual.get(False))
+    labelled, folder = labelled.withColumn("surplus", F.col("label") - expected), model_folder(out_dir)
+    for name in categories:
+        rows = join_lookup(rows, stage_at(_category_effects(labelled, name), f"{folder}/{name}_effects"), name, "left")
+    effects = [f"{name}_effect" for name in categories]
+    rows = rows.fillna(0.0, effects)
+
+    assembler = VectorAssembler(inputCols=[*inputs, *effects], outputCol="features")
+    regression = LinearRegression(solver="normal", regParam=0.01, weightCol="weight")
+    scored = fit_saved([assembler, regression], rows.where("label IS NOT NULL"), folder).transform(rows)
+    estimate = f"exp(least(greatest(prediction, 0), {_MAX_LOG_TURNOVER})) AS estimated_turnover"
+    return scored.selectExpr("company", "held_out", "turnover", estimate)
 
 
 def turnover_report(scored: DataFrame) -> DataFrame:

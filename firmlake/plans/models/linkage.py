@@ -3,9 +3,12 @@
 The rows that do have a number are the training data: a candidate pair is a match if the numbers agree.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import Matrices
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.basics import built_once
@@ -14,28 +17,34 @@ from firmlake.functions.codes import postcode_of_address
 from firmlake.operators.joins import join_lookup
 from firmlake.operators.ranking import keep_first
 from firmlake.operators.similarity import jaccard
-from firmlake.plans.models.training import fit_saved, has_both_classes, is_held_out
+from firmlake.plans.models.training import fit_saved, has_both_classes, is_held_out, model_folder
 from firmlake.plans.records.formatting import company_name
 from firmlake.sources.scratch import stage
 
 MIN_SCORE = 0.5
 
-# A block with more stored companies than this is searched by lookups and not pair by pair.
-CROWDED_BLOCK = 32
+# A row meets all companies that share its rarest key, or a key at most this many times as common.
+RARITY_FACTOR = 4
+
+# What agreeing in a field may add to the log odds of a match, whatever the training pairs suggest.
+_LEAST_WEIGHT, _MOST_WEIGHT = 0.25, 100
 
 _FIELDS = ("words", "directors", "street", "postcode", "incorporation", "website", "sic_code")
 _COMPARED_CELLS = ("company", "reg_no", "address", "directors", "incorporation", "website", "sic_code")
+_DETAILS = _FIELDS[1:]
 _LEGAL_WORDS = ["LTD", "LIMITED", "LLP", "PLC", "CO", "AND"]
 
-# Two records are compared if they agree on all fields of one of these keys. An address or a director
-# alone is no key, because a formation agent or a nominee has very many companies.
-_BLOCKING_KEYS = (
-    ("words",),
+# Details that together point to a company. An address or a director alone does not, because a formation
+# agent or a nominee has very many companies.
+_BLOCKS = (
     ("incorporation", "website"),
     ("incorporation", "directors"),
     ("incorporation", "street", "postcode", "sic_code"),
 )
 
+# What sister companies have in common.
+_FAMILY_TIES = (("street", "postcode"), ("directors",), ("incorporation",), *_BLOCKS)
+
 
 def _profile_id() -> Column:
     return F.sha2(F.to_json(F.struct(*_COMPARED_CELLS)), 256).alias("profile_id")
@@ -59,38 +68,52 @@ def _comparable() -> Column:
     )
 
 
-def _blocked(records: DataFrame, side: str) -> DataFrame:
-    """One row per record and blocking key for which it has every field; the record is the struct ``side``."""
+def _whole_keys(side: str, field_sets: Sequence[Sequence[str]]) -> str:
+    """An array with a hash of each of these sets of fields that the record in the struct ``side`` has in full."""
     keys = []
-    for number, fields in enumerate(_BLOCKING_KEYS):
+    for number, fields in enumerate(field_sets):
         values = [f"{side}.{field}" for field in fields]
         is_whole = " AND ".join(f"{value} IS NOT NULL" for value in values)
         keys.append(f"if({is_whole}, xxhash64({number}, {', '.join(values)}), NULL)")
-    return records.selectExpr("*", f"explode(array_compact(array({', '.join(keys)}))) AS block")
+    return f"array_compact(array({', '.join(keys)}))"
 
 
-def _split_crowded(blocked: DataFrame, side: str, crowded: DataFrame) -> DataFrame:
-    """In a crowded block, give a record one sub-block for each combination of its fields."""
-    chosen = (f"if(getbit(combination, {bit}) = 1, {side}.{field}, NULL)" for bit, field in enumerate(_FIELDS))
-    sub_blocks = f"""transform(sequence(0, {2 ** len(_FIELDS) - 1}),
-        combination -> xxhash64(block, combination, {", ".join(chosen)}))"""
-    marked = join_lookup(blocked, crowded, "block", "left")
-    return marked.withColumn("block", F.expr(f"explode(if(crowded, {sub_blocks}, array(block)))"))
+def _search_keys(side: str) -> str:
+    """A record's keys: its name; its blocks, alone and with each word of its name; and all its details at once."""
+    blocks, details = _whole_keys(side, _BLOCKS), ", ".join(f"{side}.{field}" for field in _DETAILS)
+    words = f"array_union(coalesce({side}.words, array()), array(''))"
+    return f"""explode(concat(
+        {_whole_keys(side, [["words"]])},
+        flatten(transform({blocks}, block -> transform({words}, word -> xxhash64(block, word)))),
+        transform(slice({blocks}, 1, 1), block -> xxhash64(block, {details})))) AS key"""
 
 
 def _candidates(listed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored companies to score for each listed profile, a bounded number however large its blocks.
+    """Each ``profile_id`` with every stored ``company`` that shares one of its rarest keys.
+
+    The rule is the same in a block of two and of a million, and no company that has such a key is left out.
+    In a large block the rare keys are those with a telling word of the name.
+    """
+    holders = stage(stored.selectExpr("stored.company", _search_keys("stored")), "stored-keys")
+    probes = join_lookup(listed.selectExpr("profile_id", _search_keys("listed")), holders.groupBy("key").count(), "key")
+    rarest = F.min("count").over(Window.partitionBy("profile_id"))
+    telling = probes.withColumn("rarest", rarest).where(f"count <= {RARITY_FACTOR} * rarest")
+    return telling.join(holders, "key").select("profile_id", "company")
+
 
-    In a crowded block one company stands for each sub-block. Whichever fields a profile shares with
-    any company there, it therefore meets a company that shares at least those fields.
+def _sisters(listed: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each numbered profile, two companies at its address, two with its directors, and so on.
+
+    They teach the model how little those details prove, which the candidates alone would not.
     """
-    listed, stored = _blocked(listed, "listed"), _blocked(stored, "stored")
-    large = stored.groupBy("block").count().where(f"count > {CROWDED_BLOCK}")
-    crowded = stage(large.selectExpr("block", "true AS crowded"), "crowded-blocks")
-    split = _split_crowded(stored, "stored", crowded)
-    standing = split.where("crowded IS NULL").union(keep_first(split.where("crowded"), ["block"], ["stored.company"]))
-    # Spark's size estimates overlook the explosions, so it must not decide to broadcast either side.
-    return _split_crowded(listed, "listed", crowded).join(standing.drop("crowded").hint("merge"), "block")
+
+    def ties(side: str) -> str:
+        return f"explode({_whole_keys(side, _FAMILY_TIES)}) AS tie"
+
+    families = stored.selectExpr("stored.company", ties("stored")).groupBy("tie")
+    examples = families.agg(F.expr("array(min(company), max(company)) AS examples"))
+    numbered = listed.where("listed.reg_no IS NOT NULL").selectExpr("profile_id", ties("listed"))
+    return join_lookup(numbered, examples, "tie").selectExpr("profile_id", "explode(examples) AS company")
 
 
 def _listed_profiles(rows: DataFrame) -> DataFrame:
@@ -107,8 +130,16 @@ def _listed_profiles(rows: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each listed profile with its candidates, and their ``agreement`` per field: 0 to 1, or null if lacking."""
-    met = _candidates(_listed_profiles(rows), stored.select(_comparable().alias("stored")))
+    """Pairs of listed profile and stored company, with their ``agreement`` per field: 0 to 1, or null if lacking.
+
+    A pair that is no ``candidate`` is there only to be learned from.
+    """
+    listed = stage(_listed_profiles(rows), "listed-profiles")
+    stored = stage(stored.select("company", _comparable().alias("stored")), "stored-profiles")
+    pairs = _candidates(listed, stored).selectExpr("*", "true AS candidate")
+    pairs = pairs.union(_sisters(listed, stored).selectExpr("*", "false"))
+    pairs = pairs.groupBy("profile_id", "company").agg(F.max("candidate").alias("candidate"))
+    met = join_lookup(join_lookup(pairs, listed, "profile_id"), stored, "company")
     agreement = [
         jaccard(F.col(f"listed.{field}"), F.col(f"stored.{field}"))
         if field in ("words", "directors")
@@ -117,11 +148,23 @@ def candidate_pairs(rows: DataFrame, stored: DataFrame) -> DataFrame:
     ]
     return met.select(
         "profile_id",
+        "candidate",
         F.expr("listed.reg_no AS reg_no"),
         F.expr("stored.company AS matched_company"),
         F.expr("stored.reg_no AS matched_reg_no"),
         F.array(*agreement).alias("agreement"),
-    ).distinct()
+    )
+
+
+def _monotone_regression() -> LogisticRegression:
+    """A regression over each field's agreement and disagreement, in which more agreement always raises the score."""
+    fields = len(_FIELDS) + 1
+    return LogisticRegression(
+        regParam=0.001,
+        maxIter=30,
+        lowerBoundsOnCoefficients=Matrices.dense(1, 2 * fields, [_LEAST_WEIGHT, -_MOST_WEIGHT] * fields),
+        upperBoundsOnCoefficients=Matrices.dense(1, 2 * fields, [_MOST_WEIGHT, 0] * fields),
+    )
 
 
 def best_matches(pairs: DataFrame, out_dir: str) -> DataFrame:
@@ -137,13 +180,13 @@ def best_matches(pairs: DataFrame, out_dir: str) -> DataFrame:
     )
     training = labelled.where("NOT held_out AND label IS NOT NULL")
     if has_both_classes(training):
-        model = fit_saved([LogisticRegression(regParam=0.001, maxIter=20)], training, out_dir)
+        model = fit_saved([_monotone_regression()], training, model_folder(out_dir))
         scored = model.transform(labelled).withColumn("score", vector_to_array(F.col("probability"))[1])
     else:
         total = F.expr("aggregate(agreement, 0D, (total, share) -> total + coalesce(share, 0))")
         scored = pairs.withColumn("score", F.try_divide(total, F.size(F.array_compact("agreement"))))
-    best = scored.select("profile_id", "reg_no", "held_out", "matched_company", "matched_reg_no", "score")
-    return keep_first(best, ["profile_id"], [F.desc("score"), "matched_company"])
+    columns = ["profile_id", "reg_no", "held_out", "matched_company", "matched_reg_no", "score"]
+    return keep_first(scored.where("candidate").select(columns), ["profile_id"], [F.desc("score"), "matched_company"])
 
 
 def linkage_report(rows: DataFrame, stored: DataFrame, matches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.basics import signed_log
-from firmlake.plans.models.training import fit_saved, has_both_classes, is_held_out, tree_features
+from firmlake.plans.models.training import fit_saved, has_both_classes, is_held_out, model_folder, tree_features
 from firmlake.schema import ACTIVE_STATUS, DATE_COLUMNS, MONEY_COLUMNS, NUMBER_COLUMNS, PERCENT_COLUMNS
 
 SHEET = ("total_assets", "total_liabilities", "net_assets")
@@ -17,8 +17,9 @@ def inactivity_risks(companies: DataFrame, out_dir: str) -> DataFrame:
     """Score from 0 to 1 how much each company's figures and filings resemble those of inactive ones."""
     features = tree_features(
         [
-            *(F.col(name) for name in NUMBER_COLUMNS + PERCENT_COLUMNS),
-            *(signed_log(name) for name in MONEY_COLUMNS),
+            *NUMBER_COLUMNS,
+            *PERCENT_COLUMNS,
+            *MONEY_COLUMNS,
             *(F.unix_date(name) for name in DATE_COLUMNS),
             F.try_divide("total_liabilities", "total_assets"),
         ]
@@ -34,7 +35,7 @@ def inactivity_risks(companies: DataFrame, out_dir: str) -> DataFrame:
         forest = RandomForestClassifier(
             numTrees=20, maxDepth=5, minInstancesPerNode=10, featureSubsetStrategy="0.5", seed=1
         )
-        rows = fit_saved([forest], training, out_dir).transform(rows)
+        rows = fit_saved([forest], training, model_folder(out_dir)).transform(rows)
         risk = vector_to_array(F.col("probability"))[1]
     else:
         risk = F.lit(None).cast("double")

@@ -9,10 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmlake.functions.basics import ColumnOrName
+from firmlake.functions.basics import ColumnOrName, signed_log
 
-# Below every real feature, so that a tree can tell "not published" from any value.
-_ABSENT = -1e6
+# On a log scale, every finite double lies well within this bound; only infinities are moved to it.
+_LOG_INFINITY = 1000.0
+
+# Below every value on that scale, so that a tree can tell "not published" from any figure.
+_ABSENT = -2 * _LOG_INFINITY
 
 # Scores are compared to four decimals when a ranking is judged.
 _SCORE_LEVELS = 10_000
@@ -29,11 +32,14 @@ def head_count(employees: ColumnOrName = "employees") -> Column:
     return digits.try_cast("bigint")
 
 
-def tree_features(values: Sequence[Column]) -> Column:
-    """A feature vector for tree models, in which null and NaN are a value of their own."""
-    numbers = F.array(*values).cast("array<double>")
-    usable = F.transform(numbers, lambda value: F.when(F.abs(value) < -_ABSENT, value).otherwise(_ABSENT))
-    return array_to_vector(usable)
+def tree_features(values: Sequence[ColumnOrName]) -> Column:
+    """A feature vector for tree models: the values on a log scale, with null and NaN as a value of their own."""
+
+    def feature(value: Column) -> Column:
+        scaled = F.least(F.greatest(signed_log(value), F.lit(-_LOG_INFINITY)), F.lit(_LOG_INFINITY))
+        return F.when(value.isNotNull() & ~F.isnan(value), scaled).otherwise(_ABSENT)
+
+    return array_to_vector(F.transform(F.array(*values).cast("array<double>"), feature))
 
 
 def has_both_classes(training: DataFrame) -> bool:
@@ -41,14 +47,18 @@ def has_both_classes(training: DataFrame) -> bool:
     return bool(training.selectExpr("min(label) < max(label)").first()[0])
 
 
-def fit_saved(stages: Sequence[Estimator | Transformer], training: DataFrame, out_dir: str) -> PipelineModel:
-    """Fit the stages, save them in a new folder under ``models`` and return what is loaded from there.
+def model_folder(out_dir: str) -> str:
+    """A new folder under ``models`` for the parts of one fitted model."""
+    return f"{out_dir}/models/{time.time_ns()}"
+
+
+def fit_saved(stages: Sequence[Estimator | Transformer], training: DataFrame, folder: str) -> PipelineModel:
+    """Fit the stages, save them in a ``model_folder`` and return what is loaded from there.
 
     Scoring with the reloaded model proves that the saved one is whole.
     """
-    folder = f"{out_dir}/models/{time.time_ns()}"
-    Pipeline(stages=list(stages)).fit(training).save(folder)
-    return PipelineModel.load(folder)
+    Pipeline(stages=list(stages)).fit(training).save(f"{folder}/pipeline")
+    return PipelineModel.load(f"{folder}/pipeline")
 
 
 def classify(rows: DataFrame, label: str, stages: Sequence[Estimator | Transformer], out_dir: str) -> DataFrame:
@@ -60,7 +70,8 @@ def classify(rows: DataFrame, label: str, stages: Sequence[Estimator | Transform
     if training.isEmpty():
         predicted = F.lit(None).cast("string")
     else:
-        model = fit_saved([StringIndexer(inputCol="label_text", outputCol="label"), *stages], training, out_dir)
+        indexer = StringIndexer(inputCol="label_text", outputCol="label")
+        model = fit_saved([indexer, *stages], training, model_folder(out_dir))
         rows = model.transform(rows)
         predicted = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
     return rows.select("company", "held_out", label, predicted.alias(f"predicted_{label}"))
