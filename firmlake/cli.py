@@ -40,7 +40,10 @@ def _site(root: str) -> Site:
 OPTIONS = {
     "out_dir": Option("--output", str, "folder for the tables that the job writes"),
     "table_path": Option(
-        "--table", str, f"the company table; falls back to ${TABLE_PATH_VARIABLE}, then to OUTPUT/companies"
+        "--table",
+        str,
+        f"the company table; falls back to ${TABLE_PATH_VARIABLE}, then to OUTPUT/companies for a job that"
+        " writes it and to the snapshot's company_store for one that reads it",
     ),
     "dictionary_path": Option(
         "--dictionary", str, "a built dictionary or saved JSON files; falls back to the snapshot's postcode_files"
@@ -48,7 +51,9 @@ OPTIONS = {
     "files_path": Option("--files", str, "saved JSON dictionaries; falls back to the snapshot's postcode_files"),
     "site": Option("--site", _site, "root URL of the directory"),
     "depth": Option("--depth", int, "links from the index to a listing"),
-    "marker": Option("--marker", str, "outward code to resume from; '' for all codes"),
+    "marker": Option("--marker", str, "outward code to resume from; without it, all codes"),
+    "strict": Option("--strict", bool, "store nothing of a visit that has an unreadable page or a faulty record"),
+    "handover": Option("--handover", _instant, "when the stream takes over, in UTC unless an offset is given"),
     "stopped_at": Option("--stopped-at", _instant, "when the first run stops, in UTC unless an offset is given"),
     "max_reads": Option("--max-reads", int, "reads of a listing per visit"),
     "day": Option("--day", date.fromisoformat, "the day of the report"),
@@ -68,7 +73,10 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
     command.add_argument("--snapshot", required=True, help="folder with the crawl's tables")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         option = OPTIONS[name]
-        default = os.environ.get(TABLE_PATH_VARIABLE) if name == "table_path" else parameter.default
+        if option.parse is bool:
+            command.add_argument(option.flag, dest=name, action="store_true", help=option.help)
+            continue
+        default = {"table_path": os.environ.get(TABLE_PATH_VARIABLE), "marker": None}.get(name, parameter.default)
         command.add_argument(
             option.flag,
             dest=name,

@@ -12,6 +12,9 @@ NAME_SEPARATOR = "  "
 # The money units that scale a number. Any other unit, "K" and "bn" included, counts as 1.
 MONEY_UNITS = {"k": 1_000, "m": 1_000_000}
 
+# The units that the site means, in any case.
+INTENDED_UNITS = MONEY_UNITS | {"bn": 1_000_000_000}
+
 MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 PLAIN_NUMBER = r"\A-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
@@ -38,6 +41,11 @@ def _has_unit(cell: Column, unit: str) -> Column:
     return cell.rlike(rf"\A\P{{Alpha}}*+{unit}\P{{Alpha}}*+\z")
 
 
+def _spaced(unit: str) -> str:
+    """A pattern for the unit's letters with anything but letters between them."""
+    return r"\P{Alpha}*+".join(unit)
+
+
 def _unit_factor(cell: Column) -> Column:
     return F.coalesce(*(F.when(_has_unit(cell, unit), factor) for unit, factor in MONEY_UNITS.items()), F.lit(1))
 
@@ -69,6 +77,15 @@ def parse_money_exactly(cell: ColumnOrName) -> Column:
     return F.when(_has_unit(text, ""), number.try_cast("bigint")).otherwise(scaled)
 
 
+def parse_intended_money(cell: ColumnOrName) -> Column:
+    """Whole pounds as the site meant them: exact, with 'k', 'm' and 'bn' in any case. Other units give null."""
+    text = as_column(cell)
+    number = numeric_part(filled(text))
+    factor = F.coalesce(*(F.when(_has_unit(text, f"(?i){_spaced(unit)}"), n) for unit, n in INTENDED_UNITS.items()))
+    shortened = F.regexp_replace(number, r"(?<=\.[0-9]{9})[0-9]+", "").try_cast("decimal(26, 9)")
+    return F.when(_has_unit(text, ""), number.try_cast("bigint")).otherwise((shortened * factor).try_cast("bigint"))
+
+
 def has_unknown_unit(cell: ColumnOrName) -> Column:
     """Whether a money cell has a unit that does not scale it, which leaves the amount far too small."""
     return ~_has_unit(as_column(cell), f"[{''.join(MONEY_UNITS)}]?")

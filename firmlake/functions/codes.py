@@ -33,6 +33,11 @@ def area_of(code: ColumnOrName) -> Column:
     return F.regexp_extract(F.upper(code), r"\A[A-Z]*", 0)
 
 
+def area_folder(code: ColumnOrName) -> Column:
+    """The postal area as the name of a folder: '0' for a code that is null or has no area."""
+    return F.coalesce(F.nullif(area_of(code), F.lit("")), F.lit("0"))
+
+
 def postcode_of_address(address: ColumnOrName) -> Column:
     """The address's last two space-separated tokens as an upper-cased code; null without a space."""
     last_two = F.substring_index(address, " ", -2)

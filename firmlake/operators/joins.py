@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.sources.files import total_bytes
-from firmlake.sources.scratch import scratch_folder, stage_at
+from firmlake.sources.scratch import stage_at, staging_folder
 
 # A ``Lookup`` is broadcast only if it is within both limits.
 BROADCAST_ROWS = 1_000_000
@@ -36,10 +36,32 @@ class Lookup:
 
     def __init__(self, rows: DataFrame, purpose: str) -> None:
         spark = rows.sparkSession
-        folder = scratch_folder(spark, purpose)
+        folder = staging_folder(spark, purpose)
         self.rows = stage_at(rows, folder)
         self._is_small = total_bytes(spark, folder) <= BROADCAST_FILE_BYTES and self.rows.count() <= BROADCAST_ROWS
 
     def join(self, rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
         """``rows`` with their key's columns: without a shuffle if the table is small, else by ``join_lookup``."""
         return rows.join(F.broadcast(self.rows), on, how) if self._is_small else join_lookup(rows, self.rows, on, how)
+
+
+class Sieve:
+    """Tells rows that may have one of some keys from those that surely do not, without shuffling the rows.
+
+    The keys' hashes set bits in a table of at most ``BROADCAST_ROWS`` words, which is broadcast however many
+    keys there are. With a million keys, one other row in 64 is taken for theirs.
+    """
+
+    def __init__(self, keys: DataFrame, key: str) -> None:
+        slot = F.pmod(F.xxhash64(key), F.lit(BROADCAST_ROWS))
+        bit = F.expr(f"shiftleft(1L, hash({key}) & 63)")
+        self._words = F.broadcast(keys.groupBy(slot.alias("_slot")).agg(F.bit_or(bit).alias("_bits")))
+        self._is_set = (slot == F.col("_slot")) & (F.col("_bits").bitwiseAND(bit) != 0)
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """All rows with one of the keys, and a few others. Rows with equal keys go together."""
+        return rows.join(self._words, self._is_set, "left_semi")
+
+    def held_back(self, rows: DataFrame) -> DataFrame:
+        """All rows that are not ``passed``."""
+        return rows.join(self._words, self._is_set, "left_anti")

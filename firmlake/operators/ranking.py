@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlake.operators.joins import Sieve
+
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -48,3 +50,9 @@ def drop_copies(rows: DataFrame, identifier: str) -> DataFrame:
     which aggregates every column.
     """
     return keep_first(rows, [identifier], [identifier])
+
+
+def drop_rare_copies(rows: DataFrame, identifier: str) -> DataFrame:
+    """Like ``drop_copies`` for a scan of very wide rows: it is read twice, but hardly more than copies move."""
+    repeated = Sieve(rows.groupBy(identifier).count().where("count > 1"), identifier)
+    return repeated.held_back(rows).union(drop_copies(repeated.passed(rows), identifier))

@@ -34,9 +34,10 @@ def _top_places(leg: Leg, count: int) -> str:
 
 
 def _shown(rows: DataFrame, chunk: Sequence[str], key: str, legs: Sequence[Leg], count: int) -> DataFrame:
-    """The rows that the legs show within each ``chunk``, which must be small enough for one array."""
+    """The rows that the legs of its ``route`` show within each ``chunk``, which must be small enough for one array."""
     fields = ", ".join(dict.fromkeys([key, *(leg.column for leg in legs)]))
-    places = f"concat({', '.join(_top_places(leg, count) for leg in legs)})"
+    choices = " ".join(f"WHEN {index} THEN {_top_places(leg, count)}" for index, leg in enumerate(legs))
+    places = f"flatten(transform(route, leg -> CASE leg {choices} END))"
     firsts = "transform(array_distinct(places), i -> (members[i] AS member, array_position(places, i) - 1 AS at))"
     return (
         rows.groupBy(*chunk)
@@ -47,26 +48,33 @@ def _shown(rows: DataFrame, chunk: Sequence[str], key: str, legs: Sequence[Leg],
     )
 
 
-def sample_by_legs(rows: DataFrame, group: str, key: str, legs: Sequence[Leg], rows_per_leg: int) -> DataFrame:
-    """The unique keys that are among their non-null group's first ``rows_per_leg`` rows in any leg.
+def sample_by_legs(
+    rows: DataFrame, group: str, key: str, legs: Sequence[Leg], rows_per_leg: int, routes: DataFrame | None = None
+) -> DataFrame:
+    """The keys, unique within their non-null group, that are among its first ``rows_per_leg`` rows in any leg.
+
+    Every group takes all ``legs`` in turn. With ``routes``, only the groups listed there are sampled, each by
+    its own ``route``: an array of indexes into ``legs``.
 
     Nulls sort last in both directions, and ties go to the lower key. Each key comes once, with the
-    first ``leg`` that shows it, its ``leg_rank`` there, both from 1, and its ``group_size``.
+    first ``leg`` of the route that shows it, its ``leg_rank`` there, both from 1, and its ``group_size``.
 
     All legs share one shuffle: a group is gathered into an array, which is sorted once per leg. A
     group too large for that is first dealt into chunks. What no leg shows within its chunk is not
     shown within the group either, so only the shown rows go on, until one chunk is left.
     """
     chunk_rows = CHUNK_FACTOR * rows_per_leg * len(legs)
-    sizes = stage(rows.groupBy(group).agg(F.expr("count(*) AS group_size")), "group-sizes")
+    sizes = rows.groupBy(group).agg(F.expr("count(*) AS group_size"))
+    sizes = sizes.withColumn("route", F.lit(list(range(len(legs))))) if routes is None else sizes.join(routes, group)
+    sizes = stage(sizes, "group-sizes")
     largest = sizes.selectExpr("max(group_size)").first()[0] or 0
-    columns = list(dict.fromkeys([group, "group_size", key, *(leg.column for leg in legs)]))
+    whole = [group, "group_size", "route"]
+    columns = list(dict.fromkeys([*whole, key, *(leg.column for leg in legs)]))
 
     left, shrunk_by = join_lookup(rows, sizes, group).selectExpr(*columns), 1
     small, large = left.where(f"group_size <= {chunk_rows}"), left.where(f"group_size > {chunk_rows}")
     while largest > chunk_rows * shrunk_by:
         chunk = F.expr(f"pmod(xxhash64({key}, {shrunk_by}), ceil(group_size / {chunk_rows * shrunk_by}))")
-        large = _shown(large.withColumn("chunk", chunk), [group, "group_size", "chunk"], key, legs, rows_per_leg)
+        large = _shown(large.withColumn("chunk", chunk), [*whole, "chunk"], key, legs, rows_per_leg)
         left, shrunk_by = small.union(large.selectExpr(*columns)), shrunk_by * CHUNK_FACTOR
-    shown = _shown(left, [group, "group_size"], key, legs, rows_per_leg)
-    return shown.select(group, key, "leg", "leg_rank", "group_size")
+    return _shown(left, whole, key, legs, rows_per_leg).select(group, key, "leg", "leg_rank", "group_size")

@@ -5,62 +5,88 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.directory import MAX_READS, ROWS_PER_READ
-from firmlake.plans.companies import changes, directors, figures, identity, places
-from firmlake.sources.scratch import output_folder
+from firmlake.plans.companies import changes, directors, figures, filings, identity, places
+from firmlake.plans.pages.layouts import offered_sorts
+from firmlake.plans.records.legacy import last_exports, legacy_companies
+from firmlake.sources.company_table import current_companies
+from firmlake.sources.extracts import export_by_area
+from firmlake.sources.scratch import output_folder, stage
 from firmlake.sources.snapshot import Snapshot
 from firmlake.sources.tables import publish
 
 REPORT_DAY = date(2024, 1, 1)
 
 
-def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Snapshot(spark, data_dir).read("company_store")
+def _companies(spark: SparkSession, data_dir: str, table_path: str | None) -> DataFrame:
+    return current_companies(Snapshot(spark, data_dir), table_path)
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Snapshot(spark, data_dir).read("listing_rows")
 
 
-def balance_sheet_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_sheet_breaks(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Find records whose assets, liabilities and net assets don't add up: the trace of a misread unit."""
-    return figures.unbalanced(_companies(spark, data_dir))
+    return figures.unbalanced(_companies(spark, data_dir, table_path))
 
 
-def area_financial_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_financial_rollup(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Total companies, net assets and turnover by postcode, outward code, postal area and overall."""
-    return figures.totals_by_place(_companies(spark, data_dir))
+    return figures.totals_by_place(_companies(spark, data_dir, table_path))
 
 
-def industry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_profile(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Benchmark each industry and size band by its companies, median figures and turnover growth."""
-    return figures.industry_benchmarks(_companies(spark, data_dir))
+    return figures.industry_benchmarks(_companies(spark, data_dir, table_path))
 
 
-def approx_financial_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_financial_quantiles(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Estimate the distribution of net assets, turnover and total assets within each size band."""
-    return figures.quantiles_by_size(_companies(spark, data_dir))
+    return figures.quantiles_by_size(_companies(spark, data_dir, table_path))
 
 
-def overdue_accounts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+def overdue_accounts(
+    spark: SparkSession, data_dir: str, day: date = REPORT_DAY, table_path: str | None = None
+) -> DataFrame:
     """Count per county the active companies whose accounts are overdue on ``day``."""
-    return figures.overdue_by_county(_companies(spark, data_dir), day)
+    return figures.overdue_by_county(_companies(spark, data_dir, table_path), day)
 
 
-def top_companies_by_outward(spark: SparkSession, data_dir: str, count: int = ROWS_PER_READ) -> DataFrame:
+def top_companies_by_outward(
+    spark: SparkSession, data_dir: str, count: int = ROWS_PER_READ, table_path: str | None = None
+) -> DataFrame:
     """List the companies with the highest net assets in each outward code."""
-    return places.richest_per_outward(_companies(spark, data_dir), count)
+    return places.richest_per_outward(_companies(spark, data_dir, table_path), count)
 
 
 def multi_order_sample(
-    spark: SparkSession, data_dir: str, rows_per_leg: int = ROWS_PER_READ, max_legs: int = MAX_READS
+    spark: SparkSession,
+    data_dir: str,
+    rows_per_leg: int = ROWS_PER_READ,
+    max_legs: int = MAX_READS,
+    table_path: str | None = None,
 ) -> DataFrame:
     """Sample each outward code by uniting its top rows under many sort orders, and report the coverage."""
-    return places.visible_per_outward(_companies(spark, data_dir), rows_per_leg, max_legs)
+    return places.visible_per_outward(_companies(spark, data_dir, table_path), rows_per_leg, max_legs)
+
+
+def sample_by_page_sorts(
+    spark: SparkSession,
+    data_dir: str,
+    rows_per_leg: int = ROWS_PER_READ,
+    max_legs: int = MAX_READS,
+    table_path: str | None = None,
+) -> DataFrame:
+    """Sample each listing under the sort orders that its own page offers, and report the share that they reach."""
+    offers = stage(offered_sorts(Snapshot(spark, data_dir).read("listing_pages")), "offered-sorts")
+    return places.visible_by_page_sorts(_companies(spark, data_dir, table_path), offers, rows_per_leg, max_legs)
 
 
-def shared_addresses(spark: SparkSession, data_dir: str, min_companies: int = 5) -> DataFrame:
+def shared_addresses(
+    spark: SparkSession, data_dir: str, min_companies: int = 5, table_path: str | None = None
+) -> DataFrame:
     """Find addresses with many companies, such as formation agents', which distort local figures."""
-    return places.crowded_addresses(_companies(spark, data_dir), min_companies)
+    return places.crowded_addresses(_companies(spark, data_dir, table_path), min_companies)
 
 
 def approx_companies_seen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,24 +100,28 @@ def company_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.name_collisions(_rows(spark, data_dir))
 
 
-def company_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_identity_groups(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Group the registration numbers that are entangled through shared, changed or inherited names."""
-    return identity.entangled_numbers(_companies(spark, data_dir), _rows(spark, data_dir))
+    return identity.entangled_numbers(_companies(spark, data_dir, table_path), _rows(spark, data_dir))
 
 
-def similar_company_names(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+def similar_company_names(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, table_path: str | None = None
+) -> DataFrame:
     """Find companies stored twice at one postcode under slightly different spellings."""
-    return identity.near_duplicate_names(_companies(spark, data_dir), threshold)
+    return identity.near_duplicate_names(_companies(spark, data_dir, table_path), threshold)
 
 
-def director_networks(spark: SparkSession, data_dir: str) -> DataFrame:
+def director_networks(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Find the networks of companies that are connected through shared directors."""
-    return directors.networks(_companies(spark, data_dir))
+    return directors.networks(_companies(spark, data_dir, table_path))
 
 
-def frequent_directors(spark: SparkSession, data_dir: str, one_in: int = 1000) -> DataFrame:
+def frequent_directors(
+    spark: SparkSession, data_dir: str, one_in: int = 1000, table_path: str | None = None
+) -> DataFrame:
     """Find the directors, such as nominees, who hold more than one in ``one_in`` of all board seats."""
-    return directors.busiest(_companies(spark, data_dir), one_in)
+    return directors.busiest(_companies(spark, data_dir, table_path), one_in)
 
 
 def company_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -99,7 +129,27 @@ def company_history(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return publish(changes.versions(_rows(spark, data_dir)), f"{output_folder(spark, out_dir)}/history")
 
 
-def delisted_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def delisted_companies(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Find stored companies that a complete listing of their postcode no longer shows."""
     visits = Snapshot(spark, data_dir).read("code_visits")
-    return changes.delisted(_companies(spark, data_dir), visits, _rows(spark, data_dir))
+    return changes.delisted(_companies(spark, data_dir, table_path), visits, _rows(spark, data_dir))
+
+
+def company_filing_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_path: str | None = None
+) -> DataFrame:
+    """Write each company's filed accounts from exports, table and listings, with their growth, to ``filings``."""
+    exports = stage(legacy_companies(Snapshot(spark, data_dir).read("legacy_records")).drop("body"), "legacy")
+    stored = _companies(spark, data_dir, table_path)
+    history = filings.filing_history(last_exports(exports), stored, _rows(spark, data_dir))
+    return publish(history, f"{output_folder(spark, out_dir)}/filings")
+
+
+def export_company_extracts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_path: str | None = None
+) -> DataFrame:
+    """Publish the company table as CSV files by postal area in ``extracts``, and return it as read back.
+
+    Each run writes a new version, which replaces the last one for readers, vanished areas included.
+    """
+    return export_by_area(_companies(spark, data_dir, table_path), f"{output_folder(spark, out_dir)}/extracts")

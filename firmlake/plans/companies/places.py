@@ -1,6 +1,6 @@
 """The companies of each outward code, area and address."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlake.functions.basics import percent_of, utc_month
@@ -9,7 +9,7 @@ from firmlake.functions.codes import area_of, outward_of
 from firmlake.operators.joins import join_lookup
 from firmlake.operators.ranking import top_rows
 from firmlake.operators.sampling import plan_legs, sample_by_legs
-from firmlake.schema import ACTIVE_STATUS, COMPANY_COLUMNS
+from firmlake.schema import ACTIVE_STATUS, CELL_COLUMNS, COMPANY_COLUMNS
 
 ALL = "*"
 
@@ -28,13 +28,41 @@ def richest_per_outward(companies: DataFrame, count: int) -> DataFrame:
     return ranked.select("outward", "top_rank", "company", "net_assets", "postcode")
 
 
+def _coverage_pct(group: str) -> Column:
+    """The share of its group that a sample makes. The sample is bounded by its legs, however large the group."""
+    return percent_of(F.count("*").over(Window.partitionBy(group, "group_size")), "group_size").alias("coverage_pct")
+
+
 def visible_per_outward(companies: DataFrame, rows_per_leg: int, max_legs: int) -> DataFrame:
     """The companies that re-sorting each outward code's listing would show, and the share that they make."""
     legs = plan_legs("company", [name for name in COMPANY_COLUMNS if name != "company"], max_legs)
     shown = sample_by_legs(_with_outward(companies), "outward", "company", legs, rows_per_leg)
-    # A sample has at most ``rows_per_leg * max_legs`` companies, however large its outward code is.
-    coverage = percent_of(F.count("*").over(Window.partitionBy("outward", "group_size")), "group_size")
-    return shown.select("company", "outward", "leg", "leg_rank", coverage.alias("coverage_pct"))
+    return shown.select("company", "outward", "leg", "leg_rank", _coverage_pct("outward"))
+
+
+def visible_by_page_sorts(companies: DataFrame, offers: DataFrame, rows_per_leg: int, max_legs: int) -> DataFrame:
+    """The companies that each ``code``'s listing would show under the ``sort_columns`` that it ``offers``.
+
+    A company is listed under its postcode and under its outward code.
+    """
+    legs = plan_legs("company", CELL_COLUMNS, 1 + 2 * len(CELL_COLUMNS))
+
+    def both_ways(column: Column) -> Column:
+        descending = 2 * F.array_position(F.lit(list(CELL_COLUMNS)), column)
+        return F.array(descending - 1, descending)
+
+    route = F.slice(F.array_prepend(F.flatten(F.transform("sort_columns", both_ways)), 0), 1, max_legs)
+    codes = F.array_distinct(F.array(F.upper("postcode"), outward_of("postcode")))
+    listed = companies.withColumn("code", F.explode(codes))
+    shown = sample_by_legs(listed, "code", "company", legs, rows_per_leg, offers.select("code", route.alias("route")))
+    return shown.join(offers, "code").select(
+        "code",
+        "company",
+        "leg",
+        F.expr("get(sort_columns, int(leg / 2) - 1) AS sort_column"),
+        F.expr("CASE WHEN leg % 2 = 0 THEN 'asc' WHEN leg > 1 THEN 'desc' END AS sort_order"),
+        _coverage_pct("code"),
+    )
 
 
 def crowded_addresses(companies: DataFrame, min_companies: int) -> DataFrame:

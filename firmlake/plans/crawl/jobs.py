@@ -13,7 +13,7 @@ from firmlake.sources.tables import publish, set_aside
 
 
 def _link_graph(spark: SparkSession, data_dir: str, site: Site) -> LinkGraph:
-    return LinkGraph(Snapshot(spark, data_dir).read_for_parsing("browse_pages"), site)
+    return LinkGraph(Snapshot(spark, data_dir).read("browse_pages"), site)
 
 
 def build_postcode_dictionary(
@@ -63,7 +63,7 @@ def latest_page_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def folder_links(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """List the links in each folder page's folder list: the edges of the site's link graph."""
-    return page_links(Snapshot(spark, data_dir).read_for_parsing("browse_pages"), site)
+    return page_links(Snapshot(spark, data_dir).read("browse_pages"), site)
 
 
 def crawl_leaf_urls(

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 
 from firmlake.concurrency import meanwhile
+from firmlake.operators.joins import join_lookup
 from firmlake.operators.ranking import keep_last
+from firmlake.plans.loads.strict import sound_visits_only
 from firmlake.plans.pages import collection
 from firmlake.plans.records.formatting import checked_records, file_under_requested_code
 from firmlake.sources.scratch import stage
@@ -12,20 +14,24 @@ from firmlake.sources.tables import publish, set_aside
 RECORD_ORDER = ("visited_at", "page_id", "row_no")
 
 
-def newest_listed_records(pages: DataFrame, codes: DataFrame, report_dir: str) -> DataFrame:
+def newest_listed_records(pages: DataFrame, codes: DataFrame, report_dir: str, strict: bool = False) -> DataFrame:
     """The newest typed record of each company that the visits to ``codes`` list.
 
     A full postcode's records are filed under that postcode, an outward code's under the postcode
-    in their address. Only the wanted visits' pages are parsed, and each only once.
+    in their address. Pages are parsed once, where they lie. If ``strict``, only faultless visits count.
 
     Writes ``rejected_pages``, ``cell_faults`` and ``coverage`` to ``report_dir``. They are finished
     before the caller stores anything, so a stopped run cannot leave records without their reports.
     """
     spark = pages.sparkSession
-    parsed = collection.stage_parsed(collection.pages_of_codes(pages, codes))
-    with meanwhile(spark, lambda: publish(collection.unusable_pages(parsed), f"{report_dir}/rejected_pages")):
-        checked = checked_records(collection.collected_rows(parsed), keep=["visit_id", "code", *RECORD_ORDER])
+    parsed, visits = collection.parse_visits_to(pages, codes)
+    rejected = join_lookup(collection.unusable_pages(parsed), visits, "visit_id", "left_semi")
+    with meanwhile(spark, lambda: publish(rejected, f"{report_dir}/rejected_pages")):
+        checked = checked_records(collection.collected_rows(parsed, visits), keep=["visit_id", "code", *RECORD_ORDER])
         records = stage(file_under_requested_code(checked).drop("cells"), "records")
-    with meanwhile(spark, lambda: publish(collection.collection_coverage(parsed, records), f"{report_dir}/coverage")):
+    coverage = collection.collection_coverage(parsed, visits, records)
+    with meanwhile(spark, lambda: publish(coverage, f"{report_dir}/coverage")):
         set_aside(records.selectExpr("visit_id", "page_id", "row_no", "inline(faults)"), f"{report_dir}/cell_faults")
+    if strict:
+        records = sound_visits_only(parsed, visits, records, report_dir)
     return keep_last(records.where("company IS NOT NULL"), ["company"], RECORD_ORDER)

@@ -4,8 +4,9 @@ The table lies in ``companies`` under the output folder unless ``table_path`` na
 starts out as the snapshot's ``company_store``, which is never changed, and each run adds a version.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,25 +16,27 @@ from firmlake.concurrency import meanwhile
 from firmlake.directory import CRAWL_DEPTH, DEFAULT_SITE, Site
 from firmlake.operators.merge import upsert
 from firmlake.plans.crawl.jobs import build_postcode_dictionary
-from firmlake.plans.loads import from_rows
+from firmlake.plans.loads import from_rows, repairs
 from firmlake.plans.loads.from_pages import newest_listed_records
 from firmlake.plans.loads.strict import load_whole_visits
-from firmlake.plans.worklists import planning
-from firmlake.sources.company_table import CompanyTable, check_schema, no_companies, stored_companies
+from firmlake.plans.worklists import planning, progress
+from firmlake.sources.company_table import CompanyTable, current_companies, no_companies, stored_companies
 from firmlake.sources.dictionary import PostcodeDictionary, broken_files, file_entries, read_saved_files
 from firmlake.sources.scratch import output_folder, stage
 from firmlake.sources.snapshot import Snapshot
 from firmlake.sources.tables import VersionedTable, publish, set_aside
+from firmlake.streaming.companies import ingest_pages
+from firmlake.streaming.feed import Feed
 
 # The arrival time up to which the interrupted run of a restart drill sees pages.
 DRILL_STOP = datetime(2024, 7, 8, tzinfo=UTC)
 
-# Gives the codes to load from the dictionary's entries and the stored companies.
-WorkList = Callable[[DataFrame, DataFrame], DataFrame]
+# The arrival time from which the stream takes the pages over from the outward load.
+HANDOVER = datetime(2024, 7, 8, tzinfo=UTC)
 
 
-def _company_table(snapshot: Snapshot, out: str, table_path: str | None) -> CompanyTable:
-    return CompanyTable(table_path or f"{out}/companies", seed=snapshot)
+def _company_table(snapshot: Snapshot, out: str, table_path: str | None, **origin: str) -> CompanyTable:
+    return CompanyTable(snapshot.spark, table_path or f"{out}/companies", snapshot, origin)
 
 
 @contextmanager
@@ -51,14 +54,29 @@ def _dictionary_entries(snapshot: Snapshot, out: str, dictionary_path: str | Non
         yield file_entries(files)
 
 
-def _load(table: CompanyTable, pages: DataFrame, entries: DataFrame, work_list: WorkList, out: str) -> DataFrame:
-    stored = table.read()
-    records = newest_listed_records(pages, work_list(entries, stored), out)
-    return table.write(upsert(stored, records, "company"))
+@dataclass(frozen=True)
+class _PageLoads:
+    """The two loads of the dictionary's ``entries`` from ``pages`` into one table."""
+
+    table: CompanyTable
+    pages: DataFrame
+    entries: DataFrame
+    strict: bool = False
+
+    def outward(self, report_dir: str, marker: str | None = None) -> DataFrame:
+        return self._load("outward", planning.outward_codes(self.entries, marker), report_dir)
+
+    def full(self, report_dir: str) -> DataFrame:
+        return self._load("full", planning.pending_codes(self.entries, self.table.read()), report_dir)
 
+    def both(self, out: str) -> DataFrame:
+        self.outward(f"{out}/outward")
+        return self.full(f"{out}/full")
 
-def _outward_codes_from(marker: str | None) -> WorkList:
-    return lambda entries, stored: planning.outward_codes(entries, marker)
+    def _load(self, name: str, codes: DataFrame, report_dir: str) -> DataFrame:
+        stored = self.table.read()
+        records = newest_listed_records(self.pages, codes, report_dir, self.strict)
+        return self.table.write(upsert(stored, records.withColumn("loaded_by", F.lit(name)), "company"))
 
 
 def load_outward_codes(
@@ -67,7 +85,8 @@ def load_outward_codes(
     out_dir: str | None = None,
     table_path: str | None = None,
     dictionary_path: str | None = None,
-    marker: str = planning.RESUME_MARKER,
+    marker: str | None = planning.RESUME_MARKER,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the companies listed under the dictionary's outward codes, from ``marker`` downwards.
 
@@ -76,7 +95,7 @@ def load_outward_codes(
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     table, pages = _company_table(snapshot, out, table_path), snapshot.read("listing_pages")
     with _dictionary_entries(snapshot, out, dictionary_path) as entries:
-        return _load(table, pages, entries, _outward_codes_from(marker), out)
+        return _PageLoads(table, pages, entries, strict).outward(out, marker)
 
 
 def load_full_postcodes(
@@ -85,6 +104,7 @@ def load_full_postcodes(
     out_dir: str | None = None,
     table_path: str | None = None,
     dictionary_path: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the companies of every dictionary postcode that the table does not hold yet.
 
@@ -94,7 +114,7 @@ def load_full_postcodes(
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     table, pages = _company_table(snapshot, out, table_path), snapshot.read("listing_pages")
     with _dictionary_entries(snapshot, out, dictionary_path) as entries:
-        return _load(table, pages, entries, planning.pending_codes, out)
+        return _PageLoads(table, pages, entries, strict).full(out)
 
 
 def resume_full_postcode_load(
@@ -111,8 +131,8 @@ def resume_full_postcode_load(
     with _dictionary_entries(snapshot, out, None) as entries:
         states = {
             "rows_before": table.read(),
-            "rows_after_stop": _load(table, early_pages, entries, planning.pending_codes, out),
-            "rows_after_restart": _load(table, pages, entries, planning.pending_codes, out),
+            "rows_after_stop": _PageLoads(table, early_pages, entries).full(out),
+            "rows_after_restart": _PageLoads(table, pages, entries).full(out),
         }
     postcodes = planning.distinct_postcodes(entries)
     for name, companies in states.items():
@@ -139,15 +159,107 @@ def rebuild_directory(
     if not dictionary.exists():
         build_postcode_dictionary(spark, data_dir, out, depth, site)
 
-    table = VersionedTable(spark, f"{out}/companies")
-    if not table.versions():
-        table.write(no_companies(spark).selectExpr("*", "string(NULL) AS loaded_by"))
-    stored, pages = check_schema(table.read(), keep=["loaded_by"]), snapshot.read("listing_pages")
-    loads = [("outward", _outward_codes_from(None)), ("full", planning.pending_codes)]
-    for load, work_list in loads[max(table.versions()) :]:
-        records = newest_listed_records(pages, work_list(dictionary.entries(), stored), f"{out}/{load}")
-        stored = table.write(upsert(stored, records.withColumn("loaded_by", F.lit(load)), "company"))
-    return stored
+    table = CompanyTable(spark, f"{out}/companies", origin={"loaded_by": "string(NULL)"})
+    if not table.exists():
+        table.write(no_companies(spark))
+    loads = _PageLoads(table, snapshot.read("listing_pages"), dictionary.entries())
+    if table.version() == 0:
+        loads.outward(f"{out}/outward")
+    return loads.full(f"{out}/full") if table.version() == 1 else table.read()
+
+
+def strict_page_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table_path: str | None = None,
+    dictionary_path: str | None = None,
+) -> DataFrame:
+    """Load all outward codes, then the missing postcodes, storing nothing of a visit in which anything is amiss.
+
+    ``visit_id`` names the visit that wrote each row last. Each load's reports lie under ``outward`` and
+    ``full``, among them ``failed_visits`` with their reasons and all their ``failed_records``.
+    """
+    snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
+    table = _company_table(snapshot, out, table_path, visit_id="bigint(NULL)")
+    with _dictionary_entries(snapshot, out, dictionary_path) as entries:
+        return _PageLoads(table, snapshot.read("listing_pages"), entries, strict=True).both(out)
+
+
+def ingest_into_one_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table_path: str | None = None,
+    dictionary_path: str | None = None,
+    handover: datetime = HANDOVER,
+) -> DataFrame:
+    """Let an outward load, the page stream and a full-postcode load take turns on one company table.
+
+    The outward load sees the pages that arrived before ``handover``, the stream the others, and the last load
+    all. ``loaded_by`` names the job that wrote each row last. ``started`` notes the table's version at the outset,
+    so a restart into the same folder knows from the table which loads are finished. Each job's reports lie
+    under ``outward``, ``streamed`` and ``full``.
+    """
+    snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
+    table, pages = _company_table(snapshot, out, table_path, loaded_by="'store'"), snapshot.read("listing_pages")
+    started = VersionedTable(spark, f"{out}/started", "version int")
+    if not started.versions():
+        started.write(spark.range(1, numPartitions=1).select(F.lit(table.version()).alias("version")))
+    loads_done, is_early = table.version() - started.read().first().version, F.col("loaded_at") < handover
+
+    with _dictionary_entries(snapshot, out, dictionary_path) as entries:
+        if loads_done == 0:
+            _PageLoads(table, pages.where(is_early), entries).outward(f"{out}/outward")
+        if loads_done <= 1:
+            feed = Feed(spark, data_dir, f"{out}/streamed")
+            ingest_pages(feed, feed.stream("listing_pages").where(~is_early), table)
+            _PageLoads(table, pages, entries).full(f"{out}/full")
+    return table.read()
+
+
+def report_area_progress(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table_path: str | None = None,
+    dictionary_path: str | None = None,
+) -> DataFrame:
+    """Write ``area_progress``: per postal area, what the table has gained on the snapshot's and what is pending."""
+    snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
+    with _dictionary_entries(snapshot, out, dictionary_path) as entries:
+        report = progress.area_progress(entries, stored_companies(snapshot), current_companies(snapshot, table_path))
+        return publish(report, f"{out}/area_progress")
+
+
+def load_and_report_progress(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table_path: str | None = None,
+    dictionary_path: str | None = None,
+) -> DataFrame:
+    """Load all outward codes, then the missing postcodes, and report from the written table how far each area is."""
+    snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
+    table_path = table_path or f"{out}/companies"
+    with _dictionary_entries(snapshot, out, dictionary_path) as entries:
+        _PageLoads(_company_table(snapshot, out, table_path), snapshot.read("listing_pages"), entries).both(out)
+    return report_area_progress(spark, data_dir, out, table_path, dictionary_path)
+
+
+def repair_money_units(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_path: str | None = None
+) -> DataFrame:
+    """Correct the stored amounts that a unit such as 'bn' or 'K' left far too small; each goes to ``repairs``.
+
+    The evidence is what the listings showed for the same registration number and date of accounts. The new
+    version of the table names each company's ``repaired`` columns. Running it again repairs nothing.
+    """
+    snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
+    table = _company_table(snapshot, out, table_path, repaired="CAST(array() AS array<string>)")
+    stored = table.read().drop("repaired")
+    log = publish(repairs.repair_log(stored, snapshot.read("listing_rows")), f"{out}/repairs")
+    return table.write(repairs.apply_repairs(stored, log))
 
 
 def upsert_company_store(
@@ -160,7 +272,7 @@ def upsert_company_store(
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     table, rows = _company_table(snapshot, out, table_path), snapshot.read("listing_rows")
     with meanwhile(spark, lambda: publish(from_rows.nameless_rows(rows), f"{out}/nameless_rows")):
-        return table.write(upsert(table.read(), from_rows.newest_records(rows), "company"))
+        return table.write(upsert(table.read(), stage(from_rows.newest_records(rows), "newest-records"), "company"))
 
 
 def insert_new_companies(

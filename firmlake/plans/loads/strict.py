@@ -1,15 +1,20 @@
-"""The all-or-nothing load, in which one faulty cell fails its whole visit."""
+"""The all-or-nothing loads, in which one faulty cell fails its whole visit."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.concurrency import meanwhile
+from firmlake.directory import MAX_READS
 from firmlake.operators.joins import join_lookup
 from firmlake.plans.records.formatting import checked_records
 from firmlake.plans.visits.reads import ROW_ORDER, first_rows
+from firmlake.schema import DATE_COLUMNS, HEADERS, MONEY_COLUMNS, PERCENT_COLUMNS
 from firmlake.sources.scratch import stage
 from firmlake.sources.tables import publish
 
+# The columns without which a record cannot be typed or filed.
+_REQUIRED_COLUMNS = ("company", "address", *MONEY_COLUMNS, *DATE_COLUMNS, *PERCENT_COLUMNS)
+
 
 def load_whole_visits(rows: DataFrame, out_dir: str) -> DataFrame:
     """Write faultless visits to ``records`` and all records of the others to ``failed_records``.
@@ -29,3 +34,35 @@ def load_whole_visits(rows: DataFrame, out_dir: str) -> DataFrame:
     return verdicts.join(written.groupBy("visit_id").count(), "visit_id", "left").selectExpr(
         "* EXCEPT (count)", "bad_records = 0 AS accepted", "coalesce(count, 0) AS written"
     )
+
+
+def _failed_visits(parsed: DataFrame, visits: DataFrame, records: DataFrame) -> DataFrame:
+    required = F.lit([HEADERS[name] for name in _REQUIRED_COLUMNS])
+    headers = F.get("grid", 0)
+    # Only required headers are gathered, so a visit's set stays small whatever its pages show.
+    tables = (
+        parsed.where(f"read_no <= {MAX_READS}")
+        .select("visit_id", headers.isNull().alias("unreadable"), F.explode_outer(F.array_intersect(headers, required)))
+        .groupBy("visit_id")
+        .agg(F.max("unreadable").alias("unreadable"), F.collect_set("col").alias("shown"))
+    )
+    faulty = records.where("size(faults) > 0").selectExpr("visit_id", "true AS faulty").distinct()
+    reasons = f"""array_compact(array(
+        if(company_count IS NULL, 'no_count', NULL),
+        if(company_count > 0 AND unreadable, 'unreadable_page', NULL),
+        if(company_count > 0 AND coalesce(array_size(shown), 0) < {len(_REQUIRED_COLUMNS)}, 'missing_header', NULL),
+        if(faulty, 'faulty_record', NULL))) AS reasons"""
+    judged = visits.join(tables, "visit_id", "left").join(faulty, "visit_id", "left")
+    return judged.selectExpr("visit_id", "code", reasons).where("size(reasons) > 0")
+
+
+def sound_visits_only(parsed: DataFrame, visits: DataFrame, records: DataFrame, report_dir: str) -> DataFrame:
+    """The records of the visits in whose pages nothing is amiss.
+
+    A visit fails if its count cannot be read or, unless it is empty, if a page has no readable table, a required
+    header is on none of its pages or a record has a fault. Such visits go to ``failed_visits`` with their
+    ``reasons``, and all their records to ``failed_records``.
+    """
+    failed = publish(_failed_visits(parsed, visits, records), f"{report_dir}/failed_visits")
+    publish(join_lookup(records, failed, "visit_id", "left_semi"), f"{report_dir}/failed_records")
+    return join_lookup(records, failed, "visit_id", "left_anti")

@@ -10,68 +10,79 @@ from firmlake.operators.ranking import drop_copies
 from firmlake.plans.models import gaps, headers, linkage, profiles
 from firmlake.plans.models.training import accuracy_report, ranking_report
 from firmlake.plans.pages.parsing import parse_pages
+from firmlake.sources.company_table import current_companies
 from firmlake.sources.scratch import output_folder, stage
 from firmlake.sources.snapshot import Snapshot
 from firmlake.sources.tables import publish
 
 
-def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Snapshot(spark, data_dir).read("company_store")
+def _companies(spark: SparkSession, data_dir: str, table_path: str | None) -> DataFrame:
+    return current_companies(Snapshot(spark, data_dir), table_path)
 
 
-def predict_size_band(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def predict_size_band(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_path: str | None = None
+) -> DataFrame:
     """Learn the size band from a company's figures, to fill it in where the site shows none."""
     out = output_folder(spark, out_dir)
-    scored = gaps.size_bands(_companies(spark, data_dir), out)
+    scored = gaps.size_bands(_companies(spark, data_dir, table_path), out)
     publish(accuracy_report(scored, "size"), f"{out}/quality")
     return scored
 
 
-def estimate_turnover(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def estimate_turnover(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_path: str | None = None
+) -> DataFrame:
     """Estimate turnover, which many companies don't publish, from balance sheet, staff and industry."""
     out = output_folder(spark, out_dir)
-    scored = gaps.turnovers(_companies(spark, data_dir), out)
+    scored = gaps.turnovers(_companies(spark, data_dir, table_path), out)
     publish(gaps.turnover_report(scored), f"{out}/quality")
     return scored
 
 
-def industry_from_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def industry_from_name(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_path: str | None = None
+) -> DataFrame:
     """Learn the industry code from the words of a company's name, to fill it in where it is missing."""
     out = output_folder(spark, out_dir)
-    scored = gaps.industries(_companies(spark, data_dir), out)
+    scored = gaps.industries(_companies(spark, data_dir, table_path), out)
     publish(accuracy_report(scored, "sic_code"), f"{out}/quality")
     return scored
 
 
-def score_inactive_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_inactive_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_path: str | None = None
+) -> DataFrame:
     """Score how much each company resembles those that are no longer active."""
     out = output_folder(spark, out_dir)
-    scored = profiles.inactivity_risks(_companies(spark, data_dir), out)
+    scored = profiles.inactivity_risks(_companies(spark, data_dir, table_path), out)
     publish(ranking_report(scored, "inactive", "risk"), f"{out}/quality")
     return scored
 
 
 def financial_peer_groups(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, groups: int = 8
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, groups: int = 8, table_path: str | None = None
 ) -> DataFrame:
     """Cluster companies with similar balance sheets; each group's centre and size go to ``centres``."""
-    grouped = profiles.peer_groups(_companies(spark, data_dir), groups)
+    grouped = profiles.peer_groups(_companies(spark, data_dir, table_path), groups)
     centres = publish(profiles.group_centres(grouped), f"{output_folder(spark, out_dir)}/centres")
     return profiles.distances_to_centres(grouped, centres)
 
 
 def learn_header_mapping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Suggest the column that each unknown table header stands for; the model goes to ``header_profiles``."""
-    parsed = parse_pages(Snapshot(spark, data_dir).read_for_parsing("listing_pages"))
+    parsed = parse_pages(Snapshot(spark, data_dir).read("listing_pages"))
     pages = stage(drop_copies(parsed.select("page_id", "grid"), "page_id"), "grids")
     learned = publish(headers.header_profiles(pages), f"{output_folder(spark, out_dir)}/header_profiles")
     return headers.suggest_columns(pages, learned)
 
 
-def link_company_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def link_company_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_path: str | None = None
+) -> DataFrame:
     """Match listed rows that lack a registration number to stored companies, with a learned score."""
     out = output_folder(spark, out_dir)
-    rows, stored = Snapshot(spark, data_dir).read("listing_rows"), _companies(spark, data_dir)
+    rows, stored = Snapshot(spark, data_dir).read("listing_rows"), _companies(spark, data_dir, table_path)
     matches = linkage.best_matches(linkage.candidate_pairs(rows, stored), out)
     publish(linkage.linkage_report(rows, stored, matches), f"{out}/quality")
     return linkage.linked_rows(rows, matches)

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from firmlake.directory import MAX_READS
 from firmlake.functions.codes import requested_code
-from firmlake.operators.joins import join_lookup
+from firmlake.operators.joins import Sieve, join_lookup
 from firmlake.operators.ranking import drop_copies, keep_first
 from firmlake.plans.pages.parsing import company_rows, parse_pages
 from firmlake.plans.visits.coverage import with_coverage
 from firmlake.sources.scratch import stage
-from firmlake.sources.snapshot import use_all_cores
 
 PAGE_ORDER = ("read_no", "page_id")
 
@@ -20,16 +19,6 @@ def _first_pages(pages: DataFrame) -> DataFrame:
     return keep_first(pages, ["visit_id"], PAGE_ORDER).withColumn("code", requested_code("url"))
 
 
-def pages_of_codes(pages: DataFrame, codes: DataFrame) -> DataFrame:
-    """The pages of the visits to ``codes`` (column ``code``), found without reading any HTML.
-
-    The visits are written down first. Spark then knows their size before it plans the scan of the
-    pages, and if they are few it filters the pages where they lie instead of shuffling them.
-    """
-    visits = join_lookup(_first_pages(pages).select("visit_id", "code"), codes, "code", "left_semi")
-    return join_lookup(use_all_cores(pages), stage(visits.select("visit_id"), "visits"), "visit_id", "left_semi")
-
-
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """All that a load needs of each page. Only unusable pages keep their HTML."""
     return parse_pages(pages).selectExpr(
@@ -42,6 +31,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
         "company_count",
         "reason",
         "grid",
+        "array_size(grid) - 1 AS rows_shown",
         "if(reason IS NOT NULL, html, NULL) AS html",
     )
 
@@ -53,31 +43,55 @@ def stage_parsed(pages: DataFrame) -> DataFrame:
 
 def unusable_pages(parsed: DataFrame) -> DataFrame:
     """The pages for the quarantine, each once, with its ``reason`` and ``html``."""
-    return drop_copies(parsed.where("reason IS NOT NULL").drop("grid"), "page_id")
+    return drop_copies(parsed.where("reason IS NOT NULL").drop("grid", "rows_shown"), "page_id")
 
 
-def _visits(parsed: DataFrame) -> DataFrame:
+def visits_of(parsed: DataFrame) -> DataFrame:
+    """Each visit with the ``code``, time and ``company_count`` of its first page."""
     return _first_pages(parsed).selectExpr("visit_id", "code", "fetched_at AS visited_at", "company_count")
 
 
-def collected_rows(parsed: DataFrame, max_reads: int = MAX_READS) -> DataFrame:
-    """The first row for each company cell of each visit, from the visit's first ``max_reads`` reads.
+def parse_visits_to(pages: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed pages that include all those of the visits to ``codes`` (column ``code``), and exactly these visits.
+
+    The visits are found without reading any HTML, and a sieve then spares nearly all other pages the parsing.
+    However long the work list is, no HTML is shuffled.
+    """
+    wanted = join_lookup(_first_pages(pages).select("visit_id", "code"), codes, "code", "left_semi")
+    wanted = stage(wanted.select("visit_id"), "visits")
+    parsed = stage_parsed(Sieve(wanted, "visit_id").passed(pages))
+    return parsed, visits_of(parsed).join(wanted, "visit_id")
+
+
+def collected_rows(parsed: DataFrame, visits: DataFrame, max_reads: int = MAX_READS) -> DataFrame:
+    """The first row for each company cell of each of the visits, from its first ``max_reads`` reads.
 
     The first page's count speaks for the whole visit. If it is 0 or unreadable the visit gives
     nothing, because the table of an empty listing shows suggestions from elsewhere.
     """
     pages = parsed.where(f"read_no <= {max_reads}").select("page_id", "read_no", "visit_id", "grid")
-    listed = join_lookup(pages, _visits(parsed).where("company_count > 0"), "visit_id")
+    listed = join_lookup(pages, visits.where("company_count > 0"), "visit_id")
     first_rows = keep_first(company_rows(listed), ["visit_id", "company"], [*PAGE_ORDER, "row_no"])
     return first_rows.selectExpr(
         "page_id", "row_no", "read_no", "visit_id", "* EXCEPT (page_id, row_no, read_no, visit_id)"
     )
 
 
-def collection_coverage(parsed: DataFrame, collected: DataFrame) -> DataFrame:
-    """Per visit, the rows ``collected`` against the number that its first page advertised."""
-    counts = collected.groupBy("visit_id").agg(F.count("*").alias("collected"))
-    visits = _visits(parsed).join(counts, "visit_id", "left")
+def collection_coverage(
+    parsed: DataFrame, visits: DataFrame, collected: DataFrame, max_reads: int = MAX_READS
+) -> DataFrame:
+    """Per visit, the rows ``collected`` against the number that its first page advertised.
+
+    As in the coverage of logged visits, a visit with a single read counts all its rows: equal company cells
+    within one read are different companies, and the listing is complete.
+    """
+    shown = parsed.where(f"read_no <= {max_reads} AND rows_shown > 0").select("visit_id", *PAGE_ORDER, "rows_shown")
+    single_reads = shown.distinct().groupBy("visit_id").agg(
+        F.expr("if(min(read_no) = max(read_no), sum(rows_shown), NULL) AS shown")
+    )
+    counts = collected.groupBy("visit_id").count().join(single_reads, "visit_id")
     return with_coverage(
-        visits.selectExpr("visit_id", "code", "company_count AS advertised", "coalesce(collected, 0) AS collected")
+        visits.join(counts, "visit_id", "left").selectExpr(
+            "visit_id", "code", "company_count AS advertised", "coalesce(shown, count, 0) AS collected"
+        )
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.directory import MAX_READS
-from firmlake.operators.ranking import drop_copies
-from firmlake.plans.pages.collection import collected_rows, collection_coverage, stage_parsed, unusable_pages
+from firmlake.operators.ranking import drop_copies, drop_rare_copies
+from firmlake.plans.pages.collection import collected_rows, collection_coverage, stage_parsed, unusable_pages, visits_of
 from firmlake.plans.pages.layouts import layouts
 from firmlake.plans.pages.parsing import company_rows, grid_rows, parse_pages, recovered_grid, sort_buttons
 from firmlake.sources.scratch import output_folder
@@ -13,7 +13,7 @@ from firmlake.sources.tables import publish
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Snapshot(spark, data_dir).read_for_parsing("listing_pages")
+    return Snapshot(spark, data_dir).read("listing_pages")
 
 
 def _grids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ def page_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     One pass writes both, HTML included, to the folders ``verdict=good`` and ``verdict=rejected`` of
     ``checked_pages``. They are committed together, so every page is in exactly one.
     """
-    pages = _pages(spark, data_dir)
-    checked = drop_copies(parse_pages(pages).select(*pages.columns, "reason"), "page_id")
+    pages = drop_rare_copies(_pages(spark, data_dir), "page_id")
+    checked = parse_pages(pages).select(*pages.columns, "reason")
     judged = checked.selectExpr("*", "if(reason IS NULL, 'good', 'rejected') AS verdict")
     written = publish(judged, f"{output_folder(spark, out_dir)}/checked_pages", partition_by="verdict")
     return written.where("verdict = 'rejected'").select("page_id", "url", "visit_id", "reason")
@@ -82,10 +82,11 @@ def collect_visit_companies(
     """
     parsed = stage_parsed(_pages(spark, data_dir))
     publish(unusable_pages(parsed), f"{output_folder(spark, out_dir)}/rejected_pages")
-    return collected_rows(parsed, max_reads)
+    return collected_rows(parsed, visits_of(parsed), max_reads)
 
 
 def page_visit_coverage(spark: SparkSession, data_dir: str, max_reads: int = MAX_READS) -> DataFrame:
     """Compare the companies that each visit's pages yield with the number that it advertised."""
     parsed = stage_parsed(_pages(spark, data_dir))
-    return collection_coverage(parsed, collected_rows(parsed, max_reads))
+    visits = visits_of(parsed)
+    return collection_coverage(parsed, visits, collected_rows(parsed, visits, max_reads), max_reads)

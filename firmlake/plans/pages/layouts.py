@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.ranking import drop_copies
-from firmlake.plans.pages.parsing import header_texts
+from firmlake.functions.codes import requested_code
+from firmlake.operators.ranking import drop_copies, keep_last
+from firmlake.plans.pages.parsing import header_texts, sort_buttons
 from firmlake.schema import HEADERS
 
 
@@ -34,3 +35,13 @@ def layouts(pages: DataFrame) -> DataFrame:
             "sort_array(array_distinct(filter(headers, (text, i) -> array_position(headers, text) <= i)))"
         ).alias("repeated"),
     )
+
+
+def offered_sorts(pages: DataFrame) -> DataFrame:
+    """Per ``code``, the distinct known ``sort_columns`` on the last first read of its listing that has a table."""
+    columns = F.create_map(*(F.lit(text) for name, header in HEADERS.items() for text in (header, name)))
+    named = F.array_distinct(F.array_compact(F.transform(sort_buttons(), lambda button: columns[button["header"]])))
+    # Generating no row for a page without a table parses it once; a filter would parse it a second time.
+    offers = F.explode(F.array_compact(F.array(named))).alias("sort_columns")
+    reads = pages.where("read_no = 1").select(requested_code("url").alias("code"), "fetched_at", "page_id", offers)
+    return keep_last(reads, ["code"], ["fetched_at", "page_id"]).select("code", "sort_columns")

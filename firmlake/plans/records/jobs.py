@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firmlake.concurrency import meanwhile
-from firmlake.operators.ranking import drop_copies, keep_last
+from firmlake.operators.ranking import drop_copies
 from firmlake.plans.records import inspection
 from firmlake.plans.records.formatting import checked_records
-from firmlake.plans.records.legacy import legacy_companies
+from firmlake.plans.records.legacy import last_exports, legacy_companies
 from firmlake.schema import CELL_COLUMNS, COMPANY_COLUMNS
 from firmlake.sources.company_table import check_schema
 from firmlake.sources.scratch import output_folder, stage
@@ -15,7 +15,7 @@ from firmlake.sources.tables import publish, set_aside
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Snapshot(spark, data_dir).read_for_parsing("listing_rows")
+    return Snapshot(spark, data_dir).read("listing_rows")
 
 
 def format_company_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,10 +50,10 @@ def import_legacy_records(spark: SparkSession, data_dir: str, out_dir: str | Non
     Writes ``companies`` and ``rejected_records``.
     """
     out = output_folder(spark, out_dir)
-    read = legacy_companies(Snapshot(spark, data_dir).read_for_parsing("legacy_records"))
+    read = legacy_companies(Snapshot(spark, data_dir).read("legacy_records"))
     records = stage(read.selectExpr("* EXCEPT (body)", "if(reason IS NOT NULL, body, NULL) AS body"), "legacy")
     rejected = records.where("reason IS NOT NULL").select("record_id", "exported_at", "body", "reason")
-    newest = keep_last(records.where("reason IS NULL"), ["company"], ["exported_at", "record_id"])
+    newest = last_exports(records)
     with meanwhile(spark, lambda: set_aside(rejected, f"{out}/rejected_records")):
         publish(check_schema(newest), f"{out}/companies")
     return newest.selectExpr(*COMPANY_COLUMNS, "record_id", "misfits")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.basics import finite, let
 from firmlake.functions.cells import parse_number
+from firmlake.operators.ranking import keep_last
 from firmlake.schema import COMPANY_COLUMNS, COMPANY_SCHEMA
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -84,3 +85,8 @@ def legacy_companies(records: DataFrame) -> DataFrame:
         .selectExpr(*records.columns, *typed, f"{' + '.join(lost)} AS misfits", "texts IS NULL AS unreadable")
         .selectExpr("* EXCEPT (unreadable)", f"{reason} AS reason")
     )
+
+
+def last_exports(companies: DataFrame) -> DataFrame:
+    """Of the usable ``legacy_companies``, each company's last export."""
+    return keep_last(companies.where("reason IS NULL"), ["company"], ["exported_at", "record_id"])

@@ -7,7 +7,8 @@ from firmlake.functions.codes import compose_code, listing_url, outward_of
 from firmlake.plans.crawl.links import LinkGraph
 from firmlake.plans.crawl.urls import with_url_codes
 from firmlake.plans.worklists import planning, progress
-from firmlake.sources.dictionary import broken_files, file_entries, write_saved_files
+from firmlake.sources.company_table import current_companies
+from firmlake.sources.dictionary import broken_files, file_entries, read_saved_files, write_saved_files
 from firmlake.sources.scratch import output_folder
 from firmlake.sources.snapshot import Snapshot
 from firmlake.sources.tables import publish, set_aside
@@ -36,7 +37,7 @@ def read_postcode_dictionary(
 def consolidate_dictionaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the overlapping saved dictionaries into ``dictionary_files``, which list each code once.
 
-    Returns the lower-cased codes as read back from those files.
+    The files lie in a folder per postal area. Returns the lower-cased codes as read back from them.
     """
     pairs = _entries(Snapshot(spark, data_dir)).selectExpr("lower(outward) AS outward", "lower(inward) AS inward")
     files = write_saved_files(pairs.distinct(), f"{output_folder(spark, out_dir)}/dictionary_files")
@@ -49,10 +50,10 @@ def stored_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("postcode", outward_of("postcode").alias("outward"), "companies")
 
 
-def pending_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_postcodes(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Find the dictionary entries that a resumed run still has to work on."""
     snapshot = Snapshot(spark, data_dir)
-    return planning.pending_entries(_entries(snapshot).drop("inward"), snapshot.read("company_store"))
+    return planning.pending_entries(_entries(snapshot).drop("inward"), current_companies(snapshot, table_path))
 
 
 def outward_work_list(spark: SparkSession, data_dir: str, marker: str = planning.RESUME_MARKER) -> DataFrame:
@@ -61,13 +62,17 @@ def outward_work_list(spark: SparkSession, data_dir: str, marker: str = planning
 
 
 def dictionary_changes(
-    spark: SparkSession, data_dir: str, depth: int = CRAWL_DEPTH, site: Site = DEFAULT_SITE
+    spark: SparkSession,
+    data_dir: str,
+    depth: int = CRAWL_DEPTH,
+    site: Site = DEFAULT_SITE,
+    table_path: str | None = None,
 ) -> DataFrame:
     """Compare a fresh crawl of the folder pages with the saved dictionaries: new and vanished postcodes."""
     snapshot = Snapshot(spark, data_dir)
-    leaves = with_url_codes(LinkGraph(snapshot.read_for_parsing("browse_pages"), site).leaves(depth))
+    leaves = with_url_codes(LinkGraph(snapshot.read("browse_pages"), site).distinct_leaves(depth))
     fresh = leaves.where("reason IS NULL").select(compose_code("outward", "inward").alias("code"))
-    return planning.changed_postcodes(fresh, _entries(snapshot), snapshot.read("company_store"))
+    return planning.changed_postcodes(fresh, _entries(snapshot), current_companies(snapshot, table_path))
 
 
 def code_page_lookup(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SITE) -> DataFrame:
@@ -76,10 +81,10 @@ def code_page_lookup(spark: SparkSession, data_dir: str, site: Site = DEFAULT_SI
     return progress.look_up_pages(_entries(snapshot), snapshot.read("listing_pages"), site)
 
 
-def partly_stored_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def partly_stored_postcodes(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Find postcodes that a resumed run would skip although fewer companies are stored than advertised."""
     snapshot = Snapshot(spark, data_dir)
-    return progress.shortfalls(snapshot.read("company_store"), snapshot.read("code_visits"))
+    return progress.shortfalls(current_companies(snapshot, table_path), snapshot.read("code_visits"))
 
 
 def processed_code_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,7 +94,8 @@ def processed_code_ledger(spark: SparkSession, data_dir: str, out_dir: str | Non
     return publish(ledger, f"{output_folder(spark, out_dir)}/ledger")
 
 
-def revisit_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+def revisit_queue(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """List the postcodes worth a visit: not those known to be empty, but also the half-stored ones."""
     snapshot = Snapshot(spark, data_dir)
-    return progress.codes_to_revisit(_entries(snapshot), snapshot.read("company_store"), snapshot.read("code_visits"))
+    companies = current_companies(snapshot, table_path)
+    return progress.codes_to_revisit(_entries(snapshot), companies, snapshot.read("code_visits"))

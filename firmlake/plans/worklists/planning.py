@@ -10,7 +10,7 @@ from firmlake.functions.codes import outward_of
 from firmlake.operators.joins import join_lookup
 from firmlake.operators.windows import SplitWindow
 
-# The outward code at which an outward run resumes unless it is told otherwise.
+# Where an outward run resumes by default when called from Python. The command line defaults to all codes.
 RESUME_MARKER = "SE14"
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.directory import DEFAULT_SITE, Site
-from firmlake.functions.codes import listing_url
+from firmlake.functions.codes import area_of, listing_url
 from firmlake.operators.ranking import keep_last
 from firmlake.plans.pages.parsing import parse_pages
 from firmlake.plans.visits.log import current_counts, read_log
 from firmlake.plans.worklists.planning import companies_per_postcode, distinct_postcodes
+from firmlake.schema import ACTIVE_STATUS
 
 _PAGE_OUTCOME = """
     CASE WHEN page_id IS NULL THEN 'no_page'
@@ -78,3 +79,31 @@ def codes_to_revisit(entries: DataFrame, companies: DataFrame, visits: DataFrame
         .where("stored < coalesce(advertised, 1)")
         .selectExpr("postcode", reason, "advertised", "stored", "advertised - stored AS missing")
     )
+
+
+def area_progress(entries: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per postal area, the dictionary's pending postcodes and the stored companies, ``before`` and ``after`` loading.
+
+    Companies without a postcode, or with one that starts with no letter, count in the empty area.
+    """
+    marked = after.join(before.selectExpr("company", "true AS known"), "company", "left")
+    loaded = marked.groupBy("postcode").agg(
+        F.expr("count(*) AS companies_after"),
+        F.expr("count_if(known IS NULL) AS new_companies"),
+        F.expr(f"count_if(status = '{ACTIVE_STATUS}') AS active_companies"),
+        F.expr("sum(CAST(net_assets AS decimal(38, 0))) AS net_assets"),
+    )
+    postcodes = (
+        distinct_postcodes(entries)
+        .withColumn("listed", F.lit(True))
+        .join(before.groupBy("postcode").agg(F.expr("count(*) AS companies_before")), "postcode", "full")
+        .join(loaded, "postcode", "full")
+    )
+    counts = ("companies_before", "companies_after", "new_companies", "active_companies")
+    return postcodes.groupBy(F.coalesce(area_of("postcode"), F.lit("")).alias("area")).agg(
+        F.expr("count(listed) AS postcodes"),
+        F.expr("count_if(listed AND companies_before IS NULL) AS pending_before"),
+        F.expr("count_if(listed AND companies_after IS NULL) AS pending_after"),
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
+        F.expr("sum(net_assets) AS net_assets"),
+    )

@@ -17,11 +17,8 @@ _AT_START = {
 _UNLESS_SET = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams remember every key, however old, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This is also the smallest split. Half a megabyte of compressed pages is already a second of parsing.
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 # Compressed Parquet grows about fivefold in a shuffle, so this much input makes a partition of some 300 MB.

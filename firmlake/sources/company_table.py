@@ -1,15 +1,23 @@
 """The keyed company table that the loads keep."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmlake.operators.merge import upsert
+from firmlake.operators.ranking import keep_first
 from firmlake.schema import COMPANY_SCHEMA
 from firmlake.sources.files import glob
+from firmlake.sources.merging import MergingTable
 from firmlake.sources.snapshot import Snapshot
 from firmlake.sources.tables import VersionedTable
 
+# Where a streamed record was read. It keeps this, so that a late page cannot overwrite a newer record.
+STREAM_ORDER = ("fetched_at", "page_id", "row_no")
+_STREAM_COLUMNS = "fetched_at timestamp, page_id bigint, row_no int, table_version int"
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it in another type."""
@@ -51,27 +59,80 @@ def stored_companies(snapshot: Snapshot) -> DataFrame:
     return check_schema(snapshot.spark.read.parquet(snapshot.path("company_store")))
 
 
+def _newest_streamed(records: DataFrame) -> DataFrame:
+    """Per company the record that was read last; of its repeated deliveries, the first."""
+    return keep_first(records, ["company"], [*map(F.desc, STREAM_ORDER), "table_version"])
+
+
 class CompanyTable:
-    """The company table at ``path``, which starts out as the company table of the ``seed`` snapshot.
+    """The company table at ``path``, which batch loads and one stream take turns to write.
+
+    It starts out as the company table of the ``seed`` snapshot, which is only ever read, or else empty. A batch
+    load writes a whole new version. The stream only adds its records under ``stream``, each with the version that
+    it found, and readers lay those of the newest version over it. The next batch load thus absorbs them.
 
-    The seed is only ever read. If there is neither a table nor a seed, an empty table is created.
+    ``origin`` names further columns that tell where a row came from, each with the SQL for a row that lacks it.
     """
 
-    def __init__(self, path: str, seed: Snapshot) -> None:
-        self._table = VersionedTable(seed.spark, path)
-        self._seed = seed
+    def __init__(
+        self, spark: SparkSession, path: str, seed: Snapshot | None = None, origin: Mapping[str, str] | None = None
+    ) -> None:
+        self._table = VersionedTable(spark, str(path))
+        self._seed, self._origin = seed, origin or {}
+        streamed_schema = StructType([*COMPANY_SCHEMA, *StructType.fromDDL(_STREAM_COLUMNS)])
+        self._streamed = MergingTable(spark, f"{path}/stream", streamed_schema, _newest_streamed)
+
+    def exists(self) -> bool:
+        """Whether a version has been written to the end."""
+        return bool(self._table.versions())
+
+    def version(self) -> int:
+        """The number of the newest version. A table that has none yet is first written from its seed."""
+        if not self.exists():
+            self.write(self._seeded())
+        return max(self._table.versions())
+
+    def is_streamed(self) -> bool:
+        """Whether a stream has ever written to the table."""
+        return self._streamed.exists()
 
     def read(self) -> DataFrame:
-        """The companies stored now."""
-        spark, path = self._table.spark, self._table.path
-        if self._table.versions():
-            return check_schema(self._table.read())
-        if glob(spark, path, "*.parquet"):
-            raise ValueError(f"{path} holds plain Parquet files; give them as the snapshot's company_store")
-        if self._seed.has("company_store"):
-            return stored_companies(self._seed)
-        return self.write(no_companies(spark))
+        """The companies stored now, one row each."""
+        if self._seed and not self.exists() and self._seed.has("company_store"):
+            return self._shaped(self._seeded())
+        version = self.version()
+        stored = self._shaped(self._table.read(version))
+        is_recent = F.col("table_version") == version
+        if not self.is_streamed() or self._streamed.unmerged().where(is_recent).isEmpty():
+            return stored
+        recent = self._streamed.read().where(is_recent).withColumn("loaded_by", F.lit("stream"))
+        return upsert(stored, self._shaped(recent), "company")
 
     def write(self, companies: DataFrame) -> DataFrame:
         """Replace the table's content, all at once or not at all, and return it as read back."""
-        return self._table.write(check_schema(companies))
+        return self._table.write(self._shaped(companies))
+
+    def add_streamed(self, records: DataFrame, batch_id: int) -> None:
+        """Upsert a micro-batch, whose records have the columns ``STREAM_ORDER``, without rewriting the table.
+
+        A record beats any row that a batch load wrote, but never one that the stream has seen to be newer.
+        """
+        version = F.lit(self.version()).alias("table_version")
+        self._streamed.add(records.select(*COMPANY_SCHEMA.names, *STREAM_ORDER, version), batch_id)
+
+    def _seeded(self) -> DataFrame:
+        path = self._table.path
+        if glob(self._table.spark, path, "*.parquet"):
+            raise ValueError(f"{path} holds plain Parquet files; give them as the snapshot's company_store")
+        if self._seed is None:
+            raise FileNotFoundError(f"No company table at {path}")
+        return stored_companies(self._seed)
+
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        lacking = {name: F.expr(default) for name, default in self._origin.items() if name not in rows.columns}
+        return check_schema(rows.withColumns(lacking), keep=list(self._origin))
+
+
+def current_companies(snapshot: Snapshot, table_path: str | None) -> DataFrame:
+    """What a report works on: the table that the loads wrote at ``table_path``, or else the snapshot's."""
+    return CompanyTable(snapshot.spark, table_path).read() if table_path else snapshot.read("company_store")

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlake.functions.codes import area_of, compose_code
+from firmlake.functions.codes import area_folder, compose_code
 from firmlake.operators.joins import join_lookup
 from firmlake.operators.windows import SplitWindow
+from firmlake.sources.scratch import stage
 from firmlake.sources.tables import VersionedTable
 
 FILE_SCHEMA = "map<string,array<string>>"
@@ -80,20 +81,24 @@ def read_saved_files(spark: SparkSession, path: str) -> DataFrame:
 def write_saved_files(pairs: DataFrame, path: str, codes_per_file: int = CODES_PER_FILE) -> DataFrame:
     """Save distinct ``outward`` and ``inward`` pairs as indented one-object files, and read those back.
 
-    This is the form that a crawler loads. Each postal area gets one file, or as many as it takes
-    to keep them to about ``codes_per_file``.
+    This is the form that a crawler loads. Each postal area gets a folder with one file, or with as many as
+    it takes to keep them to about ``codes_per_file``. An area is divided between its outward codes; only an
+    outward code that would not fit into a file by itself is spread over several.
     """
-    placed = pairs.withColumn("area", area_of("outward"))
-    sized = join_lookup(placed, placed.groupBy("area").count(), "area")
+    sized = join_lookup(pairs, pairs.groupBy("outward").count(), "outward")
+    part = F.expr(f"pmod(xxhash64(inward), ceil(count / {codes_per_file})) AS part")
+    lists = sized.groupBy(area_folder("outward").alias("area"), "outward", "count", part).agg(
+        F.expr("sort_array(collect_list(inward)) AS inwards"), F.expr(f"count_if(count <= {codes_per_file}) AS packed")
+    )
+    lists = stage(lists, "inward-lists")
+    filled = SplitWindow(lists, ["area"], ["outward", "part"]).annotate(lists, running=["packed"])
+    file = F.expr(f"if(packed > 0, string((running_packed - 1) DIV {codes_per_file}), concat(outward, '-', part))")
     bodies = (
-        sized.withColumn("file_no", F.expr(f"pmod(xxhash64(outward, inward), ceil(count / {codes_per_file}))"))
-        .groupBy("area", "file_no", "outward")
-        .agg(F.expr("sort_array(collect_list(inward)) AS inwards"))
-        .groupBy("area", "file_no")
+        filled.groupBy("area", file)
         .agg(F.expr("map_from_entries(sort_array(collect_list((outward, inwards)))) AS codes"))
-        .select(F.to_json("codes", {"pretty": "true"}).alias("value"))
+        .select(F.to_json("codes", {"pretty": "true"}).alias("value"), "area")
     )
-    return _with_file_ids(_saved_versions(pairs.sparkSession, path).write(bodies))
+    return _with_file_ids(_saved_versions(pairs.sparkSession, path).write(bodies, partition_by="area"))
 
 
 class PostcodeDictionary:

@@ -1,4 +1,4 @@
-"""Listing files on any file system that Spark can read."""
+"""Files and folders on any file system that Spark can read."""
 
 import re
 
@@ -28,3 +28,11 @@ def full_uri(spark: SparkSession, path: str) -> str:
     """The path as Spark resolves it, with scheme and authority, for code that does not share Spark's defaults."""
     file_system, located = _locate(spark, str(path))
     return file_system.makeQualified(located).toUri().toASCIIString()
+
+
+def make_transient_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that is removed when the application ends. One that exists already is refused."""
+    file_system, path = _locate(spark, folder)
+    if file_system.exists(path) or not file_system.mkdirs(path):
+        raise FileExistsError(f"Cannot create {folder} anew")
+    file_system.deleteOnExit(path)

@@ -1,6 +1,7 @@
 """A table that micro-batches add to."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,21 +19,30 @@ class MergingTable:
 
     A micro-batch writes only its own rows, so its cost does not grow with the table. It writes them
     as the version with its number, so a replay finds them there and writes nothing.
-    Every ``compact_every`` batches the merged rows become the new base.
+    Every ``compact_every`` batches the merged rows become the new base. With ``partition_by``, a reader who
+    filters on that column opens only part of the files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, merge: Merge, compact_every: int = COMPACT_EVERY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        merge: Merge,
+        compact_every: int = COMPACT_EVERY,
+        partition_by: str | None = None,
     ) -> None:
         self._base = VersionedTable(spark, f"{path}/base", schema)
         self._batches = VersionedTable(spark, f"{path}/batches", schema)
-        self._merge = merge
-        self._compact_every = compact_every
+        self._merge, self._compact_every, self._partition_by = merge, compact_every, partition_by
 
-    def start_with(self, rows: DataFrame) -> None:
-        """Give a new table its first content; an existing table is left as it is."""
-        if not self._base.versions():
-            self._base.write(rows, number=0)
+    def exists(self) -> bool:
+        """Whether a micro-batch has been written to the end."""
+        return bool(self._base.versions() or self._batches.versions())
+
+    def _write(self, part: VersionedTable, rows: DataFrame, number: int) -> DataFrame:
+        arranged = rows.hint("rebalance", self._partition_by) if self._partition_by else rows
+        return part.write(arranged, number, self._partition_by)
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add one micro-batch's rows and return them, merged among themselves, as read back."""
@@ -42,9 +52,9 @@ class MergingTable:
             rows.write.format("noop").mode("append").save()
             written = self._batches.read(number)
         else:
-            written = self._batches.write(self._merge(rows), number)
+            written = self._write(self._batches, self._merge(rows), number)
         if number % self._compact_every == 0 and not self._base.versions(number):
-            self._base.write(self.read(), number)
+            self._write(self._base, self.read(), number)
         return written
 
     def unmerged(self) -> DataFrame:
@@ -53,6 +63,9 @@ class MergingTable:
         covered = max(bases, default=0)
         folders = [bases[covered]] if bases else []
         folders += [folder for number, folder in self._batches.versions().items() if number > covered]
+        if self._partition_by and folders:
+            # Spark discovers partitions under one root at a time.
+            return reduce(DataFrame.union, (self._batches.load([folder]) for folder in folders))
         return self._batches.load(folders)
 
     def read(self) -> DataFrame:

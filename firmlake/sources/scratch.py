@@ -6,6 +6,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.sources.files import make_transient_folder
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -34,6 +36,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/firmlake-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
+def staging_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new scratch folder that is removed when the application ends, and return an unused path within it."""
+    folder = scratch_folder(spark, purpose)
+    make_transient_folder(spark, folder)
+    return f"{folder}/rows"
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or else a new one in the shared folder."""
     return str(out_dir) if out_dir else scratch_folder(spark, "output")
@@ -45,7 +54,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     Unlike a cache, the table survives lost executors. Its readers scan only the columns they
     need, and the optimizer knows its true size.
     """
-    return stage_at(rows, scratch_folder(rows.sparkSession, purpose))
+    return stage_at(rows, staging_folder(rows.sparkSession, purpose))
 
 
 def stage_at(rows: DataFrame, folder: str) -> DataFrame:

@@ -27,19 +27,6 @@ SCHEMAS = {
     "company_store": COMPANY_SCHEMA,
 }
 
-# With no more splits than this, one task has a third of the rows anyway, so no key can make things worse.
-_FEW_SPLITS = 3
-
-
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal a scan of very few splits out to every core by its first column, ahead of costly per-row work.
-
-    Any larger scan is returned as it is and never shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = rows.rdd.getNumPartitions() <= _FEW_SPLITS < cores
-    return rows.repartition(cores, rows.columns[0]) if is_small else rows
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -60,10 +47,6 @@ class Snapshot:
         """The table under its declared schema."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def read_for_parsing(self, table: str) -> DataFrame:
-        """The table in enough partitions to keep every core busy."""
-        return use_all_cores(self.read(table))
-
     def stream(self, table: str, bytes_per_batch: int) -> DataFrame:
         """The table's files as they arrive, about ``bytes_per_batch`` at a time."""
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)

@@ -68,8 +68,3 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
 def set_aside(rows: DataFrame, path: str) -> None:
     """Publish the few rows that a filter leaves of a large scan in full-sized files, not in one per split."""
     publish(rows.hint("rebalance"), path)
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current version of a Parquet table that a job wrote."""
-    return VersionedTable(spark, path).read()

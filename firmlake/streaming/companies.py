@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from firmlake.concurrency import meanwhile
 from firmlake.functions.cells import is_filled
@@ -13,73 +12,92 @@ from firmlake.operators.windows import SplitWindow
 from firmlake.plans.pages.collection import parsed_pages
 from firmlake.plans.pages.parsing import company_rows
 from firmlake.plans.records.formatting import checked_records, file_under_requested_code
-from firmlake.schema import COMPANY_COLUMNS, COMPANY_SCHEMA
-from firmlake.sources.company_table import conform, stored_companies
-from firmlake.sources.snapshot import use_all_cores
-from firmlake.streaming.feed import Feed, distinct_rows, first_arrivals, held
+from firmlake.sources.company_table import STREAM_ORDER, CompanyTable
+from firmlake.streaming.feed import Feed, StreamTable, distinct_rows, first_arrivals, held, unchanged
 
-# Where a record was read. Each stored row keeps this, so a late page cannot overwrite a newer record.
-_RECORD_ORDER = ("fetched_at", "page_id", "row_no")
-_ORDER_COLUMNS = "fetched_at timestamp, page_id bigint, row_no int"
+# Sightings are filed in so many folders by registration number. An existing table needs the number unchanged.
+SIGHTING_BUCKETS = 64
+
+
+def _earliest_delivery(sightings: DataFrame) -> DataFrame:
+    identity = ("reg_no", "fetched_at", "row_id", "status", "bucket")
+    return sightings.groupBy(*identity).agg(F.expr("min(batch_id) AS batch_id"))
+
+
+REJECTED_PAGES = StreamTable(
+    "rejected_pages",
+    "page_id bigint, url string, visit_id bigint, reason string, html string",
+    lambda rows: drop_copies(rows, "page_id"),
+)
+CELL_FAULTS = StreamTable(
+    "cell_faults", "page_id bigint, row_no int, column_name string, cell string, reason string", distinct_rows
+)
+COMPANIES_SEEN = StreamTable("companies_seen", "code string, company string", unchanged)
+SIGHTINGS = StreamTable(
+    "sightings",
+    "reg_no string, fetched_at timestamp, row_id bigint, status string, batch_id bigint, bucket int",
+    _earliest_delivery,
+    view=lambda rows: rows.drop("batch_id", "bucket"),
+    partition_by="bucket",
+)
+STATUS_CHANGES = StreamTable(
+    "status_changes",
+    "row_id bigint, reg_no string, old_status string, new_status string, changed_at timestamp, batch_id bigint",
+    lambda rows: keep_last(rows, ["row_id"], ["batch_id"]),
+    view=lambda rows: rows.where("old_status != new_status").drop("batch_id"),
+)
+TABLES = (REJECTED_PAGES, CELL_FAULTS, COMPANIES_SEEN, SIGHTINGS, STATUS_CHANGES)
 
 
 def _page_records(parsed: DataFrame) -> DataFrame:
     code = requested_code("url").alias("code")
     listed = parsed.where("company_count > 0").select("fetched_at", "page_id", code, "grid")
-    checked = checked_records(company_rows(listed), keep=["code", *_RECORD_ORDER])
+    checked = checked_records(company_rows(listed), keep=["code", *STREAM_ORDER])
     return file_under_requested_code(checked).drop("cells", "code")
 
 
-def ingest_pages(feed: Feed) -> DataFrame:
-    """Upsert the companies of each arriving page into ``companies``, which starts as the stored table.
+def ingest_pages(feed: Feed, pages: DataFrame, companies: CompanyTable) -> DataFrame:
+    """Upsert the companies of each of the arriving ``pages`` into the table, and return it.
 
     Each page stands alone. Unusable pages go to ``rejected_pages`` and faulty cells to ``cell_faults``.
     """
-    schema = StructType([*COMPANY_SCHEMA, *StructType.fromDDL(_ORDER_COLUMNS)])
-    companies = feed.table("companies", schema, lambda rows: keep_last(rows, ["company"], _RECORD_ORDER))
-    rejected_pages = feed.table(
-        "rejected_pages",
-        "page_id bigint, url string, visit_id bigint, reason string, html string",
-        lambda rows: drop_copies(rows, "page_id"),
-    )
-    cell_faults = feed.table(
-        "cell_faults", "page_id bigint, row_no int, column_name string, cell string, reason string", distinct_rows
-    )
+    if companies.is_streamed() and not feed.has_started():
+        raise FileNotFoundError("A stream has written to this company table; resume it from its own checkpoint")
 
-    def handle(pages: DataFrame, batch_id: int) -> None:
-        with held(parsed_pages(use_all_cores(pages))) as parsed, held(_page_records(parsed)) as records:
-            companies.add(records.where("company IS NOT NULL").drop("faults"), batch_id)
+    def handle(arrived: DataFrame, batch_id: int) -> None:
+        with held(parsed_pages(arrived)) as parsed, held(_page_records(parsed)) as records:
+            companies.add_streamed(records.where("company IS NOT NULL"), batch_id)
             unusable = parsed.where("reason IS NOT NULL").select("page_id", "url", "visit_id", "reason", "html")
-            with meanwhile(feed.spark, lambda: rejected_pages.add(unusable, batch_id)):
-                cell_faults.add(records.selectExpr("page_id", "row_no", "inline(faults)"), batch_id)
+            with meanwhile(feed.spark, lambda: feed.sink(REJECTED_PAGES).add(unusable, batch_id)):
+                feed.sink(CELL_FAULTS).add(records.selectExpr("page_id", "row_no", "inline(faults)"), batch_id)
 
-    companies.start_with(conform(stored_companies(feed.snapshot), schema))
-    feed.run(feed.stream("listing_pages"), handle)
-    return companies.read().selectExpr(*COMPANY_COLUMNS)
+    feed.run(pages, handle)
+    return companies.read()
 
 
 def pass_on_companies(feed: Feed) -> DataFrame:
     """Append each pair of code and company cell to ``companies_seen`` when it first arrives."""
-    seen = feed.table("companies_seen", "code string, company string", merge=lambda rows: rows)
     rows = feed.stream("listing_rows").where(is_filled("company"))
-    feed.run(first_arrivals(rows.selectExpr("upper(code) AS code", "company")), seen.add)
-    return seen.read()
+    feed.run(first_arrivals(rows.selectExpr("upper(code) AS code", "company")), feed.sink(COMPANIES_SEEN).add)
+    return feed.read(COMPANIES_SEEN)
 
 
-def _earliest_delivery(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("reg_no", "fetched_at", "row_id", "status").agg(F.expr("min(batch_id) AS batch_id"))
+def _histories_of(arrived: DataFrame, history: DataFrame) -> DataFrame:
+    """All sightings of the companies that have just been seen; only their buckets are read."""
+    buckets = [row.bucket for row in arrived.select("bucket").distinct().collect()]
+    nearby = history.where(F.col("bucket").isin(buckets))
+    return _earliest_delivery(join_lookup(nearby, arrived.select("reg_no").distinct(), "reg_no", "left_semi"))
 
 
-def _revised_transitions(history: DataFrame, arrived: DataFrame, batch_id: int) -> DataFrame:
+def _revised_transitions(touched: DataFrame, batch_id: int) -> DataFrame:
     """The status before and after at each sighting that this micro-batch affects.
 
     A new sighting affects itself and the one after it in time. That one is written even if it is
     no longer a change, which withdraws what was reported for it.
     """
-    touched = join_lookup(history, arrived.select("reg_no").distinct(), "reg_no", "left_semi")
-    in_time = SplitWindow(history, ["reg_no"], ["fetched_at", "row_id"])
     return (
-        in_time.annotate(_earliest_delivery(touched), previous=["status", "batch_id"])
+        SplitWindow(touched, ["reg_no"], ["fetched_at", "row_id"])
+        .annotate(touched, previous=["status", "batch_id"])
         .where(f"if(batch_id = {batch_id}, status != previous_status, previous_batch_id = {batch_id})")
         .selectExpr(
             "row_id",
@@ -98,21 +116,14 @@ def track_status_changes(feed: Feed) -> DataFrame:
     A late row can fall between any two sightings, so all of them are kept. They lie in the table
     ``sightings`` and not in per-company state, which one much-listed company would overflow.
     """
-    sightings = feed.table(
-        "sightings",
-        "reg_no string, fetched_at timestamp, row_id bigint, status string, batch_id bigint",
-        _earliest_delivery,
-    )
-    transitions = feed.table(
-        "status_changes",
-        "row_id bigint, reg_no string, old_status string, new_status string, changed_at timestamp, batch_id bigint",
-        lambda rows: keep_last(rows, ["row_id"], ["batch_id"]),
-    )
+    sightings = feed.sink(SIGHTINGS)
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         arrived = sightings.add(rows.selectExpr("*", f"bigint({batch_id}) AS batch_id"), batch_id)
-        transitions.add(_revised_transitions(sightings.unmerged(), arrived, batch_id), batch_id)
+        with held(_histories_of(arrived, sightings.unmerged())) as touched:
+            feed.sink(STATUS_CHANGES).add(_revised_transitions(touched, batch_id), batch_id)
 
     rows = feed.stream("listing_rows").where(is_filled("reg_no") & is_filled("status"))
-    feed.run(rows.select("reg_no", "fetched_at", "row_id", "status"), handle)
-    return transitions.read().where("old_status != new_status").drop("batch_id")
+    bucket = f"int(pmod(xxhash64(reg_no), {SIGHTING_BUCKETS})) AS bucket"
+    feed.run(rows.selectExpr("reg_no", "fetched_at", "row_id", "status", bucket), handle)
+    return feed.read(STATUS_CHANGES)

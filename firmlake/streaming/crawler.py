@@ -11,7 +11,7 @@ from firmlake.operators.joins import join_lookup
 from firmlake.plans.crawl.urls import with_url_codes
 from firmlake.plans.visits.log import read_log
 from firmlake.sources.scratch import stage
-from firmlake.streaming.feed import Feed, distinct_rows, first_arrivals, summing
+from firmlake.streaming.feed import Feed, StreamTable, distinct_rows, first_arrivals, summing
 
 SECONDS_PER_HOUR = 3600
 
@@ -21,6 +21,79 @@ LATE_AFTER_SECONDS = 3600
 # A worker's session ends when it makes no visit for longer than this.
 SESSION_GAP_SECONDS = 1800
 
+_VISIT = "struct<started_at timestamp, visit_id bigint, code string>"
+
+
+def _fuse(stretches: DataFrame, group: str) -> DataFrame:
+    """One stretch for all of a worker's stretches with the same value in ``group``."""
+    fused = stretches.groupBy("worker_id", "gap_seconds", group).agg(
+        F.expr("min(first_visit) AS first_visit"),
+        F.expr("max(last_visit) AS last_visit"),
+        F.expr("sum(visits) AS visits"),
+        F.expr("sum(failed_visits) AS failed_visits"),
+    )
+    return fused.drop(group)
+
+
+def merge_sessions(stretches: DataFrame) -> DataFrame:
+    """Join each worker's stretches of visits into sessions wherever they are at most their ``gap_seconds`` apart.
+
+    Stretches that start in the same gap-long slot of time always share a session, so they are fused
+    before the shuffle. The window then sees one row per slot, however busy the worker is.
+    """
+    gap = F.col("gap_seconds")
+    slots = _fuse(stretches.withColumn("slot", time_slot("first_visit.started_at", gap)), "slot")
+    in_time = Window.partitionBy("worker_id").orderBy("first_visit.started_at")
+    busy_until = F.max("last_visit.started_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_visit.started_at") - F.unix_micros(busy_until)
+    marked = slots.withColumn("is_break", pause > gap * MICROS_PER_SECOND)
+    return _fuse(marked.withColumn("session", F.count_if("is_break").over(in_time)), "session")
+
+
+def _merge_findings(findings: DataFrame) -> DataFrame:
+    return findings.groupBy("postcode").agg(
+        F.expr("min(first_found_at) AS first_found_at"), F.expr("sum(sightings) AS sightings")
+    )
+
+
+PROGRESS = StreamTable(
+    "progress",
+    "visit_id bigint, log_lines bigint, advertised bigint, reads bigint, collected bigint",
+    summing("visit_id", "log_lines", "advertised", "reads", "collected"),
+    view=lambda rows: rows.selectExpr(
+        "visit_id",
+        "log_lines > 0 AS logged",
+        "advertised",
+        "reads",
+        "collected",
+        "advertised <=> collected AS complete",
+    ),
+)
+HOURS = StreamTable(
+    "hours",
+    "hour_start timestamp, pages bigint, failed_pages bigint, late_pages bigint, html_chars bigint",
+    summing("hour_start", "pages", "failed_pages", "late_pages", "html_chars"),
+    view=lambda rows: rows.selectExpr("*", "failed_pages / pages AS failure_rate"),
+)
+SESSIONS = StreamTable(
+    "sessions",
+    f"worker_id bigint, gap_seconds bigint, first_visit {_VISIT}, last_visit {_VISIT},"
+    " visits bigint, failed_visits bigint",
+    merge_sessions,
+    view=lambda rows: rows.selectExpr(
+        "worker_id",
+        "first_visit.started_at AS session_start",
+        "last_visit.started_at AS session_end",
+        "first_visit.code AS first_code",
+        "last_visit.code AS last_code",
+        "visits",
+        "failed_visits",
+    ),
+)
+QUEUE = StreamTable("queue", "postcode string, first_found_at timestamp, sightings bigint", _merge_findings)
+MALFORMED_URLS = StreamTable("malformed_urls", "url_id bigint, found_at timestamp, url string", distinct_rows)
+TABLES = (PROGRESS, HOURS, SESSIONS, QUEUE, MALFORMED_URLS)
+
 
 def follow_visits(feed: Feed) -> DataFrame:
     """Keep ``progress``: per visit, what the log advertised and what its rows have brought so far.
@@ -32,11 +105,6 @@ def follow_visits(feed: Feed) -> DataFrame:
         "visit_id", "stack(2, 'read', string(read_no), 'company', company) AS (kind, value)"
     )
     logged = read_log(feed.stream("code_visits")).selectExpr("visit_id", "'log'", "string(advertised)")
-    progress = feed.table(
-        "progress",
-        "visit_id bigint, log_lines bigint, advertised bigint, reads bigint, collected bigint",
-        summing("visit_id", "log_lines", "advertised", "reads", "collected"),
-    )
     increments = first_arrivals(shown.union(logged)).selectExpr(
         "visit_id",
         "int(kind = 'log') AS log_lines",
@@ -44,15 +112,8 @@ def follow_visits(feed: Feed) -> DataFrame:
         "int(kind = 'read') AS reads",
         "int(kind = 'company') AS collected",
     )
-    feed.run(increments, progress.add)
-    return progress.read().selectExpr(
-        "visit_id",
-        "log_lines > 0 AS logged",
-        "advertised",
-        "reads",
-        "collected",
-        "advertised <=> collected AS complete",
-    )
+    feed.run(increments, feed.sink(PROGRESS).add)
+    return feed.read(PROGRESS)
 
 
 def watch_fetches(feed: Feed) -> DataFrame:
@@ -65,78 +126,27 @@ def watch_fetches(feed: Feed) -> DataFrame:
         (delay > LATE_AFTER_SECONDS * MICROS_PER_SECOND).cast("int").alias("late_pages"),
         F.expr("coalesce(length(html), 0) AS html_chars"),
     )
-    hours = feed.table(
-        "hours",
-        "hour_start timestamp, pages bigint, failed_pages bigint, late_pages bigint, html_chars bigint",
-        summing("hour_start", "pages", "failed_pages", "late_pages", "html_chars"),
-    )
-    feed.run(first_arrivals(pages).selectExpr("*", "1 AS pages"), hours.add)
-    return hours.read().selectExpr("*", "failed_pages / pages AS failure_rate")
-
-
-def _fuse(stretches: DataFrame, group: str) -> DataFrame:
-    """One stretch for all of a worker's stretches with the same value in ``group``."""
-    fused = stretches.groupBy("worker_id", group).agg(
-        F.expr("min(first_visit) AS first_visit"),
-        F.expr("max(last_visit) AS last_visit"),
-        F.expr("sum(visits) AS visits"),
-        F.expr("sum(failed_visits) AS failed_visits"),
-    )
-    return fused.drop(group)
-
-
-def merge_sessions(stretches: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join each worker's stretches of visits into sessions wherever they are at most a gap apart.
-
-    Stretches that start in the same gap-long slot of time always share a session, so they are fused
-    before the shuffle. The window then sees one row per slot, however busy the worker is.
-    """
-    slots = _fuse(stretches.withColumn("slot", time_slot("first_visit.started_at", gap_seconds)), "slot")
-    in_time = Window.partitionBy("worker_id").orderBy("first_visit.started_at")
-    busy_until = F.max("last_visit.started_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_micros("first_visit.started_at") - F.unix_micros(busy_until)
-    marked = slots.withColumn("is_break", pause > gap_seconds * MICROS_PER_SECOND)
-    return _fuse(marked.withColumn("session", F.count_if("is_break").over(in_time)), "session")
+    feed.run(first_arrivals(pages).selectExpr("*", "1 AS pages"), feed.sink(HOURS).add)
+    return feed.read(HOURS)
 
 
 def track_sessions(feed: Feed, gap_seconds: int) -> DataFrame:
     """Keep ``sessions``: each worker's stretches of work. A late visit may join two of them into one."""
-    visit_type = "struct<started_at timestamp, visit_id bigint, code string>"
-    sessions = feed.table(
-        "sessions",
-        f"worker_id bigint, first_visit {visit_type}, last_visit {visit_type}, visits bigint, failed_visits bigint",
-        lambda stretches: merge_sessions(stretches, gap_seconds),
-    )
     single_visits = read_log(feed.stream("code_visits")).selectExpr(
         "worker_id",
+        f"{gap_seconds}L AS gap_seconds",
         "(started_at, visit_id, code) AS first_visit",
         "(started_at, visit_id, code) AS last_visit",
         "1 AS visits",
         "int(NOT succeeded) AS failed_visits",
     )
-    feed.run(single_visits, sessions.add)
-    return sessions.read().selectExpr(
-        "worker_id",
-        "first_visit.started_at AS session_start",
-        "last_visit.started_at AS session_end",
-        "first_visit.code AS first_code",
-        "last_visit.code AS last_code",
-        "visits",
-        "failed_visits",
-    )
-
-
-def _merge_findings(findings: DataFrame) -> DataFrame:
-    return findings.groupBy("postcode").agg(
-        F.expr("min(first_found_at) AS first_found_at"), F.expr("sum(sightings) AS sightings")
-    )
+    feed.run(single_visits, feed.sink(SESSIONS).add)
+    return feed.read(SESSIONS)
 
 
-def queue_postcodes(feed: Feed) -> DataFrame:
-    """Keep ``queue``: the discovered postcodes that are not stored. Bad codes go to ``malformed_urls``."""
-    stored = stage(feed.snapshot.read("company_store").select("postcode").distinct(), "stored-postcodes")
-    queue = feed.table("queue", "postcode string, first_found_at timestamp, sightings bigint", _merge_findings)
-    malformed = feed.table("malformed_urls", "url_id bigint, found_at timestamp, url string", distinct_rows)
+def queue_postcodes(feed: Feed, companies: DataFrame) -> DataFrame:
+    """Keep ``queue``: the discovered postcodes that none of ``companies`` has. Bad codes go to ``malformed_urls``."""
+    stored = stage(companies.select("postcode").distinct(), "stored-postcodes")
 
     def handle(urls: DataFrame, batch_id: int) -> None:
         found = urls.where("reason IS NULL").select(
@@ -145,8 +155,8 @@ def queue_postcodes(feed: Feed) -> DataFrame:
             F.expr("1 AS sightings"),
         )
         bad_codes = urls.where("reason = 'bad_code'").select("url_id", "found_at", "url")
-        with meanwhile(feed.spark, lambda: malformed.add(bad_codes, batch_id)):
-            queue.add(join_lookup(_merge_findings(found), stored, "postcode", "left_anti"), batch_id)
+        with meanwhile(feed.spark, lambda: feed.sink(MALFORMED_URLS).add(bad_codes, batch_id)):
+            feed.sink(QUEUE).add(join_lookup(_merge_findings(found), stored, "postcode", "left_anti"), batch_id)
 
     feed.run(with_url_codes(feed.stream("leaf_urls")), handle)
-    return queue.read()
+    return feed.read(QUEUE)

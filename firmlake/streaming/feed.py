@@ -2,15 +2,15 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from firmlake.sources.files import glob
+from firmlake.sources.merging import Merge, MergingTable
 from firmlake.sources.scratch import output_folder
 from firmlake.sources.snapshot import Snapshot
-from firmlake.streaming.sink import Merge, MergingTable
 
 # Session settings. The first bounds a micro-batch, so that a backlog is worked off in restartable
 # steps. With the second, an interval such as "1 minute", a stream runs until it is stopped.
@@ -19,6 +19,50 @@ INTERVAL_SETTING = "spark.firmlake.stream.interval"
 
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
+# The streams remember every key, however old, so their state belongs on disk unless the session says otherwise.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The merge for rows that come only once, and the view of a table that shows them as they are."""
+    return rows
+
+
+@dataclass(frozen=True)
+class StreamTable:
+    """A table that a stream keeps: how its partial results are stored and merged, and the ``view`` that readers get."""
+
+    name: str
+    schema: str
+    merge: Merge
+    view: Callable[[DataFrame], DataFrame] = unchanged
+    partition_by: str | None = None
+
+    def at(self, spark: SparkSession, path: str) -> MergingTable:
+        """The partial results under ``path``."""
+        return MergingTable(spark, path, self.schema, self.merge, partition_by=self.partition_by)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The table as of the last finished micro-batch."""
+        return self.view(self.at(spark, path).read())
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 class Feed:
     """One streaming job's input and output. Running it again on the same ``out_dir`` resumes it."""
@@ -27,7 +71,7 @@ class Feed:
         self.spark = spark
         self.snapshot = Snapshot(spark, data_dir)
         self._out = output_folder(spark, out_dir)
-        if not glob(spark, self._out, "checkpoint/metadata") and glob(spark, self._out, "*/batches"):
+        if not self.has_started() and glob(spark, self._out, "*/batches"):
             # Batches would be numbered from 0 again, and new rows be taken for replays.
             raise FileNotFoundError(f"{self._out} holds a stream's tables but not its checkpoint")
 
@@ -36,16 +80,25 @@ class Feed:
         batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
         return self.snapshot.stream(table, int(batch_bytes))
 
-    def table(self, name: str, schema: StructType | str, merge: Merge) -> MergingTable:
-        """An output table of this job."""
-        return MergingTable(self.spark, f"{self._out}/{name}", schema, merge)
+    def has_started(self) -> bool:
+        """Whether there is saved progress to go on from."""
+        return bool(glob(self.spark, self._out, "checkpoint/metadata"))
+
+    def sink(self, table: StreamTable) -> MergingTable:
+        """An output table of this job, to add to."""
+        return table.at(self.spark, f"{self._out}/{table.name}")
+
+    def read(self, table: StreamTable) -> DataFrame:
+        """An output table of this job, as readers see it."""
+        return table.view(self.sink(table).read())
 
     def run(self, rows: DataFrame, handle: Callable[[DataFrame, int], object]) -> None:
         """Hand each micro-batch and its number to ``handle``, until all that has arrived is done."""
         interval = self.spark.conf.get(INTERVAL_SETTING, None)
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{self._out}/checkpoint")
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        query = writer.foreachBatch(handle).start()
+        with _unless_set(self.spark, _STATE_ON_DISK):
+            query = writer.foreachBatch(handle).start()
         try:
             query.awaitTermination()
         finally:

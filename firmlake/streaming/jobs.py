@@ -1,18 +1,29 @@
 """The streaming jobs.
 
 Each works off the files that have arrived and returns its table as it then stands. Run again with the
-same ``out_dir``, it goes on from its saved progress and reads only what is new.
+same ``out_dir``, it goes on from its saved progress and reads only what is new. ``read_table`` gives the
+same table at any time, also while the stream runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmlake.sources.company_table import CompanyTable, current_companies
+from firmlake.sources.scratch import output_folder
 from firmlake.streaming import companies, crawler
 from firmlake.streaming.feed import Feed
 
 
-def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the company table current as listing pages arrive: extract, clean and upsert."""
-    return companies.ingest_pages(Feed(spark, data_dir, out_dir))
+def stream_page_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_path: str | None = None
+) -> DataFrame:
+    """Keep the company table current as listing pages arrive: extract, clean and upsert.
+
+    It is the same table that the batch loads write, and either goes on from what the other stored.
+    """
+    out = output_folder(spark, out_dir)
+    feed = Feed(spark, data_dir, out)
+    table = CompanyTable(spark, table_path or f"{out}/companies", feed.snapshot)
+    return companies.ingest_pages(feed, feed.stream("listing_pages"), table)
 
 
 def stream_distinct_companies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,6 +53,9 @@ def stream_worker_sessions(
     return crawler.track_sessions(Feed(spark, data_dir, out_dir), gap_seconds)
 
 
-def stream_new_postcodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_new_postcodes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table_path: str | None = None
+) -> DataFrame:
     """Turn discovered URLs into a work queue of the postcodes that the company table lacks."""
-    return crawler.queue_postcodes(Feed(spark, data_dir, out_dir))
+    feed = Feed(spark, data_dir, out_dir)
+    return crawler.queue_postcodes(feed, current_companies(feed.snapshot, table_path))

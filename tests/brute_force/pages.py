@@ -3,7 +3,7 @@
 from collections import defaultdict
 from operator import itemgetter
 
-from firmlake.schema import HEADERS
+from firmlake.schema import DATE_COLUMNS, HEADERS, MONEY_COLUMNS, PERCENT_COLUMNS
 from tests.brute_force import cells
 from tests.brute_force.markup import element, first_table, inner_texts, tokenize
 from tests.support import Record, table_records
@@ -87,7 +87,33 @@ def load_pending(stored: list[Record], pages: list[Record], codes: set[str], **e
     return load(stored, pages, codes - {record["postcode"] for record in stored}, **extra)
 
 
-def ingest(stored: list[Record], pages: list[Record]) -> list[Record]:
+def ingest(stored: list[Record], pages: list[Record], **extra) -> list[Record]:
     in_time = sorted(pages, key=itemgetter("fetched_at", "page_id"))
     listed = [page for page in in_time if advertised(page)["has_companies"]]
-    return merge(stored, [row | {"code": code_of(page)} for page in listed for row in company_rows(page)])
+    return merge(stored, [row | {"code": code_of(page)} for page in listed for row in company_rows(page)], **extra)
+
+
+def collected_counts(pages: list[Record]) -> dict[int, int]:
+    """Per visit, its distinct company cells, or all its rows if they come from a single read."""
+    counts = {}
+    for visit in visits(pages):
+        reads = [page["read_no"] for page in visit if page["read_no"] <= 50 for _ in company_rows(page)]
+        distinct = len(collected(visit))
+        counts[visit[0]["visit_id"]] = len(reads) if distinct and len(set(reads)) == 1 else distinct
+    return counts
+
+
+def is_sound(visit: list[Record]) -> bool:
+    count = advertised(visit[0])["company_count"]
+    if not count:
+        return count == 0
+    grids = [grid(page) for page in visit if page["read_no"] <= 50]
+    required = {HEADERS[name] for name in ("company", "address", *MONEY_COLUMNS, *DATE_COLUMNS, *PERCENT_COLUMNS)}
+    if not all(grids) or required - {header for rows in grids for header in rows[0]}:
+        return False
+    for row in collected(visit):
+        record = cells.typed(row)
+        lost = {name for name in HEADERS if record[name] is None and row[name] not in (None, "", "–")} - {"address"}
+        if lost or None in (record["company"], record["postcode"]) or "  " in (record["address"] or ""):
+            return False
+    return True

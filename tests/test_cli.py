@@ -6,9 +6,9 @@ import pytest
 
 from firmlake.catalog import JOBS
 from firmlake.cli import build_parser, main
+from firmlake.reading import read_table
 from firmlake.session import shuffle_partitions_for
 from firmlake.sources.files import total_bytes
-from firmlake.sources.tables import read_table
 from tests.brute_force import pages as brute
 from tests.brute_force.crawl import Crawl
 from tests.support import assert_same_rows, table_records, tuples
@@ -30,13 +30,19 @@ def test_a_built_dictionary_feeds_a_load_into_the_table_of_the_environment(spark
     monkeypatch.setenv("DATABASE_PATH", f"{tmp_path}/table")
     common = ["--snapshot", hostile, "--output", str(tmp_path)]
     main(["build-postcode-dictionary", *common, "--depth", "2"], spark)
-    main(["load-outward-codes", *common, "--dictionary", f"{tmp_path}/dictionary", "--marker", ""], spark)
+    main(["load-outward-codes", *common, "--dictionary", f"{tmp_path}/dictionary"], spark)
 
     codes = {outward.upper() for outward in Crawl(hostile).dictionary(depth=2)}
     expected = brute.load(table_records(hostile, "company_store"), brute.listing_pages(hostile), codes)
     assert_same_rows(read_table(spark, f"{tmp_path}/table"), expected)
 
 
+def test_a_load_takes_all_codes_leniently_unless_told_otherwise():
+    command = ["load-outward-codes", "--snapshot", "in", "--output", "out"]
+    plain, resumed = (build_parser().parse_args(command + more) for more in ([], ["--marker", "SE14", "--strict"]))
+    assert (plain.marker, plain.strict, resumed.marker, resumed.strict) == (None, False, "SE14", True)
+
+
 def test_the_table_option_beats_the_environment(monkeypatch):
     monkeypatch.setenv("DATABASE_PATH", "from-environment")
     arguments = ["load-full-postcodes", "--snapshot", "in", "--output", "out", "--table", "given"]

@@ -1,5 +1,6 @@
 """The loads against a visit-by-visit version, and what they do when stopped or run again."""
 
+import re
 from collections import Counter, defaultdict
 from operator import itemgetter
 
@@ -7,11 +8,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from firmlake.catalog import JOBS
 from firmlake.plans.loads import jobs
 from firmlake.plans.records import jobs as record_jobs
+from firmlake.reading import read_table
 from firmlake.schema import COMPANY_COLUMNS, COMPANY_SCHEMA
 from firmlake.sources.company_table import SchemaMismatch
-from firmlake.sources.tables import VersionedTable, read_table
+from firmlake.sources.tables import VersionedTable
 from tests.brute_force import cells
 from tests.brute_force import pages as brute
 from tests.brute_force.crawl import Crawl
@@ -49,7 +52,7 @@ def test_full_postcode_load_and_its_reports(spark, snapshot, tmp_path):
     assert tuples(read_table(spark, f"{tmp_path}/rejected_pages").select("page_id", "reason")) == sorted(
         (page["page_id"], reason) for page in worked if (reason := brute.reject_reason(page))
     )
-    collected = Counter(row["visit_id"] for row in rows)
+    collected = brute.collected_counts(worked)
     assert tuples(read_table(spark, f"{tmp_path}/coverage").select("visit_id", "collected")) == sorted(
         {(page["visit_id"], collected[page["visit_id"]]) for page in worked}
     )
@@ -82,6 +85,75 @@ def test_rebuild_goes_on_from_the_stage_that_failed(spark, snapshot, tmp_path, m
     assert_same_rows(jobs.rebuild_directory(spark, snapshot, tmp_path), _rebuilt(snapshot))
 
 
+def _outward_codes(snapshot):
+    return {code.partition("-")[0] for code in _postcodes(snapshot)}
+
+
+def test_a_strict_load_ignores_failed_visits(spark, snapshot, tmp_path):
+    stored, pages = _inputs(snapshot)
+    sound = [page for visit in brute.visits(pages) if brute.is_sound(visit) for page in visit]
+    rows = sorted(brute.collected(sound), key=itemgetter("visited_at", "page_id", "row_no"))
+    table = {company["company"]: company | {"visit_id": None} for company in stored}
+
+    def load(codes):
+        for row in (row for row in rows if row["code"] in codes):
+            table.update((record["company"], record) for record in brute.merge([], [row], visit_id=row["visit_id"]))
+
+    load(_outward_codes(snapshot))
+    load(_postcodes(snapshot) - {company["postcode"] for company in table.values()})
+    assert_same_rows(jobs.strict_page_load(spark, snapshot, tmp_path), list(table.values()))
+
+    worked = [visit for visit in brute.visits(pages) if brute.code_of(visit[0]) in _outward_codes(snapshot)]
+    failed = [visit for visit in worked if not brute.is_sound(visit)]
+    logged = read_table(spark, f"{tmp_path}/outward/failed_visits").select("visit_id", "code")
+    assert failed and tuples(logged) == sorted((visit[0]["visit_id"], brute.code_of(visit[0])) for visit in failed)
+    quarantined = read_table(spark, f"{tmp_path}/outward/failed_records")
+    assert quarantined.count() == sum(map(len, map(brute.collected, failed)))
+
+
+def test_loads_and_the_stream_take_turns_on_one_table_and_survive_a_stop(spark, snapshot, tmp_path, monkeypatch):
+    stored, pages = _inputs(snapshot)
+    early, late = ([page for page in pages if (page["loaded_at"] < jobs.HANDOVER) == side] for side in (True, False))
+    table = [company | {"loaded_by": "store"} for company in stored]
+    table = brute.load(table, early, _outward_codes(snapshot), loaded_by="outward")
+    table = brute.ingest(table, late, loaded_by="stream")
+
+    def fail(*_):
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(jobs.planning, "pending_codes", fail)
+        jobs.ingest_into_one_table(spark, snapshot, tmp_path)
+    plain = [{name: company[name] for name in COMPANY_COLUMNS} for company in table]
+    assert_same_rows(read_table(spark, f"{tmp_path}/companies").select(*COMPANY_COLUMNS), plain)
+
+    expected = brute.load_pending(table, pages, _postcodes(snapshot), loaded_by="full")
+    for _ in range(2):
+        assert_same_rows(jobs.ingest_into_one_table(spark, snapshot, tmp_path), expected)
+
+
+def test_reports_and_work_lists_read_the_table_that_the_loads_wrote(spark, snapshot, tmp_path):
+    (before, pages), postcodes = _inputs(snapshot), _postcodes(snapshot)
+    after = brute.load_pending(brute.load(before, pages, _outward_codes(snapshot)), pages, postcodes)
+    known, areas = {company["company"] for company in before}, defaultdict(lambda: ([], [], []))
+    for side, rows in enumerate(([{"postcode": code} for code in postcodes], before, after)):
+        for row in rows:
+            areas[re.match("[A-Z]*", (row["postcode"] or "").upper())[0]][side].append(row)
+    expected = []
+    for area, (listed, old, new) in sorted(areas.items()):
+        codes, *stored = ({row["postcode"] for row in rows} for rows in (listed, old, new))
+        amounts = [row["net_assets"] for row in new if row["net_assets"] is not None]
+        added, active = sum(row["company"] not in known for row in new), sum(row["status"] == "Active" for row in new)
+        counts = (len(codes), *(len(codes - done) for done in stored), len(old), len(new), added, active)
+        expected.append((area, *counts, sum(amounts) if amounts else None))
+
+    assert tuples(jobs.load_and_report_progress(spark, snapshot, tmp_path)) == expected
+    written = {"table_path": f"{tmp_path}/companies"}
+    assert tuples(jobs.report_area_progress(spark, snapshot, **written)) == expected
+    pending = JOBS["pending_postcodes"](spark, snapshot, **written).selectExpr("upper(code)").distinct()
+    assert pending.count() == sum(line[3] for line in expected)
+
+
 @pytest.mark.parametrize("job", [jobs.load_outward_codes, jobs.upsert_company_store])
 def test_loading_again_changes_nothing(spark, hostile, tmp_path, job):
     first = records(job(spark, hostile, tmp_path))

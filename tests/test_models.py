@@ -7,14 +7,17 @@ from statistics import fmean, median
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 
 from firmlake.plans.models import jobs
 from firmlake.plans.models.linkage import candidate_pairs
+from firmlake.plans.models.training import tree_features
+from firmlake.reading import read_table
 from firmlake.schema import HEADERS
 from firmlake.sources.snapshot import Snapshot
-from firmlake.sources.tables import read_table
 from tests.brute_force import pages as brute
-from tests.support import records, table_records, tuples, write_tables
+from tests.support import frame, records, table_records, tuples, write_tables
 
 # Each supervised job with its label, its output and a label to put in place of the held-out ones.
 SUPERVISED = [
@@ -161,6 +164,43 @@ def test_a_nominees_crowd_is_searched_without_forming_all_pairs(spark, tmp_path)
     assert tuples(links) == [(n, name) for n, (name, _, _) in enumerate(shells)]
 
 
+def test_a_trained_model_links_sisters_to_themselves_in_families_of_any_size(spark, sample, tmp_path):
+    rows, stored, expected = table_records(sample, "listing_rows"), table_records(sample, "company_store"), []
+    for size in (2, 32, 33, 1000):
+        shared = dict(directors=f"Nominee {size}", sic_code="10890")
+        names = [f"Zebra{size} Fine Foods Ltd", *(f"Aaa{size}x{n} Ltd" for n in range(1, size))]
+        place = dict(address=f"{size} High St", postcode="ZZ1-1ZZ", incorporation=date(2020, 1, 1))
+        stored += [dict(company=name, reg_no=f"Z{size}-{n}", **shared, **place) for n, name in enumerate(names)]
+        for name, listed_as in [(names[0], names[0]), (names[-1], names[-1]), (names[0], f"Zebra{size} Foods UK Ltd")]:
+            expected.append((-1 - len(expected), name))
+            cells = dict(company=f"{listed_as}  {size} High St", address="Town, ZZ1 1ZZ", incorporation="1 Jan 2020")
+            rows.append(dict(row_id=expected[-1][0], **cells, **shared))
+    snapshot = write_tables(tmp_path / "in", listing_rows=rows, company_store=stored)
+    links = jobs.link_company_records(spark, snapshot, tmp_path).where("row_id < 0")
+    assert tuples(links.select("row_id", "matched_company")) == sorted(expected)
+
+    (saved,) = tmp_path.glob("models/*/pipeline")
+    agreeing, disagreeing = PipelineModel.load(str(saved)).stages[0].coefficients.toArray().reshape(-1, 2).T
+    assert (agreeing > 0).all() and (disagreeing <= 0).all()
+
+
+def test_an_industry_is_learned_from_any_number_of_rare_words(spark, tmp_path):
+    companies = [
+        {"company": f"W{word} Trading{mark} Ltd", "reg_no": f"{word}{digit}", "sic_code": str(word % 7)}
+        for word in range(60_000)
+        for mark, digit in (("", 9), (",", 0))
+    ]
+    jobs.industry_from_name(spark, write_tables(tmp_path / "in", company_store=companies), tmp_path)
+    assert _quality(spark, tmp_path)["accuracy"] == 1
+
+
+def test_no_figure_is_too_large_to_be_told_from_an_absent_one(spark):
+    values = [None, math.nan, -math.inf, -1e300, -1e6, 0.0, 1e6, 1e300, math.inf]
+    rows = frame(spark, "n int, value double", enumerate(values))
+    features = [feature for _, feature in tuples(rows.select("n", vector_to_array(tree_features(["value"]))[0]))]
+    assert features[0] == features[1] and features[1:] == sorted(set(features))
+
+
 def test_odd_rows_each_get_exactly_one_answer(spark, hostile):
     served = {header for page in brute.listing_pages(hostile) for row in brute.grid(page)[:1] for header in row}
     suggested = jobs.learn_header_mapping(spark, hostile).select("header")

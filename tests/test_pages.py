@@ -1,10 +1,11 @@
 """The listing-page jobs against a tag-by-tag reading of the same pages."""
 
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 from firmlake.plans.pages import jobs
+from firmlake.reading import read_table
 from firmlake.schema import HEADERS
-from firmlake.sources.tables import read_table
 from tests.brute_force import pages as brute
 from tests.brute_force.markup import first_table
 from tests.support import assert_same_rows, tuples
@@ -91,9 +92,12 @@ def test_a_visit_is_collected_around_its_unusable_pages(spark, snapshot, tmp_pat
 
 def test_coverage_counts_each_visits_collected_rows(spark, snapshot):
     pages = brute.listing_pages(snapshot)
-    collected = Counter(row["visit_id"] for row in brute.collected(pages))
-    expected = sorted(
-        (page["visit_id"], brute.code_of(page), brute.advertised(page)["company_count"], collected[page["visit_id"]])
-        for page, *_ in brute.visits(pages)
-    )
-    assert tuples(jobs.page_visit_coverage(spark, snapshot).drop("coverage_pct", "outcome")) == expected
+    expected = []
+    for visit in brute.visits(pages):
+        ((visit_id, found),) = brute.collected_counts(visit).items()
+        count = brute.advertised(visit[0])["company_count"]
+        outcome = {None: "no_count", 0: "empty"}.get(count) or ("short" if found < count else "over")
+        percent = float(round(Fraction(100 * found, count), 2)) if count else None
+        verdict = "complete" if count and found == count else outcome
+        expected.append((visit_id, brute.code_of(visit[0]), count, found, percent, verdict))
+    assert tuples(jobs.page_visit_coverage(spark, snapshot)) == sorted(expected)

@@ -1,14 +1,14 @@
-"""What the physical plans must look like when the input is too large to broadcast or to deal out."""
+"""What the physical plans must look like when the input is too large to broadcast."""
 
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from firmlake.catalog import JOBS
 from firmlake.operators.merge import upsert
-from firmlake.plans.pages.collection import pages_of_codes
 from firmlake.sources.snapshot import Snapshot
-from tests.support import frame, settings
+from tests.support import settings
 
 PAGE_JOBS = [
     "folder_links",
@@ -24,9 +24,7 @@ PAGE_JOBS = [
 
 
 @pytest.fixture
-def explain(spark, capsys, monkeypatch):
-    monkeypatch.setattr("firmlake.sources.snapshot._FEW_SPLITS", 0)
-
+def explain(spark, capsys):
     def plan_of(rows):
         capsys.readouterr()
         rows.explain("formatted")
@@ -53,9 +51,23 @@ def test_html_is_read_once_parsed_once_and_never_shuffled(spark, hostile, explai
     assert "Python" not in plan
 
 
-def test_a_short_work_list_filters_the_pages_where_they_lie(spark, hostile, explain):
-    pages = pages_of_codes(Snapshot(spark, hostile).read("listing_pages"), frame(spark, "code string", [("AB1",)]))
-    assert _shuffled_columns(explain(pages)) == set()
+@pytest.mark.parametrize("name", ["load_outward_codes", "resume_full_postcode_load", "strict_page_load"])
+def test_without_broadcasts_a_load_shuffles_only_the_html_that_it_quarantines(spark, hostile, monkeypatch, name):
+    plans = {}
+
+    def recording(write):
+        def record(writer, path, **options):
+            plans[path] = spark._jvm.PythonSQLUtils.explainString(writer._df._jdf.queryExecution(), "formatted")
+            write(writer, path, **options)
+
+        return record
+
+    for method in ("save", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "100"}):
+        JOBS[name](spark, hostile)
+    moving_html = {path.split("/")[-2] for path, plan in plans.items() if "html" in _shuffled_columns(plan)}
+    assert moving_html == {"rejected_pages"}
 
 
 def test_a_small_batch_does_not_shuffle_the_table(spark, hostile, explain):

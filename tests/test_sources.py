@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from firmlake.concurrency import meanwhile
+from firmlake.reading import read_table
 from firmlake.sources.company_table import CompanyTable, conform
 from firmlake.sources.dictionary import (
     PostcodeDictionary,
@@ -16,9 +17,10 @@ from firmlake.sources.dictionary import (
     read_saved_files,
     write_saved_files,
 )
+from firmlake.sources.files import make_transient_folder
 from firmlake.sources.scratch import shared_folder, stage
-from firmlake.sources.snapshot import Snapshot, use_all_cores
-from firmlake.sources.tables import VersionedTable, publish, read_table
+from firmlake.sources.snapshot import Snapshot
+from firmlake.sources.tables import VersionedTable, publish
 from tests.support import frame, records, tuples
 
 
@@ -48,7 +50,7 @@ def test_files_without_a_success_marker_are_never_read(spark, tmp_path):
 
 def test_a_plain_parquet_folder_is_not_taken_for_an_empty_company_table(spark, hostile):
     with pytest.raises(ValueError, match="plain Parquet"):
-        CompanyTable(f"{hostile}/company_store.parquet", seed=Snapshot(spark, hostile)).read()
+        CompanyTable(spark, f"{hostile}/company_store.parquet", seed=Snapshot(spark, hostile)).read()
 
 
 def test_conforming_goes_by_name_and_nulls_what_does_not_fit(spark):
@@ -75,13 +77,20 @@ def test_a_folder_without_a_dictionary_is_not_taken_for_an_empty_one(spark, tmp_
 def test_saved_files_are_plain_json_objects_of_bounded_size(spark, tmp_path):
     pairs = spark.range(1000).selectExpr("if(id < 10, 'a1', concat('hot', id % 2)) AS outward", "string(id) AS inward")
     write_saved_files(pairs, str(tmp_path), codes_per_file=200)
-    files = [json.loads(file.read_text()) for file in tmp_path.glob("v*/part-*")]
+    files = [json.loads(file.read_text()) for file in tmp_path.glob("v*/area=*/part-*")]
     listed = [[(outward, inward) for outward in file for inward in file[outward]] for file in files]
     assert sorted(pair for file in listed for pair in file) == tuples(pairs)
     assert max(map(len, listed)) < 300
     assert tuples(file_entries(read_saved_files(spark, str(tmp_path))).select("outward", "inward")) == tuples(pairs)
 
 
+def test_a_large_area_is_divided_between_its_outward_codes(spark, tmp_path):
+    pairs = spark.range(1000).selectExpr("concat('ab', id % 20) AS outward", "string(id) AS inward")
+    write_saved_files(pairs, str(tmp_path), codes_per_file=200)
+    files = [json.loads(file.read_text()) for file in tmp_path.glob("v*/area=AB/part-*")]
+    assert [len(file) for file in files] == [4] * 5
+
+
 def test_a_crowded_outward_code_is_written_in_parts_and_read_back_whole(spark, tmp_path):
     entries = spark.range(3000).selectExpr("if(id % 10 = 0, 'a1', 'hot') AS outward", "string(id) AS inward", "id")
     dictionary = PostcodeDictionary(spark, str(tmp_path))
@@ -102,11 +111,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_only_a_scan_of_few_splits_is_dealt_out(spark):
-    many_splits = spark.range(100, numPartitions=64)
-    assert use_all_cores(many_splits) is many_splits
-    dealt_out = use_all_cores(spark.range(100, numPartitions=1))
-    assert dealt_out.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_a_folder_that_exists_is_never_marked_for_removal(spark, tmp_path):
+    with pytest.raises(FileExistsError):
+        make_transient_folder(spark, str(tmp_path))
 
 
 def test_a_failed_side_output_fails_the_job(spark):
