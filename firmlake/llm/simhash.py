@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 from firmlake.functions.basics import ColumnOrName, as_column
 from firmlake.llm.bitslices import BITS, bit_columns, close_pairs
 from firmlake.operators.graph import connected_components
-from firmlake.operators.joins import join_lookup
+from firmlake.operators.joins import Lookup, join_lookup
 from firmlake.operators.ranking import keep_first
 from firmlake.sources.scratch import stage
 
@@ -149,5 +149,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     identity = F.expr("(doc_id IS NULL AS anonymous, doc_id AS id, xxhash64(text) AS text_hash)").alias("identity")
     signed = stage(docs.select(identity, fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
     staying = _component_firsts(signed, "identity", radius).selectExpr("first AS identity").distinct()
-    once = keep_first(docs.select(F.struct("*").alias("doc"), identity), ["identity"], ["identity"])
-    return once.join(staying, "identity", "left_semi").select("doc.*")
+    identities = signed.groupBy("identity").count()
+    leaving = Lookup(identities.select("identity").join(staying, "identity", "left_anti"), "duplicates")
+    kept = leaving.join(docs.select(F.struct("*").alias("doc"), identity), "identity", "left_anti")
+    has_repeats = not identities.where("count > 1").isEmpty()
+    return (keep_first(kept, ["identity"], ["identity"]) if has_repeats else kept).select("doc.*")
