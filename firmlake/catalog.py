@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,17 @@ from firmlake.plans.visits import jobs as visits
 from firmlake.plans.worklists import jobs as worklists
 from firmlake.streaming import jobs as streaming
 
-# A job is a public function of one of these modules. It takes a session and a snapshot folder.
 JOB_MODULES = (crawl, worklists, pages, records, loads, visits, companies, models, streaming)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' own public functions. Each is a job: it takes a session and a snapshot folder."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*JOB_MODULES)

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import nullcontext
 from datetime import UTC, date, datetime
 from typing import Any, NamedTuple
@@ -68,11 +68,11 @@ OPTIONS = {
 }
 
 
-def _add_job(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+def _add_job(command: argparse.ArgumentParser, job: Callable[..., DataFrame], options: Mapping[str, Option]) -> None:
     command.set_defaults(job=job)
-    command.add_argument("--snapshot", required=True, help="folder with the crawl's tables")
+    command.add_argument("--snapshot", required=True, help="folder with the input tables")
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
-        option = OPTIONS[name]
+        option = options[name]
         if option.parse is bool:
             command.add_argument(option.flag, dest=name, action="store_true", help=option.help)
             continue
@@ -89,14 +89,19 @@ def _add_job(command: argparse.ArgumentParser, job: Callable[..., DataFrame]) ->
     command.add_argument("--result", help="write the returned rows as a table here, instead of printing some")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    jobs: Mapping[str, Callable[..., DataFrame]] = JOBS,
+    options: Mapping[str, Option] = OPTIONS,
+    prog: str = "firmlake",
+    description: str = "Turn directory crawls into company tables.",
+) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
-    parser = argparse.ArgumentParser(prog="firmlake", description="Turn directory crawls into company tables.")
+    parser = argparse.ArgumentParser(prog=prog, description=description)
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name.replace("_", "-"), help=description.splitlines()[0], description=description)
-        _add_job(command, job)
+    for name, job in jobs.items():
+        purpose = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name.replace("_", "-"), help=purpose.splitlines()[0], description=purpose)
+        _add_job(command, job, options)
     return parser
 
 
@@ -106,9 +111,13 @@ def _own_session(job_name: str, snapshot: str) -> SparkSession:
     return spark
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    parser: argparse.ArgumentParser | None = None,
+) -> None:
     """Run the job that the arguments name, in ``spark`` or in a session of its own."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, snapshot, result_path = options.pop("job"), options.pop("snapshot"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("firmlake").setLevel(logging.INFO)
