@@ -14,10 +14,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlake.functions.basics import let
@@ -81,8 +80,8 @@ def _softmax(logits: Column) -> Column:
     return let(let(logits, odds_against_best), normalised)
 
 
-def _catalogue_texts(licences: Sequence[Licence]) -> pa.Table:
-    """The catalogue as labelled texts: templates, which name their ``licence``, and examples to learn from.
+def _catalogue(spark: SparkSession, licences: Sequence[Licence]) -> DataFrame:
+    """The ``grams`` of labelled texts: templates, which name their ``licence``, and examples to learn from.
 
     An example's ``core`` is the part that decides its family.
     """
@@ -94,8 +93,10 @@ def _catalogue_texts(licences: Sequence[Licence]) -> pa.Table:
         # A bare id such as MIT may be an ordinary word, so it decides only together with its notice.
         rows += [(family, None, form.format(identifier), form.format(identifier)) for form in NOTICE_FORMS if names]
         rows += [(family, None, passage, passage) for passage in passages for _ in NOTICE_FORMS]
-    columns = [*map(list, zip(*rows, strict=True)), range(len(rows))]
-    return pa.table(columns, ["family", "licence", "text", "core", "n"])
+    listed = spark.range(1, numPartitions=1).select(F.posexplode(_constant(rows, "array<array<string>>")))
+    family, licence, text, core = (F.col("col")[index] for index in range(4))
+    listed = listed.select("pos", family, licence, ngrams(text), ngrams(core))
+    return stage(listed.toDF("n", "family", "licence", "grams", "core"), "licence-catalogue")
 
 
 def _bare(name: str) -> str:
@@ -138,18 +139,16 @@ class LicenceScanner:
 
         The sample has no labels, so a paragraph that holds a template is left out and the rest count as unknown.
         """
-        spark = docs.sparkSession
-        texts = spark.createDataFrame(_catalogue_texts(licences))
-        catalogue = texts.withColumns({"grams": ngrams(F.col("text")), "core": ngrams(F.col("core"))}).toArrow()
-        listed = spark.createDataFrame(catalogue)
-        templates, vocabulary = {}, sorted({gram for grams in catalogue["grams"].to_pylist() for gram in grams})
-        for row in catalogue.drop_null().to_pylist():
-            templates.setdefault(row["family"], []).append({"licence": row["licence"], "grams": row["grams"]})
+        listed, templates = _catalogue(docs.sparkSession, licences), {}
+        catalogue = listed.collect()
+        vocabulary = sorted({gram for text in catalogue for gram in text.grams})
+        for text in (text for text in catalogue if text.licence):
+            templates.setdefault(text.family, []).append({"licence": text.licence, "grams": text.grams})
         families = [UNKNOWN, *sorted(templates)]
         untrained = cls(families, [], dict.fromkeys(vocabulary, []), templates)
 
         sample = fixed_sample(docs.select("doc_id", "text"), uniform(seed, "doc_id"), sampled_paragraphs)
-        chosen = let(paragraphs("text"), lambda listed: listed[F.pmod(F.hash("doc_id"), F.size(listed))])
+        chosen = let(paragraphs("text"), lambda parts: parts[F.pmod(F.hash("doc_id"), F.size(parts))])
         ordinary = sample.select(F.xxhash64("doc_id").alias("n"), untrained._grams(chosen).alias("grams"))
         any_template = F.flatten(F.map_values(untrained._templates()))
         ordinary = stage(ordinary, "ordinary-paragraphs")
