@@ -94,7 +94,14 @@ class _Page:
             return max(marked, key=prose)
         around = [each for each in titled if body[each.end] - body[each.first] >= enough]
         around = around or [each for each in self.subtrees if each.role == MAIN and prose(each)]
-        return min(around, key=lambda each: each.end - each.first, default=None)
+        smallest = min(around, key=lambda each: each.end - each.first, default=None)
+        return smallest.parent if smallest and self._is_continued(smallest) else smallest
+
+    def _is_continued(self, part: Subtree) -> bool:
+        """Whether a section, or an element with attributes, is followed by a sibling of the same make."""
+        later = (each for each in self.subtrees if each.parent is part.parent and each.first >= part.end)
+        alike = (each for each in later if each.tag == part.tag and each.role is None)
+        return any(part.tag == "section" or part.attributes and each.attributes == part.attributes for each in alike)
 
     def keys(self, standing: list[bool]) -> list[int]:
         """Each subtree's digest as a signed number: negative if the subtree may be, or hold, part of the article."""

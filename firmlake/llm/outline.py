@@ -28,10 +28,10 @@ _ENDED_BY = {
 # The tags, ARIA roles and words of class names by which sites mark what surrounds an article.
 _FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "menu", "nav"})
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies dialog disclaimer footer masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored"
-    " subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments complementary"
+    " consent contentinfo cookie cookies dialog disclaimer foot footer gdpr login masthead menu modal nav navbar"
+    " navigation newsletter notice pager pagination popup promo related replies reply search share sharing side"
+    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 
@@ -46,6 +46,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 # Class names such as has-sidebar or tag-social describe a page; they do not mark an element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_MARKING = re.compile("class|hidden|style", re.IGNORECASE)
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 ARTICLE, MAIN, HEADER, FURNITURE, SUSPECT = "article", "main", "header", "furniture", "suspect"
@@ -78,6 +79,7 @@ class Subtree:
     """
 
     tag: str
+    attributes: str
     role: str | None
     parent: "Subtree | None"
     path: int
@@ -97,7 +99,7 @@ class Outline:
         self.texts: list[str] = []
         self.linked: list[int] = []
         self.subtrees: list[Subtree] = []
-        self._current = root = Subtree("", None, None, 0, 0)
+        self._current = root = Subtree("", "", None, None, 0, 0)
         self._open: list[tuple[str, bool]] = []
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -138,13 +140,17 @@ class Outline:
             self._end_block()
             path = xxh3_64_intdigest(tag, self._current.path)
             role = _role(tag, attributes) if attributes or tag not in _ENDED_BY else None
-            self._current = Subtree(tag, role, self._current, path, len(self.texts))
+            if role == ARTICLE and self._open_tags["article"]:
+                # An article within another is how HTML marks a comment on it.
+                role = SUSPECT
+            self._current = Subtree(tag, attributes, role, self._current, path, len(self.texts))
         elif tag in _BREAKS:
             return self._end_block()
         elif tag in _CONTENTLESS or attributes.endswith("/") and tag != "a":
             return None
         else:
-            mutes = tag in _UNREAD or tag != "a" and bool(attributes) and _role(tag, attributes) in (FURNITURE, SUSPECT)
+            is_named = _MARKING.search(attributes) is not None
+            mutes = tag in _UNREAD or is_named and _role(tag, attributes) in (FURNITURE, SUSPECT)
         self._open.append((tag, mutes))
         self._open_tags[tag] += 1
         self._muted += mutes

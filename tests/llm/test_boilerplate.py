@@ -30,6 +30,12 @@ SINGLE_PAGES = {
     "<div><div><h1>Title</h1><p>the body of the text</p></div><div><p>a remark</p></div></div>": (
         "Title\nthe body of the text"
     ),
+    "<main><section><h1>Title</h1><p>the first part</section><section><p>the second</section></main><p>after": (
+        "Title\nthe first part\nthe second"
+    ),
+    "<article><h1>Title</h1><p>body <a class=ad href=1>Buy</a></p><article><p>a remark</article></article>": (
+        "Title\nbody"
+    ),
     "<div>" * 20_000 + "deep" + "</b>" * 20_000: "deep",
     "<p>word " * 50_000: "\n".join(["word"] * 50_000),
 }
