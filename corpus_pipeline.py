@@ -6,7 +6,7 @@ All but the last return the columns of ``documents``.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmlake.llm.jobs import read, training_mixture
+from firmlake.llm.corpus import read, training_mixture
 from firmlake.llm.language import LanguageIdentifier
 from firmlake.llm.packing import LengthBuckets
 from firmlake.llm.quality import QualityRules

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from firmlake.llm.archiving import archive_pages, archived_pages
 from firmlake.llm.boilerplate import extract_main_text
+from firmlake.llm.corpus import read, training_mixture
 from firmlake.llm.language import LanguageIdentifier
 from firmlake.llm.licences import LicenceScanner
-from firmlake.llm.mixing import Mixture, cyclic_weights
 from firmlake.llm.neighbours import PermutationIndex
 from firmlake.llm.packing import LengthBuckets
 from firmlake.llm.quality import QualityRules
@@ -20,16 +20,6 @@ from firmlake.sources.scratch import output_folder
 RECORD_HEADER_BYTES = 8
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
-def training_mixture(docs: DataFrame) -> Mixture:
-    """One and a half times the corpus, with sources weighted 3, 1, 2 in turn and no document more than twice."""
-    return Mixture(docs, cyclic_weights([3, 1, 2]), total_share=1.5, max_copies=2)
-
-
 def nearest_neighbours(spark: SparkSession, data_dir: str, count: int = 20, query_every: int = 20) -> DataFrame:
     """Find the largest inner products of the embeddings whose id is a multiple of ``query_every``, among all."""
     vectors = read(spark, data_dir, "embeddings")

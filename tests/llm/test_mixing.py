@@ -6,7 +6,7 @@ from itertools import cycle
 import pytest
 from pyspark.sql import functions as F
 
-from firmlake.llm.jobs import training_mixture
+from firmlake.llm.corpus import training_mixture
 from firmlake.llm.mixing import Mixture, named_weights
 from firmlake.llm.text import uniform
 from tests.llm.corpus import documents, odd_documents, prose, split_words, with_clashing_columns

@@ -16,7 +16,7 @@ from firmlake.llm.jobs import archive_and_verify_pages
 from firmlake.llm.warc import WarcReader, read_warc
 from firmlake.llm.warc_format import DamagedArchive, gzipped_record
 from tests.llm.corpus import with_clashing_columns
-from tests.support import final_plan, frame, table_records, tuples
+from tests.support import assert_same_rows, final_plan, frame, stated_result, table_records, tuples
 
 PAGE_SCHEMA = "page_id bigint, url string, html string"
 
@@ -115,7 +115,9 @@ def test_files_are_packed_into_partitions_and_unfinished_ones_ignored(tmp_path):
 
 def test_the_sample_survives_the_round_trip(spark, data_root):
     pages = [tuple(row.values()) for row in table_records(data_root / "sf0.01", "pages")]
-    assert tuples(archive_and_verify_pages(spark, str(data_root / "sf0.01")).drop("url")) == inventory(pages)
+    found = archive_and_verify_pages(spark, str(data_root / "sf0.01"))
+    assert tuples(found.drop("url")) == inventory(pages)
+    assert_same_rows(found, stated_result(data_root / "sf0.01", "archive_and_verify_pages"))
 
 
 def test_odd_pages_survive_the_round_trip_and_spark_pushes_predicates(spark, tmp_path):
