@@ -3,15 +3,17 @@
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from itertools import product, takewhile
+from operator import itemgetter
 from string import ascii_uppercase
 
 import pytest
 
 from firmlake.plans.companies import jobs
 from firmlake.plans.visits.jobs import greedy_sort_plan
-from firmlake.schema import COMPANY_COLUMNS
-from tests.brute_force import sets
-from tests.support import table_records, tuples
+from firmlake.schema import COMPANY_COLUMNS, HEADERS, MONEY_COLUMNS
+from tests.brute_force import cells, pages, sets
+from tests.brute_force.markup import first_table
+from tests.support import stated_result, table_records, tuples
 
 MISSING = (None, "", "–")
 
@@ -45,6 +47,53 @@ def test_multi_order_sample(spark, snapshot):
     assert tuples(jobs.multi_order_sample(spark, snapshot)) == sorted(expected)
 
 
+def _offered_sorts(snapshot):
+    offers, columns = {}, {header: name for name, header in HEADERS.items()}
+    for page in sorted(pages.listing_pages(snapshot), key=itemgetter("fetched_at", "page_id")):
+        if page["read_no"] == 1 and pages.grid(page):
+            header = first_table(page["html"])[0][0]
+            linked = [cell.text for cell in header if cell.tag == "td" and "a" in [token.tag for token in cell.tokens]]
+            offers[pages.code_of(page)] = list(dict.fromkeys(columns[text] for text in linked if text in columns))
+    return offers
+
+
+def test_sampling_by_the_sorts_that_pages_offer(spark, snapshot):
+    listed = _by_postcode(snapshot, str) | _by_postcode(snapshot, lambda postcode: postcode.partition("-")[0])
+    expected = []
+    for code, columns in _offered_sorts(snapshot).items():
+        shown, companies = {}, listed.get(code, [])
+        for leg, (column, order) in enumerate([(None, None), *product(columns, ("asc", "desc"))][:50], start=1):
+            for company in _sorted_by(companies, column or "company", order == "desc")[:10]:
+                shown.setdefault(company["company"], (leg, column, order))
+        for name, place in shown.items():
+            expected.append((code, name, *place, pytest.approx(100 * len(shown) / len(companies), abs=0.005001)))
+    assert expected and tuples(jobs.sample_by_page_sorts(spark, snapshot)) == sorted(expected)
+
+
+def test_filing_history(spark, snapshot):
+    exports = sorted(table_records(snapshot, "legacy_records"), key=itemgetter("exported_at", "record_id"))
+    legacy = {record["company"]: record for export in exports if (record := cells.exported(export["body"]))}
+    legacy.pop(None, None)
+    fetched = {row["row_id"]: (row["fetched_at"], row["row_id"]) for row in table_records(snapshot, "listing_rows")}
+    filings = defaultdict(list)
+    for sighting in [
+        *sorted(legacy.values(), key=itemgetter("company")),
+        *sorted(table_records(snapshot, "company_store"), key=itemgetter("company")),
+        *sorted(stated_result(snapshot, "format_company_records"), key=lambda record: fetched[record["row_id"]]),
+    ]:
+        filings[sighting["reg_no"], sighting["accounts_last_made"]].append(sighting)
+
+    expected, series = [], defaultdict(lambda: [dict.fromkeys(MONEY_COLUMNS)])
+    for reg_no, day in sorted(key for key in filings if None not in key):
+        seen, before = filings[reg_no, day], series[reg_no][-1]
+        now = {name: next((row[name] for row in seen[::-1] if row[name] is not None), None) for name in MONEY_COLUMNS}
+        steps = [(before[name], now[name]) for name in ("net_assets", "turnover", "total_assets")]
+        growth = [pytest.approx((new - old) / abs(old)) if old and new is not None else None for old, new in steps]
+        expected.append((reg_no, day, len(series[reg_no]), len(seen), *now.values(), *growth))
+        series[reg_no].append(now)
+    assert expected and tuples(jobs.company_filing_history(spark, snapshot)) == expected
+
+
 def test_director_networks(spark, snapshot):
     seats = [
         (company["company"], name.strip(" ").upper() or None)
