@@ -38,7 +38,8 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0, captu
 
     Among equal payloads of at least ``min_revisit_bytes``, the highest ``page_id`` is the response and the
     others revisit it. A repeated row is written as often as it comes, and a page without an id is a response.
-    Only digests are shuffled to find the copies. An empty table gives a folder without archives.
+    Only digests are shuffled to find the copies. Pages of any length are stored whole, other columns are ignored,
+    and an empty table gives a folder without archives.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))

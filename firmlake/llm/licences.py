@@ -174,6 +174,7 @@ class LicenceScanner:
         the likeliest ``family`` with its ``probability``, and the ``licence`` and ``similarity`` of that family's
         closest template; it is ``confirmed`` from ``min_similarity`` on. A paragraph gives one family at most, on a
         tie the first by name. Null and empty texts have no findings, and repeated rows are each returned.
+        Texts of any length are scanned whole, other columns are ignored, and an empty table gives no rows.
         """
 
         def finding(paragraph: Column, number: Column) -> Column:

@@ -74,7 +74,8 @@ class Mixture:
 
     The result depends on the rows and the seed alone. Null is a source like any other. A document without
     words is never taken, and one without a positive, finite priority gets only its source's whole copies.
-    Repeated rows each count towards the sizes and share one fate. An empty table gives an empty mix.
+    Rows of equal rank, such as repeated ones, each count towards the sizes and share one fate. A document of any
+    length is taken whole or not at all, with its other columns whatever their names. An empty table gives no rows.
     """
 
     def __init__(

@@ -110,7 +110,8 @@ class QualityRules:
     A fence lies ``reach`` spreads beyond its quartile. A group of fewer than ``min_documents`` takes the merged
     sketches of its language, or else of the corpus. Null is a language and a source like any other. Whatever its
     group, a document fails the base rules if it is under ``MIN_WORDS`` long (so does a null or empty text) or
-    repeats itself too much. Repeated rows each count, and get the same verdict. An empty table gives no rows.
+    repeats itself too much. A value exactly on a fence passes. Repeated rows each count, and get the same verdict.
+    Texts of any length are counted whole, other columns may have any names, and an empty table gives no rows.
     """
 
     def __init__(

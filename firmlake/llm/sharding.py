@@ -75,8 +75,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     Shards differ by one row at most; with fewer rows than shards the last stay empty. A shard is numbered in
     ``segment``s of consecutive slots, so no task sorts a whole shard. These three columns replace any of the
-    same name. Null and repeated rows are placed like others. The same seed gives the same order as long as the
-    input is partitioned the same way.
+    same name. Null, very long and repeated rows are placed like others, and an empty table gives no rows. The same
+    seed gives the same order as long as the input is partitioned the same way.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
