@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.basics import ColumnOrName
 from firmlake.llm.automata import MAX_TEXT_BYTES, count_phrases, packed, suffix_automaton
+from firmlake.llm.text import likely_cut, uniform
 from firmlake.operators.joins import Lookup
 from firmlake.operators.ranking import keep_first, top_rows
 from firmlake.sources.scratch import stage
@@ -46,17 +47,20 @@ def _letters(texts: pa.Array) -> list[bytes]:
 def _reference_documents(docs: DataFrame, reference_bytes: int) -> tuple[DataFrame, int]:
     """Per language, distinct texts in an order given by their hash that fill a reference; and its length."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.selectExpr("string(lang) AS lang", "text", "xxhash64(lang, text) AS draw")
-    texts = stage(labelled.selectExpr("lang", "draw", "octet_length(text) AS bytes").distinct(), "labelled-texts")
+    labelled = labelled.selectExpr("string(lang) AS lang", "text", "xxhash64(lang, text) AS content")
+    texts = stage(labelled.selectExpr("lang", "content", "octet_length(text) AS bytes").distinct(), "labelled-texts")
     languages = texts.select("lang").distinct().count()
     length = max(min(reference_bytes, ALL_REFERENCE_BYTES // max(languages, 1)), 1)
 
-    order = [F.col("bytes") > length * _LONG_SHARE, "draw"]
-    first = top_rows(texts, ["lang"], order, REFERENCE_DOCUMENTS, "place")
+    texts = texts.withColumn("is_long", F.col("bytes") > length * _LONG_SHARE)
+    sized = Lookup(texts.groupBy("lang", "is_long").count(), "language-sizes").join(texts, ["lang", "is_long"])
+    draw = uniform(0, "content")
+    likely = sized.where(draw < likely_cut(REFERENCE_DOCUMENTS, F.col("count")))
+    first = top_rows(likely, ["lang"], ["is_long", draw], REFERENCE_DOCUMENTS, "place")
     before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("place")) - F.col("bytes")
     # Blanking shortens the texts, so a little more is chosen than fits.
-    chosen = first.withColumn("before", before).where(F.col("before") < 1.25 * length).select("draw", "place")
-    return keep_first(Lookup(chosen, "references").join(labelled, "draw"), ["lang", "place"], ["text"]), length
+    chosen = first.withColumn("before", before).where(F.col("before") < 1.25 * length).select("content", "place")
+    return keep_first(Lookup(chosen, "references").join(labelled, "content"), ["lang", "place"], ["text"]), length
 
 
 def _build_automaton(texts: pa.Table, length: int) -> pa.Table:

@@ -35,7 +35,11 @@ def uniform(seed: int, *keys: ColumnOrName) -> Column:
     return (bits + 0.5) / float(2**_DRAW_BITS)
 
 
+def likely_cut(count: int, population: int | Column) -> float | Column:
+    """A value that the lowest ``count`` of so many ``uniform`` draws all but surely stay under."""
+    return (2 * count + 100) / population
+
+
 def fixed_sample(rows: DataFrame, draw: Column, count: int) -> DataFrame:
     """The ``count`` rows with the lowest ``uniform`` draw. Few more than these leave the scan, however large."""
-    likely_cut = (2 * count + 100) / max(rows.count(), 1)
-    return rows.where(draw < likely_cut).orderBy(draw).limit(count)
+    return rows.where(draw < likely_cut(count, max(rows.count(), 1))).orderBy(draw).limit(count)
