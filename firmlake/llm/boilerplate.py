@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from firmlake.llm.batches import use_small_batches
 from firmlake.llm.outline import ARTICLE, FURNITURE, HEADER, MAIN, SUSPECT, Outline, Subtree
 from firmlake.llm.text import or_empty
 from firmlake.operators.joins import Lookup, join_lookup
@@ -185,6 +186,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
             known = (set(listed.values.to_numpy().tolist()) if listed.is_valid else set() for listed in keys)
             yield pa.array(list(map(_main_text, (html.as_py() for html in htmls), known)), kind)
 
+    use_small_batches(pages.sparkSession)
     templates = Lookup(site_templates(pages) if templates is None else templates, "templates")
     hosted = templates.join(pages.select("page_id", "url", "html", host_of("url").alias("host")), "host", "left")
     main = main_texts(F.make_valid_utf8(or_empty("html")), "template")

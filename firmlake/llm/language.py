@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from firmlake.functions.basics import ColumnOrName
 from firmlake.llm.automata import MAX_TEXT_BYTES, count_phrases, packed, suffix_automaton
+from firmlake.llm.batches import use_small_batches
 from firmlake.llm.text import likely_cut, uniform
 from firmlake.operators.joins import Lookup
 from firmlake.operators.ranking import keep_first, top_rows
@@ -99,6 +100,7 @@ class LanguageIdentifier:
         """
         if reference_bytes > MAX_TEXT_BYTES:
             raise ValueError(f"A reference holds at most {MAX_TEXT_BYTES} bytes")
+        use_small_batches(docs.sparkSession)
         texts, length = _reference_documents(docs, reference_bytes)
         built = (
             texts.select("lang", "place", F.make_valid_utf8("text").alias("text"))

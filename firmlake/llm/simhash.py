@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from firmlake.functions.basics import ColumnOrName, as_column
+from firmlake.llm.batches import use_small_batches
 from firmlake.llm.bitslices import BITS, bit_columns, close_pairs
 from firmlake.operators.graph import connected_components
 from firmlake.operators.joins import Lookup, join_lookup
@@ -120,6 +121,11 @@ def spanning_links(distinct: DataFrame, radius: int, bucket_rows: int = BUCKET_R
     return together.mapInArrow(link, "a bigint, b bigint")
 
 
+def _signed(docs: DataFrame, key: ColumnOrName, shingle_words: int) -> DataFrame:
+    use_small_batches(docs.sparkSession)
+    return stage(docs.select(key, fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
+
+
 def _component_firsts(signed: DataFrame, first: str, radius: int) -> DataFrame:
     """Per distinct fingerprint, the lowest value of the column ``first`` in its component."""
     distinct = stage(signed.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-fingerprints")
@@ -136,7 +142,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     Texts without words share the fingerprint 0 and are linked like any others. Every row is returned, repeated
     ones as often as they come. A null id stands for a component only if that has no other.
     """
-    signed = stage(docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
+    signed = _signed(docs, "doc_id", shingle_words)
     grouped = join_lookup(signed, _component_firsts(signed, "doc_id", radius), "fingerprint")
     return grouped.selectExpr("doc_id", "fingerprint", "first AS component_id")
 
@@ -147,7 +153,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     Rows that share an id are told apart by their texts, and of repeated rows one stays.
     """
     identity = F.expr("(doc_id IS NULL AS anonymous, doc_id AS id, xxhash64(text) AS text_hash)").alias("identity")
-    signed = stage(docs.select(identity, fingerprint("text", shingle_words).alias("fingerprint")), "fingerprints")
+    signed = _signed(docs, identity, shingle_words)
     staying = _component_firsts(signed, "identity", radius).selectExpr("first AS identity").distinct()
     identities = signed.groupBy("identity").count()
     leaving = Lookup(identities.select("identity").join(staying, "identity", "left_anti"), "duplicates")

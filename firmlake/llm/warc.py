@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from firmlake.llm.batches import BATCH_BYTES, use_small_batches
 from firmlake.llm.warc_format import (
     SAME_PAYLOAD,
     Block,
@@ -60,7 +61,7 @@ _COMPARISONS = {
     source.StringContains: operator.contains,
 }
 _ARCHIVE_SUFFIXES = (".warc", ".warc.gz")
-_BATCH_BYTES, _BATCH_ROWS, _FILE_BUFFER = 16 * 2**20, 4096, 2**20
+_BATCH_ROWS, _FILE_BUFFER = 4096, 2**20
 
 
 def _tested_column(condition: source.Filter) -> str | None:
@@ -132,7 +133,7 @@ class WarcReader(source.DataSourceReader):
         for row in chain.from_iterable(self._rows(store, path) for path in partition.value):
             rows.append(row)
             held_bytes += len(row.get("payload", b""))
-            if held_bytes >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
+            if held_bytes >= BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(rows, self._schema)
                 rows, held_bytes = [], 0
         if rows:
@@ -267,4 +268,5 @@ def write_warc(records: DataFrame, path: str, **options: str | int) -> None:
     payload is described but not stored. A null payload is empty, and a null URI is ``about:blank``.
     """
     register(records.sparkSession)
+    use_small_batches(records.sparkSession)
     records.write.format("warc").options(**options).mode("append").save(full_uri(records.sparkSession, path))
