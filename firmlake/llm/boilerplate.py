@@ -176,7 +176,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     ``templates`` are by default learned from the pages themselves. The text has character references decoded,
     white space within a block made one blank, and a line break between blocks; ``<br>`` also ends a block. Null,
     empty and textless HTML give the empty text. A page without a host has no template. Repeated rows are each
-    returned, and an empty table gives none.
+    returned, and an empty table gives none. Pages of any length or depth are read whole. Of equally good articles
+    on a page the first is taken, and other columns are ignored whatever their names.
     """
 
     @F.arrow_udf("text string, template_blocks int")

@@ -87,7 +87,10 @@ def _judge(texts: pa.Array, languages: list[str], automata: tuple[np.ndarray, ..
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Tells the language of whole texts, from the text alone. Predicting shuffles nothing."""
+    """Tells the language of whole texts of any length, from the text alone. Predicting shuffles nothing.
+
+    Other columns may have any names, and an empty table gives no rows.
+    """
 
     languages: list[str]
     automata: Broadcast

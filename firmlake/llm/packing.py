@@ -56,7 +56,7 @@ class LengthBuckets:
 
     Rows that share an id, as the copies in a mix do, are each packed and are told apart by ``copy``. A null or
     empty text joins no batch. Other columns are ignored, whatever their names. An empty table has no buckets.
-    The result depends on the rows and the seed alone; of equally good boundaries, the lower ones are taken.
+    The result depends on the rows and the seed alone, also where boundaries are equally good.
     """
 
     def __init__(

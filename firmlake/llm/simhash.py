@@ -140,7 +140,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
     """``doc_id``, ``fingerprint`` and ``component_id``: the lowest id that a chain of close fingerprints reaches.
 
     Texts without words share the fingerprint 0 and are linked like any others. Every row is returned, repeated
-    ones as often as they come. A null id stands for a component only if that has no other.
+    ones as often as they come. A null id stands for a component only if that has no other. Texts of any length are
+    hashed whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     signed = _signed(docs, "doc_id", shingle_words)
     grouped = join_lookup(signed, _component_firsts(signed, "doc_id", radius), "fingerprint")
