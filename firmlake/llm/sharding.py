@@ -20,7 +20,7 @@ from firmlake.functions.basics import count_up_to
 from firmlake.operators.joins import Lookup
 from firmlake.sources.scratch import stage
 
-# The driver draws one line for so many partitions together; a task then divides it among them.
+# One line of the matrix is first drawn for so many partitions together; a task then divides it among them.
 PARTITIONS_PER_BAND = 1024
 _SEGMENTS_PER_TASK = 8
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
