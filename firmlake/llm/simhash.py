@@ -129,7 +129,9 @@ def _signed(docs: DataFrame, key: ColumnOrName, shingle_words: int) -> DataFrame
 def _component_firsts(signed: DataFrame, first: str, radius: int) -> DataFrame:
     """Per distinct fingerprint, the lowest value of the column ``first`` in its component."""
     distinct = stage(signed.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-fingerprints")
-    components = connected_components(spanning_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    # Both steps run in Python; in one task they would need two workers per core.
+    links = stage(spanning_links(distinct, radius), "links")
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = stage(distinct.join(components, "fingerprint"), "linked-fingerprints")
     lowest = linked.groupBy("component").agg(F.min("first").alias("first"))
     firsts = join_lookup(linked.drop("first"), lowest, "component")
