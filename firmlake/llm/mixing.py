@@ -74,8 +74,9 @@ class Mixture:
 
     The result depends on the rows and the seed alone. Null is a source like any other. A document without
     words is never taken, and one without a positive, finite priority gets only its source's whole copies.
-    Rows of equal rank, such as repeated ones, each count towards the sizes and share one fate. A document of any
-    length is taken whole or not at all, with its other columns whatever their names. An empty table gives no rows.
+    A row without an id draws its odds by its text. Rows of equal rank, such as repeated ones, each count towards
+    the sizes, and the sample takes as many of them as it has room for, shortest first. A document of any length
+    is taken whole or not at all, with its other columns whatever their names. An empty table gives no rows.
     """
 
     def __init__(
@@ -95,22 +96,22 @@ class Mixture:
 
     def allocation(self) -> DataFrame:
         """Per document: ``doc_id``, ``size``, its source's size and target, the words ``taken`` and its ``copies``."""
-        planned = self._plan.join(self._sized, "pool").withColumn("copies", self._copies())
-        return planned.selectExpr(
+        return self._with_copies(self._sized).selectExpr(
             "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "pool.source"
         )
 
     def documents(self) -> DataFrame:
         """The mix: every document as often as it is taken, with all its columns."""
-        planned = self._plan.join(self._measured(F.struct("*").alias("doc")), "pool", "left")
-        return planned.select("doc", F.explode(F.array_repeat(F.lit(0), self._copies()))).select("doc.*")
+        planned = self._with_copies(self._measured(F.struct("*").alias("doc")))
+        return planned.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("doc.*")
 
     def _measured(self, carried: Column | str) -> DataFrame:
         rows = self._docs.select(
             carried,
             F.struct(F.col("source").alias("source")).alias("pool"),
             word_count("text").alias("size"),
-            uniform(self._seed, "doc_id").alias("draw"),
+            F.xxhash64("text").alias("content"),
+            uniform(self._seed, "doc_id", F.when(F.isnull("doc_id"), F.col("text"))).alias("draw"),
             *([] if self._priority is None else [self._priority.cast("double").alias("priority")]),
         )
         priority = F.log1p("size") if self._priority is None else F.col("priority")
@@ -125,12 +126,16 @@ class Mixture:
         return Lookup(targets.rows.join(levels, "pool", "left").fillna(0.0, ["level"]), "chances")
 
     def _with_cuts(self, chances: Lookup) -> Lookup:
-        """Add each source's highest rank taken: the ``cut`` at which the sample is nearest to its size."""
+        """Add each source's highest rank taken (``cut``), the ``room`` there, and whether ties ``contest`` that."""
         ranked = chances.join(self._sized, "pool").select("pool", "amount", "size", self._rank().alias("rank"))
         ranked = ranked.where("size > 0 AND rank IS NOT NULL")
-        ties = ranked.groupBy("pool", "amount", "rank").agg(F.sum("size").alias("size"))
+        ties = ranked.groupBy("pool", "amount", "rank").agg(
+            F.sum("size").alias("size"), F.min("size").alias("shortest"), F.count("*").alias("tied")
+        )
         summed = SplitWindow(ranked, ["pool"], ["rank"]).annotate(ties, running=["size"])
-        cuts = summed.where("running_size - size / 2 < amount").groupBy("pool").agg(F.max("rank").alias("cut"))
+        reached = summed.selectExpr("*", "amount - (running_size - size) AS room").where("shortest / 2 < room")
+        last = F.expr("max((rank AS cut, room, tied > 1 AND size > round(room) AS contest)) AS last")
+        cuts = reached.groupBy("pool").agg(last).select("pool", "last.*")
         return Lookup(join_lookup(chances.rows, cuts, "pool", "left"), "mix-plan")
 
     @staticmethod
@@ -139,6 +144,13 @@ class Mixture:
         chance, draw = F.least(F.col("level") * F.col("priority"), F.lit(1.0)), F.col("draw")
         return F.when(chance > 0, draw / (1 - draw) * F.try_divide(1 - chance, chance))
 
-    def _copies(self) -> Column:
-        is_sampled = F.coalesce(self._rank() <= F.col("cut"), F.lit(False))
-        return F.when(F.col("size") > 0, F.col("whole") + is_sampled.cast("int")).otherwise(0)
+    def _with_copies(self, measured: DataFrame) -> DataFrame:
+        """Add each row's ``copies``. Only the rows that tie at a cut are shuffled, to share out its room."""
+        rows = self._plan.join(measured, "pool", "left").withColumn("sampled", self._rank() <= F.col("cut"))
+        if not self._plan.rows.where("contest").isEmpty():
+            is_tied = (F.col("contest") & (self._rank() == F.col("cut"))).eqNullSafe(True)
+            tied = stage(rows.where(is_tied).withColumn("place", F.monotonically_increasing_id()), "tied-rows")
+            tied = SplitWindow(tied, ["pool"], ["size", "draw", "content", "place"]).annotate(tied, running=["size"])
+            tied = tied.withColumn("sampled", F.expr("running_size - size / 2 < room"))
+            rows = rows.where(~is_tied).union(tied.select(rows.columns))
+        return rows.withColumn("copies", F.expr("if(size > 0, whole + int(sampled IS TRUE), 0)"))

@@ -70,6 +70,17 @@ def test_a_source_without_weight_gives_nothing_and_the_others_stop_at_their_cap(
     assert Counter(row["doc_id"] for row in records(mixed)) == dict.fromkeys(range(0, 10, 2), 3)
 
 
+def test_large_groups_of_repeated_and_nameless_rows_still_meet_their_targets(spark):
+    rows = [(1, prose(1, 20), None, "a")] * 1200
+    rows += [(None, prose(n, 20), None, "b") for n in range(700)]
+    rows += [(2, prose(n, 20), None, "c") for n in range(800)]
+    mixture = training_mixture(with_clashing_columns(documents(spark, rows)).repartition(5))
+    allocation = records(mixture.allocation())
+    assert_meets_targets(allocation, rows)
+    planned = Counter(row["source"] for row in allocation for _ in range(row["copies"]))
+    assert Counter(row["source"] for row in records(mixture.documents())) == planned
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_documents()))
     mixture = training_mixture(docs)
