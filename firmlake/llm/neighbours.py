@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.llm.text import fixed_sample, uniform
-from firmlake.operators.ranking import top_rows
+from firmlake.operators.joins import Sieve
+from firmlake.operators.ranking import keep_first, top_rows
 from firmlake.sources.scratch import stage
 
 # Lengths within a band differ by less than a fifth. Doubles span fewer than 9,000 bands.
@@ -138,6 +139,12 @@ def _signed(vectors: DataFrame, pivots: np.ndarray, depth: int) -> DataFrame:
     return vectors.mapInArrow(sign, f"vec_id bigint, embedding {stored_type}, signature array<int>, band int")
 
 
+def _one_per_id(signed: DataFrame) -> DataFrame:
+    """Of the rows that share an id, the one with the lowest vector. Hardly any other row is shuffled."""
+    shared = Sieve(signed.groupBy("vec_id").count().where("count > 1"), "vec_id")
+    return shared.held_back(signed).union(keep_first(shared.passed(signed), ["vec_id"], ["embedding"]))
+
+
 def _sample_pivots(vectors: DataFrame, settings: IndexSettings) -> np.ndarray:
     """The distinct directions in a sample of the vectors, in the dimension that most of the sample has."""
     sample = fixed_sample(_usable(vectors), uniform(settings.seed, "vec_id"), settings.pivots).toArrow()
@@ -153,7 +160,8 @@ class PermutationIndex:
     """An index of every row of ``vectors`` (``vec_id``, ``embedding``); other columns are ignored.
 
     A row takes no part, as a query or as a neighbour, if its id or vector is null, or if the vector is zero,
-    holds a null or non-finite component, or has another dimension than most. Repeated rows count once.
+    holds a null or non-finite component, or has another dimension than most. Repeated rows count once, and an
+    id with several vectors stands for the one that is lowest, component by component.
     """
 
     def __init__(self, vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> None:
@@ -161,7 +169,7 @@ class PermutationIndex:
             raise ValueError("A query must read at least as many pivots as a vector is posted under")
         self._settings = settings
         self._pivots = _sample_pivots(vectors, settings)
-        signed = stage(_signed(vectors, self._pivots, settings.indexed_pivots), "signatures")
+        signed = _one_per_id(stage(_signed(vectors, self._pivots, settings.indexed_pivots), "signatures"))
 
         self._shard_count, bands, firsts, counts = 0, [], [], []
         for band, rows in sorted(signed.groupBy("band").count().collect()):
@@ -194,7 +202,7 @@ class PermutationIndex:
         """Every block of queries meets every shard once, and the shards' best are merged."""
         queries = stage(_signed(queries, self._pivots, settings.searched_pivots), "queries")
         blocks = max(math.ceil(queries.count() / settings.query_rows), 1)
-        queries = queries.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
+        queries = _one_per_id(queries).withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
         queries = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(self._shard_count - 1, 0)))))
         shards = self._shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         found = (

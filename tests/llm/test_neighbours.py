@@ -73,3 +73,10 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
 def test_an_empty_index_finds_nothing(spark):
     index = PermutationIndex(frame(spark, SCHEMA, []))
     assert tuples(index.search(frame(spark, SCHEMA, [(1, [1.0])]), 5)) == []
+
+
+def test_an_id_with_several_vectors_stands_for_its_lowest(spark):
+    rows = [(1, [9.0, 0.0]), (1, [1.0, 0.0]), (2, [50.0, 1.0]), (2, [2.0, 1.0]), (2, [2.0, 1.1]), (3, [3.0, 0.0])]
+    vectors = frame(spark, "vec_id bigint, embedding array<double>", rows)
+    found = PermutationIndex(vectors).search(vectors.where("vec_id = 1"), 5)
+    assert tuples(found) == [(1, 1, 3, 3.0), (1, 2, 2, 2.0)]
