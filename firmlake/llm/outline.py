@@ -1,9 +1,10 @@
 """A web page as its blocks of text and the hashed subtrees over them. Any string is a page."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
@@ -48,6 +49,8 @@ _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _MARKING = re.compile("class|hidden|style", re.IGNORECASE)
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+# Eight significant digits already name no character, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 ARTICLE, MAIN, HEADER, FURNITURE, SUSPECT = "article", "main", "header", "furniture", "suspect"
 
@@ -89,6 +92,14 @@ class Subtree:
     parts: list[str] = field(default_factory=list)
 
 
+class _Open(NamedTuple):
+    """An element whose end has not come: whether it ``mutes`` its text, and the ``block`` that it is or began in."""
+
+    tag: str
+    mutes: bool
+    block: Subtree
+
+
 class Outline:
     """The ``texts`` of a page's blocks, the ``linked`` characters in each, and the ``subtrees`` that hold any text.
 
@@ -100,8 +111,8 @@ class Outline:
         self.linked: list[int] = []
         self.subtrees: list[Subtree] = []
         self._current = root = Subtree("", "", None, None, 0, 0)
-        self._open: list[tuple[str, bool]] = []
-        self._open_tags: Counter[str] = Counter()
+        self._open: list[_Open | None] = []
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = self._muted = position = 0
         for markup in _MARKUP.finditer(html):
@@ -121,8 +132,10 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if text and not self._muted:
-            self._pieces.append(text := unescape(text))
-            self._link_chars += len(text.strip()) if self._open_tags["a"] else 0
+            if "&" in text:
+                text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) if self._depths["a"] else 0
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -140,39 +153,50 @@ class Outline:
             self._end_block()
             path = xxh3_64_intdigest(tag, self._current.path)
             role = _role(tag, attributes) if attributes or tag not in _ENDED_BY else None
-            if role == ARTICLE and self._open_tags["article"]:
+            if role == ARTICLE and self._depths["article"]:
                 # An article within another is how HTML marks a comment on it.
                 role = SUSPECT
             self._current = Subtree(tag, attributes, role, self._current, path, len(self.texts))
         elif tag in _BREAKS:
             return self._end_block()
-        elif tag in _CONTENTLESS or attributes.endswith("/") and tag != "a":
+        elif tag in _CONTENTLESS or attributes.endswith("/") and (tag != "a" or "href" not in attributes.lower()):
             return None
         else:
+            if tag == "a":
+                # Links do not nest, so one ends where the next begins.
+                self._end(tag)
             is_named = _MARKING.search(attributes) is not None
             mutes = tag in _UNREAD or is_named and _role(tag, attributes) in (FURNITURE, SUSPECT)
-        self._open.append((tag, mutes))
-        self._open_tags[tag] += 1
+        self._depths[tag].append(len(self._open))
+        self._open.append(_Open(tag, mutes, self._current))
         self._muted += mutes
         return None
 
     def _end(self, tag: str) -> None:
-        """End the innermost element of this name and all that are still open within it."""
-        if self._open_tags[tag]:
-            while self._close_innermost() != tag:
-                pass
+        """End the innermost element of this name and all that are still open within it.
+
+        As in a browser, the end of mere styling or of a link leaves open the blocks that began within it.
+        """
+        if depths := self._depths[tag]:
+            depth = depths[-1]
+            element = self._open[depth]
+            if tag in _BLOCKS or element.mutes or element.block is self._current:
+                while len(self._open) > depth:
+                    self._close_innermost()
+            else:
+                self._open[depths.pop()] = None
         elif tag == "p":
             self._end_block()
 
-    def _close_innermost(self) -> str:
-        tag, mutes = self._open.pop()
-        self._open_tags[tag] -= 1
-        self._muted -= mutes
-        if tag in _BLOCKS:
+    def _close_innermost(self) -> None:
+        if (element := self._open.pop()) is None:
+            return
+        self._depths[element.tag].pop()
+        self._muted -= element.mutes
+        if element.tag in _BLOCKS:
             self._end_block()
             closed, self._current = self._current, self._current.parent
             if closed.parts:
                 closed.end, closed.digest = len(self.texts), xxh3_64_intdigest("\n".join(closed.parts), closed.path)
                 self._current.parts.append(str(closed.digest))
                 self.subtrees.append(closed)
-        return tag

@@ -1,6 +1,7 @@
 """Main-text extraction on sites that are made up for the test, so that their articles are known."""
 
 import html
+import random
 import re
 
 from firmlake.llm.boilerplate import extract_main_text, host_of
@@ -36,6 +37,12 @@ SINGLE_PAGES = {
     "<article><h1>Title</h1><p>body <a class=ad href=1>Buy</a></p><article><p>a remark</article></article>": (
         "Title\nbody"
     ),
+    "<font><article><h1>Title</h1><p>one</font> two</p><p>three</p></article>": "Title\none two\nthree",
+    "<div><a name=top /><p>first</p><p>second</p></div>": "first\nsecond",
+    "<a href=/><img src=logo><div><a href=/news>News</a></div><div><p>first<p>second</div>": "first\nsecond",
+    "<button><div>Buy</button><p>text": "text",
+    f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};": "\ufffd A \ufffd",
+    "<b>" * 20_000 + "<div>" * 20_000 + "mis" + "</b>" * 20_000 + "nested": "misnested",
     "<div>" * 20_000 + "deep" + "</b>" * 20_000: "deep",
     "<p>word " * 50_000: "\n".join(["word"] * 50_000),
 }
@@ -53,6 +60,13 @@ def test_pages_without_a_host_are_read_by_their_markup(spark):
     assert texts(spark, [(None, page) for page in SINGLE_PAGES]) == list(SINGLE_PAGES.values())
 
 
+def test_misnested_inline_tags_change_no_article(spark):
+    chance, tags = random.Random(1), [f"<{end}{name}>" for name in ("b", "font", "span", "x-card") for end in ("", "/")]
+    parts = "<nav>|menu|</nav>|<article>|<h1>|Title|</h1>|<p>|one| two|<p>|three|</article>|<p>|after".split("|")
+    pages = ["".join("".join(chance.choices(tags, k=2)) + part for part in parts) for _ in range(500)]
+    assert set(texts(spark, [(None, page) for page in pages])) == {"Title\none two\nthree"}
+
+
 def test_an_unmarked_template_is_found_by_counting_and_only_on_its_own_host(spark):
     def page(n: int) -> str:
         quote = "<p>A line that some articles share.</p>" * (n % 4 == 0)
