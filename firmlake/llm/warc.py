@@ -6,9 +6,11 @@ Pushed-down predicates are tested after each, and a step that no column or predi
 
 import io
 import operator
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import chain
 from typing import Any
@@ -187,7 +189,7 @@ class WarcWriter(source.DataSourceArrowWriter):
     """Options: ``path``; ``fileBytes``, after which a task begins a new file; the gzip ``level``.
 
     Tasks write under names that readers ignore. Only the attempts that Spark accepts are renamed, so a task
-    that runs twice adds its records once.
+    that runs twice adds its records once. A write that fails takes back the files of its finished tasks.
     """
 
     _PENDING = ".pending"
@@ -213,6 +215,14 @@ class WarcWriter(source.DataSourceArrowWriter):
         for path in chain.from_iterable(message.paths for message in messages):
             store.move(path + self._PENDING, path)
 
+    def abort(self, messages: list[_Written | None]) -> None:
+        store, _ = fs.FileSystem.from_uri(self._uri)
+        for path in chain.from_iterable(message.paths for message in messages if message):
+            # A commit that failed midway has renamed some already.
+            for name in (path + self._PENDING, path):
+                with suppress(FileNotFoundError):
+                    store.delete_file(name)
+
 
 class WarcDataSource(source.DataSource):
     """The format behind ``read_warc`` and ``write_warc``. If you ``load`` it directly, do so anew for each filter."""
@@ -249,16 +259,18 @@ def read_warc(
     """One row per record under ``path`` that satisfies ``where``; header names in the two maps are lower case.
 
     Spark does not tell a Python source which columns a query uses, so name the ``columns``: without ``payload``
-    no payload is inflated.
+    no payload is inflated. ``where`` may test any column, whether or not it is returned.
 
     Only ``where`` is pushed down. Spark 4.1 remembers the predicates last pushed into a loaded Python source and
     applies them to its other uses too. So later filters are kept out, and the result is safe to use many times.
     """
     register(spark)
-    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
+    # A word that only looks like a column costs an unused column, never a wrong row.
+    tested = [word for word in re.findall(r"\w+", str(where).lower()) if word in COLUMNS]
+    schema = ", ".join(f"{name} {COLUMNS[name]}" for name in dict.fromkeys([*columns, *tested]))
     records = spark.read.format("warc").schema(schema).options(**options).load(full_uri(spark, path))
     # Spark moves no predicate past one that is not deterministic.
-    return records.where(where).where(F.spark_partition_id() >= 0)
+    return records.where(where).where(F.spark_partition_id() >= 0).select(*columns)
 
 
 def write_warc(records: DataFrame, path: str, **options: str | int) -> None:

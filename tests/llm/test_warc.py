@@ -7,13 +7,15 @@ import random
 import re
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as source
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from firmlake.llm.archiving import archive_pages, archived_pages
 from firmlake.llm.jobs import archive_and_verify_pages
-from firmlake.llm.warc import WarcReader, read_warc
+from firmlake.llm.warc import WarcReader, WarcWriter, read_warc
 from firmlake.llm.warc_format import DamagedArchive, gzipped_record
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, final_plan, frame, stated_result, table_records, tuples
@@ -113,6 +115,24 @@ def test_files_are_packed_into_partitions_and_unfinished_ones_ignored(tmp_path):
     assert [[path.rpartition("/")[2][0] for path in part.value] for part in partitions] == [["d"], ["a"], ["c", "b"]]
 
 
+def test_a_predicate_may_test_columns_that_are_not_returned(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
+    as_column = (F.col("record_type") == "response") & (F.col("http_status") < 400)
+    for where in ("Record_Type = 'response' AND http_status < 400", as_column):
+        found = read_warc(spark, str(tmp_path), ["payload"], where)
+        assert tuples(found) == [(b"abc",)] and not re.search("= response|< 400", final_plan(found))
+    assert tuples(read_warc(spark, str(tmp_path), ["record_type"], "headers.note = 'folded line'")) == [("warcinfo",)]
+
+
+def test_a_failed_write_takes_back_its_own_files_only(tmp_path):
+    (tmp_path / "earlier.warc").write_bytes(FOREIGN[0])
+    writer, batch = WarcWriter({"path": tmp_path.as_uri()}), pa.record_batch({"target_uri": ["u"], "payload": [b"x"]})
+    renamed, pending = writer.write(iter([batch])), writer.write(iter([batch]))
+    writer.commit([renamed])
+    writer.abort([renamed, None, pending])
+    assert [path.name for path in tmp_path.iterdir()] == ["earlier.warc"]
+
+
 def test_the_sample_survives_the_round_trip(spark, data_root):
     pages = [tuple(row.values()) for row in table_records(data_root / "sf0.01", "pages")]
     found = archive_and_verify_pages(spark, str(data_root / "sf0.01"))
