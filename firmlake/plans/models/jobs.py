@@ -83,6 +83,6 @@ def link_company_records(
     """Match listed rows that lack a registration number to stored companies, with a learned score."""
     out = output_folder(spark, out_dir)
     rows, stored = Snapshot(spark, data_dir).read("listing_rows"), _companies(spark, data_dir, table_path)
-    matches = linkage.best_matches(linkage.candidate_pairs(rows, stored), out)
+    matches = linkage.best_matches(linkage.CompanySearch(rows, stored), out)
     publish(linkage.linkage_report(rows, stored, matches), f"{out}/quality")
     return linkage.linked_rows(rows, matches)

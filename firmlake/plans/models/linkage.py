@@ -1,9 +1,11 @@
 """Matching listed rows without a registration number to stored companies.
 
 The rows that do have a number are the training data: a candidate pair is a match if the numbers agree.
+A row is linked to the best of all companies that share its name or one of its blocks. Its rare keys are searched
+first, and a commoner key is passed over only if no company still to be found there could score as high.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -23,15 +25,19 @@ from firmlake.sources.scratch import stage
 
 MIN_SCORE = 0.5
 
-# A row meets all companies that share its rarest key, or a key at most this many times as common.
+# The first pass takes a row's rarest key, and those at most this many times as common.
 RARITY_FACTOR = 4
 
 # What agreeing in a field may add to the log odds of a match, whatever the training pairs suggest.
 _LEAST_WEIGHT, _MOST_WEIGHT = 0.25, 100
 
+# Scores this close may differ by rounding alone.
+_ROUNDING = 1e-12
+
 _FIELDS = ("words", "directors", "street", "postcode", "incorporation", "website", "sic_code")
 _COMPARED_CELLS = ("company", "reg_no", "address", "directors", "incorporation", "website", "sic_code")
 _DETAILS = _FIELDS[1:]
+_SCORED_FIELDS = (*_FIELDS, "company")
 _LEGAL_WORDS = ["LTD", "LIMITED", "LLP", "PLC", "CO", "AND"]
 
 # Details that together point to a company. An address or a director alone does not, because a formation
@@ -45,6 +51,9 @@ _BLOCKS = (
 # What sister companies have in common.
 _FAMILY_TIES = (("street", "postcode"), ("directors",), ("incorporation",), *_BLOCKS)
 
+# Adds a ``score`` to rows with an ``agreement``. More agreement in a field must never lower it.
+Scorer = Callable[[DataFrame], DataFrame]
+
 
 def _profile_id() -> Column:
     return F.sha2(F.to_json(F.struct(*_COMPARED_CELLS)), 256).alias("profile_id")
@@ -79,26 +88,53 @@ def _whole_keys(side: str, field_sets: Sequence[Sequence[str]]) -> str:
 
 
 def _search_keys(side: str) -> str:
-    """A record's keys: its name; its blocks, alone and with each word of its name; and all its details at once."""
+    """A record's keys: its name; its blocks, alone and with each word of its name; and all its details at once.
+
+    Each ``key`` comes with its ``kind`` and the ``block`` within which it lies.
+    """
     blocks, details = _whole_keys(side, _BLOCKS), ", ".join(f"{side}.{field}" for field in _DETAILS)
-    words = f"array_union(coalesce({side}.words, array()), array(''))"
-    return f"""explode(concat(
-        {_whole_keys(side, [["words"]])},
-        flatten(transform({blocks}, block -> transform({words}, word -> xxhash64(block, word)))),
-        transform(slice({blocks}, 1, 1), block -> xxhash64(block, {details})))) AS key"""
+    words = f"coalesce({side}.words, array())"
+
+    def entry(kind: str, key: str, block: str = "block") -> str:
+        return f"named_struct('key', {key}, 'kind', '{kind}', 'block', {block})"
+
+    return f"""inline(concat(
+        transform({_whole_keys(side, [["words"]])}, name -> {entry("name", "name", "bigint(NULL)")}),
+        transform({blocks}, block -> {entry("block", "block")}),
+        flatten(transform({blocks}, block -> transform({words}, word -> {entry("word", "xxhash64(block, word)")}))),
+        transform(slice({blocks}, 1, 1), block -> {entry("details", f"xxhash64(block, {details})")})))"""
 
 
-def _candidates(listed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each ``profile_id`` with every stored ``company`` that shares one of its rarest keys.
+def _filled_fields(side: str) -> str:
+    """A number with a bit for each scored field that the record has."""
+    return " + ".join(f"if({side}.{field} IS NULL, 0, {_bits(field)})" for field in _SCORED_FIELDS)
 
-    The rule is the same in a block of two and of a million, and no company that has such a key is left out.
-    In a large block the rare keys are those with a telling word of the name.
+
+def _bits(*fields: str) -> int:
+    return sum(1 << _SCORED_FIELDS.index(field) for field in fields)
+
+
+def _utmost_agreements() -> Column:
+    """Agreements of which one is, in every field, at least that of any company whose rarest shared key is a probe's.
+
+    Such a company lacks the words of the rarer keys in its block. Without the name's key it has another name.
+    Without the key of all details it differs in one of them, unless it has other details filled than the row.
     """
-    holders = stage(stored.selectExpr("stored.company", _search_keys("stored")), "stored-keys")
-    probes = join_lookup(listed.selectExpr("profile_id", _search_keys("listed")), holders.groupBy("key").count(), "key")
-    rarest = F.min("count").over(Window.partitionBy("profile_id"))
-    telling = probes.withColumn("rarest", rarest).where(f"count <= {RARITY_FACTOR} * rarest")
-    return telling.join(holders, "key").select("profile_id", "company")
+    words = "if(kind = 'name', 1D, words_left / size(listed.words))"
+    utmost = dict.fromkeys(_DETAILS, "1D")
+    utmost |= {"words": words, "company": f"double(listed.words IS NULL OR name_left AND {words} = 1)"}
+    differing = dict.fromkeys(_DETAILS, "0D") | {"directors": "size(listed.directors) / (size(listed.directors) + 1)"}
+
+    def agreement(shares: dict[str, str]) -> str:
+        both_have = "listed.{} IS NOT NULL AND (filled & {}) != 0".format
+        listed = (f"if({both_have(field, _bits(field))}, {shares[field]}, NULL)" for field in _SCORED_FIELDS)
+        return f"array({', '.join(listed)})"
+
+    one_differs = ", ".join(
+        f"if(listed.{field} IS NULL, NULL, {agreement(utmost | {field: share})})" for field, share in differing.items()
+    )
+    may_agree = f"details_left OR ((filled ^ ({_filled_fields('listed')})) & {_bits(*_DETAILS)}) != 0"
+    return F.expr(f"if({may_agree}, array({agreement(utmost)}), array_compact(array({one_differs})))")
 
 
 def _sisters(listed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -129,36 +165,75 @@ def _listed_profiles(rows: DataFrame) -> DataFrame:
     return profiles.withColumns(typed).select("profile_id", _comparable().alias("listed"))
 
 
-def candidate_pairs(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Pairs of listed profile and stored company, with their ``agreement`` per field: 0 to 1, or null if lacking.
+class CompanySearch:
+    """Pairs of listed profile and stored company, with their ``agreement`` per field: 0 to 1, or null if lacking."""
+
+    def __init__(self, rows: DataFrame, stored: DataFrame) -> None:
+        self._listed = stage(_listed_profiles(rows), "listed-profiles")
+        self._stored = stage(stored.select("company", _comparable().alias("stored")), "stored-profiles")
+        holders = self._stored.selectExpr("company", f"{_filled_fields('stored')} AS filled", _search_keys("stored"))
+        self._holders = stage(holders.select("company", "filled", "key"), "stored-keys")
+        probes = self._listed.selectExpr("profile_id", _search_keys("listed"))
+        probes = join_lookup(probes, self._holders.groupBy("key").count(), "key")
+        rarest = F.min("count").over(Window.partitionBy("profile_id"))
+        self._probes = stage(probes.withColumn("is_rare", F.col("count") <= RARITY_FACTOR * rarest), "listed-keys")
+
+    def first_pairs(self) -> DataFrame:
+        """The pairs that share one of the profile's rarest keys, and some that are no ``candidate``, to learn from."""
+        rare = self._probes.where("is_rare").join(self._holders, "key")
+        pairs = rare.selectExpr("profile_id", "company", "true AS candidate")
+        pairs = pairs.union(_sisters(self._listed, self._stored).selectExpr("*", "false"))
+        return self._compared(pairs.groupBy("profile_id", "company").agg(F.max("candidate").alias("candidate")))
+
+    def further_pairs(self, leaders: DataFrame, score: Scorer) -> DataFrame:
+        """The pairs under every commoner key where a company could equal the profile's ``score`` in ``leaders``.
+
+        A lacking field scores better than a differing one, so a key's holders are judged by the fields they have.
+        """
+        order = F.desc("count"), F.expr("kind != 'block'"), F.expr("kind != 'word'"), "key"
+        no_rarer = Window.partitionBy("profile_id").orderBy(*order)
+        left = {
+            "name_left": F.expr("bool_or(kind = 'name')").over(no_rarer),
+            "details_left": F.expr("bool_or(kind = 'details')").over(no_rarer),
+            "words_left": F.expr("count_if(kind = 'word')").over(no_rarer.partitionBy("profile_id", "block")),
+        }
+        common = self._probes.where("NOT is_rare").withColumns(left)
+        common = common.join(self._listed, "profile_id")
+        common = common.join(leaders.selectExpr("profile_id", "score AS to_reach"), "profile_id")
+        fillings = self._holders.groupBy("key").agg(F.collect_set("filled").alias("fillings"))
+        common = join_lookup(common, fillings, "key").withColumn("filled", F.explode("fillings"))
+        ceilings = score(common.withColumn("agreement", F.explode(_utmost_agreements())))
+        promising = ceilings.where(F.col("score") >= F.col("to_reach") - _ROUNDING)
+        promising = stage(promising.select("profile_id", "key", "filled").distinct(), "promising-keys")
+        pairs = promising.join(self._holders, ["key", "filled"]).select("profile_id", "company").distinct()
+        return self._compared(pairs.withColumn("candidate", F.lit(True)))
+
+    def _compared(self, pairs: DataFrame) -> DataFrame:
+        met = join_lookup(join_lookup(pairs, self._listed, "profile_id"), self._stored, "company")
+        agreement = [
+            jaccard(F.col(f"listed.{field}"), F.col(f"stored.{field}"))
+            if field in ("words", "directors")
+            else F.expr(f"double(listed.{field} = stored.{field})")
+            for field in _SCORED_FIELDS
+        ]
+        return met.select(
+            "profile_id",
+            "candidate",
+            F.expr("listed.reg_no AS reg_no"),
+            F.expr("stored.company AS matched_company"),
+            F.expr("stored.reg_no AS matched_reg_no"),
+            F.array(*agreement).alias("agreement"),
+        )
 
-    A pair that is no ``candidate`` is there only to be learned from.
-    """
-    listed = stage(_listed_profiles(rows), "listed-profiles")
-    stored = stage(stored.select("company", _comparable().alias("stored")), "stored-profiles")
-    pairs = _candidates(listed, stored).selectExpr("*", "true AS candidate")
-    pairs = pairs.union(_sisters(listed, stored).selectExpr("*", "false"))
-    pairs = pairs.groupBy("profile_id", "company").agg(F.max("candidate").alias("candidate"))
-    met = join_lookup(join_lookup(pairs, listed, "profile_id"), stored, "company")
-    agreement = [
-        jaccard(F.col(f"listed.{field}"), F.col(f"stored.{field}"))
-        if field in ("words", "directors")
-        else F.expr(f"double(listed.{field} = stored.{field})")
-        for field in (*_FIELDS, "company")
-    ]
-    return met.select(
-        "profile_id",
-        "candidate",
-        F.expr("listed.reg_no AS reg_no"),
-        F.expr("stored.company AS matched_company"),
-        F.expr("stored.reg_no AS matched_reg_no"),
-        F.array(*agreement).alias("agreement"),
-    )
+
+def candidate_pairs(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The pairs with which a search begins, and from which its model learns."""
+    return CompanySearch(rows, stored).first_pairs()
 
 
 def _monotone_regression() -> LogisticRegression:
     """A regression over each field's agreement and disagreement, in which more agreement always raises the score."""
-    fields = len(_FIELDS) + 1
+    fields = len(_SCORED_FIELDS)
     return LogisticRegression(
         regParam=0.001,
         maxIter=30,
@@ -167,26 +242,36 @@ def _monotone_regression() -> LogisticRegression:
     )
 
 
-def best_matches(pairs: DataFrame, out_dir: str) -> DataFrame:
-    """Each profile's highest-scoring candidate, with the ``score`` of a model learned from numbered rows.
+def _learned_scorer(pairs: DataFrame, out_dir: str) -> Scorer:
+    """The score of a model learned from numbered rows.
 
     Agreeing and disagreeing in a field get a weight each, and a lacking field counts for neither.
     Without both right and wrong pairs to learn from, the score is the mean agreement.
     """
-    pairs = stage(pairs.withColumn("held_out", is_held_out()), "pairs")
     evidence = F.expr("flatten(transform(agreement, share -> array(coalesce(share, 0), coalesce(1 - share, 0))))")
-    labelled = pairs.withColumns(
-        {"features": array_to_vector(evidence), "label": F.expr("double(reg_no = matched_reg_no)")}
-    )
-    training = labelled.where("NOT held_out AND label IS NOT NULL")
+    features = {"features": array_to_vector(evidence)}
+    labelled = pairs.withColumns(features | {"label": F.expr("double(reg_no = matched_reg_no)")})
+    training = labelled.where(~is_held_out() & F.col("label").isNotNull())
     if has_both_classes(training):
         model = fit_saved([_monotone_regression()], training, model_folder(out_dir))
-        scored = model.transform(labelled).withColumn("score", vector_to_array(F.col("probability"))[1])
-    else:
-        total = F.expr("aggregate(agreement, 0D, (total, share) -> total + coalesce(share, 0))")
-        scored = pairs.withColumn("score", F.try_divide(total, F.size(F.array_compact("agreement"))))
-    columns = ["profile_id", "reg_no", "held_out", "matched_company", "matched_reg_no", "score"]
-    return keep_first(scored.where("candidate").select(columns), ["profile_id"], [F.desc("score"), "matched_company"])
+        chance = vector_to_array(F.col("probability"))[1]
+        return lambda rows: model.transform(rows.withColumns(features)).withColumn("score", chance)
+    total = F.expr("aggregate(agreement, 0D, (total, share) -> total + coalesce(share, 0))")
+    return lambda rows: rows.withColumn("score", F.try_divide(total, F.size(F.array_compact("agreement"))))
+
+
+def best_matches(search: CompanySearch, out_dir: str) -> DataFrame:
+    """Each profile's company of the highest ``score`` among all that share a key with it; on a tie, by name."""
+
+    def best(scored: DataFrame) -> DataFrame:
+        return keep_first(scored, ["profile_id"], [F.desc("score"), "matched_company"])
+
+    columns = ["profile_id", "reg_no", "matched_company", "matched_reg_no", "score"]
+    pairs = stage(search.first_pairs(), "pairs")
+    score = _learned_scorer(pairs, out_dir)
+    leaders = stage(best(score(pairs.where("candidate")).select(columns)), "leaders")
+    rivals = score(search.further_pairs(leaders, score)).select(columns)
+    return stage(best(leaders.union(rivals)).withColumn("held_out", is_held_out()), "matches")
 
 
 def linkage_report(rows: DataFrame, stored: DataFrame, matches: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The models: accuracy on held-out companies, no leak of held-out labels, and degenerate inputs."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
 from statistics import fmean, median
@@ -9,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
-from firmlake.plans.models import jobs
+from firmlake.plans.models import jobs, linkage
 from firmlake.plans.models.linkage import candidate_pairs
 from firmlake.plans.models.training import tree_features
 from firmlake.reading import read_table
@@ -184,6 +186,50 @@ def test_a_trained_model_links_sisters_to_themselves_in_families_of_any_size(spa
     assert (agreeing > 0).all() and (disagreeing <= 0).all()
 
 
+def test_a_stray_rare_word_does_not_hide_sisters_that_share_their_name_words(spark, tmp_path):
+    # These companies are made up for the test.
+    sisters = [f"Zebra Foods {word} Ltd" for word in ("North", "South", "Retail", "Holdings")]
+    shared = dict(directors="Nominee Ltd", sic_code="10890")
+    stored = [
+        dict(company=name, address="1 High St", incorporation=date(2020, 1, 1), **shared)
+        for name in ("Zebra Foods Ltd", *sisters, "Aaa UK Ltd")
+    ]
+    rows = [dict(row_id=1, company="Zebra Foods UK Ltd  1 High St", incorporation="1 Jan 2020", **shared)]
+    links = jobs.link_company_records(spark, write_tables(tmp_path, listing_rows=rows, company_store=stored))
+    assert tuples(links.select("matched_company")) == [("Zebra Foods Ltd",)]
+
+
+def test_the_two_passes_link_as_scoring_every_key_would(spark, tmp_path, monkeypatch):
+    # These companies are made up for the test, from so few values that they crowd their blocks.
+    chance, words = random.Random(1), "Ash Birch Cedar Elm Fir Oak Pine Yew".split()
+
+    def name() -> str:
+        stray = chance.choice([[], [f"X{chance.randrange(90)}"]])
+        return " ".join(chance.sample(words, chance.randrange(4)) + stray)
+
+    def details() -> dict:
+        values = dict(directors=["Ann", "Ann", "Ann, Bo"], website=["a.example", "b.example"], sic_code=["1", "2"])
+        return {field: chance.choice([*choices, None]) for field, choices in values.items()}
+
+    def weighed(rows):
+        terms = "transform(agreement, (share, n) -> coalesce((n % 3 + 1) * share - (3 - n % 4) * (1 - share), 0))"
+        return rows.withColumn("score", F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)"))
+
+    stored = [
+        dict(company=company, address=f"{chance.randrange(2)} High St", incorporation=date(2020, 1, 1), **details())
+        for company in sorted({f"{name()} Ltd" for _ in range(400)})
+    ]
+    rows = [
+        dict(row_id=n, company=f"{name()} Ltd  {chance.randrange(2)} High St", incorporation="1 Jan 2020", **details())
+        for n in range(400)
+    ]
+    snapshot = write_tables(tmp_path, listing_rows=rows, company_store=stored)
+    monkeypatch.setattr(linkage, "_learned_scorer", lambda *_: weighed)
+    links = tuples(jobs.link_company_records(spark, snapshot))
+    monkeypatch.setattr(linkage, "RARITY_FACTOR", len(stored))
+    assert links == tuples(jobs.link_company_records(spark, snapshot))
+
+
 def test_an_industry_is_learned_from_any_number_of_rare_words(spark, tmp_path):
     companies = [
         {"company": f"W{word} Trading{mark} Ltd", "reg_no": f"{word}{digit}", "sic_code": str(word % 7)}
