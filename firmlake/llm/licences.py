@@ -2,14 +2,15 @@
 
 A logistic regression over the words and word pairs of the catalogue names a paragraph's licence family, or
 ``unknown``. It learns from notices built from the catalogue and from a bounded sample of the corpus's own
-paragraphs. Its probabilities are calibrated on held-out examples. A prediction counts as confirmed only if the
-paragraph also holds one of that family's templates, which then tells the exact licence.
+paragraphs. Its probabilities are calibrated on held-out examples. In a paragraph that is not unknown, every licence
+is confirmed of which it holds a template; where templates match the same words, the most specific one counts.
 """
 
 import json
 import math
 import re
 import zlib
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -40,9 +41,18 @@ def paragraphs(text: Column | str) -> Column:
     return F.split(or_empty(text), _PARAGRAPH_BREAK)
 
 
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\d]+"), 0)
+
+
+def _phrase(text: Column) -> Column:
+    """The lower-case words in their order, each between blanks."""
+    return F.concat(F.lit(" "), F.array_join(_tokens(text), " "), F.lit(" "))
+
+
 def ngrams(text: Column, known_words: Sequence[str] | None = None) -> Column:
     """The distinct lower-case words and pairs of neighbouring words; only those made of ``known_words``, if given."""
-    tokens = F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\d]+"), 0)
+    tokens = _tokens(text)
     if known_words is not None:
         tokens = F.transform(tokens, lambda word: F.when(word.isin(list(known_words)), word))
 
@@ -69,6 +79,46 @@ def _closest_template(grams: Column, templates: Column) -> Column:
     return F.array_max(F.transform(templates, compared))
 
 
+def _template_matches(grams: Column, phrase: Column, templates: Column) -> Column:
+    """How a paragraph matches each template. The matches sort by merit: word for word, exact licence, close, long."""
+
+    def share(wanted: Column) -> Column:
+        return F.coalesce(F.try_divide(F.size(F.array_intersect(grams, wanted)), F.size(wanted)), F.lit(0.0))
+
+    def match(template: Column) -> Column:
+        verbatim = F.contains(phrase, template["phrase"])
+        return F.struct(
+            verbatim.alias("verbatim"),
+            (verbatim & (template["licence"] != template["family"])).alias("exact"),
+            share(template["grams"]).alias("similarity"),
+            F.size(template["grams"]).alias("length"),
+            *(template[name].alias(name) for name in ("licence", "family", "phrase")),
+            share(template["telling"]).alias("telling"),
+            F.filter(F.array_intersect(grams, template["grams"]), lambda gram: gram.contains(" ")).alias("pairs"),
+        )
+
+    return F.transform(templates, match)
+
+
+def _notices(matches: Column, min_similarity: float) -> Column:
+    """The matches that are close enough, without those that only echo the words of a better one.
+
+    The name of the GPL is nearly whole in that of the LGPL, but what tells it from all other families is then absent.
+    """
+
+    def echoes(match: Column, other: Column) -> Column:
+        return (other > match) & (
+            F.when(other["family"] == match["family"], (other["licence"] == match["licence"]) | ~match["exact"])
+            .when(match["verbatim"], F.contains(other["phrase"], match["phrase"]))
+            .otherwise(F.arrays_overlap(other["pairs"], match["pairs"]) & (match["telling"] < min_similarity))
+        )
+
+    def distinct(close: Column) -> Column:
+        return F.filter(close, lambda match: ~F.exists(close, lambda other: echoes(match, other)))
+
+    return let(F.filter(matches, lambda match: match["similarity"] >= min_similarity), distinct)
+
+
 def _softmax(logits: Column) -> Column:
     def odds_against_best(values: Column) -> Column:
         return let(F.array_max(values), lambda best: F.transform(values, lambda value: F.exp(value - best)))
@@ -95,8 +145,8 @@ def _catalogue(spark: SparkSession, licences: Sequence[Licence]) -> DataFrame:
         rows += [(family, None, passage, passage) for passage in passages for _ in NOTICE_FORMS]
     listed = spark.range(1, numPartitions=1).select(F.posexplode(_constant(rows, "array<array<string>>")))
     family, licence, text, core = (F.col("col")[index] for index in range(4))
-    listed = listed.select("pos", family, licence, ngrams(text), ngrams(core))
-    return stage(listed.toDF("n", "family", "licence", "grams", "core"), "licence-catalogue")
+    listed = listed.select("pos", family, licence, ngrams(text), ngrams(core), _phrase(text))
+    return stage(listed.toDF("n", "family", "licence", "grams", "core", "phrase"), "licence-catalogue")
 
 
 def _bare(name: str) -> str:
@@ -142,8 +192,12 @@ class LicenceScanner:
         listed, templates = _catalogue(docs.sparkSession, licences), {}
         catalogue = listed.collect()
         vocabulary = sorted({gram for text in catalogue for gram in text.grams})
+        used = {(text.family, gram) for text in catalogue if text.licence for gram in text.grams}
+        families_with = Counter(gram for _, gram in used)
         for text in (text for text in catalogue if text.licence):
-            templates.setdefault(text.family, []).append({"licence": text.licence, "grams": text.grams})
+            template = {name: text[name] for name in ("family", "licence", "phrase", "grams")}
+            template["telling"] = [gram for gram in text.grams if families_with[gram] == 1]
+            templates.setdefault(text.family, []).append(template)
         families = [UNKNOWN, *sorted(templates)]
         untrained = cls(families, [], dict.fromkeys(vocabulary, []), templates)
 
@@ -170,33 +224,44 @@ class LicenceScanner:
     def scan(self, docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, the confirmed ``families`` and ``licences``, and all ``findings``.
 
-        A finding is a paragraph that is more likely a known licence than not. It has its ``paragraph`` number from 0,
-        the likeliest ``family`` with its ``probability``, and the ``licence`` and ``similarity`` of that family's
-        closest template; it is ``confirmed`` from ``min_similarity`` on. A paragraph gives one family at most, on a
-        tie the first by name. Null and empty texts have no findings, and repeated rows are each returned.
-        Texts of any length are scanned whole, other columns are ignored, and an empty table gives no rows.
+        Findings come from the paragraphs that are more likely a known licence than not. Each licence with a template
+        of at least ``min_similarity`` there gives a ``confirmed`` one, unless it only echoes a more specific match.
+        If the likeliest family (on a tie the first by name) has none, its closest template is listed unconfirmed.
+        A finding has its ``paragraph`` number from 0, the ``family`` with its ``probability``, which the families of
+        a paragraph share, and the template's ``licence`` and ``similarity``. Null and empty texts have no findings,
+        and repeated rows are each returned. Texts of any length are scanned whole, other columns are ignored, and an
+        empty table gives no rows.
         """
 
-        def finding(paragraph: Column, number: Column) -> Column:
+        def found_in(paragraph: Column, number: Column) -> Column:
             def judge(grams: Column, chances: Column) -> Column:
-                known = F.slice(chances, 2, len(self.families))
-                family = F.lit(self.families)[F.array_position(known, F.array_max(known))]
+                known, families = F.slice(chances, 2, len(self.families)), F.lit(self.families)
+                likeliest = families[F.array_position(known, F.array_max(known))]
 
-                def described(template: Column) -> Column:
+                def described(family: Column, match: Column, confirmed: bool) -> Column:
                     return F.struct(
                         number.alias("paragraph"),
                         family.alias("family"),
-                        F.array_max(known).alias("probability"),
-                        template["licence"].alias("licence"),
-                        template["similarity"].alias("similarity"),
-                        (template["similarity"] >= min_similarity).alias("confirmed"),
+                        chances[F.array_position(families, family) - 1].alias("probability"),
+                        match["licence"].alias("licence"),
+                        match["similarity"].alias("similarity"),
+                        F.lit(confirmed).alias("confirmed"),
                     )
 
-                return F.when(chances[0] < 0.5, let(_closest_template(grams, self._templates()[family]), described))
+                def listed(notices: Column) -> Column:
+                    sure = F.transform(notices, lambda match: described(match["family"], match, True))
+                    closest = _closest_template(grams, self._templates()[likeliest])
+                    guess = let(closest, lambda match: described(likeliest, match, False))
+                    is_confirmed = F.array_contains(notices["family"], likeliest)
+                    return F.when(is_confirmed, sure).otherwise(F.array_append(sure, guess))
+
+                templates = F.flatten(F.map_values(self._templates()))
+                matches = let(_phrase(paragraph), lambda phrase: _template_matches(grams, phrase, templates))
+                return F.when(chances[0] < 0.5, let(_notices(matches, min_similarity), listed))
 
             return let(self._grams(paragraph), lambda g: let(_softmax(self._logits(g)), lambda p: judge(g, p)))
 
-        findings = F.array_compact(F.transform(paragraphs("text"), finding))
+        findings = F.flatten(F.array_compact(F.transform(paragraphs("text"), found_in)))
         scanned = docs.select("doc_id", F.explode(F.array(findings)).alias("findings"))
         confirmed = F.filter("findings", lambda found: found["confirmed"])
         return scanned.select(
@@ -210,7 +275,8 @@ class LicenceScanner:
         return ngrams(paragraph, [gram for gram in self.weights if " " not in gram])
 
     def _templates(self) -> Column:
-        return _constant(self.templates, "map<string, array<struct<licence: string, grams: array<string>>>>")
+        fields = "family: string, licence: string, phrase: string, grams: array<string>, telling: array<string>"
+        return _constant(self.templates, f"map<string, array<struct<{fields}>>>")
 
     def _logits(self, grams: Column) -> Column:
         # Spark searches a map entry by entry, so the weights are dealt into many small maps by hash.
