@@ -76,7 +76,7 @@ class _Page:
         return list(filter(is_furniture, self.subtrees))
 
     def article(self, standing: list[bool]) -> Subtree | None:
-        """The element marked as the article, or else the smallest that joins a headline to its body of text."""
+        """The article's core: the element marked as one, or else the smallest that joins a headline to some text."""
         before = self._prose_before(standing)
 
         def prose(subtree: Subtree) -> int:
@@ -104,27 +104,56 @@ class _Page:
         alike = (each for each in later if each.tag == part.tag and each.role is None)
         return any(part.tag == "section" or part.attributes and each.attributes == part.attributes for each in alike)
 
+    def extent(self, core: Subtree | None, standing: list[bool]) -> range:
+        """The blocks of the whole article around its ``core``.
+
+        That is all parts marked as an article, or else all of the main element, or else the rest of the page.
+        """
+        if core is None:
+            return range(self._root.end)
+        before, role = self._prose_before(standing), ARTICLE if core.role == ARTICLE else MAIN
+        if parts := [each for each in self.subtrees if each.role == role and before[each.end] > before[each.first]]:
+            return range(min(each.first for each in (core, *parts)), max(each.end for each in (core, *parts)))
+        return range(core.first, core.end if self._only_a_remark_follows(core, before) else self._root.end)
+
+    def _only_a_remark_follows(self, core: Subtree, before: list[int]) -> bool:
+        """Whether all later prose is one bare ``div`` beside the core, too short to stand for an article."""
+        rest = before[-1] - before[core.end]
+        later = (each for each in self.subtrees if each.parent is core.parent and each.first >= core.end)
+        bare = (each for each in later if each.tag == "div" and not each.attributes)
+        return rest < _ARTICLE_SHARE * before[-1] and any(before[box.end] - before[box.first] == rest for box in bare)
+
     def keys(self, standing: list[bool]) -> list[int]:
         """Each subtree's digest as a signed number: negative if the subtree may be, or hold, part of the article."""
-        article, before = self.article(standing), self._prose_before(standing)
+        core, before = self.article(standing), self._prose_before(standing)
+        extent = self.extent(core, standing)
 
         def may_be_content(subtree: Subtree) -> bool:
-            if article:
-                return subtree.first < article.end and article.first < subtree.end
+            if core and subtree.first < core.end and core.first < subtree.end:
+                return True
+            if subtree.end <= extent.start or extent.stop <= subtree.first:
+                return False
             return subtree.tag in _PROSE_TAGS or 2 * (before[subtree.end] - before[subtree.first]) >= before[-1]
 
         return [~(each.digest >> 1) if may_be_content(each) else each.digest >> 1 for each in self.subtrees]
 
+    def core_text(self, standing: list[bool]) -> str:
+        """The standing blocks of the article's core, by which copies are known whatever surrounds them."""
+        core = self.article(standing) or self._root
+        return self._joined(range(core.first, core.end), standing)
+
     def text(self, standing: list[bool]) -> str:
         """The standing blocks of the article, or of the whole page if none can be made out."""
-        article = self.article(standing) or self._root
-        return "\n".join(self._outline.texts[block] for block in range(article.first, article.end) if standing[block])
+        return self._joined(self.extent(self.article(standing), standing), standing)
+
+    def _joined(self, blocks: range, standing: list[bool]) -> str:
+        return "\n".join(self._outline.texts[block] for block in blocks if standing[block])
 
 
 def _fingerprints(html: str) -> dict:
     page = _Page(html)
     standing = page.standing(page.furniture())
-    return {"content": xxh3_64_intdigest(page.text(standing)) >> 1, "subtrees": sorted(set(page.keys(standing)))}
+    return {"content": xxh3_64_intdigest(page.core_text(standing)) >> 1, "subtrees": sorted(set(page.keys(standing)))}
 
 
 def _main_text(html: str, template: set[int]) -> dict:
@@ -135,7 +164,7 @@ def _main_text(html: str, template: set[int]) -> dict:
     standing = page.standing(furniture + [each for each, _ in recurring])
     article = page.article(unmarked)
     lost_headline = article and article.role == ARTICLE and not standing[article.first]
-    if lost_headline and 2 * len(page.text(standing)) < len(page.text(unmarked)):
+    if lost_headline and 2 * len(page.core_text(standing)) < len(page.core_text(unmarked)):
         # The headline and most of the text recur: the host has versions of one article, which is no template.
         recurring = [(each, key) for each, key in recurring if key >= 0]
         standing = page.standing(furniture + [each for each, _ in recurring])
@@ -176,8 +205,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     ``templates`` are by default learned from the pages themselves. The text has character references decoded,
     white space within a block made one blank, and a line break between blocks; ``<br>`` also ends a block. Null,
     empty and textless HTML give the empty text. A page without a host has no template. Repeated rows are each
-    returned, and an empty table gives none. Pages of any length or depth are read whole. Of equally good articles
-    on a page the first is taken, and other columns are ignored whatever their names.
+    returned, and an empty table gives none. Pages of any length or depth are read whole. An article in several parts
+    is returned with all of them, and other columns are ignored whatever their names.
     """
 
     @F.arrow_udf("text string, template_blocks int")

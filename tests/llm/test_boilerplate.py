@@ -81,6 +81,35 @@ def test_an_unmarked_template_is_found_by_counting_and_only_on_its_own_host(spar
     assert "Welcome to our site" in elsewhere
 
 
+def test_an_article_in_several_parts_is_kept_whole(spark):
+    lead, body = prose(1, 30), prose(2, 70)
+    start, rest = f"<h1>Title</h1><p>{lead}</p>", f"<p>{body}</p>"
+    pages = [
+        f"<main><div class=lead>{start}</div><div class=body>{rest}</div><aside>aside</aside></main><p>after",
+        f"<div><div class=lead>{start}</div></div><div class=body>{rest}</div><div class=comments>remark</div>",
+        f"<div>{start}</div><div>{rest}</div>",
+        f"<div class=lead>{start}</div><main>{rest}</main><p>after",
+        f"<article>{start}</article><div class=ad>Buy</div><article>{rest}</article><p>after",
+        f"<div><article>{start}</article></div><div><article>{rest}</article></div>",
+    ]
+    assert texts(spark, [(None, page) for page in pages]) == [f"Title\n{lead}\n{body}"] * len(pages)
+
+
+def test_the_later_parts_of_an_article_lose_their_template_but_no_quote(spark):
+    def blocks(n: int) -> list[str]:
+        return [f"Title {n}", prose(n, 50), prose(100 + n, 70), *["A line that some articles share."] * (n % 4 == 0)]
+
+    def page(n: int) -> str:
+        title, lead, *body = blocks(n)
+        return (
+            f"<main><div class=lead><h1>{title}</h1><p>{lead}</div><div>Offer {n % 5} of the day</div>"
+            f"<div class=body><p>{'<p>'.join(body)}</div><p>Follow us for more.</main>"
+        )
+
+    found = texts(spark, [("https://a.example/", page(n)) for n in range(20)])
+    assert found == ["\n".join(blocks(n)) for n in range(20)]
+
+
 def test_copies_and_versions_of_an_article_are_no_template(spark):
     story = prose(1, 50)
     copies = [("https://a.example/", f"<div>Ad {n}</div><div><h1>Title</h1><p>{story}</p></div>") for n in range(9)]
