@@ -18,6 +18,14 @@ def _forget_partitioning(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join of two sides that both grow with the input, so that neither is gathered in one place.
+
+    Spark judges a side by the bytes of its files. Exploded or well compressed rows take many times that in memory.
+    """
+    return rows.hint("merge")
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be very frequent, with a ``lookup`` of one row per key.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmlake.operators.joins import join_lookup
+from firmlake.operators.joins import join_lookup, never_broadcast
 from firmlake.sources.scratch import stage
 
 # The filters work with a threshold lower by this much, so that rounding cannot cost a pair that lies exactly on it.
@@ -24,15 +24,21 @@ def _rare_trigrams(rows: DataFrame, threshold: float) -> DataFrame:
     """The trigrams of each text among which it must share one with any similar text.
 
     A text's ``size`` trigrams are ordered by their frequency in its block, and ``rest`` counts them from the
-    ``token`` on. Trigrams that no other text has are left out.
+    ``token`` on. Trigrams that no other text has are left out. Each of the others sets a bit in the text's ``marks``.
     """
-    grams = rows.select("block", "text", F.explode(trigrams(F.col("text"))).alias("gram"))
-    tokens = grams.selectExpr("block", "text", "xxhash64(block, gram) AS token")
-    counted = join_lookup(tokens, tokens.groupBy("token").count(), "token")
-    ordered = counted.groupBy("block", "text").agg(F.expr("sort_array(collect_list((count, token))) AS tokens"))
-    placed = ordered.selectExpr("block", "text", "size(tokens) AS size", "posexplode(tokens)")
-    rare = placed.where(f"col.count > 1 AND size - pos >= {threshold}D * size")
-    return rare.selectExpr("block", "text", "size", "col.token", "size - pos AS rest")
+    texts = stage(rows.select("block", "text").distinct().withColumn("id", F.monotonically_increasing_id()), "texts")
+    grams = trigrams(F.col("text"))
+    tokens = texts.withColumn("gram", F.explode(grams)).selectExpr("id", "xxhash64(block, gram) AS token")
+    shared = tokens.groupBy("token").count().where("count > 1")
+    counted = join_lookup(tokens, never_broadcast(shared), "token")
+    ordered = counted.groupBy("id").agg(
+        F.expr("sort_array(collect_list((count, token))).token AS tokens"),
+        F.expr("bit_or(shiftleft(1L, int(token & 63))) AS marks"),
+    )
+    sized = texts.withColumn("size", F.size(grams)).join(never_broadcast(ordered), "id")
+    placed = sized.selectExpr("block", "text", "size", "marks", "size(tokens) AS shared", "posexplode(tokens)")
+    rare = placed.where(f"shared - pos >= {threshold}D * size")
+    return rare.selectExpr("block", "text", "size", "marks", "col AS token", "shared - pos AS rest")
 
 
 def candidate_pairs(rows: DataFrame, threshold: float) -> DataFrame:
@@ -40,14 +46,17 @@ def candidate_pairs(rows: DataFrame, threshold: float) -> DataFrame:
 
     Similar texts share so many trigrams that their rarest shared one must come early in both. Only such early
     trigrams are join keys, so words that many texts have, such as "Management Limited", bring no pair together.
+    Each bit in which two texts' marks differ stands for a trigram that one lacks, and too many rule the pair out.
     """
     threshold -= _ROUNDING_MARGIN
     overlap = threshold / (1 + threshold)
     rare = stage(_rare_trigrams(rows, threshold), "rare-trigrams")
     shorter, longer = rare.where(f"rest >= {2 * overlap}D * size").alias("a"), rare.alias("b")
+    few_differ = f"bit_count(a.marks ^ b.marks) <= {1 - 2 * overlap}D * (a.size + b.size)"
+    enough_left = f"least(a.rest, b.rest) >= {overlap}D * (a.size + b.size)"
     return (
-        shorter.join(longer, ["block", "token"])
-        .where(f"(a.size, a.text) < (b.size, b.text) AND least(a.rest, b.rest) >= {overlap}D * (a.size + b.size)")
+        shorter.join(never_broadcast(longer), ["block", "token"])
+        .where(f"{few_differ} AND {enough_left} AND (a.size, a.text) < (b.size, b.text)")
         .selectExpr("block", "least(a.text, b.text) AS text_a", "greatest(a.text, b.text) AS text_b")
     )
 
@@ -58,5 +67,6 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     Returns ``block``, ``text_a`` below ``text_b`` and their ``similarity``. The threshold must be above 0.
     """
     similarity = jaccard(trigrams(F.col("text_a")), trigrams(F.col("text_b")))
-    pairs = candidate_pairs(rows, threshold).withColumn("similarity", similarity)
+    # The generator keeps Spark from moving this costly test into the join, ahead of the cheap ones.
+    pairs = candidate_pairs(rows, threshold).withColumn("similarity", F.explode(F.array(similarity)))
     return pairs.where(F.col("similarity") >= threshold).distinct()

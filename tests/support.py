@@ -10,11 +10,13 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firmlake import specs
+from firmlake.sources.scratch import stage
 from firmlake.sources.snapshot import SCHEMAS
 
 Record = dict[str, Any]
@@ -127,3 +129,15 @@ def final_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it after a run."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def staged_plans(monkeypatch: pytest.MonkeyPatch, module: str) -> list[str]:
+    """A list that gains the final plan of every table that the module stages from now on."""
+    plans = []
+
+    def noting_stage(rows: DataFrame, purpose: str) -> DataFrame:
+        plans.append(final_plan(rows))
+        return stage(rows, purpose)
+
+    monkeypatch.setattr(f"{module}.stage", noting_stage)
+    return plans
