@@ -3,6 +3,7 @@
 The rows that do have a number are the training data: a candidate pair is a match if the numbers agree.
 A row is linked to the best of all companies that share its name or one of its blocks. Its rare keys are searched
 first, and a commoner key is passed over only if no company still to be found there could score as high.
+Keys and pairs far outnumber the records, so they name both sides by number; the fields are fetched only to compare.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from firmlake.functions.basics import built_once
 from firmlake.functions.cells import address_part, director_names, filled, parse_date, squeeze
 from firmlake.functions.codes import postcode_of_address
-from firmlake.operators.joins import join_lookup
+from firmlake.operators.joins import join_lookup, never_broadcast
 from firmlake.operators.ranking import keep_first
 from firmlake.operators.similarity import jaccard
 from firmlake.plans.models.training import fit_saved, has_both_classes, is_held_out, model_folder
@@ -55,8 +56,13 @@ _FAMILY_TIES = (("street", "postcode"), ("directors",), ("incorporation",), *_BL
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def _profile_id() -> Column:
-    return F.sha2(F.to_json(F.struct(*_COMPARED_CELLS)), 256).alias("profile_id")
+def _digest() -> Column:
+    """What leads from a row without a registration number to its profile; null for other rows."""
+    return F.when(filled("reg_no").isNull(), F.sha2(F.to_json(F.struct(*_COMPARED_CELLS)), 256)).alias("digest")
+
+
+def _look_up(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    return join_lookup(rows, never_broadcast(lookup), on, how)
 
 
 @built_once
@@ -120,25 +126,26 @@ def _utmost_agreements() -> Column:
     Such a company lacks the words of the rarer keys in its block. Without the name's key it has another name.
     Without the key of all details it differs in one of them, unless it has other details filled than the row.
     """
-    words = "if(kind = 'name', 1D, words_left / size(listed.words))"
+    lacks = "(listed_filled & {}) = 0".format
+    words = "if(kind = 'name', 1D, words_left / word_count)"
     utmost = dict.fromkeys(_DETAILS, "1D")
-    utmost |= {"words": words, "company": f"double(listed.words IS NULL OR name_left AND {words} = 1)"}
-    differing = dict.fromkeys(_DETAILS, "0D") | {"directors": "size(listed.directors) / (size(listed.directors) + 1)"}
+    utmost |= {"words": words, "company": f"double({lacks(_bits('words'))} OR name_left AND {words} = 1)"}
+    differing = dict.fromkeys(_DETAILS, "0D") | {"directors": "director_count / (director_count + 1)"}
 
     def agreement(shares: dict[str, str]) -> str:
-        both_have = "listed.{} IS NOT NULL AND (filled & {}) != 0".format
-        listed = (f"if({both_have(field, _bits(field))}, {shares[field]}, NULL)" for field in _SCORED_FIELDS)
+        both_have = "(listed_filled & filled & {}) != 0".format
+        listed = (f"if({both_have(_bits(field))}, {shares[field]}, NULL)" for field in _SCORED_FIELDS)
         return f"array({', '.join(listed)})"
 
     one_differs = ", ".join(
-        f"if(listed.{field} IS NULL, NULL, {agreement(utmost | {field: share})})" for field, share in differing.items()
+        f"if({lacks(_bits(field))}, NULL, {agreement(utmost | {field: share})})" for field, share in differing.items()
     )
-    may_agree = f"details_left OR ((filled ^ ({_filled_fields('listed')})) & {_bits(*_DETAILS)}) != 0"
+    may_agree = f"details_left OR ((filled ^ listed_filled) & {_bits(*_DETAILS)}) != 0"
     return F.expr(f"if({may_agree}, array({agreement(utmost)}), array_compact(array({one_differs})))")
 
 
 def _sisters(listed: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each numbered profile, two companies at its address, two with its directors, and so on.
+    """For each profile to learn from, two companies at its address, two with its directors, and so on.
 
     They teach the model how little those details prove, which the candidates alone would not.
     """
@@ -146,15 +153,17 @@ def _sisters(listed: DataFrame, stored: DataFrame) -> DataFrame:
     def ties(side: str) -> str:
         return f"explode({_whole_keys(side, _FAMILY_TIES)}) AS tie"
 
-    families = stored.selectExpr("stored.company", ties("stored")).groupBy("tie")
-    examples = families.agg(F.expr("array(min(company), max(company)) AS examples"))
-    numbered = listed.where("listed.reg_no IS NOT NULL").selectExpr("profile_id", ties("listed"))
-    return join_lookup(numbered, examples, "tie").selectExpr("profile_id", "explode(examples) AS company")
+    families = stored.selectExpr("company_id", ties("stored")).groupBy("tie")
+    examples = families.agg(F.expr("array_distinct(array(min(company_id), max(company_id))) AS examples"))
+    training = listed.where("listed.reg_no IS NOT NULL").where(~is_held_out("listed.reg_no"))
+    tied = _look_up(training.selectExpr("profile_id", ties("listed")), examples, "tie")
+    return tied.selectExpr("profile_id", "explode(examples) AS company_id")
 
 
 def _listed_profiles(rows: DataFrame) -> DataFrame:
     """The listed rows' compared fields, once for all rows that agree in them."""
-    profiles = rows.select(*_COMPARED_CELLS).distinct().select("*", _profile_id())
+    profiles = rows.select(*_COMPARED_CELLS).distinct().select("*", _digest())
+    profiles = profiles.withColumn("profile_id", F.monotonically_increasing_id())
     typed = {
         "company": company_name(),
         "address": address_part("company"),
@@ -162,7 +171,15 @@ def _listed_profiles(rows: DataFrame) -> DataFrame:
         "incorporation": parse_date("incorporation"),
         **{name: filled(name) for name in ("reg_no", "directors", "website", "sic_code")},
     }
-    return profiles.withColumns(typed).select("profile_id", _comparable().alias("listed"))
+    return profiles.withColumns(typed).select("profile_id", "digest", _comparable().alias("listed"))
+
+
+def _stored_profiles(stored: DataFrame) -> DataFrame:
+    """The stored companies' compared fields, with a ``company_id`` for each name that sorts as the name does."""
+    profiles = stored.select(*_COMPARED_CELLS, "postcode").repartitionByRange("company").sortWithinPartitions("company")
+    placed = profiles.withColumn("place", F.when(F.col("company").isNotNull(), F.monotonically_increasing_id()))
+    company_id = F.min("place").over(Window.partitionBy("company"))
+    return placed.select(company_id.alias("company_id"), _comparable().alias("stored"))
 
 
 class CompanySearch:
@@ -170,20 +187,20 @@ class CompanySearch:
 
     def __init__(self, rows: DataFrame, stored: DataFrame) -> None:
         self._listed = stage(_listed_profiles(rows), "listed-profiles")
-        self._stored = stage(stored.select("company", _comparable().alias("stored")), "stored-profiles")
-        holders = self._stored.selectExpr("company", f"{_filled_fields('stored')} AS filled", _search_keys("stored"))
-        self._holders = stage(holders.select("company", "filled", "key"), "stored-keys")
+        self._stored = stage(_stored_profiles(stored), "stored-profiles")
+        holders = self._stored.selectExpr("company_id", f"{_filled_fields('stored')} AS filled", _search_keys("stored"))
+        self._holders = stage(holders.select("company_id", "filled", "key"), "stored-keys")
         probes = self._listed.selectExpr("profile_id", _search_keys("listed"))
-        probes = join_lookup(probes, self._holders.groupBy("key").count(), "key")
+        probes = _look_up(probes, self._holders.groupBy("key").count(), "key")
         rarest = F.min("count").over(Window.partitionBy("profile_id"))
         self._probes = stage(probes.withColumn("is_rare", F.col("count") <= RARITY_FACTOR * rarest), "listed-keys")
 
     def first_pairs(self) -> DataFrame:
         """The pairs that share one of the profile's rarest keys, and some that are no ``candidate``, to learn from."""
-        rare = self._probes.where("is_rare").join(self._holders, "key")
-        pairs = rare.selectExpr("profile_id", "company", "true AS candidate")
+        rare = self._probes.where("is_rare").join(never_broadcast(self._holders), "key")
+        pairs = rare.selectExpr("profile_id", "company_id", "true AS candidate")
         pairs = pairs.union(_sisters(self._listed, self._stored).selectExpr("*", "false"))
-        return self._compared(pairs.groupBy("profile_id", "company").agg(F.max("candidate").alias("candidate")))
+        return self._compared(pairs.groupBy("profile_id", "company_id").agg(F.max("candidate").alias("candidate")))
 
     def further_pairs(self, leaders: DataFrame, score: Scorer) -> DataFrame:
         """The pairs under every commoner key where a company could equal the profile's ``score`` in ``leaders``.
@@ -197,19 +214,26 @@ class CompanySearch:
             "details_left": F.expr("bool_or(kind = 'details')").over(no_rarer),
             "words_left": F.expr("count_if(kind = 'word')").over(no_rarer.partitionBy("profile_id", "block")),
         }
+        outlines = self._listed.selectExpr(
+            "profile_id",
+            f"{_filled_fields('listed')} AS listed_filled",
+            "size(listed.words) AS word_count",
+            "size(listed.directors) AS director_count",
+        )
         common = self._probes.where("NOT is_rare").withColumns(left)
-        common = common.join(self._listed, "profile_id")
-        common = common.join(leaders.selectExpr("profile_id", "score AS to_reach"), "profile_id")
+        common = common.join(never_broadcast(outlines), "profile_id")
+        common = common.join(never_broadcast(leaders.selectExpr("profile_id", "score AS to_reach")), "profile_id")
         fillings = self._holders.groupBy("key").agg(F.collect_set("filled").alias("fillings"))
-        common = join_lookup(common, fillings, "key").withColumn("filled", F.explode("fillings"))
+        common = _look_up(common, fillings, "key").withColumn("filled", F.explode("fillings"))
         ceilings = score(common.withColumn("agreement", F.explode(_utmost_agreements())))
         promising = ceilings.where(F.col("score") >= F.col("to_reach") - _ROUNDING)
         promising = stage(promising.select("profile_id", "key", "filled").distinct(), "promising-keys")
-        pairs = promising.join(self._holders, ["key", "filled"]).select("profile_id", "company").distinct()
-        return self._compared(pairs.withColumn("candidate", F.lit(True)))
+        pairs = promising.join(never_broadcast(self._holders), ["key", "filled"]).select("profile_id", "company_id")
+        return self._compared(pairs.distinct().withColumn("candidate", F.lit(True)))
 
     def _compared(self, pairs: DataFrame) -> DataFrame:
-        met = join_lookup(join_lookup(pairs, self._listed, "profile_id"), self._stored, "company")
+        # A company has more pairs than a profile. Fetched first, its copies lie together and compress in the shuffle.
+        met = _look_up(_look_up(pairs, self._stored, "company_id"), self._listed, "profile_id")
         agreement = [
             jaccard(F.col(f"listed.{field}"), F.col(f"stored.{field}"))
             if field in ("words", "directors")
@@ -218,6 +242,7 @@ class CompanySearch:
         ]
         return met.select(
             "profile_id",
+            "digest",
             "candidate",
             F.expr("listed.reg_no AS reg_no"),
             F.expr("stored.company AS matched_company"),
@@ -266,7 +291,7 @@ def best_matches(search: CompanySearch, out_dir: str) -> DataFrame:
     def best(scored: DataFrame) -> DataFrame:
         return keep_first(scored, ["profile_id"], [F.desc("score"), "matched_company"])
 
-    columns = ["profile_id", "reg_no", "matched_company", "matched_reg_no", "score"]
+    columns = ["profile_id", "digest", "reg_no", "matched_company", "matched_reg_no", "score"]
     pairs = stage(search.first_pairs(), "pairs")
     score = _learned_scorer(pairs, out_dir)
     leaders = stage(best(score(pairs.where("candidate")).select(columns)), "leaders")
@@ -277,7 +302,7 @@ def best_matches(search: CompanySearch, out_dir: str) -> DataFrame:
 def linkage_report(rows: DataFrame, stored: DataFrame, matches: DataFrame) -> DataFrame:
     """Precision and recall on held-out profiles. Recall counts those that no blocking key found, too."""
     held_out = rows.where(is_held_out()).select(*_COMPARED_CELLS).distinct()
-    linkable = join_lookup(held_out, stored.select("reg_no").distinct(), "reg_no", "left_semi")
+    linkable = _look_up(held_out, stored.select("reg_no").distinct(), "reg_no", "left_semi")
     links = matches.where(f"held_out AND score >= {MIN_SCORE} AND matched_reg_no IS NOT NULL")
     outcomes = links.selectExpr("reg_no = matched_reg_no AS correct").union(linkable.selectExpr("NULL"))
     return outcomes.selectExpr(
@@ -289,8 +314,8 @@ def linkage_report(rows: DataFrame, stored: DataFrame, matches: DataFrame) -> Da
 
 def linked_rows(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Each row without a number, with its stored company if the best candidate's ``score`` is high enough."""
-    unnumbered = rows.where(filled("reg_no").isNull()).select("row_id", company_name().alias("company"), _profile_id())
-    return join_lookup(unnumbered.distinct(), matches.where("reg_no IS NULL"), "profile_id", "left").selectExpr(
+    unnumbered = rows.where(filled("reg_no").isNull()).select("row_id", company_name().alias("company"), _digest())
+    return _look_up(unnumbered.distinct(), matches.where("reg_no IS NULL"), "digest", "left").selectExpr(
         "row_id",
         "company",
         *(f"if(score >= {MIN_SCORE}, {name}, NULL) AS {name}" for name in ("matched_company", "matched_reg_no")),

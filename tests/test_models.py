@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import date
 from statistics import fmean, median
@@ -19,7 +20,7 @@ from firmlake.reading import read_table
 from firmlake.schema import HEADERS
 from firmlake.sources.snapshot import Snapshot
 from tests.brute_force import pages as brute
-from tests.support import frame, records, table_records, tuples, write_tables
+from tests.support import frame, records, staged_plans, table_records, tuples, write_tables
 
 # Each supervised job with its label, its output and a label to put in place of the held-out ones.
 SUPERVISED = [
@@ -230,6 +231,25 @@ def test_the_two_passes_link_as_scoring_every_key_would(spark, tmp_path, monkeyp
     assert links == tuples(jobs.link_company_records(spark, snapshot))
 
 
+def test_a_search_shuffles_its_keys_and_pairs_by_number_and_broadcasts_nothing(spark, tmp_path, monkeypatch):
+    # These companies are made up for the test. One name is stored twice, and one company has none.
+    stored = [
+        dict(company=name, reg_no=str(n), sic_code=str(n), directors="Ann", incorporation=date(2020, 1, 1))
+        for n, name in enumerate(["Zebra Ltd", "Zebra Ltd", "Yak Ltd", "Ibex Ltd", "Elk Ltd", None])
+    ]
+    rows = [
+        dict(row_id=n, company=name, sic_code=str(n), directors="Ann", incorporation="1 Jan 2020")
+        for n, name in [(0, "Zebra Ltd"), (1, "Zebra Ltd"), (9, "Renamed Ltd")]
+    ]
+    plans = staged_plans(monkeypatch, linkage.__name__)
+    links = jobs.link_company_records(spark, write_tables(tmp_path, listing_rows=rows, company_store=stored))
+    assert tuples(links.select("row_id", "matched_reg_no", "score")) == [(0, "0", 1), (1, "1", 1), (9, None, 0.4)]
+    searches = "\n".join(plans[2:])
+    keys = {key for listed in re.findall(r"hashpartitioning\((.*?), \d+\)", searches) for key in listed.split(", ")}
+    assert keys and all(key.endswith("L") or key.startswith("filled#") for key in keys)
+    assert "Broadcast" not in searches
+
+
 def test_an_industry_is_learned_from_any_number_of_rare_words(spark, tmp_path):
     companies = [
         {"company": f"W{word} Trading{mark} Ltd", "reg_no": f"{word}{digit}", "sic_code": str(word % 7)}
