repair_money_units: drop amounts that are not stored before sorting

Symptom: The job spills on large listings, although it repairs very few amounts.
Evidence: Each listed cell became up to a dozen possible old amounts, all sorted and shuffled before they met the table: 5,725,144 rows for 1,425 repairs, with 138 MB in one task.
Fix: Fold repeated listings of a filing first, look up the range of amounts stored for it, and drop candidates outside that range as they are made. The final match is still by equality, so a filing shared by many companies stays linear.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 995 -> 600 s, shuffle 5.42 -> 0.89 GB, spill 1.16 -> 0.00 GB, read 0.42 -> 0.46 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 1074 -> 117 MB; at 6 GB of input CPU 5650 -> 1455 s, shuffle 32.91 -> 5.32 GB, spill 6.90 -> 0.00 GB, read 2.52 -> 2.72 GB, longest task 78 -> 18 s, peak JVM execution memory of a task 1174 -> 235 MB; with hot keys, at 1 GB of input CPU 1304 -> 625 s, shuffle 5.42 -> 0.89 GB, spill 1.16 -> 0.00 GB, read 0.42 -> 0.46 GB, longest task 51 -> 17 s, peak JVM execution memory of a task 1074 -> 117 MB.

@@ -1,44 +1,70 @@
 """Mending stored amounts whose unit was misread, from the raw cells of the same filed accounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmlake.functions.basics import row_per_column
 from firmlake.functions.cells import INTENDED_UNITS, filled, parse_date, parse_intended_money
-from firmlake.operators.joins import join_lookup
+from firmlake.operators.joins import join_lookup, never_broadcast
 from firmlake.schema import MONEY_COLUMNS
 
-_FIGURE = ["reg_no", "accounts_last_made", "column_name"]
+_FILING = ["reg_no", "accounts_last_made"]
+_FIGURE = [*_FILING, "column_name"]
 
 
-def _corrections(rows: DataFrame) -> DataFrame:
+def _listed_filings(rows: DataFrame) -> DataFrame:
+    """Each set of money cells with which a filing was listed, and where it was last ``seen``."""
+    return (
+        rows.dropna(subset=["fetched_at", "row_id"])
+        .groupBy(*_FILING, *MONEY_COLUMNS)
+        .agg(F.expr("max((fetched_at, row_id)) AS seen"))
+        .withColumns({"reg_no": filled("reg_no"), "accounts_last_made": parse_date("accounts_last_made")})
+    )
+
+
+def _evidence(companies: DataFrame, rows: DataFrame) -> DataFrame:
+    """The listed cells of each stored figure, with the ``lowest`` and ``highest`` amount that it is stored as."""
+
+    def stored(bound: str) -> Column:
+        return F.coalesce(*(F.when(F.col("column_name") == name, F.col(f"{bound}_{name}")) for name in MONEY_COLUMNS))
+
+    bounds = (F.expr(f"{bound}({name}) AS {bound}_{name}") for name in MONEY_COLUMNS for bound in ("min", "max"))
+    filings = join_lookup(_listed_filings(rows), never_broadcast(companies.groupBy(*_FILING).agg(*bounds)), _FILING)
+    # The range of a filing that many companies share rules out little, so its cells must not stay in one task.
+    cells = filings.repartition(*_FILING, *MONEY_COLUMNS).select("*", row_per_column(MONEY_COLUMNS, "cell"))
+    ranged = cells.select(*_FIGURE, "cell", "seen", stored("min").alias("lowest"), stored("max").alias("highest"))
+    return ranged.dropna(subset=["cell", "lowest"])
+
+
+def _corrections(evidence: DataFrame) -> DataFrame:
     """Per figure of a filing and ``old_amount`` that it may be stored as, the last listed cell that explains it.
 
     A listed amount explains an old one that it exceeds a hundredfold and that lies within 1 of it in thousands,
-    millions or billions. That leaves a dozen old amounts per cell, so they can be looked up by equality. An old
-    amount that some cell shows as it is, give or take 1, is right and has no correction.
+    millions or billions. That leaves a dozen old amounts per cell, so they can be looked up by equality. Those
+    outside the stored range are dropped as they are made. An old amount that some cell shows as it is, give or
+    take 1, is right and has no correction.
     """
-    filings = rows.withColumns({"reg_no": filled("reg_no"), "accounts_last_made": parse_date("accounts_last_made")})
-    cells = filings.select(*_FIGURE[:2], "fetched_at", "row_id", row_per_column(MONEY_COLUMNS, "cell")).dropna()
     amounts = (
-        cells.groupBy(*_FIGURE, "cell")
-        .agg(F.expr("max((fetched_at, row_id)) AS seen"))
-        .withColumn("amount", parse_intended_money("cell").cast("decimal(20, 0)"))
+        evidence.withColumn("new_amount", parse_intended_money("cell"))
         .withColumn("factor", F.explode(F.lit([1, *INTENDED_UNITS.values()])))
-        .selectExpr("*", "explode(transform(array(-1, 0, 1), step -> try_add(amount DIV factor, step))) AS old_amount")
+        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("old_amount", F.expr("try_add(new_amount DIV factor, step)"))
+        .where(F.col("old_amount").between(F.col("lowest"), F.col("highest")))
+        .withColumn("amount", F.col("new_amount").cast("decimal(20, 0)"))
         .where("abs(amount - decimal(factor) * old_amount) <= factor")
         .where("factor = 1 OR abs(amount) > abs(100BD * old_amount)")
+        .withColumn("correction", F.expr("if(factor > 1, (seen, new_amount, cell), NULL)"))
     )
     latest = amounts.groupBy(*_FIGURE, "old_amount").agg(
-        F.expr("min(factor) AS factor"), F.expr("max((seen, bigint(amount) AS new_amount, cell)) AS last")
+        F.expr("min(factor) AS factor"), F.expr("max(correction) AS last")
     )
     return latest.where("factor > 1").select(*_FIGURE, "old_amount", "last.new_amount", "last.seen.row_id", "last.cell")
 
 
 def repair_log(companies: DataFrame, rows: DataFrame) -> DataFrame:
     """Per amount to mend: ``company``, ``column_name``, both amounts, and the ``row_id`` and ``cell`` behind it."""
-    figures = companies.select("company", *_FIGURE[:2], row_per_column(MONEY_COLUMNS, "old_amount"))
-    repairs = join_lookup(figures, _corrections(rows), [*_FIGURE, "old_amount"])
+    figures = companies.select("company", *_FILING, row_per_column(MONEY_COLUMNS, "old_amount"))
+    repairs = join_lookup(figures, _corrections(_evidence(companies, rows)), [*_FIGURE, "old_amount"])
     return repairs.select("company", "column_name", "old_amount", "new_amount", "row_id", "cell")
 
 
