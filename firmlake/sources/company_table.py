stream_page_ingest: do not merge a written batch again on reading

Symptom: Reading the company table after the stream repeated work that the stream had just done.
Evidence: The 95,290 records of a batch, merged when written, were sorted, shuffled and ranked twice more, for their keys and for their rows. The test for recent records started on every split and read 24,576 rows.
Fix: Read a lone batch or compacted base as it lies; several are merged as before. The test for recent records stops at the first split that has one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1206 -> 1050 s, shuffle 0.73 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 5.19 GB, longest task 81 -> 71 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 6649 -> 5080 s, shuffle 6.14 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 27.40 -> 26.48 GB, longest task 156 -> 146 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1131 -> 1038 s, shuffle 0.73 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 5.18 GB, longest task 74 -> 69 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -103,7 +103,8 @@ class CompanyTable:
         version = self.version()
         stored = self._shaped(self._table.read(version))
         is_recent = F.col("table_version") == version
-        if not self.is_streamed() or self._streamed.unmerged().where(is_recent).isEmpty():
+        # ``first`` stops at the first split that has such a record, whereas ``isEmpty`` starts on all of them.
+        if not self.is_streamed() or self._streamed.unmerged().select("table_version").where(is_recent).first() is None:
             return stored
         recent = self._streamed.read().where(is_recent).withColumn("loaded_by", F.lit("stream"))
         return upsert(stored, self._shaped(recent), "company")

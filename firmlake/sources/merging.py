@@ -57,17 +57,24 @@ class MergingTable:
             self._write(self._base, self.read(), number)
         return written
 
-    def unmerged(self) -> DataFrame:
-        """The base and the later batches as they lie, for readers who filter before they merge."""
+    def _folders(self) -> list[str]:
         bases = self._base.versions()
         covered = max(bases, default=0)
         folders = [bases[covered]] if bases else []
-        folders += [folder for number, folder in self._batches.versions().items() if number > covered]
+        return folders + [folder for number, folder in self._batches.versions().items() if number > covered]
+
+    def _load(self, folders: list[str]) -> DataFrame:
         if self._partition_by and folders:
             # Spark discovers partitions under one root at a time.
             return reduce(DataFrame.union, (self._batches.load([folder]) for folder in folders))
         return self._batches.load(folders)
 
+    def unmerged(self) -> DataFrame:
+        """The base and the later batches as they lie, for readers who filter before they merge."""
+        return self._load(self._folders())
+
     def read(self) -> DataFrame:
-        """The table as of the last finished micro-batch."""
-        return self._merge(self.unmerged())
+        """The table as of the last finished micro-batch. A lone base or batch was merged when it was written."""
+        folders = self._folders()
+        rows = self._load(folders)
+        return rows if len(folders) == 1 else self._merge(rows)
