@@ -64,17 +64,17 @@ class _PageLoads:
     strict: bool = False
 
     def outward(self, report_dir: str, marker: str | None = None) -> DataFrame:
-        return self._load("outward", planning.outward_codes(self.entries, marker), report_dir)
+        return self._load("outward", self.table.read(), planning.outward_codes(self.entries, marker), report_dir)
 
     def full(self, report_dir: str) -> DataFrame:
-        return self._load("full", planning.pending_codes(self.entries, self.table.read()), report_dir)
+        stored = self.table.read()
+        return self._load("full", stored, planning.pending_codes(self.entries, stored), report_dir)
 
     def both(self, out: str) -> DataFrame:
         self.outward(f"{out}/outward")
         return self.full(f"{out}/full")
 
-    def _load(self, name: str, codes: DataFrame, report_dir: str) -> DataFrame:
-        stored = self.table.read()
+    def _load(self, name: str, stored: DataFrame, codes: DataFrame, report_dir: str) -> DataFrame:
         records = newest_listed_records(self.pages, codes, report_dir, self.strict)
         return self.table.write(upsert(stored, records.withColumn("loaded_by", F.lit(name)), "company"))
 
@@ -203,10 +203,10 @@ def ingest_into_one_table(
     """
     snapshot, out = Snapshot(spark, data_dir), output_folder(spark, out_dir)
     table, pages = _company_table(snapshot, out, table_path, loaded_by="'store'"), snapshot.read("listing_pages")
-    started = VersionedTable(spark, f"{out}/started", "version int")
+    started, version = VersionedTable(spark, f"{out}/started", "version int"), table.written_version()
     if not started.versions():
-        started.write(spark.range(1, numPartitions=1).select(F.lit(table.version()).alias("version")))
-    loads_done, is_early = table.version() - started.read().first().version, F.col("loaded_at") < handover
+        started.write(spark.range(1, numPartitions=1).select(F.lit(version).alias("version")))
+    loads_done, is_early = version - started.read().first().version, F.col("loaded_at") < handover
 
     with _dictionary_entries(snapshot, out, dictionary_path) as entries:
         if loads_done == 0:
@@ -214,7 +214,7 @@ def ingest_into_one_table(
         if loads_done <= 1:
             feed = Feed(spark, data_dir, f"{out}/streamed")
             ingest_pages(feed, feed.stream("listing_pages").where(~is_early), table)
-            _PageLoads(table, pages, entries).full(f"{out}/full")
+            return _PageLoads(table, pages, entries).full(f"{out}/full")
     return table.read()
 
 

@@ -9,7 +9,7 @@ from firmlake.operators.joins import Sieve, join_lookup
 from firmlake.operators.ranking import drop_copies, keep_first
 from firmlake.plans.pages.parsing import company_rows, parse_pages
 from firmlake.plans.visits.coverage import with_coverage
-from firmlake.sources.scratch import stage
+from firmlake.sources.scratch import cut_lineage, stage
 
 PAGE_ORDER = ("read_no", "page_id")
 
@@ -55,12 +55,12 @@ def parse_visits_to(pages: DataFrame, codes: DataFrame) -> tuple[DataFrame, Data
     """Parsed pages that include all those of the visits to ``codes`` (column ``code``), and exactly these visits.
 
     The visits are found without reading any HTML, and a sieve then spares nearly all other pages the parsing.
-    However long the work list is, no HTML is shuffled.
+    However long the work list is, no HTML is shuffled. Both results are computed once, for several readers.
     """
     wanted = join_lookup(_first_pages(pages).select("visit_id", "code"), codes, "code", "left_semi")
     wanted = stage(wanted.select("visit_id"), "visits")
     parsed = stage_parsed(Sieve(wanted, "visit_id").passed(pages))
-    return parsed, visits_of(parsed).join(wanted, "visit_id")
+    return parsed, cut_lineage(visits_of(parsed).join(wanted, "visit_id"))
 
 
 def collected_rows(parsed: DataFrame, visits: DataFrame, max_reads: int = MAX_READS) -> DataFrame:

@@ -92,14 +92,18 @@ class CompanyTable:
             self.write(self._seeded())
         return max(self._table.versions())
 
+    def written_version(self) -> int:
+        """Like ``version``, but -1 while the seed stands in for the table, so that asking does not copy it."""
+        return self.version() if self._unwritten_seed() is None else -1
+
     def is_streamed(self) -> bool:
         """Whether a stream has ever written to the table."""
         return self._streamed.exists()
 
     def read(self) -> DataFrame:
         """The companies stored now, one row each."""
-        if self._seed and not self.exists() and self._seed.has("company_store"):
-            return self._shaped(self._seeded())
+        if (seed := self._unwritten_seed()) is not None:
+            return self._shaped(seed)
         version = self.version()
         stored = self._shaped(self._table.read(version))
         is_recent = F.col("table_version") == version
@@ -121,6 +125,9 @@ class CompanyTable:
         version = F.lit(self.version()).alias("table_version")
         self._streamed.add(records.select(*COMPANY_SCHEMA.names, *STREAM_ORDER, version), batch_id)
 
+    def _unwritten_seed(self) -> DataFrame | None:
+        return self._seeded() if self._seed and not self.exists() and self._seed.has("company_store") else None
+
     def _seeded(self) -> DataFrame:
         path = self._table.path
         if glob(self._table.spark, path, "*.parquet"):

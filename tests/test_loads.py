@@ -10,15 +10,27 @@ import pytest
 
 from firmlake.catalog import JOBS
 from firmlake.plans.loads import jobs
+from firmlake.plans.pages.collection import parse_visits_to
 from firmlake.plans.records import jobs as record_jobs
 from firmlake.reading import read_table
 from firmlake.schema import COMPANY_COLUMNS, COMPANY_SCHEMA
 from firmlake.sources.company_table import SchemaMismatch
+from firmlake.sources.snapshot import Snapshot
 from firmlake.sources.tables import VersionedTable
 from tests.brute_force import cells
 from tests.brute_force import pages as brute
 from tests.brute_force.crawl import Crawl
-from tests.support import assert_same_rows, records, stated_result, table_records, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    final_plan,
+    frame,
+    records,
+    stated_result,
+    table_records,
+    tuples,
+    write_tables,
+)
 
 
 def _postcodes(snapshot):
@@ -132,6 +144,49 @@ def test_loads_and_the_stream_take_turns_on_one_table_and_survive_a_stop(spark,
         assert_same_rows(jobs.ingest_into_one_table(spark, snapshot, tmp_path), expected)
 
 
+def _page(page_id, code, company, **others):
+    """A listing of one company, made up for the tests."""
+    table = "".join(f"<tr><td></td><td>{text}</td><td></td></tr>" for text in ("Company", company))
+    html = f"<p class=explorer-header><h2>1</h2></p><table>{table}</table>"
+    read = {"page_id": page_id, "visit_id": page_id, "read_no": 1, "fetched_at": at(page_id), "loaded_at": at(page_id)}
+    return read | {"url": code, "http_status": 200, "html": html} | others
+
+
+@pytest.mark.parametrize(("seed", "versions"), [(["a", "a", "kept", "kept", None], [0, 1]), ([], [0, 1, 2])])
+def test_taking_turns_copies_no_seed_and_survives_a_stop_in_either_load(spark, tmp_path, monkeypatch, seed, versions):
+    pages = [_page(1, "a1", "a"), _page(2, "b1", "b", loaded_at=jobs.HANDOVER), _page(3, "a1-1aa", "c", loaded_at=None)]
+    inbox = write_tables(tmp_path / "in", listing_pages=pages * 2, postcode_files=[{"body": '{"a1": ["1aa"]}'}])
+    if seed:
+        write_tables(tmp_path / "in", company_store=[{"company": name} for name in seed])
+
+    def fail(*_):
+        raise RuntimeError("stopped by the test")
+
+    for work_list in ("outward_codes", "pending_codes"):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+            patch.setattr(jobs.planning, work_list, fail)
+            jobs.ingest_into_one_table(spark, inbox, tmp_path)
+    table = jobs.ingest_into_one_table(spark, inbox, tmp_path).select("company", "loaded_by")
+    untouched = [(name, "store") for name in seed if name != "a"]
+    assert Counter(tuples(table)) == Counter([("a", "outward"), ("b", "stream"), ("c", "full"), *untouched])
+    assert list(VersionedTable(spark, f"{tmp_path}/companies").versions()) == versions
+
+
+def test_a_loads_visits_are_worked_out_once(spark, tmp_path):
+    pages = [
+        _page(1, "a1", "a"),
+        _page(2, "b1", "b", visit_id=1, read_no=2),
+        _page(3, "a1", "c", html=None),
+        _page(4, "a1", "d", visit_id=None),
+        _page(5, None, "e"),
+        _page(6, "b1", "f"),
+    ]
+    twice = Snapshot(spark, write_tables(tmp_path, listing_pages=pages * 2)).read("listing_pages")
+    _, visits = parse_visits_to(twice, frame(spark, "code string", [("A1",), (None,)]))
+    assert tuples(visits) == [(1, "A1", at(1), 1), (3, "A1", at(3), None)]
+    assert not re.search("FileScan|Window|Join", final_plan(visits))
+
+
 def test_reports_and_work_lists_read_the_table_that_the_loads_wrote(spark, snapshot, tmp_path):
     (before, pages), postcodes = _inputs(snapshot), _postcodes(snapshot)
     after = brute.load_pending(brute.load(before, pages, _outward_codes(snapshot)), pages, postcodes)
